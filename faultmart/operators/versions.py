@@ -1,0 +1,129 @@
+"""Whole histories in the type 2 dimension: rebuilding, compacting and reading them over time."""
+
+from datetime import timedelta
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from faultmart.functions.clock import slot_of
+from faultmart.operators.ordered import collapse_runs, running_max, running_min, scan
+from faultmart.operators.scd2 import ATTRIBUTES, ending_at, surrogate_key
+from faultmart.schemas import DAY, DIMENSION
+from faultmart.sources.scratch import materialize
+
+# The order of an id's versions. Where versions overlap, the later one in this order is in force.
+VERSION_ORDER = ("valid_from", "equipment_sk")
+
+
+def rebuild(versions: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """One version per id and time seen in either input, chained without gaps or overlaps.
+
+    Of the rows for one time, that of the latest `run_date` wins; a version without a `run_date`
+    loses to any delivered row. The result keeps the column, so it can be rebuilt again.
+    """
+    if "run_date" not in versions.columns:
+        versions = versions.withColumn("run_date", F.lit(None).cast(DAY))
+    columns = ["equipment_id", "valid_from", "run_date", *ATTRIBUTES]
+    delivered = snapshots.withColumnRenamed("updated_at_dt", "valid_from")
+    observations = (
+        versions.select(columns)
+        .unionByName(delivered.select(columns).dropna(subset=["equipment_id"]))
+        .groupBy("equipment_id", "valid_from")
+        .agg(F.max(F.struct("run_date", *ATTRIBUTES)).alias("row"))
+        .select("equipment_id", "valid_from", "row.*")
+    )
+    chained = scan(
+        observations,
+        ["equipment_id"],
+        ["valid_from"],
+        {"next_from": running_min("valid_from")},
+        block=slot_of("valid_from", timedelta(minutes=1)),
+        reverse=True,
+    )
+    keyed = chained.withColumns({"equipment_sk": surrogate_key()} | ending_at(F.col("next_from")))
+    return keyed.select(*DIMENSION.names, "run_date")
+
+
+def compact(dimension: DataFrame) -> DataFrame:
+    """Merge each chain of seamless versions with equal attributes into one version."""
+
+    def continues(previous: Column, version: Column) -> Column:
+        seamless = ~previous["current"] & (previous["valid_to"] == version["valid_from"])
+        same_name = previous["name"].eqNullSafe(version["name"])
+        return seamless & same_name & previous["group_name"].eqNullSafe(version["group_name"])
+
+    return collapse_runs(dimension, ["equipment_id"], VERSION_ORDER, continues).select(
+        "first.equipment_sk",
+        "equipment_id",
+        "first.name",
+        "first.group_name",
+        "last.updated_at_dt",
+        "last.current",
+        "first.valid_from",
+        "last.valid_to",
+        F.col("length").alias("versions_merged"),
+    )
+
+
+def group_moves(dimension: DataFrame) -> DataFrame:
+    """The versions whose group differs from that of the version before."""
+    versions = dimension.select("equipment_id", *VERSION_ORDER, "group_name")
+    previous = running_max(F.struct(*VERSION_ORDER, "group_name"))
+    return (
+        scan(versions, ["equipment_id"], VERSION_ORDER, {"previous": previous})
+        .where("previous IS NOT NULL AND previous.group_name IS DISTINCT FROM group_name")
+        .select(
+            "equipment_sk",
+            "equipment_id",
+            F.col("valid_from").alias("moved_at"),
+            F.col("previous.group_name").alias("old_group"),
+            F.col("group_name").alias("new_group"),
+        )
+    )
+
+
+def timeline(dimension: DataFrame) -> DataFrame:
+    """Each time, `since`, at which a version comes into force; at most one row per id and time.
+
+    A version stays in force until the id's next row or its own `valid_to`, whichever is first.
+    """
+    versions = (
+        dimension.where("valid_from < valid_to")
+        .groupBy("equipment_id", "valid_from", "valid_to")
+        .agg(F.max(F.struct("equipment_sk", *ATTRIBUTES)).alias("row"))
+        .select("equipment_id", "valid_from", "valid_to", "row.*")
+    )
+    next_from = {"next_from": running_min("valid_from")}
+    versions = materialize(scan(versions, ["equipment_id"], VERSION_ORDER, next_from, reverse=True))
+    started = versions.where("next_from IS NULL OR valid_from < next_from")
+    columns = ["equipment_id", "since", "valid_to", "equipment_sk", *ATTRIBUTES]
+    return (
+        started.withColumn("since", F.col("valid_from"))
+        .select(columns)
+        .unionByName(_resumed(versions).select(columns))
+    )
+
+
+def _resumed(versions: DataFrame) -> DataFrame:
+    """Versions that come back into force because a later one, nested inside them, has ended.
+
+    Only damaged histories have gaps or interrupted versions, so both sides of the join are sparse.
+    """
+    gaps = versions.where("next_from IS NULL OR valid_to < next_from").select(
+        "equipment_id",
+        F.col("equipment_sk").alias("gap_after"),
+        F.col("valid_to").alias("gap_from"),
+        F.col("next_from").alias("gap_to"),
+    )
+    interrupted = versions.where("next_from < valid_to")
+    outranking = (
+        Window.partitionBy("gap_after")
+        .orderBy(*map(F.desc, VERSION_ORDER))
+        .rowsBetween(Window.unboundedPreceding, -1)
+    )
+    return (
+        gaps.join(interrupted, "equipment_id")
+        .where("valid_from <= gap_from AND gap_from < valid_to")
+        .withColumn("since", F.coalesce(F.max("valid_to").over(outranking), "gap_from"))
+        .where(F.col("since") < F.least("valid_to", "gap_to"))
+    )

@@ -1,0 +1,36 @@
+"""Filling a streaming table from stored deliveries, by the same path that live data takes."""
+
+import math
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from faultmart.sources.folders import Folder
+from faultmart.sources.partitioned import PartitionedTable
+from faultmart.streaming.base import StreamingTable
+
+
+def replay(
+    rows: DataFrame, delivery: str, target: StreamingTable, waves: int = 2, batches_per_wave: int = 2
+) -> DataFrame:
+    """Stream the rows into the target and return its content.
+
+    The deliveries, which are the values of the column `delivery`, land in the target's inbox in
+    waves, oldest first. After each wave the stream resumes from its checkpoint, works off the new
+    files in several batches and stops. Deliveries that have landed before are left alone.
+    """
+    spark = target.spark
+    inbox = PartitionedTable(spark, f"{target.path}/inbox", rows.schema, partition_by=delivery)
+    landed = inbox.partitions()
+    deliveries = (value for (value,) in rows.select(delivery).distinct().collect())
+    waiting = sorted(value for value in deliveries if str(value) not in landed)
+    for number in range(waves):
+        wave = waiting[len(waiting) * number // waves : len(waiting) * (number + 1) // waves]
+        inbox.replace(rows.where(F.col(delivery).isin(wave)))
+        earlier, landed = landed, inbox.partitions()
+        if landed:
+            files = sum(len(Folder(spark, landed[name]).names()) for name in landed.keys() - earlier)
+            per_batch = max(1, math.ceil(files / batches_per_wave))
+            reader = spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", per_batch)
+            target.catch_up(reader.parquet(inbox.path))
+    return target.read()
