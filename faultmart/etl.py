@@ -19,7 +19,7 @@ from faultmart.operators.log_parser import parse_log, validate_log
 from faultmart.operators.mart import failure_mart
 from faultmart.session import run_together
 from faultmart.sources import landing
-from faultmart.sources.lakehouse import LAYERS, Lakehouse
+from faultmart.sources.lakehouse import Lakehouse
 from faultmart.sources.partitioned import PartitionedTable, stamped
 from faultmart.sources.versioned import VersionedTable
 
@@ -56,9 +56,6 @@ def run(
         landing.read_log_lines(spark, f"{source}/equipment_failure_sensors"),
     )
     lake = Lakehouse(spark, root, database)
-    if database:
-        for layer in LAYERS:
-            lake.create_layer(layer)
     delivery = Deliveries(*(rows.withColumn("run_date", F.lit(run_date)) for rows in files))
     load(lake, delivery, [run_date.isoformat()], years)
     return lake
@@ -81,6 +78,8 @@ def load(
     lake: Lakehouse, deliveries: Deliveries, runs: Sequence[str], years: Sequence[int] | None = None
 ) -> None:
     """Take the deliveries of the given runs through the layers; each source is scanned once."""
+    if lake.database:
+        lake.create_tables()
     publish_bronze(lake, deliveries, runs)
     publish_silver(lake, runs)
     publish_gold(lake, runs, years)

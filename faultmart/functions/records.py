@@ -55,8 +55,6 @@ def mean_reading(total: Column, readings: Column) -> Column:
     """`total / readings`, rounded half away from zero to two places; null without readings.
 
     `avg` rounds to six places first, which can tip the second rounding once a group has ten
-    thousand rows. Integer division of hundredths is exact for groups of any size.
+    thousand readings. This quotient keeps twelve, which is exact up to ten billion.
     """
-    hundredths = F.call_function("div", F.abs(total) * 200 + readings, readings * 2)
-    signed = F.when(total < 0, -hundredths).otherwise(hundredths)
-    return F.when(readings > 0, (signed.cast("decimal(18,0)") * F.expr("0.01")).cast(READING))
+    return F.when(readings > 1, total / readings).otherwise(total).cast(READING)

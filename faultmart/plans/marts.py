@@ -63,7 +63,7 @@ def mart_incremental_merge(spark: SparkSession, data_dir: str, root: str | None
     inputs = Inputs(spark, data_dir)
     owners = materialize(sensor_owners(inputs.pairs, inputs.dimension))
     running = RunningMart(spark, f"{Lakehouse(spark, root).root}/gold/running_failure_mart")
-    running.start_from(inputs.history, owners)
+    running.merge(inputs.history, owners, label="history")
     records = parse_log(inputs.lines)
     for run in run_dates(inputs.lines):
         running.merge(delivered_on(records, run), owners, label=run)

@@ -4,30 +4,25 @@ from pyspark.sql import DataFrame, SparkSession
 
 from faultmart import schemas
 from faultmart.operators.mart import READING_TOTALS, add_totals, mart_totals, with_means
-from faultmart.sources.scratch import cached
-from faultmart.sources.versioned import VersionedTable, months_of
+from faultmart.sources.monthly import MonthlyTable
 
 
 class RunningMart:
     """A stored mart that also keeps the totals behind its means, so that it stays exact."""
 
     def __init__(self, spark: SparkSession, path: str):
-        schema = schemas.table(schemas.MART, READING_TOTALS)
-        self._table = VersionedTable(spark, path, schema, monthly_by="created_at_dt")
+        self.table = MonthlyTable(
+            spark,
+            path,
+            schemas.table(schemas.MART, READING_TOTALS),
+            time="created_at_dt",
+            combine=lambda rows: with_means(add_totals(rows)),
+        )
 
     def read(self) -> DataFrame:
         """The mart as it stands."""
-        return self._table.read().select(schemas.MART.names)
-
-    def start_from(self, records: DataFrame, owners: DataFrame) -> None:
-        """Build the first version from the stored records, unless that was done before."""
-        self._table.start_from(with_means(mart_totals(records, owners)))
+        return self.table.read().select(schemas.MART.names)
 
     def merge(self, records: DataFrame, owners: DataFrame, label: str) -> None:
         """Add records to the rows of their own days, however late; a label counts only once."""
-        if self._table.has(label):
-            return
-        with cached(mart_totals(records, owners)) as arrived:
-            months = months_of(arrived, "created_at_dt")
-            stored = self._table.read(months).select(arrived.columns)
-            self._table.replace(with_means(add_totals(stored.unionByName(arrived))), months, label)
+        self.table.merge(with_means(mart_totals(records, owners)), label)

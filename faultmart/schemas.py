@@ -13,7 +13,7 @@ DAY = T.DateType()
 MOMENT = T.TimestampNTZType()
 COUNT = T.LongType()
 READING = T.DecimalType(18, 2)
-READING_SUM = T.DecimalType(32, 2)
+READING_SUM = T.DecimalType(28, 2)
 
 
 def table(*parts: T.StructType, **columns: T.DataType) -> T.StructType:

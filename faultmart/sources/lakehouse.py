@@ -48,6 +48,11 @@ class Lakehouse:
         }
         return {table.path.rpartition("/")[2]: table for table in members[layer]}
 
+    def create_tables(self) -> None:
+        """Create all three layers."""
+        for layer in LAYERS:
+            self.create_layer(layer)
+
     def create_layer(self, layer: str) -> None:
         """Create the database and the layer's tables where missing, over the rows already stored."""
         self._require_database()

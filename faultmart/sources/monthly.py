@@ -1,0 +1,112 @@
+"""Tables that grow with the log and take late rows, stored by event month."""
+
+from collections.abc import Callable, Collection
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from faultmart import schemas
+from faultmart.functions.clock import month_label
+from faultmart.sources.folders import Folder
+from faultmart.sources.versioned import Versions, new_folder_name
+
+# A month is rewritten once its additions reach this share of its size, or this many folders.
+REWRITE_SHARE = 0.25
+REWRITE_FOLDERS = 16
+
+# Per month, its folders with their sizes in bytes; the first holds the month as last rewritten.
+_Layout = dict[str, dict[str, int]]
+
+
+def months_of(rows: DataFrame, time: str) -> list[str]:
+    """Labels of the months in which the rows lie; the calendar bounds their number."""
+    return [month for (month,) in rows.select(month_label(time)).distinct().collect()]
+
+
+def _is_due(folders: dict[str, int]) -> bool:
+    first, *added = folders.values()
+    return sum(added) >= first * REWRITE_SHARE or len(added) >= REWRITE_FOLDERS
+
+
+@dataclass(frozen=True)
+class MonthlyTable:
+    """A table into which rows are merged at a cost that follows their number, not its size.
+
+    Nearly every delivery has a few late rows for each past month, so rewriting every month that it
+    touches would rewrite the table. Only months that gain a fair share are rewritten. The others
+    keep their additions in folders of their own, and `read` merges those in.
+
+    `combine` makes one row of all rows for one key. The key must fix the month of `time`, and the
+    result mustn't depend on the order or the grouping in which rows are combined.
+    """
+
+    spark: SparkSession
+    path: str
+    schema: StructType
+    time: str
+    combine: Callable[[DataFrame], DataFrame]
+
+    def has(self, label: str) -> bool:
+        """Whether rows were merged under this label."""
+        return self._versions.latest(label) is not None
+
+    def months(self) -> list[str]:
+        """The stored months, as labelled by `month_label`."""
+        return sorted(self._layout())
+
+    def read(self) -> DataFrame:
+        """The table, with one row per key."""
+        layout = self._layout()
+        scattered = {month for month, folders in layout.items() if len(folders) > 1}
+        whole = self._scan(layout, layout.keys() - scattered)
+        return whole.unionByName(self._combined(layout, scattered))
+
+    def uncombined(self, months: Collection[str]) -> DataFrame:
+        """The rows of some months as stored, for callers that pick keys before they `combine`."""
+        return self._scan(self._layout(), months)
+
+    def merge(self, rows: DataFrame, label: str) -> None:
+        """Merge rows that hold each key once, unless that was already done under the label."""
+        if self.has(label):
+            return
+        layout = self._layout()
+        for month, folder in self._write(rows).items():
+            layout[month] = layout.get(month, {}) | folder
+        self._rewrite(layout, [month for month in layout if _is_due(layout[month])], label)
+
+    def compact(self) -> None:
+        """Rewrite every month with additions, after which reading the table is a plain scan."""
+        layout = self._layout()
+        self._rewrite(layout, [month for month in layout if len(layout[month]) > 1], label="")
+
+    @property
+    def _versions(self) -> Versions:
+        return Versions(self.spark, self.path)
+
+    def _layout(self) -> _Layout:
+        return self._versions.latest() or {}
+
+    def _scan(self, layout: _Layout, months: Collection[str]) -> DataFrame:
+        paths = [f"{self.path}/{folder}" for month in months for folder in layout.get(month, ())]
+        if not paths:
+            return schemas.empty(self.spark, self.schema)
+        return self.spark.read.schema(self.schema).parquet(*paths)
+
+    def _combined(self, layout: _Layout, months: Collection[str]) -> DataFrame:
+        return schemas.conform(self.combine(self._scan(layout, months)), self.schema)
+
+    def _rewrite(self, layout: _Layout, months: list[str], label: str) -> None:
+        kept = {month: folders for month, folders in layout.items() if month not in months}
+        rewritten = self._write(self._combined(layout, months)) if months else {}
+        self._versions.add(kept | rewritten, label)
+
+    def _write(self, rows: DataFrame) -> _Layout:
+        name = new_folder_name()
+        by_month = schemas.conform(rows, self.schema).withColumn("month", month_label(self.time))
+        by_month.hint("rebalance", "month").write.partitionBy("month").parquet(f"{self.path}/{name}")
+        folders = (f"{name}/{leaf}" for leaf in Folder(self.spark, f"{self.path}/{name}").names())
+        return {
+            folder.rpartition("=")[2]: {folder: Folder(self.spark, f"{self.path}/{folder}").size()}
+            for folder in folders
+        }

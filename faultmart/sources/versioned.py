@@ -1,8 +1,9 @@
 """Parquet tables whose rows change: write the new rows beside the old ones, then switch over."""
 
 import json
-from collections.abc import Collection, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import Any
 from urllib.parse import quote
 from uuid import uuid4
 
@@ -10,125 +11,101 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from faultmart import schemas
-from faultmart.functions.clock import month_label
 from faultmart.operators.upsert import require_unique, upserted
 from faultmart.sources.catalog import CatalogEntry
 from faultmart.sources.folders import Folder
 from faultmart.sources.scratch import cached
 
-_MONTH = "stored_month"
 
+def new_folder_name() -> str:
+    """A name that no other write has used, not even an unfinished one."""
+    return f"rows-{uuid4().hex}"
 
-def months_of(rows: DataFrame, time: str) -> list[str]:
-    """Labels of the months in which the rows lie; the calendar bounds their number."""
-    return [month for (month,) in rows.select(month_label(time)).distinct().collect()]
 
+class Versions:
+    """Numbered files in `_versions` that say where a table's rows are. One writer at a time.
 
-def _month_in(folder: str) -> str:
-    return folder.rpartition("=")[2]
+    Adding the file is the last step of a write, so a table reads as wholly old or wholly new
+    wherever a write stops. A version's label names the run or batch that made it, by which a retry
+    can tell that its work is done.
+    """
+
+    def __init__(self, spark: SparkSession, table_path: str):
+        self._folder = Folder(spark, f"{table_path}/_versions")
+
+    def latest(self, label: str | None = None) -> Any:
+        """What the newest version says, or the newest with the label; None if there is none."""
+        ending = "" if label is None else self._ending(label)
+        names = [name for name in self._folder.names() if name.endswith(ending)]
+        return json.loads(self._folder.read_text(names[-1])) if names else None
 
+    def add(self, content: Any, label: str) -> None:
+        names = self._folder.names()
+        number = int(names[-1].partition(",")[0]) + 1 if names else 1
+        self._folder.add_text(f"{number:010}{self._ending(label)}", json.dumps(content))
 
-def _ending(label: str) -> str:
-    return f",{quote(label, safe='')}.json"
+    @staticmethod
+    def _ending(label: str) -> str:
+        return f",{quote(label, safe='')}.json"
 
 
 @dataclass(frozen=True)
 class VersionedTable:
-    """A table that reads as wholly old or wholly new, wherever a write stops. One writer at a time.
+    """A table of which each change writes a whole new version; old ones are never deleted.
 
-    Each write goes to a new folder. Its last step adds a numbered file to `_versions` that lists
-    the folders now making up the table. Nothing is overwritten or deleted.
-
-    A version's `label` names the run or batch that made it, so that a retry can tell that its work
-    is done. With `monthly_by`, rows are stored by the month of that column and a change rewrites
-    only the months it touches.
+    It suits tables that grow with the fleet, where one delivery touches most keys anyway.
     """
 
     spark: SparkSession
     path: str
     schema: StructType
     entry: CatalogEntry | None = None
-    monthly_by: str | None = None
 
     def has(self, label: str) -> bool:
         """Whether a version with this label was completed."""
-        return bool(self._versions(label))
-
-    def months(self) -> list[str]:
-        """The months that a monthly table holds."""
-        return sorted({_month_in(folder) for folder in self._folders()})
+        return self._location(label) is not None
 
-    def read(self, months: Collection[str] | None = None, label: str | None = None) -> DataFrame:
-        """The newest version, or the newest with the label; all of it or only some months."""
-        folders = [f for f in self._folders(label) if months is None or _month_in(f) in months]
-        if not folders:
-            return schemas.empty(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(*(f"{self.path}/{f}" for f in folders))
+    def read(self, label: str | None = None) -> DataFrame:
+        """The newest version, or the newest with the label."""
+        if location := self._location(label):
+            return self.spark.read.schema(self.schema).parquet(location)
+        if label is not None:
+            raise LookupError(f"{self.path} has no version labelled {label!r}")
+        return schemas.empty(self.spark, self.schema)
 
     def start_from(self, rows: DataFrame) -> None:
         """Make the rows the first version; a table that already has one stays as it is."""
-        if not self._versions():
+        if not self._location():
             self.replace(rows)
 
-    def replace(
-        self, rows: DataFrame, months: Collection[str] | None = None, label: str = ""
-    ) -> None:
-        """Put the rows in place of the whole table, or of some months."""
-        kept = [f for f in self._folders() if months is not None and _month_in(f) not in months]
-        self._commit(kept + self._write(rows), label)
-
-    def append(self, rows: DataFrame, label: str) -> None:
-        """Add rows without rewriting any, unless that was already done under the label."""
-        if not self.has(label):
-            self.replace(rows, months=(), label=label)
+    def replace(self, rows: DataFrame, label: str = "") -> None:
+        """Put the rows in place of the whole table."""
+        name = new_folder_name()
+        schemas.conform(rows, self.schema).write.parquet(f"{self.path}/{name}")
+        self._switch_to(name, label)
 
     def upsert(self, source: DataFrame, keys: Sequence[str], label: str = "") -> None:
         """Replace the rows whose key the source holds and insert its other rows.
 
-        A source that repeats a key is refused. In a monthly table the key must fix the month.
+        A source that repeats a key is refused. A repeated upsert without rows writes nothing.
         """
         with cached(source):
             require_unique(source, keys)
-            if self.has(label) and source.isEmpty():
-                return
-            months = months_of(source, self.monthly_by) if self.monthly_by else None
-            self.replace(upserted(self.read(months), source, keys), months, label)
+            if not (self.has(label) and source.isEmpty()):
+                self.replace(upserted(self.read(), source, keys).hint("rebalance"), label)
 
     def register(self) -> None:
-        """Create a catalog entry that follows the newest version; it must be a single folder."""
+        """Create the catalog entry, which from then on follows the newest version."""
         self.start_from(schemas.empty(self.spark, self.schema))
-        (folder,) = self._folders()
-        self.entry.create(self.schema, f"{self.path}/{folder}")
-        self.entry.point_to(f"{self.path}/{folder}")
+        location = self._location()
+        self.entry.create(self.schema, location)
+        self.entry.point_to(location)
 
-    @property
-    def _log(self) -> Folder:
-        return Folder(self.spark, f"{self.path}/_versions")
+    def _location(self, label: str | None = None) -> str | None:
+        name = Versions(self.spark, self.path).latest(label)
+        return name and f"{self.path}/{name}"
 
-    def _versions(self, label: str | None = None) -> list[str]:
-        return [name for name in self._log.names() if label is None or name.endswith(_ending(label))]
-
-    def _folders(self, label: str | None = None) -> list[str]:
-        versions = self._versions(label)
-        if label is not None and not versions:
-            raise LookupError(f"{self.path} has no version labelled {label!r}")
-        return json.loads(self._log.read_text(versions[-1])) if versions else []
-
-    def _write(self, rows: DataFrame) -> list[str]:
-        name = f"rows-{uuid4().hex}"
-        target = Folder(self.spark, f"{self.path}/{name}")
-        rows = schemas.conform(rows, self.schema)
-        if not self.monthly_by:
-            rows.hint("rebalance").write.parquet(target.path)
-            return [name]
-        by_month = rows.withColumn(_MONTH, month_label(self.monthly_by)).hint("rebalance", _MONTH)
-        by_month.write.partitionBy(_MONTH).parquet(target.path)
-        return [f"{name}/{month}" for month in target.names()]
-
-    def _commit(self, folders: list[str], label: str) -> None:
-        versions = self._versions()
-        number = int(versions[-1].partition(",")[0]) + 1 if versions else 1
-        self._log.add_text(f"{number:010}{_ending(label)}", json.dumps(folders))
+    def _switch_to(self, name: str, label: str) -> None:
+        Versions(self.spark, self.path).add(name, label)
         if self.entry and self.entry.exists():
-            (folder,) = folders
-            self.entry.point_to(f"{self.path}/{folder}")
+            self.entry.point_to(f"{self.path}/{name}")

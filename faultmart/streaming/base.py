@@ -4,9 +4,6 @@ from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
-from pyspark.sql.types import StructType
-
-from faultmart.sources.versioned import VersionedTable
 
 
 class StreamingTable(ABC):
@@ -38,7 +35,7 @@ class StreamingTable(ABC):
 
 
 class MergingTable(StreamingTable):
-    """A streaming table that merges one batch at a time into versioned tables."""
+    """A streaming table that merges one batch at a time into stored tables."""
 
     output_mode = "append"
 
@@ -58,6 +55,3 @@ class MergingTable(StreamingTable):
             .foreachBatch(lambda batch, number: self.merge(batch, f"batch-{number}"))
         )
         return [writer]
-
-    def _table(self, name: str, schema: StructType, monthly_by: str | None = None) -> VersionedTable:
-        return VersionedTable(self.spark, f"{self.path}/{name}", schema, monthly_by=monthly_by)

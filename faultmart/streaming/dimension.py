@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from faultmart import schemas
 from faultmart.operators.scd2 import VERSION_KEY
 from faultmart.operators.versions import rebuild
+from faultmart.sources.versioned import VersionedTable
 from faultmart.streaming.base import MergingTable
 
 
@@ -16,7 +17,8 @@ class LiveDimension(MergingTable):
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
-        self._versions = self._table("versions", schemas.table(schemas.DIMENSION, run_date=schemas.DAY))
+        schema = schemas.table(schemas.DIMENSION, run_date=schemas.DAY)
+        self._versions = VersionedTable(spark, f"{path}/versions", schema)
 
     def merge(self, batch: DataFrame, label: str) -> None:
         affected = self._versions.read().join(batch, "equipment_id", "left_semi")

@@ -1,6 +1,8 @@
 """Streaming tables that watch errors in event time: bursts, incidents and preceding warnings."""
 
+from collections.abc import Callable
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,18 +16,20 @@ from faultmart.analytics.incidents import (
     signals,
     warned_errors,
 )
-from faultmart.functions.clock import HOUR, day_of, slot_of, slot_start
+from faultmart.functions.clock import HOUR, slot_of, slot_start
 from faultmart.functions.records import is_error
 from faultmart.operators.attribution import on_equipment
 from faultmart.operators.log_parser import parse_log
 from faultmart.schemas import COUNT, FLAG, MOMENT, TEXT
 from faultmart.session import run_together
+from faultmart.sources.monthly import MonthlyTable, months_of
 from faultmart.sources.scratch import cached
-from faultmart.sources.versioned import months_of
 from faultmart.streaming.base import MergingTable
 
 ALERT_STEP = timedelta(minutes=15)
 
+_WINDOW = ["equipment_id", "window_start"]
+
 
 def _months_near(rows: DataFrame, time: str, reach: timedelta) -> list[str]:
     """The months that lie within `reach`, at most two weeks, of any of the rows."""
@@ -33,6 +37,21 @@ def _months_near(rows: DataFrame, time: str, reach: timedelta) -> list[str]:
     return months_of(rows.select(ends.alias(time)), time)
 
 
+def _days_from(first: Column, last: Column) -> Column:
+    """A row for each `day` from that of one time to that of another."""
+    return F.explode(F.sequence(*(F.unix_date(end.cast("date")) for end in (first, last)))).alias("day")
+
+
+def _highest(keys: list[str]) -> Callable[[DataFrame], DataFrame]:
+    """Combine rows whose figures can only grow, so that the highest are the newest."""
+
+    def combine(rows: DataFrame) -> DataFrame:
+        figures = (F.max(name).alias(name) for name in rows.columns if name not in keys)
+        return rows.groupBy(keys).agg(*figures)
+
+    return combine
+
+
 class BurstAlerts(MergingTable):
     """Sliding hours, one every 15 minutes, in which equipment logs `min_errors` or more.
 
@@ -40,7 +59,6 @@ class BurstAlerts(MergingTable):
     that a batch falls in are counted again from these, so a late line can raise an old alert.
     """
 
-    _WINDOW_KEY = ("equipment_id", "window_start")
     _COUNTS = schemas.table(equipment_id=TEXT, sensor_id=TEXT, quarter=MOMENT, count=COUNT)
     _ALERTS = schemas.table(
         equipment_id=TEXT, window_start=MOMENT, window_end=MOMENT, errors=COUNT, sensors=COUNT
@@ -50,31 +68,38 @@ class BurstAlerts(MergingTable):
         super().__init__(spark, path)
         self._pairs = pairs
         self._min_errors = min_errors
-        self._counts = self._table("counts", self._COUNTS, monthly_by="quarter")
-        self._alerts = self._table("alerts", self._ALERTS, monthly_by="window_start")
+        self._counts = MonthlyTable(spark, f"{path}/counts", self._COUNTS, "quarter", self._add_up)
+        self._alerts = MonthlyTable(
+            spark, f"{path}/alerts", self._ALERTS, "window_start", _highest(_WINDOW)
+        )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         quarter = slot_start(slot_of("created_at_dt", ALERT_STEP), ALERT_STEP)
         return parse_log(stream).where(is_error()).select("sensor_id", quarter.alias("quarter"))
 
     def merge(self, batch: DataFrame, label: str) -> None:
-        key = list(self._WINDOW_KEY)
-        with cached(on_equipment(batch.groupBy("sensor_id", "quarter").count(), self._pairs)) as arrived:
-            self._counts.append(arrived, label)
-            nearby = self._counts.read(_months_near(arrived, "quarter", HOUR))
+        counts = on_equipment(batch.groupBy("sensor_id", "quarter").count(), self._pairs)
+        with cached(counts) as arrived:
+            self._counts.merge(arrived, label)
+            nearby = self._counts.uncombined(_months_near(arrived, "quarter", HOUR))
+            touched = self._in_windows(arrived).select(_WINDOW).distinct()
             alerts = (
                 self._in_windows(nearby)
-                .join(self._in_windows(arrived).select(key).distinct(), key, "left_semi")
-                .groupBy(key)
+                .join(touched, _WINDOW, "left_semi")
+                .groupBy(_WINDOW)
                 .agg(F.sum("count").alias("errors"), F.count_distinct("sensor_id").alias("sensors"))
                 .where(F.col("errors") >= self._min_errors)
                 .withColumn("window_end", F.col("window_start") + HOUR)
             )
-            self._alerts.upsert(alerts, key, label)
+            self._alerts.merge(alerts, label)
 
     def read(self) -> DataFrame:
         return self._alerts.read()
 
+    @staticmethod
+    def _add_up(counts: DataFrame) -> DataFrame:
+        return counts.groupBy("equipment_id", "sensor_id", "quarter").agg(F.sum("count").alias("count"))
+
     @staticmethod
     def _in_windows(counts: DataFrame) -> DataFrame:
         starts = (F.col("quarter") - ALERT_STEP * back for back in range(HOUR // ALERT_STEP))
@@ -84,8 +109,8 @@ class BurstAlerts(MergingTable):
 class Incidents(MergingTable):
     """Each equipment's incidents so far. Takes records; a late one can extend or join incidents.
 
-    Incidents are stored by the month of their end. One that ended well before a batch's earliest
-    error can't change, so earlier months are neither read nor written.
+    A batch is merged with the incidents near it. Those that it changes are withdrawn by a copy of
+    opposite `sign`, in the same write that adds their successors.
     """
 
     _SCHEMA = schemas.table(
@@ -95,22 +120,36 @@ class Incidents(MergingTable):
     def __init__(self, spark: SparkSession, path: str, pairs: DataFrame):
         super().__init__(spark, path)
         self._pairs = pairs
-        self._incidents = self._table("incidents", self._SCHEMA, monthly_by="ended_at")
+        signed = schemas.table(self._SCHEMA, sign=COUNT)
+        self._incidents = MonthlyTable(spark, f"{path}/incidents", signed, "ended_at", self._net)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.where(is_error()).select("sensor_id", "log_level", "created_at_dt")
 
     def merge(self, batch: DataFrame, label: str) -> None:
-        if self._incidents.has(label):
-            return
+        start, end = F.col("started_at"), F.col("ended_at")
         with cached(incident_parts(batch, self._pairs)) as parts:
-            if touched := _months_near(parts, "started_at", INCIDENT_GAP):
-                months = [month for month in self._incidents.months() if month >= min(touched)]
-                merged = merge_incidents(self._incidents.read(months).unionByName(parts))
-                self._incidents.replace(merged, months, label)
+            if not (arrived_in := _months_near(parts, "started_at", INCIDENT_GAP)):
+                return
+            months = [month for month in self._incidents.months() if month >= min(arrived_in)]
+            touched = parts.select("equipment_id", _days_from(start - INCIDENT_GAP, end + INCIDENT_GAP))
+            nearby = (
+                self._incidents.uncombined(months)
+                .select("*", _days_from(start, end))
+                .join(touched, ["equipment_id", "day"], "left_semi")
+            )
+            with cached(self._net(nearby).select(self._SCHEMA.names).distinct()) as old:
+                new = merge_incidents(old.unionByName(parts)).withColumn("sign", F.lit(1))
+                changes = new.unionByName(old.withColumn("sign", F.lit(-1)))
+                self._incidents.merge(self._net(changes), label)
 
     def read(self) -> DataFrame:
-        return self._incidents.read()
+        return self._incidents.read().select(self._SCHEMA.names)
+
+    @staticmethod
+    def _net(signed: DataFrame) -> DataFrame:
+        balance = signed.groupBy(signed.drop("sign").columns).agg(F.sum("sign").alias("sign"))
+        return balance.where("sign != 0")
 
 
 class WarnedErrors(MergingTable):
@@ -125,33 +164,33 @@ class WarnedErrors(MergingTable):
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
-        self._signals = self._table("signals", self._SIGNALS, monthly_by="created_at_dt")
-        self._matches = self._table("matches", self._MATCHES, monthly_by="error_at")
+        self._signals = MonthlyTable(
+            spark, f"{path}/signals", self._SIGNALS, "created_at_dt", lambda rows: rows.distinct()
+        )
+        self._matches = MonthlyTable(
+            spark, f"{path}/matches", self._MATCHES, "error_at", _highest(["sensor_id", "error_at"])
+        )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.select("sensor_id", "log_level", "created_at_dt")
 
     def merge(self, batch: DataFrame, label: str) -> None:
-        columns = self._SIGNALS.names
+        time = F.col("created_at_dt")
+        reach = _days_from(time, F.when(F.col("is_warning"), time + WARNING_HORIZON).otherwise(time))
         with cached(signals(batch)) as arrived:
-            stored = self._signals.read(_months_near(arrived, "created_at_dt", WARNING_HORIZON * 2))
-            touched = arrived.select("sensor_id", self._days_reached()).distinct()
-            relevant = stored.select("*", self._days_reached()).join(
-                touched, ["sensor_id", "day"], "left_semi"
+            months = _months_near(arrived, "created_at_dt", WARNING_HORIZON + timedelta(days=1))
+            touched = arrived.select("sensor_id", reach).distinct()
+            relevant = (
+                self._signals.uncombined(months)
+                .select("*", reach)
+                .join(touched, ["sensor_id", "day"], "left_semi")
             )
-            matches = warned_errors(relevant.select(columns).unionByName(arrived).distinct())
+            matches = warned_errors(relevant.drop("day").unionByName(arrived).distinct())
             run_together(
                 self.spark,
-                lambda: self._matches.upsert(matches, ["sensor_id", "error_at"], label),
-                lambda: self._signals.append(arrived, label),
+                partial(self._matches.merge, matches, label),
+                partial(self._signals.merge, arrived, label),
             )
 
     def read(self) -> DataFrame:
         return self._matches.read()
-
-    @staticmethod
-    def _days_reached() -> Column:
-        """One `day` for an error, and one for each that a warning's horizon reaches into."""
-        last = F.when(F.col("is_warning"), WARNING_HORIZON.days).otherwise(0)
-        day = F.unix_date(day_of("created_at_dt"))
-        return F.explode(F.sequence(day, day + last)).alias("day")

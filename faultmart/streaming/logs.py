@@ -10,9 +10,10 @@ from faultmart.operators.log_parser import parse_log, validate_log
 from faultmart.running_mart import RunningMart
 from faultmart.schemas import COUNT, MOMENT, READING, TEXT
 from faultmart.sources.folders import Folder
+from faultmart.sources.monthly import MonthlyTable, months_of
 from faultmart.sources.partitioned import stamped
 from faultmart.sources.scratch import cached
-from faultmart.sources.versioned import months_of
+from faultmart.sources.versioned import VersionedTable
 from faultmart.streaming.base import MergingTable, StreamingTable
 
 
@@ -77,15 +78,19 @@ class UniqueLines(MergingTable):
     Copies of a line name the same time, so a batch is compared only with its own event months.
     """
 
+    _SCHEMA = schemas.table(value=TEXT, created_at_dt=MOMENT, sensor_id=TEXT)
+
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
-        schema = schemas.table(value=TEXT, created_at_dt=MOMENT, sensor_id=TEXT)
-        self._lines = self._table("lines", schema, monthly_by="created_at_dt")
+        self._lines = MonthlyTable(
+            spark, f"{path}/lines", self._SCHEMA, "created_at_dt", combine=lambda unique: unique
+        )
 
     def merge(self, batch: DataFrame, label: str) -> None:
-        with cached(parse_log(batch.select("value").distinct()).select(self._lines.schema.names)) as lines:
-            seen = self._lines.read(months_of(lines, "created_at_dt"))
-            self._lines.append(lines.join(seen, "value", "left_anti"), label)
+        distinct = parse_log(batch.select("value").distinct()).select(self._SCHEMA.names)
+        with cached(distinct) as lines:
+            seen = self._lines.uncombined(months_of(lines, "created_at_dt"))
+            self._lines.merge(lines.join(seen, "value", "left_anti"), label)
 
     def read(self) -> DataFrame:
         return self._lines.read()
@@ -111,7 +116,7 @@ class SensorStatus(MergingTable):
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
-        self._status = self._table("status", self._SCHEMA)
+        self._status = VersionedTable(spark, f"{path}/status", self._SCHEMA)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         record = F.struct(
