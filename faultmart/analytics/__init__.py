@@ -1 +1 @@
-"""Reports and analyses over the silver and gold tables, as functions from DataFrames to DataFrames."""
+"""Reports and analyses over the silver and gold tables, as plain DataFrame functions."""

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from faultmart.functions.clock import HOUR, slot_of, slot_start
 from faultmart.functions.records import is_error
 from faultmart.operators.attribution import on_equipment
-from faultmart.operators.components import connected_components
+from faultmart.operators.components import connected_components, sensor_anchors
 from faultmart.operators.joins import Lookup
 from faultmart.sources.scratch import materialize
 
@@ -29,6 +29,7 @@ _REACH_MICROS = REACH // _MICROSECOND
 _HOUR_MICROS = HOUR // _MICROSECOND
 _INSTANT = ["equipment_id", "hour", "offset"]
 _ONSETS_PER_BATCH = 100_000
+_RANKS = "sensor_id string, leads long, follows long, score double"
 
 
 def origin_rank(
@@ -50,7 +51,7 @@ def origin_rank(
         placed.where(F.col("part_onsets") <= task_limit)
         .select(*onsets.columns, F.pmod(F.xxhash64("part"), F.lit(batches)).alias("batch"))
         .groupBy("batch")
-        .applyInArrow(_solver(tolerance), "sensor_id string, leads long, follows long, score double")
+        .applyInArrow(_solver(tolerance), _RANKS)
     )
     if largest > task_limit:
         large = materialize(placed.where(F.col("part_onsets") > task_limit).select(onsets.columns))
@@ -93,8 +94,7 @@ def _onsets(records: DataFrame, pairs: DataFrame) -> DataFrame:
 def _connected_parts(onsets: DataFrame) -> DataFrame:
     """Per equipment: its `onsets`, its connected `part`, and the `part_onsets` of that part."""
     pairs = materialize(onsets.groupBy("equipment_id", "sensor_id").count())
-    anchors = Lookup(pairs.groupBy("sensor_id").agg(F.min("equipment_id").alias("anchor")), "sensor_id")
-    linked = connected_components(anchors.join_to(pairs), "equipment_id", "anchor")
+    linked = connected_components(sensor_anchors(pairs).join_to(pairs), "equipment_id", "anchor")
     equipment = (
         pairs.groupBy("equipment_id")
         .agg(F.sum("count").alias("onsets"))
@@ -157,7 +157,11 @@ def _iterate_on_cluster(onsets: DataFrame, tolerance: float) -> DataFrame:
             .agg(F.sum("share").alias("share"))
             .select(*_INSTANT, _sum_between("share", 0, _REACH_MICROS).alias("passed"))
         )
-        received = leaders.join(instants, _INSTANT).groupBy("sensor_id").agg(F.sum("passed").alias("passed"))
+        received = (
+            leaders.join(instants, _INSTANT)
+            .groupBy("sensor_id")
+            .agg(F.sum("passed").alias("passed"))
+        )
         change = DAMPING * F.zeroifnull("passed")
         sensors = materialize(
             sensors.join(received, "sensor_id", "left")

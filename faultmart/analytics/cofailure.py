@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from faultmart.functions.clock import slot_of
 from faultmart.functions.records import is_error
 from faultmart.operators.attribution import distinct_pairs, on_equipment
-from faultmart.operators.components import both_ways, connected_components
+from faultmart.operators.components import both_ways, connected_components, sensor_anchors
 from faultmart.operators.joins import Lookup
 from faultmart.sources.scratch import materialize
 
@@ -25,9 +25,10 @@ def sensor_pairs(records: DataFrame, pairs: DataFrame, min_shared: int = 3) -> D
     """
     if min_shared < 2:
         raise ValueError("min_shared must be at least 2")
-    slots = records.where(is_error()).select("sensor_id", slot_of("created_at_dt", SLOT).alias("slot"))
+    slot = slot_of("created_at_dt", SLOT).alias("slot")
+    slots = records.where(is_error()).select("sensor_id", slot).distinct()
     # A sensor has at most one row per five minutes here.
-    sized = slots.distinct().withColumn("slots", F.count("*").over(Window.partitionBy("sensor_id")))
+    sized = slots.withColumn("slots", F.count("*").over(Window.partitionBy("sensor_id")))
     cells = materialize(on_equipment(sized.where(F.col("slots") >= min_shared), pairs))
 
     crowds = (
@@ -61,7 +62,7 @@ def sensor_pairs(records: DataFrame, pairs: DataFrame, min_shared: int = 3) -> D
 
 def _meet_on_slots(members: DataFrame) -> DataFrame:
     """Shared slots of the sensors `a` and `b`, of which at least one is not sparse."""
-    dense = members.where("NOT sparse").select("equipment_id", "slot", F.col("sensor").alias("dense"))
+    dense = members.where("NOT sparse").selectExpr("equipment_id", "slot", "sensor AS dense")
     return (
         dense.join(members, ["equipment_id", "slot"])
         .where("sparse OR dense < sensor")
@@ -96,7 +97,8 @@ def sensor_clusters(records: DataFrame, pairs: DataFrame) -> DataFrame:
     clusters = members.groupBy("component").agg(
         F.min("node").alias("cluster_id"), F.count("*").alias("cluster_size")
     )
-    degrees = both_ways(links, "sensor_a", "sensor_b").groupBy("node").agg(F.count("*").alias("links"))
+    ends = both_ways(links, "sensor_a", "sensor_b")
+    degrees = ends.groupBy("node").agg(F.count("*").alias("links"))
     return (
         Lookup(clusters, "component")
         .join_to(members)
@@ -108,8 +110,7 @@ def sensor_clusters(records: DataFrame, pairs: DataFrame) -> DataFrame:
 def equipment_sets(records: DataFrame, sensor_lists: DataFrame) -> DataFrame:
     """Equipment tied together by sensors ever shared or moved; each record counts in one set."""
     pairs = materialize(distinct_pairs(sensor_lists.where("equipment_id IS NOT NULL")))
-    # Linking each equipment to one carrier of the sensor connects the same sets as all pairs would.
-    anchors = Lookup(pairs.groupBy("sensor_id").agg(F.min("equipment_id").alias("anchor")), "sensor_id")
+    anchors = sensor_anchors(pairs)
     anchored = anchors.join_to(pairs)
     linked = connected_components(anchored, "equipment_id", "anchor")
 

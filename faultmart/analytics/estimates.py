@@ -35,7 +35,7 @@ def daily_summaries(records: DataFrame) -> DataFrame:
 
 
 def failing_sensors_between(summaries: DataFrame, first: date, last: date) -> DataFrame:
-    """Failures and estimated distinct sensors of any range of days, from `daily_summaries` alone."""
+    """Failures and estimated distinct sensors of any range of days, from the summaries alone."""
     return summaries.where(F.col("day").between(first, last)).agg(
         F.zeroifnull(F.sum("failures")).alias("failures"),
         F.hll_sketch_estimate(F.hll_union_agg("sensors")).alias("sensors"),

@@ -48,7 +48,7 @@ def snapshot_differences(snapshots: DataFrame) -> DataFrame:
 
 
 def assignment_history(sensor_lists: DataFrame) -> DataFrame:
-    """One row per pair and unbroken series of deliveries that list it, up to the first that doesn't."""
+    """One row per pair and unbroken series of deliveries that list it; the next one ends it."""
     by_delivery = Window.partitionBy("sensor_id", "equipment_id").orderBy("delivery_no")
     return (
         distinct_pairs(sensor_lists.where("equipment_id IS NOT NULL"), by=["run_date"])

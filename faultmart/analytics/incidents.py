@@ -34,7 +34,9 @@ def _incident_measures() -> list[Column]:
     return [F.sum("errors").alias("errors"), first.alias("first_sensor")]
 
 
-def incident_parts(records: DataFrame, pairs: DataFrame, gap: timedelta = INCIDENT_GAP) -> DataFrame:
+def incident_parts(
+    records: DataFrame, pairs: DataFrame, gap: timedelta = INCIDENT_GAP
+) -> DataFrame:
     """Errors from all sensors of an equipment, as spans that each lie within one incident."""
     spans = sensor_spans(records.where(is_error()), gap, F.count("*").alias("errors"))
     return (
@@ -52,7 +54,7 @@ def merge_incidents(parts: DataFrame, gap: timedelta = INCIDENT_GAP) -> DataFram
 
 
 def quiet_spells(records: DataFrame, pairs: DataFrame, gap: timedelta = INCIDENT_GAP) -> DataFrame:
-    """One row per incident, with the `hours` since the one before; null for an equipment's first."""
+    """One row per incident, with the `hours` since its equipment's previous one, if any."""
     previous_end = F.lag("ended_at").over(Window.partitionBy("equipment_id").orderBy("started_at"))
     pause = seconds_between(previous_end, F.col("started_at"))
     return (

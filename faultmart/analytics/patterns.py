@@ -10,8 +10,10 @@ from faultmart.operators.attribution import current_groups, on_equipment
 _HOURS_PER_WEEK = 168
 
 
-def failures_per_period(records: DataFrame, pairs: DataFrame, period: Column, name: str) -> DataFrame:
-    """Each equipment's `failures` per period in which it has any, the period's column being `name`."""
+def failures_per_period(
+    records: DataFrame, pairs: DataFrame, period: Column, name: str
+) -> DataFrame:
+    """Each equipment's `failures` per period with any; `name` names the period's column."""
     per_sensor = records.where(has_time()).groupBy("sensor_id", period.alias(name)).count()
     return (
         on_equipment(per_sensor, pairs)
@@ -26,7 +28,7 @@ def failing_days(records: DataFrame, pairs: DataFrame) -> DataFrame:
 
 
 def daily_series(records: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Every day from each equipment's first failure to its last, with trailing totals and streaks."""
+    """Each day from an equipment's first failure to its last, with trailing totals and streaks."""
     by_day = Window.partitionBy("equipment_id").orderBy("day")
     so_far = by_day.rowsBetween(Window.unboundedPreceding, 0)
     last_quiet_day = F.coalesce(F.lead("day").over(by_day) - 1, "day")
@@ -105,8 +107,8 @@ def sensor_pareto(records: DataFrame) -> DataFrame:
     worst_first = Window.orderBy(F.desc("failures"))
     everything = worst_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     through, total = F.sum("held").over(worst_first), F.sum("held").over(everything)
-    ahead = through - F.col("held")
-    priority = F.when(ahead * 100 < total * 80, "A").when(ahead * 100 < total * 95, "B").otherwise("C")
+    ahead = (through - F.col("held")) * 100
+    priority = F.when(ahead < total * 80, "A").when(ahead < total * 95, "B").otherwise("C")
     classes = (
         sensors.groupBy("failures")
         .agg(F.sum("failures").alias("held"))

@@ -23,7 +23,8 @@ ANOMALY_SCORE = 13.82
 
 def by_measure(records: DataFrame, *keep: str) -> DataFrame:
     """One row per usable `reading`, with its `measure` and the columns to keep."""
-    return records.unpivot(list(keep), list(MEASURES), "measure", "reading").where(usable("reading"))
+    readings = records.unpivot(list(keep), list(MEASURES), "measure", "reading")
+    return readings.where(usable("reading"))
 
 
 def varies(reading: str) -> Column:
@@ -128,7 +129,8 @@ def joint_anomalies(
         _correlation().alias("r"),
     )
     r = F.col("r")
-    normal = Lookup(fitted.where((F.col("readings") >= min_readings) & (F.abs(r) < 0.999)), "sensor_id")
+    has_distance = (F.col("readings") >= min_readings) & (F.abs(r) < 0.999)
+    normal = Lookup(fitted.where(has_distance), "sensor_id")
     x, y = ((F.col(name) - F.col(f"mean_{name}")) / F.col(f"std_{name}") for name in MEASURES)
     score = (x * x - 2 * r * x * y + y * y) / (1 - r * r)
     scored = normal.join_to(rows).select(*rows.columns, score.alias("score"))

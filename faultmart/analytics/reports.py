@@ -59,12 +59,12 @@ def top_sensors(mart: DataFrame, limit: int = 10) -> DataFrame:
 def sensor_ranks(mart: DataFrame, worst: int = 3) -> DataFrame:
     """The worst sensors of each equipment name in each group; ties share a rank and all stay."""
     # Spark applies the rank filter before the shuffle too, so a huge equipment isn't a hot task.
-    within_equipment = Window.partitionBy("group_name", "equipment_name").orderBy(F.desc("failures"))
+    worst_first = Window.partitionBy("group_name", "equipment_name").orderBy(F.desc("failures"))
     return (
         mart.where("sensor_id IS NOT NULL")
         .groupBy("group_name", "equipment_name", "sensor_id")
         .agg(_failures())
-        .withColumn("sensor_rank", F.rank().over(within_equipment))
+        .withColumn("sensor_rank", F.rank().over(worst_first))
         .where(F.col("sensor_rank") <= worst)
         .withColumn("sensor_rank", F.col("sensor_rank").cast("long"))
     )
@@ -79,7 +79,7 @@ def average_per_period(mart: DataFrame) -> DataFrame:
         F.count_distinct(month_of("created_at_dt")).alias("month"),
         F.count("*").alias("day"),
     )
-    grains = groups.unpivot(["group_name", "failures"], ["year", "month", "day"], "grain", "periods")
+    grains = groups.unpivot(["group_name", "failures"], None, "grain", "periods")
     mean = (F.col("failures") / F.col("periods")).alias("avg_failures")
     return grains.select("group_name", "grain", "periods", "failures", mean)
 

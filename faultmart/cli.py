@@ -1,9 +1,10 @@
 """The command line: `python -m faultmart <command> --help` describes each command."""
 
-import argparse
 import inspect
+from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,6 +14,8 @@ from faultmart.jobs import all_jobs
 from faultmart.session import build_session
 from faultmart.sources.inputs import Inputs
 from faultmart.sources.lakehouse import LAYERS, Lakehouse
+from faultmart.sources.versions import Versions
+from faultmart.streaming.feeds import follow
 
 REPORTS: dict[str, Callable[[DataFrame], DataFrame]] = {
     "levels": reports.by_level,
@@ -24,31 +27,32 @@ REPORTS: dict[str, Callable[[DataFrame], DataFrame]] = {
     "sensor-ranks": reports.sensor_ranks,
     "cube": reports.summary_cube,
 }
+_JOB_OPTIONS = ("root", "cutoff", "years", "model_path")
 
 
-def _create_tables(spark: SparkSession, args: argparse.Namespace) -> None:
+def _create_tables(spark: SparkSession, args: Namespace) -> None:
     for layer in args.layers:
         Lakehouse(spark, args.root, args.database).create_layer(layer)
 
 
-def _drop_tables(spark: SparkSession, args: argparse.Namespace) -> None:
+def _drop_tables(spark: SparkSession, args: Namespace) -> None:
     for layer in args.layers:
         Lakehouse(spark, args.root, args.database).drop_layer(layer)
 
 
-def _load(spark: SparkSession, args: argparse.Namespace) -> None:
+def _load(spark: SparkSession, args: Namespace) -> None:
     partition = args.partition.isoformat()
     etl.run(spark, args.source, args.root, args.database, partition, args.exported_at, args.years)
 
 
-def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
+def _backfill(spark: SparkSession, args: Namespace) -> None:
     inputs = Inputs(spark, args.inputs)
     waiting = etl.Deliveries(inputs.snapshots, inputs.sensor_lists, inputs.lines)
     runs = etl.backfill(Lakehouse(spark, args.root, args.database), waiting, args.first, args.last)
     print(f"loaded {len(runs)} deliveries", *runs, sep="\n")
 
 
-def _report(spark: SparkSession, args: argparse.Namespace) -> None:
+def _report(spark: SparkSession, args: Namespace) -> None:
     mart = Lakehouse(spark, args.root).mart
     stored = list(mart.partitions())
     if not stored:
@@ -58,39 +62,50 @@ def _report(spark: SparkSession, args: argparse.Namespace) -> None:
     _deliver(REPORTS[args.name](mart.read(args.partitions)), args)
 
 
-def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
+def _sql(spark: SparkSession, args: Namespace) -> None:
     Lakehouse(spark, args.root, args.database).create_tables()
     _deliver(spark.sql(args.statement), args)
 
 
-def _job(spark: SparkSession, args: argparse.Namespace) -> None:
+def _job(spark: SparkSession, args: Namespace) -> None:
     job = all_jobs()[args.name]
-    options = {name: value for name in ("root", "cutoff", "years") if (value := getattr(args, name))}
+    options = {name: value for name in _JOB_OPTIONS if (value := getattr(args, name))}
     if unknown := options.keys() - inspect.signature(job).parameters.keys():
         raise SystemExit(f"{args.name} takes no --{min(unknown)}")
     _deliver(job(spark, args.inputs, **options), args)
 
 
-def _deliver(result: DataFrame, args: argparse.Namespace) -> None:
+def _follow(spark: SparkSession, args: Namespace) -> None:
+    all_jobs()[args.name](spark, args.inputs, args.root, feed=partial(follow, every=args.every))
+
+
+def _unused(spark: SparkSession, args: Namespace) -> None:
+    for folder in Versions(spark, args.table).unused_folders(args.keep):
+        print(folder)
+
+
+def _deliver(result: DataFrame, args: Namespace) -> None:
     if args.output:
         result.write.parquet(args.output)
     else:
         result.show(args.show, truncate=False)
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="faultmart", description="Equipment failure analytics.")
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="faultmart", description="Equipment failure analytics.")
     parser.add_argument("--master", help="Spark master, if spark-submit doesn't set it")
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    lakehouse = argparse.ArgumentParser(add_help=False)
+    lakehouse = ArgumentParser(add_help=False)
     lakehouse.add_argument("--root", required=True, help="storage root of the tables")
     lakehouse.add_argument("--database", default="equipment", help="default: %(default)s")
-    result = argparse.ArgumentParser(add_help=False)
+    result = ArgumentParser(add_help=False)
     result.add_argument("--output", help="write the whole result to this new Parquet folder")
-    result.add_argument("--show", type=int, default=20, help="rows to print if there is no --output")
+    result.add_argument("--show", type=int, default=20, help="rows to print without --output")
+    inputs = ArgumentParser(add_help=False)
+    inputs.add_argument("--inputs", required=True, help="folder of input tables")
 
-    def command(name: str, action: Callable | None, purpose: str, *parents) -> argparse.ArgumentParser:
+    def command(name: str, action: Callable | None, purpose: str, *parents) -> ArgumentParser:
         added = commands.add_parser(name, help=purpose, description=purpose, parents=parents)
         added.set_defaults(action=action)
         return added
@@ -108,8 +123,7 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--exported-at", type=datetime.fromisoformat, help="time of the snapshot")
     load.add_argument("--years", type=int, nargs="+", help="event years to keep in the mart")
 
-    backfill = command("backfill", _backfill, "load waiting deliveries, oldest first", lakehouse)
-    backfill.add_argument("--inputs", required=True, help="folder of input tables")
+    backfill = command("backfill", _backfill, "load all waiting deliveries", lakehouse, inputs)
     backfill.add_argument("--first", type=date.fromisoformat, help="earliest run date to load")
     backfill.add_argument("--last", type=date.fromisoformat, help="latest run date to load")
 
@@ -120,13 +134,22 @@ def _parser() -> argparse.ArgumentParser:
     sql = command("sql", _sql, "run a SQL statement on the six tables", lakehouse, result)
     sql.add_argument("statement")
 
-    job = command("job", _job, "run a job on a folder of input tables", result)
+    job = command("job", _job, "run a job on a folder of input tables", inputs, result)
     job.add_argument("name", choices=all_jobs(), metavar="name", help="one that `jobs` lists")
-    job.add_argument("--inputs", required=True, help="folder of input tables")
     job.add_argument("--root", help="storage root, for a job that publishes tables")
-    job.add_argument("--cutoff", type=date.fromisoformat, help="first day that a model doesn't see")
+    job.add_argument("--cutoff", type=date.fromisoformat, help="first day hidden from a model")
+    job.add_argument("--model-path", help="new folder for the model of predict_sensor_failure")
     job.add_argument("--years", type=int, nargs="+", help="event years, for gold_mart_for_years")
 
+    live = command("follow", _follow, "run a streaming job on files as they arrive", inputs)
+    live.add_argument("name", choices=[name for name in all_jobs() if name.startswith("stream_")])
+    live.add_argument("--root", required=True, help="storage root of the table and its checkpoint")
+    live.add_argument("--every", help='such as "5 minutes"; default: catch up once and stop')
+
+    unused = command("unused", _unused, "list the folders that a versioned table no longer reads")
+    unused.add_argument("table", help="the table's folder")
+    unused.add_argument("--keep", type=int, required=True, help="newest versions to keep readable")
+
     command("jobs", None, "list the jobs")
     return parser
 

@@ -49,16 +49,22 @@ def run(
     the mart to those event years. With a `database`, the tables are created there if missing.
     """
     run_date = date.fromisoformat(partition)
+    lake = Lakehouse(spark, root, database)
+    load(lake, read_delivery(spark, source, run_date, exported_at), [run_date.isoformat()], years)
+    return lake
+
+
+def read_delivery(
+    spark: SparkSession, source: str, run_date: date, exported_at: datetime | None = None
+) -> Deliveries:
+    """The raw files below `source` as the delivery of one day; `run` describes the arguments."""
     exported_at = exported_at or datetime.combine(run_date, time())
     files = (
         landing.read_equipment(spark, f"{source}/equipment", exported_at),
         landing.read_sensor_pairs(spark, f"{source}/equipment_sensors"),
         landing.read_log_lines(spark, f"{source}/equipment_failure_sensors"),
     )
-    lake = Lakehouse(spark, root, database)
-    delivery = Deliveries(*(rows.withColumn("run_date", F.lit(run_date)) for rows in files))
-    load(lake, delivery, [run_date.isoformat()], years)
-    return lake
+    return Deliveries(*(rows.withColumn("run_date", F.lit(run_date)) for rows in files))
 
 
 def backfill(
@@ -108,8 +114,9 @@ def publish_silver(lake: Lakehouse, runs: Sequence[str]) -> None:
 
     def merge_each_snapshot() -> None:
         for partition in sorted(runs):
-            snapshot = lake.snapshots.read([partition]).withColumn("run_date", F.to_date("partition"))
-            merge_snapshots(lake.dimension, snapshot, label=partition)
+            snapshot = lake.snapshots.read([partition])
+            dated = snapshot.withColumn("run_date", F.to_date("partition"))
+            merge_snapshots(lake.dimension, dated, label=partition)
 
     run_together(lake.spark, parse_lines, merge_each_snapshot)
 
@@ -129,8 +136,13 @@ def publish_gold(lake: Lakehouse, runs: Sequence[str], years: Sequence[int] | No
 def merge_snapshots(
     dimension: VersionedTable, snapshots: DataFrame, tracked: Sequence[str] = (), label: str = ""
 ) -> None:
-    """Open and close versions in the stored dimension; see `scd2.merge_rows` for the rules."""
-    dimension.upsert(scd2.merge_rows(dimension.read(), snapshots, tracked), scd2.VERSION_KEY, label)
+    """Open and close versions in the stored dimension; see `scd2.merge_rows` for the rules.
+
+    A rerun that brings nothing new leaves its `label` on the state that the first attempt stored.
+    """
+    changes = scd2.merge_rows(dimension.read(), snapshots, tracked)
+    if not (label and dimension.versions.has(label) and changes.isEmpty()):
+        dimension.upsert(changes, scd2.VERSION_KEY, label)
 
 
 def publish_validated(lake: Lakehouse, lines: DataFrame) -> None:

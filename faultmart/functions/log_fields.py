@@ -53,9 +53,10 @@ def to_reading(text: Column, err_value: int | None) -> Column:
     """A number rounded to two places, or `err_value` where the sensor reported `err`."""
     # Exponents are sized up as doubles first, since a decimal cast would spell out 1e-999999999.
     size = F.abs(text.try_cast("double"))
-    scientific = F.when(size < 1e-3, F.lit(0).cast(READING)).when(size < 1e17, text.try_cast(READING))
+    number = text.try_cast(READING)
+    scientific = F.when(size < 1e-3, F.lit(0).cast(READING)).when(size < 1e17, number)
     return (
-        F.when(text.rlike(_PLAIN_NUMBER), text.try_cast(READING))
+        F.when(text.rlike(_PLAIN_NUMBER), number)
         .when(text == ERR, F.lit(err_value).cast(READING))
         .when(text.rlike(_SCIENTIFIC_NUMBER), scientific)
     )

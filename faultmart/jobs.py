@@ -35,7 +35,7 @@ _MODULES = (
 
 
 def all_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """The public functions of the job modules; each takes a session and a folder of input tables."""
+    """The public functions of the job modules; each takes a session and an input folder."""
     return {
         name: member
         for module in _MODULES

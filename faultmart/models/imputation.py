@@ -27,7 +27,7 @@ def _fit_lines(training: DataFrame) -> DataFrame:
     )
     normal = Lookup(limits, "sensor_id").join_to(training)
     for name in MEASURES:
-        normal = normal.where(F.abs(F.col(name) - F.col(f"usual_{name}")) <= F.col(f"leeway_{name}"))
+        normal = normal.where(f"abs({name} - usual_{name}) <= leeway_{name}")
     # Two points always fit a line perfectly, so a slope is trusted only as far as more confirm it.
     trust = F.greatest(F.count("*") - 2, F.lit(0)) / (F.count("*") - 1.5)
     return normal.groupBy("sensor_id").agg(

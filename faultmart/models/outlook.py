@@ -109,7 +109,7 @@ def _sensor_examples(records: DataFrame, pairs: DataFrame, cutoff: date) -> Data
 
 
 def sensor_risk(records: DataFrame, pairs: DataFrame, cutoff: date, model_path: str) -> DataFrame:
-    """Each known sensor's `probability` of an error in the week from the cutoff, and if it `failed`.
+    """Each known sensor's `probability` of an error in the coming week, and if it `failed`.
 
     A logistic regression weighs the sensor's long and short-term rate of days with errors, an
     unanswered warning, and the state of its equipment. It is saved to `model_path`, which must be
@@ -152,7 +152,10 @@ def daily_forecast(
     )
     age, failures = F.col("age"), F.col("failures")
     # One failure is added to each weekday, so that a short history rules none out.
-    by_weekday = (F.sum(F.when(F.weekday("day") == d, failures).otherwise(0)) + 1 for d in range(WEEK))
+    by_weekday = (
+        F.sum(F.when(F.weekday("day") == weekday, failures).otherwise(0)) + 1
+        for weekday in range(WEEK)
+    )
     weekday_factors = F.transform("totals", lambda n: n * WEEK / (F.col("total") + WEEK))
     profile = (
         counts.where(age > 0)
@@ -222,18 +225,17 @@ def time_to_next_error(
     prior = [{"label": horizon * math.e**power, "happened": 1.0} for power in (-1, 1)]
     stages = [
         VectorAssembler(inputCols=list(half_lives), outputCol="features"),
-        AFTSurvivalRegression(censorCol="happened", quantileProbabilities=[0.5], quantilesCol="median"),
+        AFTSurvivalRegression(
+            censorCol="happened", quantileProbabilities=[0.5], quantilesCol="median"
+        ),
     ]
     training = _with_prior(examples.where("weeks_back > 0"), list(half_lives), prior)
     predicted = Pipeline(stages=stages).fit(training).transform(examples.where("weeks_back = 0"))
 
     in_horizon = (time >= _midnight(cutoff)) & (time < _midnight(cutoff + timedelta(days=horizon)))
     first_errors = errors.where(in_horizon).groupBy("sensor_id").agg(F.min(time).alias("first_at"))
-    outcomes = (
-        on_equipment(first_errors, pairs)
-        .groupBy("equipment_id")
-        .agg((seconds_between(_midnight(cutoff), F.min("first_at")) / _SECONDS_PER_DAY).alias("waited"))
-    )
+    waited = seconds_between(_midnight(cutoff), F.min("first_at")) / _SECONDS_PER_DAY
+    outcomes = on_equipment(first_errors, pairs).groupBy("equipment_id").agg(waited.alias("waited"))
     limit = F.lit(float(horizon))
     return predicted.join(outcomes, "equipment_id", "left").select(
         "equipment_id",

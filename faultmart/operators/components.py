@@ -42,5 +42,15 @@ def connected_components(edges: DataFrame, one: str, other: str) -> DataFrame:
     components = passes.pop()
     for earlier in reversed(passes):
         merged = earlier.join(components.toDF("component", "merged_into"), "component", "left")
-        components = merged.select("node", F.coalesce("merged_into", "component").alias("component"))
+        final = F.coalesce("merged_into", "component")
+        components = merged.select("node", final.alias("component"))
     return components
+
+
+def sensor_anchors(pairs: DataFrame) -> Lookup:
+    """One carrier of each sensor, its `anchor`.
+
+    Linking every carrier to the anchor connects the same equipment as linking all of them would.
+    """
+    anchors = pairs.groupBy("sensor_id").agg(F.min("equipment_id").alias("anchor"))
+    return Lookup(anchors, "sensor_id")

@@ -144,7 +144,8 @@ def collapse_runs(
 
 
 def _merge_neighbours(runs: DataFrame, partition: list[str], joins_previous: Column) -> DataFrame:
-    so_far = Window.partitionBy(*partition).orderBy("first").rowsBetween(Window.unboundedPreceding, 0)
+    in_order = Window.partitionBy(*partition).orderBy("first")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (
         runs.withColumn("_starts", ~joins_previous.eqNullSafe(True))
         .withColumn("_run", F.count_if("_starts").over(so_far))

@@ -44,8 +44,8 @@ def exact_percentiles(
         return F.expr(f"(readings * {percent} + 99) DIV 100")
 
     def cumulative(partition: Sequence[str], by: str) -> Column:
-        so_far = Window.partitionBy(*partition).orderBy(by).rowsBetween(Window.unboundedPreceding, 0)
-        return F.sum("weight").over(so_far)
+        in_order = Window.partitionBy(*partition).orderBy(by)
+        return F.sum("weight").over(in_order.rowsBetween(Window.unboundedPreceding, 0))
 
     banded = weighted.withColumn("band", F.floor(F.col("reading").cast("long") / _BAND_WIDTH))
     holds = (

@@ -1,24 +1,35 @@
-"""Keyed upsert as a join. As in SQL's MERGE, a key that holds a null matches nothing."""
+"""Keyed upsert in one shuffle. As in SQL's MERGE, a key that holds a null matches nothing."""
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-class DuplicateKeyError(ValueError):
-    """A source holds two rows for one key, so it is unclear which of them should be stored."""
-
-
-def require_unique(source: DataFrame, keys: Sequence[str]) -> None:
-    """Raise `DuplicateKeyError` if a complete key occurs more than once."""
-    counted = source.dropna(subset=list(keys)).groupBy(*keys).agg(F.count("*").alias("_rows"))
-    repeated = counted.where(F.col("_rows") > 1).select(*keys).first()
-    if repeated:
-        raise DuplicateKeyError(f"the source repeats the key {repeated.asDict()}")
-
-
 def upserted(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The target with matched rows replaced by the source's, and its other rows added."""
-    untouched = target.join(source.select(*keys), list(keys), "left_anti")
-    return untouched.select(target.columns).unionByName(source.select(target.columns))
+    """The target with matched rows replaced by the source's, and the source's other rows added.
+
+    If the source repeats a complete key, it is unclear which row should be kept, and evaluating
+    the result fails with a message that names the key. The check shares the shuffle that does the
+    matching, so the source is computed only once.
+    """
+    incomplete = reduce(or_, map(F.isnull, keys))
+    # Rows with an incomplete key needn't meet, so they are spread out, exact copies included.
+    spread = F.when(incomplete, F.hash(F.spark_partition_id(), *target.columns))
+    same_key = Window.partitionBy(*keys, "_spread")
+    complaint = F.concat(F.lit("the source repeats the key "), F.to_json(F.struct(*keys)))
+    keep = (
+        F.when(incomplete, True)
+        .when(F.col("_source_rows") > 1, F.raise_error(complaint))
+        .otherwise(F.col("_from_source") | (F.col("_source_rows") == 0))
+    )
+    return (
+        target.withColumn("_from_source", F.lit(False))
+        .unionByName(source.select(*target.columns, F.lit(True).alias("_from_source")))
+        .withColumn("_spread", spread)
+        .withColumn("_source_rows", F.count_if("_from_source").over(same_key))
+        .where(keep)
+        .select(target.columns)
+    )

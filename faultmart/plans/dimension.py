@@ -42,7 +42,7 @@ def dimension_changes_only(
 
 
 def dimension_change_set(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows that each delivery adds to or closes in the dimension, as a feed for other tables."""
+    """The rows that each delivery adds to or closes in the dimension, as a change feed."""
     inputs = Inputs(spark, data_dir)
     return scd2.change_feed(inputs.dimension, inputs.snapshots)
 
@@ -89,7 +89,7 @@ def sensor_assignment_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def group_monthly_failure_rate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Failures per equipment for each group and month, with the fleet as it stood at month's end."""
+    """Failures per equipment by group and month, with the fleet as it stood at the month's end."""
     inputs = Inputs(spark, data_dir)
     return fleet.monthly_failure_rate(inputs.history, inputs.pairs, inputs.dimension)
 

@@ -6,15 +6,15 @@ from faultmart.analytics import estimates, reports
 from faultmart.operators.log_parser import parse_log
 from faultmart.operators.mart import failure_counts
 from faultmart.sources.inputs import Inputs
-from faultmart.sources.lakehouse import Lakehouse
+from faultmart.sources.lakehouse import storage_root
 from faultmart.sources.versioned import VersionedTable
 
 
 def approx_rolling_failing_sensors(
     spark: SparkSession, data_dir: str, root: str | None = None
 ) -> DataFrame:
-    """Store a sketch of each day's failing sensors; from these, count them per day and four weeks."""
-    path = f"{Lakehouse(spark, root).root}/gold/daily_sensor_summaries"
+    """Store a daily sketch of the failing sensors, and count them per day and per four weeks."""
+    path = f"{storage_root(spark, root)}/gold/daily_sensor_summaries"
     summaries = VersionedTable(spark, path, estimates.DAILY_SUMMARY)
     summaries.replace(estimates.daily_summaries(Inputs(spark, data_dir).history))
     return estimates.rolling_failing_sensors(summaries.read())

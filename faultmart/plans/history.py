@@ -9,7 +9,7 @@ from faultmart import schemas
 from faultmart.analytics.quality import first_copies
 from faultmart.functions.clock import month_label
 from faultmart.sources.inputs import Inputs
-from faultmart.sources.lakehouse import Lakehouse
+from faultmart.sources.lakehouse import Lakehouse, storage_root
 from faultmart.sources.partitioned import PartitionedTable
 
 
@@ -35,7 +35,7 @@ def history_rewrite_by_event_month(
     history = Inputs(spark, data_dir).history
     table = PartitionedTable(
         spark,
-        f"{Lakehouse(spark, root).root}/silver/failures_by_event_month",
+        f"{storage_root(spark, root)}/silver/failures_by_event_month",
         schemas.table(history.schema, event_month=schemas.TEXT),
         partition_by="event_month",
     )

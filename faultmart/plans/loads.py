@@ -13,7 +13,7 @@ from faultmart.operators.deliveries import delivered_on, run_dates
 from faultmart.operators.log_parser import parse_log, split_glued_records
 from faultmart.operators.scd2 import one_row_per_id
 from faultmart.sources.inputs import Inputs
-from faultmart.sources.lakehouse import LAYERS, Lakehouse
+from faultmart.sources.lakehouse import LAYERS, Lakehouse, storage_root
 from faultmart.sources.partitioned import stamped
 from faultmart.sources.versioned import VersionedTable
 
@@ -25,10 +25,11 @@ def etl_backfill_runs(
     first: date | None = None,
     last: date | None = None,
 ) -> DataFrame:
-    """Catch up on the deliveries from `first` to `last`; return the mart with a partition per run."""
+    """Catch up on the deliveries from `first` to `last`; return every run's mart."""
     inputs, lake = Inputs(spark, data_dir), Lakehouse(spark, root)
     lake.dimension.start_from(inputs.dimension)
-    etl.backfill(lake, etl.Deliveries(inputs.snapshots, inputs.sensor_lists, inputs.lines), first, last)
+    waiting = etl.Deliveries(inputs.snapshots, inputs.sensor_lists, inputs.lines)
+    etl.backfill(lake, waiting, first, last)
     return lake.mart.read().drop("etl_inserted")
 
 
@@ -56,7 +57,7 @@ def setup_layer_tables(
 
 
 def silver_log_load(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Parse every delivered line into the silver log, a partition per delivery; return the table."""
+    """Parse each delivered line into the silver log, a partition per delivery, and return it."""
     table = Lakehouse(spark, root).records
     etl.publish_deliveries(table, parse_log(Inputs(spark, data_dir).lines))
     return table.read().drop("etl_inserted")
@@ -66,7 +67,8 @@ def log_quarantine(spark: SparkSession, data_dir: str, root: str | None = None)
     """Publish only sound lines to the silver log; return the quarantine that holds the others."""
     lake = Lakehouse(spark, root)
     etl.publish_validated(lake, Inputs(spark, data_dir).lines)
-    return lake.quarantine.read().select(F.to_date("partition").alias("run_date"), "value", "reason")
+    run_date = F.to_date("partition").alias("run_date")
+    return lake.quarantine.read().select(run_date, "value", "reason")
 
 
 def log_split_glued_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,7 +80,7 @@ def upsert_equipment(spark: SparkSession, data_dir: str, root: str | None = None
     """Keep each equipment's last delivered state; rows without an id match nothing and pile up."""
     snapshots = Inputs(spark, data_dir).snapshots
     source = one_row_per_id(snapshots).unionByName(snapshots.where("equipment_id IS NULL"))
-    path = f"{Lakehouse(spark, root).root}/silver/equipment_latest"
+    path = f"{storage_root(spark, root)}/silver/equipment_latest"
     table = VersionedTable(spark, path, schemas.table(schemas.EQUIPMENT, schemas.AUDIT))
     return _upsert_in_turn(table, source, run_dates(snapshots), ["equipment_id"])
 
@@ -91,7 +93,7 @@ def upsert_sensor_pairs(
 ) -> DataFrame:
     """Keep a register of every pair ever delivered, with the last delivery that listed it."""
     sensor_lists = Inputs(spark, data_dir).sensor_lists
-    path = f"{Lakehouse(spark, root).root}/silver/sensor_register"
+    path = f"{storage_root(spark, root)}/silver/sensor_register"
     table = VersionedTable(spark, path, schemas.table(schemas.SENSOR_PAIR, schemas.AUDIT))
     return _upsert_in_turn(table, sensor_lists.distinct(), run_dates(sensor_lists), keys)
 
@@ -101,6 +103,6 @@ def _upsert_in_turn(
 ) -> DataFrame:
     """Upsert each run once: a second time would insert its rows with null keys again."""
     for run in runs:
-        if not table.has(run):
+        if not table.versions.has(run):
             table.upsert(stamped(delivered_on(delivered, run), run), keys, label=run)
     return table.read().drop("etl_inserted")

@@ -15,7 +15,7 @@ from faultmart.running_mart import RunningMart
 from faultmart.schemas import MART, RECORD
 from faultmart.session import run_together
 from faultmart.sources.inputs import Inputs
-from faultmart.sources.lakehouse import Lakehouse
+from faultmart.sources.lakehouse import Lakehouse, storage_root
 from faultmart.sources.scratch import materialize
 
 
@@ -58,11 +58,13 @@ def mart_as_of_event_time(spark: SparkSession, data_dir: str) -> DataFrame:
     return mart.failure_mart_as_of(inputs.history, inputs.pairs, inputs.dimension)
 
 
-def mart_incremental_merge(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+def mart_incremental_merge(
+    spark: SparkSession, data_dir: str, root: str | None = None
+) -> DataFrame:
     """Fold each delivery not merged yet into a mart that starts from the stored records."""
     inputs = Inputs(spark, data_dir)
     owners = materialize(sensor_owners(inputs.pairs, inputs.dimension))
-    running = RunningMart(spark, f"{Lakehouse(spark, root).root}/gold/running_failure_mart")
+    running = RunningMart(spark, f"{storage_root(spark, root)}/gold/running_failure_mart")
     running.merge(inputs.history, owners, label="history")
     records = parse_log(inputs.lines)
     for run in run_dates(inputs.lines):

@@ -22,7 +22,7 @@ def group_survival_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def group_weibull_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each group's Weibull distribution of times between incidents: wear-out, chance or clusters."""
+    """Each group's Weibull fit of the times between incidents: wear-out, chance or clusters."""
     inputs = Inputs(spark, data_dir)
     return survival.weibull_fit(inputs.history, inputs.pairs, inputs.dimension)
 
@@ -58,7 +58,9 @@ def equipment_time_to_next_error(
     return outlook.time_to_next_error(inputs.history, inputs.pairs, cutoff)
 
 
-def impute_vibration(spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF) -> DataFrame:
+def impute_vibration(
+    spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF
+) -> DataFrame:
     """Estimates for lost vibration readings, and for held-out ones that show how good they are."""
     return estimate_vibration(Inputs(spark, data_dir).history, cutoff)
 

@@ -14,7 +14,8 @@ def source_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
 
     def violations(name: str, delivered: DataFrame, *keys: str) -> DataFrame:
-        return quality.key_violations(delivered, keys).select(F.lit(name).alias("source_table"), "*")
+        found = quality.key_violations(delivered, keys)
+        return found.select(F.lit(name).alias("source_table"), "*")
 
     in_lists = violations("equipment_sensors", inputs.sensor_lists, "equipment_id", "sensor_id")
     in_snapshots = violations("equipment", inputs.snapshots, "equipment_id")

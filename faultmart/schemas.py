@@ -1,10 +1,9 @@
 """Columns and types of the input, bronze, silver and gold tables.
 
-Ids are text and compare exactly. Times are wall-clock times without a zone, as the sensors log them.
+Ids are text and compare exactly. Times are wall-clock times without a zone, as sensors log them.
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 TEXT = T.StringType()
@@ -51,11 +50,14 @@ MEASURES = ("temperature", "vibration")
 
 
 def conform(rows: DataFrame, schema: T.StructType) -> DataFrame:
-    """Keep exactly the schema's columns, in its order and with its types."""
-    return rows.select([F.col(field.name).cast(field.dataType) for field in schema])
+    """Keep exactly the schema's columns, in its order and with its types; none may be missing."""
+    return rows.selectExpr([_as_column(f"`{field.name}`", field) for field in schema])
 
 
 def empty(spark: SparkSession, schema: T.StructType) -> DataFrame:
     """A frame that the optimizer knows to be empty, so joins and unions with it cost nothing."""
-    nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-    return spark.range(0).select(nulls).limit(0)
+    return spark.range(0).selectExpr([_as_column("NULL", field) for field in schema]).limit(0)
+
+
+def _as_column(expression: str, field: T.StructField) -> str:
+    return f"CAST({expression} AS {field.dataType.simpleString()}) AS `{field.name}`"

@@ -18,7 +18,8 @@ def _literal(text: str) -> str:
 
 def create_database(spark: SparkSession, database: str, location: str) -> None:
     """Create the database if it is missing."""
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {_identifier(database)} LOCATION {_literal(location)}")
+    name = _identifier(database)
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION {_literal(location)}")
 
 
 @dataclass(frozen=True)
@@ -35,6 +36,7 @@ class CatalogEntry:
         return f"{_identifier(self.database)}.{_identifier(self.table)}"
 
     def exists(self) -> bool:
+        """Whether the catalog has the entry."""
         return self.spark.catalog.tableExists(self.name)
 
     def create(self, schema: StructType, location: str, partition_by: str | None = None) -> None:

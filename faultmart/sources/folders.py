@@ -9,16 +9,18 @@ class Folder:
     """A thin handle on the Hadoop file system API, for listings and small marker files."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._new_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         location = self._new_path(str(path))
         self._files = location.getFileSystem(spark._jsc.hadoopConfiguration())
         self._location = self._files.makeQualified(location)
         self.path: str = self._location.toString()
 
     def exists(self) -> bool:
+        """Whether the folder is there."""
         return self._files.exists(self._location)
 
     def create(self) -> None:
+        """Make the folder and its parents, where missing."""
         self._files.mkdirs(self._location)
 
     def names(self) -> list[str]:
@@ -28,12 +30,18 @@ class Folder:
         names = (entry.getPath().getName() for entry in self._files.listStatus(self._location))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
-    def size(self) -> int:
-        """Bytes in all files below the folder."""
-        return self._files.getContentSummary(self._location).getLength()
+    def last_name(self, pattern: str) -> str | None:
+        """The greatest name that fits the glob pattern, found without fetching the others."""
+        matches = self._files.globStatus(self._entry(pattern))
+        return matches[-1].getPath().getName() if matches else None
+
+    def size_of(self, name: str) -> int:
+        """Bytes in all files at or below the entry."""
+        return self._files.getContentSummary(self._entry(name)).getLength()
 
     def read_text(self, name: str) -> str:
-        stream = self._files.open(self._new_path(self._location, name))
+        """The content of a small UTF-8 file."""
+        stream = self._files.open(self._entry(name))
         try:
             return bytes(stream.readAllBytes()).decode()
         finally:
@@ -41,8 +49,7 @@ class Folder:
 
     def add_text(self, name: str, text: str) -> None:
         """Add a new file, which appears under its name only once it is complete."""
-        draft = self._new_path(self._location, f".{uuid4().hex}")
-        target = self._new_path(self._location, name)
+        draft, target = self._entry(f".{uuid4().hex}"), self._entry(name)
         stream = self._files.create(draft)
         try:
             stream.write(text.encode())
@@ -51,6 +58,9 @@ class Folder:
         if self._files.exists(target) or not self._files.rename(draft, target):
             raise FileExistsError(f"{self.path}/{name}")
 
+    def _entry(self, name: str):
+        return self._new_path(self._location, name)
+
 
 class TemporaryFolder(Folder):
     """A new, uniquely named folder that is removed when the application ends."""

@@ -31,12 +31,12 @@ class Inputs:
     @property
     def snapshots(self) -> DataFrame:
         """Delivered equipment snapshots."""
-        return self._read("equipment")
+        return self.read("equipment")
 
     @property
     def sensor_lists(self) -> DataFrame:
         """Delivered equipment and sensor pairs; each delivery lists the whole fleet."""
-        return self._read("equipment_sensors")
+        return self.read("equipment_sensors")
 
     @property
     def pairs(self) -> DataFrame:
@@ -46,17 +46,22 @@ class Inputs:
     @property
     def lines(self) -> DataFrame:
         """Delivered raw log lines."""
-        return self._read("failure_log")
+        return self.read("failure_log")
 
     @property
     def dimension(self) -> DataFrame:
         """The stored type 2 equipment dimension."""
-        return self._read("dim_equipment")
+        return self.read("dim_equipment")
 
     @property
     def history(self) -> DataFrame:
         """The stored failure records."""
-        return self._read("failure_history")
+        return self.read("failure_history")
 
-    def _read(self, name: str) -> DataFrame:
-        return self.spark.read.schema(INPUT_SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
+    def path(self, name: str) -> str:
+        """Where the table of this name lies."""
+        return f"{self.folder}/{name}.parquet"
+
+    def read(self, name: str) -> DataFrame:
+        """The table of this name, with its declared schema."""
+        return self.spark.read.schema(INPUT_SCHEMAS[name]).parquet(self.path(name))

@@ -13,6 +13,11 @@ from faultmart.sources.versioned import VersionedTable
 LAYERS = ("bronze", "silver", "gold")
 
 
+def storage_root(spark: SparkSession, root: str | None) -> str:
+    """The root as a full path, or a new scratch folder if there is none."""
+    return (Folder(spark, root) if root else scratch_folder(spark, "lakehouse")).path
+
+
 class Lakehouse:
     """Tables stored at `<root>/<layer>/<table>`, or in a scratch folder if there is no root.
 
@@ -22,7 +27,7 @@ class Lakehouse:
 
     def __init__(self, spark: SparkSession, root: str | None = None, database: str | None = None):
         self.spark = spark
-        self.root = (Folder(spark, root) if root else scratch_folder(spark, "lakehouse")).path
+        self.root = storage_root(spark, root)
         self.database = database
 
         log = "equipment_failure_sensors"
@@ -54,7 +59,7 @@ class Lakehouse:
             self.create_layer(layer)
 
     def create_layer(self, layer: str) -> None:
-        """Create the database and the layer's tables where missing, over the rows already stored."""
+        """Create the database and the layer's tables where missing, over any stored rows."""
         self._require_database()
         create_database(self.spark, self.database, f"{self.root}/managed")
         for table in self.tables(layer).values():

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Collection
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -9,13 +10,15 @@ from pyspark.sql.types import StructType
 from faultmart import schemas
 from faultmart.functions.clock import month_label
 from faultmart.sources.folders import Folder
-from faultmart.sources.versioned import Versions, new_folder_name
+from faultmart.sources.versions import Versions, new_folder_name
 
-# A month is rewritten once its additions reach this share of its size, or this many folders.
+# A month is rewritten once its additions reach both this share of its largest folder and a size
+# that is worth a job, or once it is spread over too many folders.
 REWRITE_SHARE = 0.25
-REWRITE_FOLDERS = 16
+REWRITE_BYTES = 1024 * 1024
+MAX_FOLDERS = 16
 
-# Per month, its folders with their sizes in bytes; the first holds the month as last rewritten.
+# Per month, its folders with their sizes in bytes.
 _Layout = dict[str, dict[str, int]]
 
 
@@ -25,8 +28,8 @@ def months_of(rows: DataFrame, time: str) -> list[str]:
 
 
 def _is_due(folders: dict[str, int]) -> bool:
-    first, *added = folders.values()
-    return sum(added) >= first * REWRITE_SHARE or len(added) >= REWRITE_FOLDERS
+    *added, largest = sorted(folders.values())
+    return sum(added) >= max(largest * REWRITE_SHARE, REWRITE_BYTES) or len(folders) > MAX_FOLDERS
 
 
 @dataclass(frozen=True)
@@ -38,18 +41,20 @@ class MonthlyTable:
     keep their additions in folders of their own, and `read` merges those in.
 
     `combine` makes one row of all rows for one key. The key must fix the month of `time`, and the
-    result mustn't depend on the order or the grouping in which rows are combined.
+    result mustn't depend on the order or the grouping in which rows are combined. Without
+    `combine`, rows are only ever appended.
     """
 
     spark: SparkSession
     path: str
     schema: StructType
     time: str
-    combine: Callable[[DataFrame], DataFrame]
+    combine: Callable[[DataFrame], DataFrame] | None = None
 
-    def has(self, label: str) -> bool:
-        """Whether rows were merged under this label."""
-        return self._versions.latest(label) is not None
+    @cached_property
+    def versions(self) -> Versions:
+        """The states that the table has been in."""
+        return Versions(self.spark, self.path)
 
     def months(self) -> list[str]:
         """The stored months, as labelled by `month_label`."""
@@ -68,24 +73,22 @@ class MonthlyTable:
 
     def merge(self, rows: DataFrame, label: str) -> None:
         """Merge rows that hold each key once, unless that was already done under the label."""
-        if self.has(label):
+        stored = self.versions.latest()
+        if self.versions.has(label):
             return
-        layout = self._layout()
+        layout = dict(stored.folders or {})
         for month, folder in self._write(rows).items():
             layout[month] = layout.get(month, {}) | folder
-        self._rewrite(layout, [month for month in layout if _is_due(layout[month])], label)
+        self.versions.add(self._rewritten(layout, _is_due), label, after=stored)
 
     def compact(self) -> None:
         """Rewrite every month with additions, after which reading the table is a plain scan."""
-        layout = self._layout()
-        self._rewrite(layout, [month for month in layout if len(layout[month]) > 1], label="")
-
-    @property
-    def _versions(self) -> Versions:
-        return Versions(self.spark, self.path)
+        stored = self.versions.latest()
+        layout = self._rewritten(stored.folders or {}, lambda folders: len(folders) > 1)
+        self.versions.add(layout, label="", after=stored)
 
     def _layout(self) -> _Layout:
-        return self._versions.latest() or {}
+        return self.versions.latest().folders or {}
 
     def _scan(self, layout: _Layout, months: Collection[str]) -> DataFrame:
         paths = [f"{self.path}/{folder}" for month in months for folder in layout.get(month, ())]
@@ -94,19 +97,20 @@ class MonthlyTable:
         return self.spark.read.schema(self.schema).parquet(*paths)
 
     def _combined(self, layout: _Layout, months: Collection[str]) -> DataFrame:
-        return schemas.conform(self.combine(self._scan(layout, months)), self.schema)
+        rows = self._scan(layout, months)
+        return schemas.conform(self.combine(rows), self.schema) if self.combine else rows
 
-    def _rewrite(self, layout: _Layout, months: list[str], label: str) -> None:
-        kept = {month: folders for month, folders in layout.items() if month not in months}
-        rewritten = self._write(self._combined(layout, months)) if months else {}
-        self._versions.add(kept | rewritten, label)
+    def _rewritten(self, layout: _Layout, is_due: Callable[[dict[str, int]], bool]) -> _Layout:
+        due = {month for month, folders in layout.items() if is_due(folders)}
+        kept = {month: folders for month, folders in layout.items() if month not in due}
+        return kept | (self._write(self._combined(layout, due)) if due else {})
 
     def _write(self, rows: DataFrame) -> _Layout:
         name = new_folder_name()
+        folder = Folder(self.spark, f"{self.path}/{name}")
         by_month = schemas.conform(rows, self.schema).withColumn("month", month_label(self.time))
-        by_month.hint("rebalance", "month").write.partitionBy("month").parquet(f"{self.path}/{name}")
-        folders = (f"{name}/{leaf}" for leaf in Folder(self.spark, f"{self.path}/{name}").names())
+        by_month.hint("rebalance", "month").write.partitionBy("month").parquet(folder.path)
         return {
-            folder.rpartition("=")[2]: {folder: Folder(self.spark, f"{self.path}/{folder}").size()}
-            for folder in folders
+            leaf.removeprefix("month="): {f"{name}/{leaf}": folder.size_of(leaf)}
+            for leaf in folder.names()
         }

@@ -57,7 +57,8 @@ class PartitionedTable:
 
         A partition named in `partitions` is replaced even if no row belongs to it.
         """
-        named = [Folder(self.spark, at) for name, at in self.partitions().items() if name in partitions]
+        stored = self.partitions()
+        named = [Folder(self.spark, stored[name]) for name in partitions if name in stored]
         files_before = [folder.names() for folder in named]
         writer = schemas.conform(rows, self.schema).write.partitionBy(self.partition_by)
         writer.option("partitionOverwriteMode", "dynamic").parquet(self.path, mode="overwrite")

@@ -30,7 +30,7 @@ def materialize_sized(rows: DataFrame) -> tuple[DataFrame, int]:
     folder = scratch_folder(rows.sparkSession, "stage")
     path = f"{folder.path}/rows"
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path), folder.size()
+    return rows.sparkSession.read.schema(rows.schema).parquet(path), folder.size_of("rows")
 
 
 @contextmanager

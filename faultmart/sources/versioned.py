@@ -1,59 +1,23 @@
-"""Parquet tables whose rows change: write the new rows beside the old ones, then switch over."""
+"""Parquet tables of which each change writes a whole new version."""
 
-import json
 from collections.abc import Sequence
 from dataclasses import dataclass
-from typing import Any
-from urllib.parse import quote
-from uuid import uuid4
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from faultmart import schemas
-from faultmart.operators.upsert import require_unique, upserted
+from faultmart.operators.upsert import upserted
 from faultmart.sources.catalog import CatalogEntry
-from faultmart.sources.folders import Folder
-from faultmart.sources.scratch import cached
-
-
-def new_folder_name() -> str:
-    """A name that no other write has used, not even an unfinished one."""
-    return f"rows-{uuid4().hex}"
-
-
-class Versions:
-    """Numbered files in `_versions` that say where a table's rows are. One writer at a time.
-
-    Adding the file is the last step of a write, so a table reads as wholly old or wholly new
-    wherever a write stops. A version's label names the run or batch that made it, by which a retry
-    can tell that its work is done.
-    """
-
-    def __init__(self, spark: SparkSession, table_path: str):
-        self._folder = Folder(spark, f"{table_path}/_versions")
-
-    def latest(self, label: str | None = None) -> Any:
-        """What the newest version says, or the newest with the label; None if there is none."""
-        ending = "" if label is None else self._ending(label)
-        names = [name for name in self._folder.names() if name.endswith(ending)]
-        return json.loads(self._folder.read_text(names[-1])) if names else None
-
-    def add(self, content: Any, label: str) -> None:
-        names = self._folder.names()
-        number = int(names[-1].partition(",")[0]) + 1 if names else 1
-        self._folder.add_text(f"{number:010}{self._ending(label)}", json.dumps(content))
-
-    @staticmethod
-    def _ending(label: str) -> str:
-        return f",{quote(label, safe='')}.json"
+from faultmart.sources.versions import Version, Versions, new_folder_name
 
 
 @dataclass(frozen=True)
 class VersionedTable:
-    """A table of which each change writes a whole new version; old ones are never deleted.
+    """A table that grows with the fleet, so that one delivery touches most of its keys anyway.
 
-    It suits tables that grow with the fleet, where one delivery touches most keys anyway.
+    A change that fails leaves the table as it was, and earlier versions stay readable.
     """
 
     spark: SparkSession
@@ -61,51 +25,51 @@ class VersionedTable:
     schema: StructType
     entry: CatalogEntry | None = None
 
-    def has(self, label: str) -> bool:
-        """Whether a version with this label was completed."""
-        return self._location(label) is not None
+    @cached_property
+    def versions(self) -> Versions:
+        """The states that the table has been in."""
+        return Versions(self.spark, self.path)
 
     def read(self, label: str | None = None) -> DataFrame:
         """The newest version, or the newest with the label."""
-        if location := self._location(label):
-            return self.spark.read.schema(self.schema).parquet(location)
-        if label is not None:
+        version = self.versions.latest(label)
+        if label is not None and not version.number:
             raise LookupError(f"{self.path} has no version labelled {label!r}")
-        return schemas.empty(self.spark, self.schema)
+        return self._rows_of(version)
 
     def start_from(self, rows: DataFrame) -> None:
         """Make the rows the first version; a table that already has one stays as it is."""
-        if not self._location():
-            self.replace(rows)
+        if not self.versions.latest().number:
+            self._write(rows, label="", after=Version())
 
     def replace(self, rows: DataFrame, label: str = "") -> None:
         """Put the rows in place of the whole table."""
-        name = new_folder_name()
-        schemas.conform(rows, self.schema).write.parquet(f"{self.path}/{name}")
-        self._switch_to(name, label)
+        self._write(rows, label, after=self.versions.latest())
 
     def upsert(self, source: DataFrame, keys: Sequence[str], label: str = "") -> None:
         """Replace the rows whose key the source holds and insert its other rows.
 
-        A source that repeats a key is refused. A repeated upsert without rows writes nothing.
+        A source that repeats a key is refused: the write fails, and the table stays as it was.
         """
-        with cached(source):
-            require_unique(source, keys)
-            if not (self.has(label) and source.isEmpty()):
-                self.replace(upserted(self.read(), source, keys).hint("rebalance"), label)
+        stored = self.versions.latest()
+        merged = upserted(self._rows_of(stored), schemas.conform(source, self.schema), keys)
+        self._write(merged, label, after=stored)
 
     def register(self) -> None:
         """Create the catalog entry, which from then on follows the newest version."""
         self.start_from(schemas.empty(self.spark, self.schema))
-        location = self._location()
+        location = f"{self.path}/{self.versions.latest().folders}"
         self.entry.create(self.schema, location)
         self.entry.point_to(location)
 
-    def _location(self, label: str | None = None) -> str | None:
-        name = Versions(self.spark, self.path).latest(label)
-        return name and f"{self.path}/{name}"
+    def _rows_of(self, version: Version) -> DataFrame:
+        if not version.number:
+            return schemas.empty(self.spark, self.schema)
+        return self.spark.read.schema(self.schema).parquet(f"{self.path}/{version.folders}")
 
-    def _switch_to(self, name: str, label: str) -> None:
-        Versions(self.spark, self.path).add(name, label)
+    def _write(self, rows: DataFrame, label: str, after: Version) -> None:
+        name = new_folder_name()
+        schemas.conform(rows, self.schema).write.parquet(f"{self.path}/{name}")
+        self.versions.add(name, label, after)
         if self.entry and self.entry.exists():
             self.entry.point_to(f"{self.path}/{name}")

@@ -21,14 +21,20 @@ class StreamingTable(ABC):
     def read(self) -> DataFrame:
         """The table as of the last completed batch."""
 
-    def catch_up(self, stream: DataFrame) -> None:
-        """Resume from the checkpoint, process all that has arrived, and stop."""
+    def consume(self, stream: DataFrame, every: str | None = None) -> None:
+        """Resume from the checkpoint, process all that has arrived, and stop.
+
+        With `every`, such as "5 minutes", go on at that interval until the queries are stopped.
+        If one of them fails, the others are stopped and its error is raised.
+        """
+        trigger = {"processingTime": every} if every else {"availableNow": True}
         queries: list[StreamingQuery] = []
         try:
             for writer in self.writers(stream):
-                queries.append(writer.trigger(availableNow=True).start())
-            for query in queries:
-                query.awaitTermination()
+                queries.append(writer.trigger(**trigger).start())
+            running = queries
+            while running:
+                running = [query for query in running if not query.awaitTermination(timeout=1)]
         finally:
             for query in queries:
                 query.stop()

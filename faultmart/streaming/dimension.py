@@ -10,7 +10,7 @@ from faultmart.streaming.base import MergingTable
 
 
 class LiveDimension(MergingTable):
-    """Chains the history of each id in a batch anew, so a late row splits the version it falls in.
+    """Chains the history of each id in a batch anew; a late row splits the version it falls in.
 
     Stored versions keep the `run_date` of their row, to settle ties with rows that arrive later.
     """
@@ -21,7 +21,8 @@ class LiveDimension(MergingTable):
         self._versions = VersionedTable(spark, f"{path}/versions", schema)
 
     def merge(self, batch: DataFrame, label: str) -> None:
-        affected = self._versions.read().join(batch, "equipment_id", "left_semi")
+        ids = batch.select("equipment_id").distinct()
+        affected = self._versions.read().join(ids, "equipment_id", "left_semi")
         self._versions.upsert(rebuild(affected, batch), VERSION_KEY, label)
 
     def read(self) -> DataFrame:

@@ -39,7 +39,8 @@ def _months_near(rows: DataFrame, time: str, reach: timedelta) -> list[str]:
 
 def _days_from(first: Column, last: Column) -> Column:
     """A row for each `day` from that of one time to that of another."""
-    return F.explode(F.sequence(*(F.unix_date(end.cast("date")) for end in (first, last)))).alias("day")
+    ends = (F.unix_date(end.cast("date")) for end in (first, last))
+    return F.explode(F.sequence(*ends)).alias("day")
 
 
 def _highest(keys: list[str]) -> Callable[[DataFrame], DataFrame]:
@@ -79,31 +80,43 @@ class BurstAlerts(MergingTable):
 
     def merge(self, batch: DataFrame, label: str) -> None:
         counts = on_equipment(batch.groupBy("sensor_id", "quarter").count(), self._pairs)
+        hour = slot_of("quarter", HOUR)
         with cached(counts) as arrived:
-            self._counts.merge(arrived, label)
-            nearby = self._counts.uncombined(_months_near(arrived, "quarter", HOUR))
-            touched = self._in_windows(arrived).select(_WINDOW).distinct()
-            alerts = (
-                self._in_windows(nearby)
-                .join(touched, _WINDOW, "left_semi")
-                .groupBy(_WINDOW)
-                .agg(F.sum("count").alias("errors"), F.count_distinct("sensor_id").alias("sensors"))
-                .where(F.col("errors") >= self._min_errors)
-                .withColumn("window_end", F.col("window_start") + HOUR)
+            hours_around = F.explode(F.sequence(hour - 1, hour + 1)).alias("hour")
+            touched = arrived.select("equipment_id", hours_around).distinct()
+            nearby = (
+                self._counts.uncombined(_months_near(arrived, "quarter", HOUR))
+                .withColumn("hour", hour)
+                .join(touched, ["equipment_id", "hour"], "left_semi")
             )
-            self._alerts.merge(alerts, label)
+            # Counts are stored last, so alerts are never made from counts that hold the batch.
+            self._alerts.merge(self._raised(arrived, nearby), label)
+            self._counts.merge(arrived, label)
 
     def read(self) -> DataFrame:
         return self._alerts.read()
 
-    @staticmethod
-    def _add_up(counts: DataFrame) -> DataFrame:
-        return counts.groupBy("equipment_id", "sensor_id", "quarter").agg(F.sum("count").alias("count"))
+    def _raised(self, arrived: DataFrame, stored: DataFrame) -> DataFrame:
+        """The alerts among the windows in which counts have arrived."""
+        starts = (F.col("quarter") - ALERT_STEP * back for back in range(HOUR // ALERT_STEP))
+        return (
+            arrived.withColumn("is_new", F.lit(True))
+            .unionByName(stored, allowMissingColumns=True)
+            .withColumn("window_start", F.explode(F.array(*starts)))
+            .groupBy(_WINDOW)
+            .agg(
+                F.sum("count").alias("errors"),
+                F.count_distinct("sensor_id").alias("sensors"),
+                F.bool_or("is_new").alias("changed"),
+            )
+            .where(F.col("changed") & (F.col("errors") >= self._min_errors))
+            .withColumn("window_end", F.col("window_start") + HOUR)
+        )
 
     @staticmethod
-    def _in_windows(counts: DataFrame) -> DataFrame:
-        starts = (F.col("quarter") - ALERT_STEP * back for back in range(HOUR // ALERT_STEP))
-        return counts.withColumn("window_start", F.explode(F.array(*starts)))
+    def _add_up(counts: DataFrame) -> DataFrame:
+        keys = ["equipment_id", "sensor_id", "quarter"]
+        return counts.groupBy(keys).agg(F.sum("count").alias("count"))
 
 
 class Incidents(MergingTable):
@@ -132,7 +145,8 @@ class Incidents(MergingTable):
             if not (arrived_in := _months_near(parts, "started_at", INCIDENT_GAP)):
                 return
             months = [month for month in self._incidents.months() if month >= min(arrived_in)]
-            touched = parts.select("equipment_id", _days_from(start - INCIDENT_GAP, end + INCIDENT_GAP))
+            reach = _days_from(start - INCIDENT_GAP, end + INCIDENT_GAP)
+            touched = parts.select("equipment_id", reach).distinct()
             nearby = (
                 self._incidents.uncombined(months)
                 .select("*", _days_from(start, end))
@@ -160,7 +174,9 @@ class WarnedErrors(MergingTable):
     """
 
     _SIGNALS = schemas.table(sensor_id=TEXT, created_at_dt=MOMENT, is_warning=FLAG)
-    _MATCHES = schemas.table(sensor_id=TEXT, error_at=MOMENT, warnings=COUNT, last_warning_at=MOMENT)
+    _MATCHES = schemas.table(
+        sensor_id=TEXT, error_at=MOMENT, warnings=COUNT, last_warning_at=MOMENT
+    )
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
@@ -176,7 +192,8 @@ class WarnedErrors(MergingTable):
 
     def merge(self, batch: DataFrame, label: str) -> None:
         time = F.col("created_at_dt")
-        reach = _days_from(time, F.when(F.col("is_warning"), time + WARNING_HORIZON).otherwise(time))
+        relevant_until = F.when(F.col("is_warning"), time + WARNING_HORIZON).otherwise(time)
+        reach = _days_from(time, relevant_until)
         with cached(signals(batch)) as arrived:
             months = _months_near(arrived, "created_at_dt", WARNING_HORIZON + timedelta(days=1))
             touched = arrived.select("sensor_id", reach).distinct()

@@ -1,80 +1,87 @@
-"""Jobs that replay the input tables through a stream, stopping and resuming it halfway.
+"""Streaming jobs. Each maintains a table under `<root>/streams` and returns its content.
 
-Each returns the table that the stream has maintained under `<root>/streams`.
+By default a job replays the stored deliveries, stopping and resuming once on the way. Pass
+`feeds.follow` as its `feed` to take up files as they arrive. Keep to one feed per root.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
 from faultmart.operators.attribution import sensor_owners
 from faultmart.sources.inputs import Inputs
-from faultmart.sources.lakehouse import Lakehouse
+from faultmart.sources.lakehouse import storage_root
 from faultmart.sources.scratch import materialize
 from faultmart.streaming.dimension import LiveDimension
 from faultmart.streaming.errors import BurstAlerts, Incidents, WarnedErrors
+from faultmart.streaming.feeds import Feed, replay
 from faultmart.streaming.logs import LiveMart, LogLayers, SensorStatus, UniqueLines
-from faultmart.streaming.replay import replay
 
 
 def _path(spark: SparkSession, root: str | None, name: str) -> str:
-    return f"{Lakehouse(spark, root).root}/streams/{name}"
+    return f"{storage_root(spark, root)}/streams/{name}"
 
 
-def stream_log_to_silver(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+def stream_log_to_silver(
+    spark: SparkSession, data_dir: str, root: str | None = None, feed: Feed = replay
+) -> DataFrame:
     """Land, parse and validate arriving lines, each exactly once; return the sound records."""
     layers = LogLayers(spark, _path(spark, root, "log"))
-    return replay(Inputs(spark, data_dir).lines, "run_date", layers).drop("etl_inserted")
+    return feed(Inputs(spark, data_dir), "failure_log", layers).drop("etl_inserted")
 
 
-def stream_failure_mart(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+def stream_failure_mart(
+    spark: SparkSession, data_dir: str, root: str | None = None, feed: Feed = replay
+) -> DataFrame:
     """Keep the daily failure mart up to date as lines arrive."""
     inputs = Inputs(spark, data_dir)
     owners = materialize(sensor_owners(inputs.pairs, inputs.dimension))
-    return replay(inputs.lines, "run_date", LiveMart(spark, _path(spark, root, "mart"), owners))
+    return feed(inputs, "failure_log", LiveMart(spark, _path(spark, root, "mart"), owners))
 
 
 def stream_dimension_history(
-    spark: SparkSession, data_dir: str, root: str | None = None
+    spark: SparkSession, data_dir: str, root: str | None = None, feed: Feed = replay
 ) -> DataFrame:
     """Build a type 2 dimension from snapshot rows that may arrive out of order."""
     dimension = LiveDimension(spark, _path(spark, root, "dimension"))
-    return replay(Inputs(spark, data_dir).snapshots, "run_date", dimension)
+    return feed(Inputs(spark, data_dir), "equipment", dimension)
 
 
 def stream_drop_resent_lines(
-    spark: SparkSession, data_dir: str, root: str | None = None
+    spark: SparkSession, data_dir: str, root: str | None = None, feed: Feed = replay
 ) -> DataFrame:
     """Pass each line on only once, although collectors double lines and send them again."""
     lines = UniqueLines(spark, _path(spark, root, "unique_lines"))
-    return replay(Inputs(spark, data_dir).lines, "run_date", lines)
+    return feed(Inputs(spark, data_dir), "failure_log", lines)
 
 
-def stream_sensor_status(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+def stream_sensor_status(
+    spark: SparkSession, data_dir: str, root: str | None = None, feed: Feed = replay
+) -> DataFrame:
     """Keep a live table of each sensor's failure count and latest record."""
     status = SensorStatus(spark, _path(spark, root, "sensor_status"))
-    return replay(Inputs(spark, data_dir).lines, "run_date", status)
+    return feed(Inputs(spark, data_dir), "failure_log", status)
 
 
 def stream_error_burst_alerts(
-    spark: SparkSession, data_dir: str, root: str | None = None
+    spark: SparkSession, data_dir: str, root: str | None = None, feed: Feed = replay
 ) -> DataFrame:
     """Raise an alert whenever equipment logs twenty or more errors within a sliding hour."""
     inputs = Inputs(spark, data_dir)
     alerts = BurstAlerts(spark, _path(spark, root, "burst_alerts"), materialize(inputs.pairs))
-    return replay(inputs.lines, "run_date", alerts)
+    return feed(inputs, "failure_log", alerts)
 
 
 def stream_equipment_incidents(
-    spark: SparkSession, data_dir: str, root: str | None = None
+    spark: SparkSession, data_dir: str, root: str | None = None, feed: Feed = replay
 ) -> DataFrame:
     """Group the errors from all sensors of an equipment into incidents as records arrive."""
     inputs = Inputs(spark, data_dir)
     incidents = Incidents(spark, _path(spark, root, "incidents"), materialize(inputs.pairs))
-    return replay(inputs.history, "partition", incidents)
+    return feed(inputs, "failure_history", incidents)
 
 
 def stream_errors_after_warning(
-    spark: SparkSession, data_dir: str, root: str | None = None
+    spark: SparkSession, data_dir: str, root: str | None = None, feed: Feed = replay
 ) -> DataFrame:
     """Match arriving errors with the warnings that their sensor gave in the two days before."""
     matches = WarnedErrors(spark, _path(spark, root, "warned_errors"))
-    return replay(Inputs(spark, data_dir).history, "partition", matches)
+    return feed(Inputs(spark, data_dir), "failure_history", matches)

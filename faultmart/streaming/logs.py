@@ -82,15 +82,15 @@ class UniqueLines(MergingTable):
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
-        self._lines = MonthlyTable(
-            spark, f"{path}/lines", self._SCHEMA, "created_at_dt", combine=lambda unique: unique
-        )
+        self._lines = MonthlyTable(spark, f"{path}/lines", self._SCHEMA, "created_at_dt")
 
     def merge(self, batch: DataFrame, label: str) -> None:
         distinct = parse_log(batch.select("value").distinct()).select(self._SCHEMA.names)
         with cached(distinct) as lines:
             seen = self._lines.uncombined(months_of(lines, "created_at_dt"))
-            self._lines.merge(lines.join(seen, "value", "left_anti"), label)
+            # An anti join alone would shuffle the stored lines, however small the batch.
+            resent = seen.join(lines, "value", "left_semi")
+            self._lines.merge(lines.join(resent, "value", "left_anti"), label)
 
     def read(self) -> DataFrame:
         return self._lines.read()

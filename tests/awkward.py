@@ -13,13 +13,13 @@ EQUIPMENT = ["1", "1", "2", "3", "10", "01", "1 ", "ü", "", None]
 NAMES = ["pump", "pump", "Pump", "", None, 'a "b",\r\nc\\', "￮", "\U0001f527"]
 GROUPS = ["A", "A", "a", "A ", "", None]
 LEVELS = ["ERROR"] * 8 + ["WARNING"] * 3 + ["error", "", None]
-RUNS = [day(text) for text in ("2020-08-01", "2020-09-01", "2020-10-01", "2020-11-01", "2020-12-01")]
+RUNS = [day(f"2020-{month:02}-01") for month in range(8, 13)]
 
 _STARTS = ["2018-11-03 23:30", "2019-12-30 23:00", "2020-02-28 00:00", "2020-05-29 23:45"]
 _STEPS = [0, 0, 1, 59, 120, 120.000001, 300, 600, 600.000001, 1800, 1800.5, 3600]
 _LONG_STEPS = [86_400, 172_800, 172_800.000001, 30 * 86_400]
 _ODD_READINGS = ["err", "ERR", "", "NaN", "2.5e2", "+.5", "5.", "-0.005", "1,895.50", "9" * 19, "0"]
-_ODD_TIMES = ["", "2020-02-30", "2020-1-1 24:0:0", "12/11/2020", "2020-1-1T1:1:1", "2020-5-29 20:31"]
+_ODD_TIMES = ["", "2020-02-30", "2020-1-1 24:0:0", "12/11/2020", "2020-1-1T1:1:1", "2020-5-9 20:31"]
 
 
 def _times(random: Random, count: int) -> list[datetime]:
@@ -57,7 +57,9 @@ def _history(random: Random, times: list[datetime]) -> list[tuple]:
         )
         for time in times * 2
     ]
-    stuck = [record(time, "15", "ERROR", 5, random.choice([1] * 6 + [2]), run()) for time in times[::4]]
+    stuck = [
+        record(time, "15", "ERROR", 5, random.choice([1] * 6 + [2]), run()) for time in times[::4]
+    ]
     resent = [record(row[0], row[2], row[1], row[3], row[4], run()) for row in rows[::9]]
     return _with_repeats(random, rows + stuck + resent)
 
@@ -66,12 +68,14 @@ def _line(random: Random, time: datetime) -> str:
     unpadded = f"{time:%Y-%m}-{time.day} {time.hour}:{time.minute}:{time.second}"
     text = random.choice([unpadded] * 12 + [f"{time:%Y/%m/%d}", random.choice(_ODD_TIMES)])
     temperature, vibration = (
-        random.choice([f"{random.gauss(0, 40):.2f}"] * 5 + [random.choice(_ODD_READINGS)]) for _ in "tv"
+        random.choice([f"{random.gauss(0, 40):.2f}"] * 5 + [random.choice(_ODD_READINGS)])
+        for _ in range(2)
     )
     sensor, level = random.choice(SENSORS) or "n/a", random.choice(LEVELS) or ""
     sound = line(text, sensor, level, temperature, vibration)
     cut = sound[: random.randrange(len(sound))]
-    return random.choice([sound] * 30 + [cut, sound * 3, cut + sound, "", " \t", "Zeitüberschreitung"])
+    damaged = [cut, sound * 3, cut + sound, "", " \t", "Zeitüberschreitung"]
+    return random.choice([sound] * 30 + damaged)
 
 
 def _dimension(random: Random, times: list[datetime]) -> list[tuple]:
@@ -86,7 +90,8 @@ def _dimension(random: Random, times: list[datetime]) -> list[tuple]:
             current = (end == OPEN) != (random.random() < 0.03)
             key = f"{random.getrandbits(128):032x}"
             if random.random() > 0.15:
-                rows.append((key, equipment, name, group, start if current else end, current, start, end))
+                updated = start if current else end
+                rows.append((key, equipment, name, group, updated, current, start, end))
     return rows
 
 
@@ -106,7 +111,8 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
         for run in RUNS[:2] + RUNS[3:]
         for _ in range(14)
     ]
-    fleet = [(random.choice(EQUIPMENT), sensor) for sensor in SENSORS[2:] * 2 + ["15", 'x,"y"\r\nz']]
+    listed = SENSORS[2:] * 2 + ["15", 'x,"y"\r\nz']
+    fleet = [(random.choice(EQUIPMENT), sensor) for sensor in listed]
     sensor_lists = [(*pair, run) for run in RUNS[1:] for pair in fleet if random.random() < 0.8]
     lines = [(_line(random, time), random.choice(RUNS[:-1])) for time in times * 3]
     return {

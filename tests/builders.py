@@ -35,9 +35,12 @@ def version(key, equipment, start, end=None, name="pump", group="A") -> tuple:
     return key, equipment, name, group, at(end or start), end is None, at(start), valid_to
 
 
-def line(time="2020-09-4 7:5:31", sensor="1", level="ERROR", temperature="1.5", vibration="-2") -> str:
+def line(
+    time="2020-09-4 7:5:31", sensor="1", level="ERROR", temperature="1.5", vibration="-2"
+) -> str:
     """A raw log line."""
-    return f"[{time}]\t{level}\tsensor[{sensor}]:\t(temperature\t{temperature}, vibration\t{vibration})"
+    readings = f"(temperature\t{temperature}, vibration\t{vibration})"
+    return f"[{time}]\t{level}\tsensor[{sensor}]:\t{readings}"
 
 
 def _arrow(rows: list[tuple], schema: StructType) -> pa.Table:

@@ -1,8 +1,8 @@
-"""The Spark session and the data sets that tests share."""
+"""The Spark sessions and the data sets that tests share."""
 
 import os
 from collections.abc import Iterator
-from contextlib import contextmanager
+from uuid import uuid4
 
 import pytest
 from pyspark.sql import SparkSession
@@ -14,11 +14,11 @@ from tests.builders import write_inputs
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
-    """A session in a zone whose clocks skipped midnight on 2018-11-04, which no result may notice."""
+    """A session in a zone that skipped midnight on 2018-11-04, which no result may notice."""
     session = build_session(
         "local[*]",
         {
-            "spark.driver.memory": "4g",
+            "spark.driver.memory": "6g",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/Sao_Paulo",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
@@ -30,6 +30,21 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
     session.stop()
 
 
+@pytest.fixture(scope="session")
+def spark_at_scale(spark) -> SparkSession:
+    """A session that plans as for large data: nothing is broadcast, no partitions are merged."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    return session
+
+
+@pytest.fixture
+def database() -> str:
+    """The name of a database that doesn't exist yet."""
+    return f"plant_{uuid4().hex}"
+
+
 @pytest.fixture(scope="session")
 def small_dir() -> str:
     return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
@@ -53,26 +68,3 @@ def awkward_dir(tmp_path_factory) -> str:
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory) -> str:
     return write_inputs(tmp_path_factory.mktemp("empty"))
-
-
-@contextmanager
-def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
-    before = {name: spark.conf.get(name) for name in values}
-    for name, value in values.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)
-
-
-@pytest.fixture
-def as_if_large(spark) -> Iterator[None]:
-    """Plan as for large data: nothing is small enough to broadcast or to share a partition."""
-    values = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    }
-    with settings(spark, values):
-        yield
