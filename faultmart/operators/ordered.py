@@ -4,8 +4,8 @@ A plain window sends all rows of a key to one task. Here each key is cut into co
 Windows run inside the blocks, and only a summary of each block crosses to the next.
 
 A caller that knows a good cut passes it as `block`: a non-null expression that never decreases
-along the order, such as the hour of a time. Otherwise Spark's range partitioner samples the rows
-and finds cuts that suit any distribution, at the price of one more shuffle.
+along the order, such as the hour of a time. Otherwise the rows are sorted across the cluster and
+cut by count, which suits any distribution at the price of one more shuffle.
 """
 
 from collections.abc import Callable, Sequence
@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from faultmart.functions.clock import HOUR, slot_of
 from faultmart.sources.scratch import materialize
 
+_ROWS_PER_BLOCK = 1024
+
 
 class Running(NamedTuple):
     """An aggregate whose partial results can be aggregated again, or merged two at a time."""
@@ -45,7 +47,10 @@ def _in_blocks(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], block: Column | None
 ) -> DataFrame:
     if block is None:
-        return rows.repartitionByRange(*keys, *order).withColumn("_block", F.spark_partition_id())
+        rows = rows.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
+        block = F.expr(f"monotonically_increasing_id() DIV {_ROWS_PER_BLOCK}")
+        # The ranges come from a sample, and every later pass must see the same cuts.
+        return materialize(rows.withColumn("_block", block))
     return rows.withColumn("_block", block)
 
 
@@ -62,26 +67,24 @@ def scan(
     With `reverse`, they are over the rows that follow it.
     """
     blocked = _in_blocks(rows, keys, order, block)
-    if block is None:
-        # Both passes below must see the same sampled cuts.
-        blocked = materialize(blocked)
+    carry = {name: f"_{name}_before_block" for name in results}
 
     def preceding(partition: Sequence[str], by: Sequence[str]):
         ordered = Window.partitionBy(*partition).orderBy(*map(F.desc if reverse else F.asc, by))
         return ordered.rowsBetween(Window.unboundedPreceding, -1)
 
     totals = blocked.groupBy(*keys, "_block").agg(
-        *(r.aggregate(r.value).alias(f"_{name}") for name, r in results.items())
+        *(r.aggregate(r.value).alias(carry[name]) for name, r in results.items())
     )
     earlier_blocks = preceding(keys, ["_block"])
     carried = totals.withColumns(
-        {f"_{name}": r.aggregate(f"_{name}").over(earlier_blocks) for name, r in results.items()}
+        {carry[name]: r.aggregate(carry[name]).over(earlier_blocks) for name, r in results.items()}
     )
     earlier_in_block = preceding([*keys, "_block"], order)
     local = blocked.withColumns(
         {name: r.aggregate(r.value).over(earlier_in_block) for name, r in results.items()}
     )
-    merged = (r.merge(F.col(f"_{name}"), F.col(name)).alias(name) for name, r in results.items())
+    merged = (r.merge(F.col(carry[name]), F.col(name)).alias(name) for name, r in results.items())
     return local.join(carried, [*keys, "_block"], "left").select(*rows.columns, *merged)
 
 

@@ -56,7 +56,7 @@ def conform(rows: DataFrame, schema: T.StructType) -> DataFrame:
 
 def empty(spark: SparkSession, schema: T.StructType) -> DataFrame:
     """A frame that the optimizer knows to be empty, so joins and unions with it cost nothing."""
-    return spark.range(0).selectExpr([_as_column("NULL", field) for field in schema]).limit(0)
+    return spark.range(1).selectExpr([_as_column("NULL", field) for field in schema]).where("false")
 
 
 def _as_column(expression: str, field: T.StructField) -> str:

@@ -1,5 +1,6 @@
 """Shorthand for small hand-made rows and tables."""
 
+import json
 from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
@@ -63,9 +64,34 @@ def pairs(spark: SparkSession, *rows: tuple) -> DataFrame:
     return frame(spark, schemas.SENSOR_PAIR, list(rows))
 
 
-def write_inputs(folder: Path, **tables: list[tuple]) -> str:
-    """Write a folder of input tables; those not given are empty."""
-    folder.mkdir(exist_ok=True)
+def write_inputs(folder: Path, files: int = 1, **tables: list[tuple]) -> str:
+    """Write a folder of input tables, each in so many `files`; tables not given are empty."""
     for name, schema in INPUT_SCHEMAS.items():
-        pq.write_table(_arrow(tables.get(name, []), schema), folder / f"{name}.parquet")
+        table = folder / f"{name}.parquet"
+        table.mkdir(parents=True)
+        for number in range(files):
+            rows = tables.get(name, [])[number::files]
+            pq.write_table(_arrow(rows, schema), table / f"part-{number}.parquet")
+    return str(folder)
+
+
+def write_source(folder: Path) -> str:
+    """Write the raw files of a small delivery: two equipment, three sensors and five lines."""
+    equipment = [
+        {"equipment_id": 1, "name": "pump", "group_name": "A"},
+        {"equipment_id": 2, "name": "fan", "group_name": "B"},
+    ]
+    lines = [
+        *(line("2020-07-4 7:5:31", "7", temperature=value) for value in ("3", "3", "err")),
+        line("2019/12/31", "8", "WARNING"),
+        "collector restarted",
+    ]
+    files = {
+        "equipment/equipment.json": json.dumps(equipment, indent=2),
+        "equipment_sensors/sensors.csv": "equipment_id,sensor_id\n1,7\n2,8\n2,9\n",
+        "equipment_failure_sensors/log.txt": "".join(f"{text}\r\n" for text in lines),
+    }
+    for name, content in files.items():
+        (folder / name).parent.mkdir(parents=True)
+        (folder / name).write_bytes(content.encode())
     return str(folder)

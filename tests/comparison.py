@@ -5,6 +5,7 @@ from pathlib import Path
 
 import duckdb
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from faultmart.definitions import expand
 from faultmart.sources.inputs import INPUT_SCHEMAS
@@ -63,3 +64,9 @@ def assert_matches_sql(frame: DataFrame, statement: str, data_dir: str) -> None:
         expected = connection.sql(statement)
         assert frame.columns == expected.columns, f"{frame.columns} are not {expected.columns}"
         assert_rows(frame, expected.fetchall())
+
+
+def assert_balanced(frame: DataFrame) -> None:
+    """None of the frame's partitions holds a quarter of its rows."""
+    sizes = [size for _, size in rows_of(frame.groupBy(F.spark_partition_id()).count())]
+    assert max(sizes) < sum(sizes) / 4, f"partition sizes are {sizes}"
