@@ -139,33 +139,49 @@ def _solver(tolerance: float) -> Callable[[pa.Table], pa.Table]:
 
 
 def _iterate_on_cluster(onsets: DataFrame, tolerance: float) -> DataFrame:
-    """The same iteration as `_solver`, with each step a Spark job."""
-    start = F.lit(1 - DAMPING)
+    """The iteration of `_solver` as Spark jobs; `change` is what the score has yet to take up."""
+    score, change = F.col("score"), F.col("change")
     sensors = materialize(
         onsets.groupBy("sensor_id")
         .agg(F.sum("leads").alias("leads"), F.sum("follows").alias("follows"))
-        .withColumns({"score": start, "change": start})
+        .withColumns({"score": F.lit(0.0), "change": F.lit(1 - DAMPING)})
     )
-    followers = onsets.where("follows > 0").select("sensor_id", *_INSTANT)
-    leaders = onsets.where("leads > 0").select("sensor_id", *_INSTANT)
-    while not sensors.where(F.col("change") > F.col("score") * tolerance).isEmpty():
-        share = (F.col("change") / F.col("follows")).alias("share")
-        instants = (
-            followers.join(sensors.where("follows > 0").select("sensor_id", share), "sensor_id")
-            .unionByName(leaders, allowMissingColumns=True)
-            .groupBy(_INSTANT)
-            .agg(F.sum("share").alias("share"))
-            .select(*_INSTANT, _sum_between("share", 0, _REACH_MICROS).alias("passed"))
-        )
-        received = (
-            leaders.join(instants, _INSTANT)
-            .groupBy("sensor_id")
-            .agg(F.sum("passed").alias("passed"))
-        )
-        change = DAMPING * F.zeroifnull("passed")
-        sensors = materialize(
-            sensors.join(received, "sensor_id", "left")
-            .withColumns({"score": F.col("score") + change, "change": change})
-            .drop("passed")
+    while not sensors.where(F.abs(change) > score * tolerance).isEmpty():
+        stepped = materialize(
+            sensors.join(_passed_back(onsets, sensors), "sensor_id", "left").select(
+                *sensors.columns, (change - DAMPING * F.zeroifnull("passed")).alias("decline")
+            )
         )
-    return sensors.drop("change")
+        stride = _stride(stepped)
+        sensors = stepped.withColumns(
+            {"score": score + change * stride, "change": change - F.col("decline") * stride}
+        ).drop("decline")
+    return sensors.withColumn("score", score + change).drop("change")
+
+
+def _passed_back(onsets: DataFrame, sensors: DataFrame) -> DataFrame:
+    """Per leading sensor, the shares of its followers' `change` that are `passed` back to it."""
+    shares = sensors.where("follows > 0").selectExpr("sensor_id", "change / follows AS share")
+    leaders = onsets.where("leads > 0").select("sensor_id", *_INSTANT)
+    instants = (
+        onsets.where("follows > 0")
+        .join(shares, "sensor_id")
+        .unionByName(leaders, allowMissingColumns=True)
+        .groupBy(_INSTANT)
+        .agg(F.sum("share").alias("share"))
+        .select(*_INSTANT, _sum_between("share", 0, _REACH_MICROS).alias("passed"))
+    )
+    led = leaders.join(instants, _INSTANT)
+    return led.groupBy("sensor_id").agg(F.sum("passed").alias("passed"))
+
+
+def _stride(stepped: DataFrame) -> float:
+    """How many times over to take a step that makes each `change` fall by its `decline`.
+
+    Once all changes shrink at about the same rate, one long stride sums that geometric series. It
+    is taken only if it leaves clearly less change than a plain step, so it can't slow the descent.
+    """
+    stride = stepped.selectExpr("sum(change * decline) / sum(decline * decline)").first()[0]
+    left = (F.sum(F.abs(F.col("change") - F.col("decline") * length)) for length in (stride, 1))
+    after_stride, after_step = stepped.agg(*left).first()
+    return stride if after_stride < 0.7 * after_step else 1.0

@@ -1,19 +1,18 @@
-"""Errors in event time: episodes, incidents, the pauses between them, and the warnings before."""
+"""Errors in event time: a sensor's episodes, an equipment's incidents, and the pauses between."""
 
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from faultmart.functions.clock import HOUR, seconds_between, slot_of
-from faultmart.functions.records import has_sensor, is_error, is_warning, usable
+from faultmart.functions.clock import HOUR, month_of, seconds_between, slot_of
+from faultmart.functions.records import has_sensor, is_error, usable
 from faultmart.operators.attribution import on_equipment
-from faultmart.operators.ordered import running_max, running_min, running_sum, scan
 from faultmart.operators.sessions import merge_spans, outer_times, sensor_spans
+from faultmart.schemas import MOMENT
 
 EPISODE_GAP = timedelta(minutes=10)
 INCIDENT_GAP = timedelta(minutes=30)
-WARNING_HORIZON = timedelta(hours=48)
 
 
 def sensor_episodes(records: DataFrame, gap: timedelta = EPISODE_GAP) -> DataFrame:
@@ -53,6 +52,30 @@ def merge_incidents(parts: DataFrame, gap: timedelta = INCIDENT_GAP) -> DataFram
     return merge_spans(parts, "equipment_id", gap, *_incident_measures())
 
 
+def monthly_availability(records: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Per equipment and month with an incident, the share of the month spent outside incidents.
+
+    An incident lasts from its first error to its last and counts in every month that it reaches.
+    """
+    first, last = (F.year(end) * 12 + F.month(end) for end in ("started_at", "ended_at"))
+    opens, closes = (F.add_months("month", ahead).cast(MOMENT) for ahead in (0, 1))
+    seconds = F.sum(seconds_between(F.greatest("started_at", opens), F.least("ended_at", closes)))
+    return (
+        merge_incidents(incident_parts(records, pairs))
+        .withColumn("months_on", F.explode(F.sequence(F.lit(0), last - first)))
+        .withColumn("month", F.add_months(month_of("started_at"), "months_on"))
+        .groupBy("equipment_id", "month")
+        .agg(F.count("*").alias("incidents"), seconds.alias("seconds"))
+        .select(
+            "equipment_id",
+            "month",
+            "incidents",
+            (F.col("seconds") / HOUR.total_seconds()).alias("incident_hours"),
+            (1 - F.col("seconds") / seconds_between(opens, closes)).alias("availability"),
+        )
+    )
+
+
 def quiet_spells(records: DataFrame, pairs: DataFrame, gap: timedelta = INCIDENT_GAP) -> DataFrame:
     """One row per incident, with the `hours` since its equipment's previous one, if any."""
     previous_end = F.lag("ended_at").over(Window.partitionBy("equipment_id").orderBy("started_at"))
@@ -77,61 +100,3 @@ def time_between_failures(records: DataFrame, pairs: DataFrame) -> DataFrame:
             F.max("hours").alias("longest_hours"),
         )
     )
-
-
-def signals(records: DataFrame) -> DataFrame:
-    """The distinct times of each sensor's errors and warnings, told apart by `is_warning`."""
-    return (
-        records.where(has_sensor() & (is_error() | is_warning()))
-        .select("sensor_id", "created_at_dt", is_warning().alias("is_warning"))
-        .distinct()
-    )
-
-
-def escalation_rates(records: DataFrame, horizon: timedelta = WARNING_HORIZON) -> DataFrame:
-    """Per sensor, how many warnings an error follows within the horizon, and how soon."""
-    # An error sorts before a warning of the same instant, so it doesn't count as following it.
-    next_error = running_min(F.when(~F.col("is_warning"), F.col("created_at_dt")))
-    followed = scan(
-        signals(records),
-        ["sensor_id"],
-        ["created_at_dt", "is_warning"],
-        {"next_error_at": next_error},
-        block=slot_of("created_at_dt", HOUR),
-        reverse=True,
-    )
-    wait = seconds_between(F.col("created_at_dt"), F.col("next_error_at"))
-    lead = F.when(wait <= horizon.total_seconds(), wait)
-    return (
-        followed.where("is_warning")
-        .groupBy("sensor_id")
-        .agg(
-            F.count("*").alias("warnings"),
-            F.count(lead).alias("escalated"),
-            (F.count(lead) / F.count("*")).alias("escalation_rate"),
-            F.avg(lead).alias("avg_lead_seconds"),
-        )
-    )
-
-
-def warned_errors(sensor_signals: DataFrame, horizon: timedelta = WARNING_HORIZON) -> DataFrame:
-    """The errors among `signals` that had warnings within the horizon before them.
-
-    A warning raises a counter and lowers it again when it expires. Each error reads the counter,
-    so errors are never paired with warnings.
-    """
-    steps = F.when(F.col("is_warning"), F.lit([1, -1])).otherwise(F.lit([0]))
-    time = F.col("created_at_dt")
-    events = sensor_signals.withColumn("step", F.explode(steps)).withColumn(
-        "created_at_dt", F.when(F.col("step") < 0, time + horizon).otherwise(time)
-    )
-    counters = {
-        "warnings": running_sum("step"),
-        "last_warning_at": running_max(F.when(F.col("step") > 0, time)),
-    }
-    order = ["created_at_dt", "is_warning"]
-    return (
-        scan(events, ["sensor_id"], order, counters, block=slot_of("created_at_dt", HOUR))
-        .where("NOT is_warning AND warnings > 0")
-        .select("sensor_id", time.alias("error_at"), *counters)
-    )

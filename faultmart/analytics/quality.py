@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from faultmart.functions.clock import day_of, moment, month_of
-from faultmart.functions.records import has_sensor, mean_reading
+from faultmart.functions.records import has_sensor, has_time, mean_reading
 from faultmart.operators.attribution import distinct_pairs, sensor_owners
 from faultmart.operators.log_parser import parse_log_flagging_errs
 from faultmart.operators.ordered import running_max, scan
@@ -168,6 +168,44 @@ def late_arrivals(records: DataFrame) -> DataFrame:
     )
 
 
+def resent_lines(lines: DataFrame) -> DataFrame:
+    """Per `run_date`, its `surplus_lines` by the `first_run_date` that brought the same text.
+
+    Where the two dates are equal, a collector doubled lines within a delivery.
+    """
+    # Lines are compared by digest, so that long ones cost the shuffle no more than short ones.
+    digest = F.unhex(F.sha2("value", 256)).alias("digest")
+    is_first = F.col("run_date") == F.col("first_run_date")
+    return (
+        lines.groupBy(digest, "run_date")
+        .count()
+        .withColumn("first_run_date", F.min("run_date").over(Window.partitionBy("digest")))
+        .withColumn("surplus", F.col("count") - is_first.cast("int"))
+        .where("surplus > 0")
+        .groupBy("run_date", "first_run_date")
+        .agg(F.sum("surplus").alias("surplus_lines"), F.count("*").alias("different_lines"))
+    )
+
+
+def clock_faults(history: DataFrame, max_delay_days: int = 730) -> DataFrame:
+    """Sensors with records timed after they were loaded, or too long before to be merely late."""
+    ahead = F.col("created_at_dt") > F.col("etl_inserted")
+    delay = F.datediff(day_of("etl_inserted"), day_of("created_at_dt"))
+    behind = delay > max_delay_days
+    return (
+        history.where(has_sensor() & has_time())
+        .groupBy("sensor_id")
+        .agg(
+            F.count("*").alias("records"),
+            F.count_if(ahead).alias("ahead"),
+            F.count_if(behind).alias("behind"),
+            F.max(F.when(ahead, -delay)).alias("max_days_ahead"),
+            F.max(F.when(ahead | behind, F.col("partition"))).alias("last_faulty_run"),
+        )
+        .where("ahead + behind > 0")
+    )
+
+
 def sensor_coverage(records: DataFrame, pairs: DataFrame, dimension: DataFrame) -> DataFrame:
     """Every logging or listed sensor: unmapped, shared, on unknown equipment, silent or ok."""
     known = dimension.where("current").select("equipment_id", "current").distinct()

@@ -42,38 +42,14 @@ def _correlation() -> Column:
     return F.try_divide(F.covar_pop("temperature", "vibration"), spread)
 
 
-def equipment_percentiles(records: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Exact 5th, 50th, 95th and 99th percentiles per equipment and measure."""
-    carried = Lookup(pairs.where("equipment_id IS NOT NULL"), "sensor_id")
-    readings = by_measure(carried.join_to(records.select("sensor_id", *MEASURES)), "equipment_id")
-    keys = ["equipment_id", "measure"]
-    percents = {"p05": 5, "p50": 50, "p95": 95, "p99": 99}
-    return exact_percentiles(histogram(readings, keys), keys, percents)
-
-
-def outliers(records: DataFrame, deviations: int = 6, min_readings: int = 20) -> DataFrame:
-    """Readings further from their sensor's median than `deviations` median absolute deviations."""
-    keys = ["sensor_id", "measure"]
-    readings = by_measure(records.where(has_sensor()), "sensor_id", "created_at_dt")
-    values = materialize(histogram(readings, keys))
-    medians = exact_percentiles(values, keys, {"sensor_median": 50})
-    medians = Lookup(medians.where(F.col("readings") >= min_readings).drop("readings"), *keys)
-
-    distance = F.abs(F.col("reading") - F.col("sensor_median"))
-    distances = medians.join_to(values).withColumn("reading", distance)
-    spreads = exact_percentiles(distances, [*keys, "sensor_median"], {"median_deviation": 50})
-    usual = Lookup(spreads.where("median_deviation > 0").drop("readings"), *keys)
-    return (
-        usual.join_to(readings)
-        .where(distance > F.col("median_deviation") * deviations)
-        .select(*readings.columns, "sensor_median", F.col("median_deviation").cast("decimal(18,2)"))
-    )
-
-
 def stuck_runs(records: DataFrame, min_length: int = 5) -> DataFrame:
     """Series of a sensor's consecutive records with identical readings; resent lines count once."""
     order = ["created_at_dt", *MEASURES]
-    rows = records.where(fully_measured() & has_time()).select("sensor_id", *order).distinct()
+    measured = records.where(fully_measured() & has_time()).select("sensor_id", *order)
+    # Counting is cheaper than ordering, and few sensors report the same readings often enough.
+    repeats = measured.groupBy("sensor_id", *MEASURES).count().where(F.col("count") >= min_length)
+    suspects = Lookup(repeats.select("sensor_id").distinct(), "sensor_id")
+    rows = suspects.join_to(measured).distinct()
 
     def unchanged(previous: Column, row: Column) -> Column:
         same_temperature = previous["temperature"] == row["temperature"]

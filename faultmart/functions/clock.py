@@ -32,6 +32,11 @@ def month_label(time: str) -> Column:
     return F.coalesce(F.substring(day_of(time).cast("string"), 1, 7), F.lit("unknown"))
 
 
+def days_from(first: Column, last: Column) -> Column:
+    """An array of the numbers of all calendar days from one time to another."""
+    return F.sequence(F.unix_date(first.cast("date")), F.unix_date(last.cast("date")))
+
+
 def slot_of(time: str, width: timedelta) -> Column:
     """Number of the slot of the given width that holds the time; slots start at midnight."""
     elapsed = (F.col(time) - moment("0001-01-01")).cast("long")

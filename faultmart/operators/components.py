@@ -16,6 +16,10 @@ def both_ways(edges: DataFrame, one: str, other: str) -> DataFrame:
     return edges.select(F.inline(F.array(*ends)))
 
 
+def _graph(edges: DataFrame, one: str, other: str) -> DataFrame:
+    return materialize(both_ways(edges, one, other).where("node != neighbour").distinct())
+
+
 def connected_components(edges: DataFrame, one: str, other: str) -> DataFrame:
     """Label each `node` that has an edge to another with its `component`, one of its members.
 
@@ -23,7 +27,7 @@ def connected_components(edges: DataFrame, one: str, other: str) -> DataFrame:
     and nodes with the same label merge. The graph shrinks by a constant factor whatever its shape,
     so even a long chain needs only a logarithmic number of passes.
     """
-    graph = materialize(both_ways(edges, one, other).where("node != neighbour").distinct())
+    graph = _graph(edges, one, other)
     passes: list[DataFrame] = []
     while not passes or not graph.isEmpty():
         ranked = (
@@ -32,11 +36,11 @@ def connected_components(edges: DataFrame, one: str, other: str) -> DataFrame:
         )
         lowest = F.min(F.least(*ranked))["id"].alias("component")
         labels = Lookup(graph.groupBy("node").agg(lowest), "node")
+        relabelled = graph.where("node < neighbour")
         for _end in ("node", "neighbour"):
-            graph = labels.join_to(graph).select(
-                F.col("neighbour").alias("node"), F.col("component").alias("neighbour")
-            )
-        graph = materialize(graph.where("node != neighbour").distinct())
+            joined = labels.join_to(relabelled, skewed_like=graph)
+            relabelled = joined.selectExpr("neighbour AS node", "component AS neighbour")
+        graph = _graph(relabelled, "node", "neighbour")
         passes.append(labels.rows)
 
     components = passes.pop()

@@ -28,23 +28,41 @@ class Lookup:
         self._keys = list(keys)
         self._is_small = size <= broadcast_limit(rows.sparkSession)
 
-    def join_to(self, large: DataFrame, how: str = "inner") -> DataFrame:
-        """Inner or left join: by broadcast within the session's size limit, salted beyond it."""
+    def join_to(
+        self, large: DataFrame, how: str = "inner", skewed_like: DataFrame | None = None
+    ) -> DataFrame:
+        """Any inner or left join: by broadcast within the session's size limit, salted beyond it.
+
+        Hot keys are found by counting `large`, or a table that is `skewed_like` it but cheaper.
+        """
         if self._is_small:
             return large.join(F.broadcast(self.rows), self._keys, how)
-        return salted_join(large, self.rows, self._keys, how)
+        hot = _hot_keys(large if skewed_like is None else skewed_like, self._keys)
+        return _salted_join(large, self.rows, self._keys, hot, how)
 
 
-def salted_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
-) -> DataFrame:
-    """Inner or left shuffle join that spreads each hot key in proportion to its size."""
+def split_by_size(
+    rows: DataFrame, sizes: DataFrame, key: str, limit: int
+) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of keys whose `count` in `sizes` is within the limit, and the others, if any."""
+    large = Lookup(sizes.where(F.col("count") > limit).select(key), key)
+    if large.rows.isEmpty():
+        return rows, None
+    return large.join_to(rows, "left_anti"), large.join_to(rows, "left_semi")
+
+
+def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each hot `_key` with a number of `_salts` in proportion to its size."""
     sizes = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
     parts = F.ceil(F.col("_rows") * HOT_KEY_PARTS / sizes.select(F.sum("_rows")).scalar())
-    hot = materialize(
+    return materialize(
         sizes.select(F.struct(*keys).alias("_key"), parts.alias("_salts")).where("_salts > 1")
     )
 
+
+def _salted_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], hot: DataFrame, how: str
+) -> DataFrame:
     def with_salt_count(side: DataFrame) -> DataFrame:
         return side.join(F.broadcast(hot), F.struct(*keys) == F.col("_key"), "left")
 

@@ -93,3 +93,8 @@ def split_glued_records(lines: DataFrame) -> DataFrame:
     numbered = pieces.select("*", F.posexplode("_pieces").alias("_index", "value"))
     record_no = (F.col("_index") + 1).alias("record_no")
     return numbered.select(*others, record_no, "records_in_line", "value")
+
+
+def recover_records(rejected: DataFrame) -> DataFrame:
+    """The sound records inside rejected lines, which were glued to each other or to noise."""
+    return validate_log(split_glued_records(rejected)).where("reason IS NULL").drop("reason")

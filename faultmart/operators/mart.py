@@ -112,7 +112,8 @@ def failure_mart_as_of(records: DataFrame, pairs: DataFrame, dimension: DataFram
     day = day_of("created_at_dt")
     marked = records.join(F.broadcast(change_days), day == F.col("change_day"), "left")
     instant = F.when(F.isnull("change_day"), day.cast(MOMENT)).otherwise(F.col("created_at_dt"))
-    paired = Lookup(pairs, "sensor_id").join_to(_sensor_totals(marked, instant), "left")
+    per_sensor = _sensor_totals(marked, instant)
+    paired = Lookup(pairs, "sensor_id").join_to(per_sensor, "left", skewed_like=records)
 
     changes = timeline(dimension).withColumnRenamed("since", "created_at_dt")
     matched = as_of_join(paired, changes, "equipment_id", "created_at_dt", "version")

@@ -1,4 +1,4 @@
-"""Table-wide ranks and exact percentiles, both from histograms instead of one long sort."""
+"""Table-wide ranks and exact percentiles, without one long sort in a single task."""
 
 from collections.abc import Sequence
 from functools import reduce
@@ -26,6 +26,16 @@ def with_position(rows: DataFrame, score: str, descending: bool = False) -> Data
     return ranked.orderBy(F.asc_nulls_last("position"))
 
 
+def _position(readings: str, percent: int) -> Column:
+    """Where a percentile lies among n ascending readings: at ceil(n * percent / 100), from 1."""
+    return F.expr(f"(bigint({readings}) * {percent} + 99) DIV 100")
+
+
+def percentile_in(ascending: str, percent: int) -> Column:
+    """The percentile of the readings in a sorted array; null if it is empty."""
+    return F.get(ascending, (_position(f"size({ascending})", percent) - 1).cast("int"))
+
+
 def histogram(readings: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Each distinct `reading` per key, with its number of occurrences as `weight`."""
     return readings.groupBy(*keys, "reading").agg(F.count("*").alias("weight"))
@@ -34,14 +44,12 @@ def histogram(readings: DataFrame, keys: Sequence[str]) -> DataFrame:
 def exact_percentiles(
     weighted: DataFrame, keys: Sequence[str], percents: dict[str, int]
 ) -> DataFrame:
-    """Per non-null key of a `histogram`, its number of `readings`, n, and the named percentiles.
+    """Per non-null key of a `histogram`, its number of `readings` and the named percentiles.
 
-    Percentile p is the reading at ascending position ceil(n * p / 100). Counts per band of values
-    show which bands hold these positions; only those are sorted, each on its own.
+    This suits keys of any size. Counts per band of values show which bands hold the percentiles'
+    positions; only those are sorted, each on its own.
     """
-
-    def position(percent: int) -> Column:
-        return F.expr(f"(readings * {percent} + 99) DIV 100")
+    positions = {name: _position("readings", percent) for name, percent in percents.items()}
 
     def cumulative(partition: Sequence[str], by: str) -> Column:
         in_order = Window.partitionBy(*partition).orderBy(by)
@@ -49,8 +57,8 @@ def exact_percentiles(
 
     banded = weighted.withColumn("band", F.floor(F.col("reading").cast("long") / _BAND_WIDTH))
     holds = (
-        position(percent).between(F.col("below") + 1, F.col("below") + F.col("weight"))
-        for percent in percents.values()
+        position.between(F.col("below") + 1, F.col("below") + F.col("weight"))
+        for position in positions.values()
     )
     bands = (
         banded.groupBy(*keys, "band")
@@ -65,7 +73,7 @@ def exact_percentiles(
     )
     return placed.groupBy(*keys, "readings").agg(
         *(
-            F.min(F.when(F.col("reached") >= position(percent), F.col("reading"))).alias(name)
-            for name, percent in percents.items()
+            F.min(F.when(F.col("reached") >= position, F.col("reading"))).alias(name)
+            for name, position in positions.items()
         )
     )

@@ -10,11 +10,16 @@ from pyspark.sql import functions as F
 
 from faultmart import etl, schemas
 from faultmart.operators.deliveries import delivered_on, run_dates
-from faultmart.operators.log_parser import parse_log, split_glued_records
+from faultmart.operators.log_parser import (
+    parse_log,
+    recover_records,
+    split_glued_records,
+    validate_log,
+)
 from faultmart.operators.scd2 import one_row_per_id
 from faultmart.sources.inputs import Inputs
 from faultmart.sources.lakehouse import LAYERS, Lakehouse, storage_root
-from faultmart.sources.partitioned import stamped
+from faultmart.sources.partitioned import PartitionedTable, stamped
 from faultmart.sources.versioned import VersionedTable
 
 
@@ -76,6 +81,16 @@ def log_split_glued_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_log(split_glued_records(Inputs(spark, data_dir).lines)).drop("value")
 
 
+def log_recover_rejected(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Publish the sound records that rejected lines hold, which `log_quarantine` leaves out."""
+    lines = Inputs(spark, data_dir).lines
+    rejected = validate_log(lines).where("reason IS NOT NULL").select(lines.columns)
+    path = f"{storage_root(spark, root)}/silver/recovered_records"
+    table = PartitionedTable(spark, path, schemas.table(schemas.RECORD, schemas.AUDIT))
+    etl.publish_deliveries(table, recover_records(rejected), run_dates(lines))
+    return table.read().drop("etl_inserted")
+
+
 def upsert_equipment(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Keep each equipment's last delivered state; rows without an id match nothing and pile up."""
     snapshots = Inputs(spark, data_dir).snapshots

@@ -43,6 +43,16 @@ def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.late_arrivals(parse_log(Inputs(spark, data_dir).lines))
 
 
+def delivery_resend_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many lines each delivery repeats, by the delivery that first brought them."""
+    return quality.resent_lines(Inputs(spark, data_dir).lines)
+
+
+def sensor_clock_faults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sensors whose clocks run ahead or were reset, which files their failures under wrong days."""
+    return quality.clock_faults(Inputs(spark, data_dir).history)
+
+
 def sensor_coverage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sensors that are unmapped, shared, attached to unknown equipment, silent or in order."""
     inputs = Inputs(spark, data_dir)

@@ -2,19 +2,19 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from faultmart.analytics import readings
+from faultmart.analytics import limits, readings
 from faultmart.sources.inputs import Inputs
 
 
 def equipment_reading_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each equipment's exact reading percentiles at failure, as a basis for alarm limits."""
     inputs = Inputs(spark, data_dir)
-    return readings.equipment_percentiles(inputs.history, inputs.pairs)
+    return limits.equipment_percentiles(inputs.history, inputs.pairs)
 
 
 def sensor_reading_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readings far from their sensor's usual level, by a rule that spikes can't distort."""
-    return readings.outliers(Inputs(spark, data_dir).history)
+    return limits.outliers(Inputs(spark, data_dir).history)
 
 
 def stuck_sensor_runs(spark: SparkSession, data_dir: str) -> DataFrame:

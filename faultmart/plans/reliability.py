@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from faultmart.analytics import cascades, cofailure, incidents, patterns
+from faultmart.analytics import cascades, cofailure, escalation, incidents, patterns
 from faultmart.sources.inputs import Inputs
 
 
@@ -17,9 +17,15 @@ def equipment_time_between_failures(spark: SparkSession, data_dir: str) -> DataF
     return incidents.time_between_failures(inputs.history, inputs.pairs)
 
 
+def equipment_monthly_availability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hours that each equipment spent in incidents per month, and the share left over."""
+    inputs = Inputs(spark, data_dir)
+    return incidents.monthly_availability(inputs.history, inputs.pairs)
+
+
 def warning_escalation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often and how soon each sensor's warnings are followed by an error."""
-    return incidents.escalation_rates(Inputs(spark, data_dir).history)
+    return escalation.escalation_rates(Inputs(spark, data_dir).history)
 
 
 def equipment_daily_failure_series(spark: SparkSession, data_dir: str) -> DataFrame:

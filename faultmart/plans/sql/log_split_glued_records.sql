@@ -1,19 +1,4 @@
-WITH marked AS (
-    -- A line's own hash is a separator that it doesn't hold.
-    SELECT run_date,
-        string_split(
-            value[:1] || regexp_replace(value[2:], '(\[\d{4}[-/]\d)', md5(value) || '\1', 'g'),
-            md5(value)
-        ) AS pieces
-    FROM failure_log
-),
-lines AS (
-    SELECT run_date,
-        generate_subscripts(pieces, 1)::INTEGER AS record_no,
-        len(pieces)::INTEGER AS records_in_line,
-        unnest(pieces) AS value
-    FROM marked
-),
-{{parsed}}
-SELECT run_date, record_no, records_in_line, created_at_dt, log_level, sensor_id, temperature, vibration
+WITH {{pieces}}, lines AS (SELECT * FROM pieces), {{parsed}}
+SELECT run_date, record_no, records_in_line,
+    created_at_dt, log_level, sensor_id, temperature, vibration
 FROM parsed

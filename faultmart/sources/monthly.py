@@ -1,6 +1,6 @@
 """Tables that grow with the log and take late rows, stored by event month."""
 
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Iterable
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -12,14 +12,15 @@ from faultmart.functions.clock import month_label
 from faultmart.sources.folders import Folder
 from faultmart.sources.versions import Versions, new_folder_name
 
-# A month is rewritten once its additions reach both this share of its largest folder and a size
-# that is worth a job, or once it is spread over too many folders.
+# A month is rewritten once its additions reach both this share of it and a size worth a job.
 REWRITE_SHARE = 0.25
 REWRITE_BYTES = 1024 * 1024
+# Beyond this many folders, a month's small ones are gathered into one.
 MAX_FOLDERS = 16
 
-# Per month, its folders with their sizes in bytes.
-_Layout = dict[str, dict[str, int]]
+# Folders with their sizes in bytes, and those of each month.
+_Folders = dict[str, int]
+_Layout = dict[str, _Folders]
 
 
 def months_of(rows: DataFrame, time: str) -> list[str]:
@@ -27,11 +28,6 @@ def months_of(rows: DataFrame, time: str) -> list[str]:
     return [month for (month,) in rows.select(month_label(time)).distinct().collect()]
 
 
-def _is_due(folders: dict[str, int]) -> bool:
-    *added, largest = sorted(folders.values())
-    return sum(added) >= max(largest * REWRITE_SHARE, REWRITE_BYTES) or len(folders) > MAX_FOLDERS
-
-
 @dataclass(frozen=True)
 class MonthlyTable:
     """A table into which rows are merged at a cost that follows their number, not its size.
@@ -62,55 +58,72 @@ class MonthlyTable:
 
     def read(self) -> DataFrame:
         """The table, with one row per key."""
-        layout = self._layout()
-        scattered = {month for month, folders in layout.items() if len(folders) > 1}
-        whole = self._scan(layout, layout.keys() - scattered)
-        return whole.unionByName(self._combined(layout, scattered))
+        months = self._layout().values()
+        whole = self._scan(folders for folders in months if len(folders) == 1)
+        return whole.unionByName(self._combined(folders for folders in months if len(folders) > 1))
 
     def uncombined(self, months: Collection[str]) -> DataFrame:
         """The rows of some months as stored, for callers that pick keys before they `combine`."""
-        return self._scan(self._layout(), months)
+        return self._scan(folders for month, folders in self._layout().items() if month in months)
 
     def merge(self, rows: DataFrame, label: str) -> None:
         """Merge rows that hold each key once, unless that was already done under the label."""
         stored = self.versions.latest()
-        if self.versions.has(label):
-            return
-        layout = dict(stored.folders or {})
-        for month, folder in self._write(rows).items():
-            layout[month] = layout.get(month, {}) | folder
-        self.versions.add(self._rewritten(layout, _is_due), label, after=stored)
+        if not self.versions.has(label):
+            layout = self._with_added(stored.folders or {}, rows)
+            self.versions.add(self._with_rewritten(layout, self._due), label, after=stored)
 
     def compact(self) -> None:
         """Rewrite every month with additions, after which reading the table is a plain scan."""
         stored = self.versions.latest()
-        layout = self._rewritten(stored.folders or {}, lambda folders: len(folders) > 1)
+        layout = self._with_rewritten(
+            stored.folders or {}, lambda folders: list(folders) if len(folders) > 1 else []
+        )
         self.versions.add(layout, label="", after=stored)
 
     def _layout(self) -> _Layout:
         return self.versions.latest().folders or {}
 
-    def _scan(self, layout: _Layout, months: Collection[str]) -> DataFrame:
-        paths = [f"{self.path}/{folder}" for month in months for folder in layout.get(month, ())]
+    def _scan(self, months: Iterable[Collection[str]]) -> DataFrame:
+        paths = [f"{self.path}/{folder}" for folders in months for folder in folders]
         if not paths:
             return schemas.empty(self.spark, self.schema)
         return self.spark.read.schema(self.schema).parquet(*paths)
 
-    def _combined(self, layout: _Layout, months: Collection[str]) -> DataFrame:
-        rows = self._scan(layout, months)
+    def _combined(self, months: Iterable[Collection[str]]) -> DataFrame:
+        rows = self._scan(months)
         return schemas.conform(self.combine(rows), self.schema) if self.combine else rows
 
-    def _rewritten(self, layout: _Layout, is_due: Callable[[dict[str, int]], bool]) -> _Layout:
-        due = {month for month, folders in layout.items() if is_due(folders)}
-        kept = {month: folders for month, folders in layout.items() if month not in due}
-        return kept | (self._write(self._combined(layout, due)) if due else {})
+    def _due(self, folders: _Folders) -> list[str]:
+        """Those of a month's folders that should be rewritten as one."""
+        names, sizes = sorted(folders, key=folders.get), sorted(folders.values())
+        if self.combine and sum(sizes[:-1]) >= max(sizes[-1] * REWRITE_SHARE, REWRITE_BYTES):
+            return names
+        if len(names) <= MAX_FOLDERS:
+            return []
+        # A folder that outweighs all smaller ones stays, so a row is rewritten only a few times.
+        while len(sizes) > 2 and sizes[-1] > sum(sizes[:-1]):
+            sizes.pop()
+        return names[: len(sizes)]
+
+    def _with_rewritten(self, layout: _Layout, choose: Callable[[_Folders], list[str]]) -> _Layout:
+        chosen = {month: choose(folders) for month, folders in layout.items()}
+        if not any(chosen.values()):
+            return layout
+        kept = {
+            month: {name: size for name, size in folders.items() if name not in chosen[month]}
+            for month, folders in layout.items()
+            if len(folders) > len(chosen[month])
+        }
+        return self._with_added(kept, self._combined(chosen.values()))
 
-    def _write(self, rows: DataFrame) -> _Layout:
+    def _with_added(self, layout: _Layout, rows: DataFrame) -> _Layout:
         name = new_folder_name()
         folder = Folder(self.spark, f"{self.path}/{name}")
         by_month = schemas.conform(rows, self.schema).withColumn("month", month_label(self.time))
         by_month.hint("rebalance", "month").write.partitionBy("month").parquet(folder.path)
-        return {
-            leaf.removeprefix("month="): {f"{name}/{leaf}": folder.size_of(leaf)}
-            for leaf in folder.names()
-        }
+        extended = dict(layout)
+        for leaf in folder.names():
+            month = leaf.removeprefix("month=")
+            extended[month] = layout.get(month, {}) | {f"{name}/{leaf}": folder.size_of(leaf)}
+        return extended

@@ -4,19 +4,13 @@ from collections.abc import Callable
 from datetime import timedelta
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faultmart import schemas
-from faultmart.analytics.incidents import (
-    INCIDENT_GAP,
-    WARNING_HORIZON,
-    incident_parts,
-    merge_incidents,
-    signals,
-    warned_errors,
-)
-from faultmart.functions.clock import HOUR, slot_of, slot_start
+from faultmart.analytics import escalation
+from faultmart.analytics.incidents import INCIDENT_GAP, incident_parts, merge_incidents
+from faultmart.functions.clock import HOUR, days_from, slot_of, slot_start
 from faultmart.functions.records import is_error
 from faultmart.operators.attribution import on_equipment
 from faultmart.operators.log_parser import parse_log
@@ -37,12 +31,6 @@ def _months_near(rows: DataFrame, time: str, reach: timedelta) -> list[str]:
     return months_of(rows.select(ends.alias(time)), time)
 
 
-def _days_from(first: Column, last: Column) -> Column:
-    """A row for each `day` from that of one time to that of another."""
-    ends = (F.unix_date(end.cast("date")) for end in (first, last))
-    return F.explode(F.sequence(*ends)).alias("day")
-
-
 def _highest(keys: list[str]) -> Callable[[DataFrame], DataFrame]:
     """Combine rows whose figures can only grow, so that the highest are the newest."""
 
@@ -69,7 +57,7 @@ class BurstAlerts(MergingTable):
         super().__init__(spark, path)
         self._pairs = pairs
         self._min_errors = min_errors
-        self._counts = MonthlyTable(spark, f"{path}/counts", self._COUNTS, "quarter", self._add_up)
+        self._counts = MonthlyTable(spark, f"{path}/counts", self._COUNTS, "quarter")
         self._alerts = MonthlyTable(
             spark, f"{path}/alerts", self._ALERTS, "window_start", _highest(_WINDOW)
         )
@@ -113,11 +101,6 @@ class BurstAlerts(MergingTable):
             .withColumn("window_end", F.col("window_start") + HOUR)
         )
 
-    @staticmethod
-    def _add_up(counts: DataFrame) -> DataFrame:
-        keys = ["equipment_id", "sensor_id", "quarter"]
-        return counts.groupBy(keys).agg(F.sum("count").alias("count"))
-
 
 class Incidents(MergingTable):
     """Each equipment's incidents so far. Takes records; a late one can extend or join incidents.
@@ -145,11 +128,11 @@ class Incidents(MergingTable):
             if not (arrived_in := _months_near(parts, "started_at", INCIDENT_GAP)):
                 return
             months = [month for month in self._incidents.months() if month >= min(arrived_in)]
-            reach = _days_from(start - INCIDENT_GAP, end + INCIDENT_GAP)
-            touched = parts.select("equipment_id", reach).distinct()
+            reach = days_from(start - INCIDENT_GAP, end + INCIDENT_GAP)
+            touched = parts.select("equipment_id", F.explode(reach).alias("day")).distinct()
             nearby = (
                 self._incidents.uncombined(months)
-                .select("*", _days_from(start, end))
+                .withColumn("day", F.explode(days_from(start, end)))
                 .join(touched, ["equipment_id", "day"], "left_semi")
             )
             with cached(self._net(nearby).select(self._SCHEMA.names).distinct()) as old:
@@ -180,9 +163,7 @@ class WarnedErrors(MergingTable):
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
-        self._signals = MonthlyTable(
-            spark, f"{path}/signals", self._SIGNALS, "created_at_dt", lambda rows: rows.distinct()
-        )
+        self._signals = MonthlyTable(spark, f"{path}/signals", self._SIGNALS, "created_at_dt")
         self._matches = MonthlyTable(
             spark, f"{path}/matches", self._MATCHES, "error_at", _highest(["sensor_id", "error_at"])
         )
@@ -191,18 +172,15 @@ class WarnedErrors(MergingTable):
         return stream.select("sensor_id", "log_level", "created_at_dt")
 
     def merge(self, batch: DataFrame, label: str) -> None:
-        time = F.col("created_at_dt")
-        relevant_until = F.when(F.col("is_warning"), time + WARNING_HORIZON).otherwise(time)
-        reach = _days_from(time, relevant_until)
-        with cached(signals(batch)) as arrived:
-            months = _months_near(arrived, "created_at_dt", WARNING_HORIZON + timedelta(days=1))
-            touched = arrived.select("sensor_id", reach).distinct()
-            relevant = (
-                self._signals.uncombined(months)
-                .select("*", reach)
-                .join(touched, ["sensor_id", "day"], "left_semi")
-            )
-            matches = warned_errors(relevant.drop("day").unionByName(arrived).distinct())
+        reach = escalation.WARNING_HORIZON + timedelta(days=1)
+        sensor_day = escalation.SENSOR_DAY
+        with cached(escalation.signals(batch)) as arrived:
+            stored = self._signals.uncombined(_months_near(arrived, "created_at_dt", reach))
+            old, new = escalation.by_day(stored), escalation.by_day(arrived)
+            touched = old.join(new.select(sensor_day).distinct(), sensor_day, "left_semi")
+            # One shuffle serves both to drop resent signals and to match the others.
+            days = touched.unionByName(new).repartition(*sensor_day).distinct()
+            matches = escalation.warned_errors(days)
             run_together(
                 self.spark,
                 partial(self._matches.merge, matches, label),

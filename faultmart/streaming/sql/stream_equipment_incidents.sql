@@ -1,15 +1,2 @@
-WITH {{equipment_errors}},
-flagged AS (
-    SELECT *,
-        created_at_dt > lag(created_at_dt) OVER (PARTITION BY equipment_id ORDER BY created_at_dt)
-            + INTERVAL 30 MINUTE AS after_pause
-    FROM equipment_errors
-),
-numbered AS (
-    SELECT *, count(*) FILTER (after_pause) OVER (PARTITION BY equipment_id ORDER BY created_at_dt) AS incident
-    FROM flagged
-)
-SELECT equipment_id, min(created_at_dt) AS started_at, max(created_at_dt) AS ended_at, count(*) AS errors,
-    first(sensor_id ORDER BY created_at_dt, sensor_id) AS first_sensor
-FROM numbered
-GROUP BY equipment_id, incident
+WITH {{incidents}}
+SELECT * FROM incidents

@@ -8,12 +8,15 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
+from faultmart.analytics import limits
+from faultmart.definitions import sql_definitions
 from faultmart.operators import ordered
 from faultmart.operators.components import connected_components
 from faultmart.operators.joins import Lookup, broadcast_limit
 from faultmart.operators.ranking import exact_percentiles, histogram
+from faultmart.sources.inputs import Inputs
 from tests.builders import at, frame, reading
-from tests.comparison import assert_balanced, assert_rows, plan_of, rows_of
+from tests.comparison import assert_balanced, assert_matches_sql, assert_rows, plan_of, rows_of
 
 
 @pytest.fixture(scope="module")
@@ -128,6 +131,15 @@ def test_percentiles_are_the_readings_at_their_positions(spark):
     assert_rows(exact_percentiles(weighted, ["key"], percents), expected)
 
 
+def test_keys_too_large_to_sort_get_the_same_limits(spark_at_scale, awkward_dir):
+    inputs, definitions = Inputs(spark_at_scale, awkward_dir), sql_definitions()
+    percentiles = limits.equipment_percentiles(inputs.history, inputs.pairs, sort_limit=300)
+    outliers = limits.outliers(inputs.history, sort_limit=300)
+    assert "band" in plan_of(percentiles)
+    assert_matches_sql(percentiles, definitions["equipment_reading_percentiles"], awkward_dir)
+    assert_matches_sql(outliers, definitions["sensor_reading_outliers"], awkward_dir)
+
+
 def test_components_of_a_long_chain_a_star_and_a_pair(spark):
     chain = [(f"c{n}", f"c{n + 1}") for n in range(500)]
     star = [("s", f"s{n}") for n in range(500)]

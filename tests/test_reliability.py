@@ -8,7 +8,7 @@ from random import Random
 import numpy as np
 import pytest
 
-from faultmart.analytics import cascades, cofailure, incidents, patterns
+from faultmart.analytics import cascades, cofailure, escalation, incidents, patterns
 from faultmart.sources.inputs import Inputs
 from tests.builders import at, history, pairs, reading, record
 from tests.comparison import assert_rows, rows_of, sql_rows
@@ -54,10 +54,10 @@ def test_warning_reaches_errors_strictly_after_it_for_48_hours(spark):
     rows = [record(time, sensor) for sensor, time in errors.items()]
     records = history(spark, rows + [record(START, sensor, "WARNING") for sensor in errors] * 2)
     assert_rows(
-        incidents.escalation_rates(records).drop("escalation_rate"),
+        escalation.escalation_rates(records).drop("escalation_rate"),
         [("same time", 1, 0, None), ("in time", 1, 1, 48 * 3600.0), ("too late", 1, 0, None)],
     )
-    warned = incidents.warned_errors(incidents.signals(records))
+    warned = escalation.warned_errors(escalation.by_day(escalation.signals(records)))
     assert_rows(warned, [("in time", after(hours=48), 1, START)])
 
 
@@ -123,7 +123,14 @@ def test_cascade_scores_solve_their_equations(spark, request, data):
 
 def test_cascades_too_large_for_a_task_get_the_same_scores(spark):
     seconds = {"1": 0, "2": 0, "3": 60, "4": 120, "5": 180, "6": 0, "7": 1}
-    records = history(spark, [record(after(seconds=n), sensor) for sensor, n in seconds.items()])
+    rows = [record(after(seconds=n), sensor) for sensor, n in seconds.items()]
+    random = Random(1)
+    circular = [
+        record(after(hours=hour, seconds=random.randrange(100)), sensor)
+        for hour in range(1, 40)
+        for sensor in "12345"
+    ]
+    records = history(spark, rows + circular)
     listed = pairs(spark, *(("large" if sensor < "6" else "small", sensor) for sensor in seconds))
     in_tasks = rows_of(cascades.origin_rank(records, listed))
     assert_rows(cascades.origin_rank(records, listed, task_limit=2), in_tasks)

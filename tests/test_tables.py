@@ -164,6 +164,16 @@ class TestMonthlyTable:
         assert table.uncombined(["2020-09"]).inputFiles() == untouched
         assert len(table.uncombined(["2020-08"]).inputFiles()) == files
 
+    def test_many_small_additions_are_gathered_without_the_bulk(self, spark, tmp_path, monkeypatch):
+        monkeypatch.setattr(monthly, "MAX_FOLDERS", 3)
+        table = MonthlyTable(spark, str(tmp_path), DAILY, "day")
+        table.merge(frame(spark, DAILY, [(self.AUGUST, n) for n in range(5000)]), "bulk")
+        bulk = set(table.read().inputFiles())
+        for label in "abc":
+            table.merge(frame(spark, DAILY, [(self.AUGUST, 0)]), label)
+        assert len(set(table.read().inputFiles()) ^ bulk) == 1
+        assert table.read().count() == 5003
+
     def test_compacted_table_is_read_without_a_shuffle(self, spark, table):
         table.merge(frame(spark, DAILY, [(self.AUGUST, 10)]), "two")
         before = rows_of(table.read())
