@@ -9,10 +9,10 @@ from faultmart.functions.clock import HOUR, month_of, slot_of
 from faultmart.functions.records import has_time
 from faultmart.operators.attribution import OWNER, distinct_pairs, on_equipment
 from faultmart.operators.deliveries import delivery_calendar
+from faultmart.operators.histories import VERSION_ORDER, group_moves
 from faultmart.operators.joins import Lookup
 from faultmart.operators.ordered import running_sum, scan
 from faultmart.operators.scd2 import one_row_per_id
-from faultmart.operators.versions import VERSION_ORDER, group_moves
 from faultmart.sources.scratch import materialize
 
 

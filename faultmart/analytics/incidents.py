@@ -5,7 +5,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from faultmart.functions.clock import HOUR, month_of, seconds_between, slot_of
+from faultmart.functions.clock import HOUR, month_of, seconds_between
 from faultmart.functions.records import has_sensor, is_error, usable
 from faultmart.operators.attribution import on_equipment
 from faultmart.operators.sessions import merge_spans, outer_times, sensor_spans

@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from faultmart.functions.clock import day_of, moment, month_of
 from faultmart.functions.records import has_sensor, has_time, mean_reading
 from faultmart.operators.attribution import distinct_pairs, sensor_owners
+from faultmart.operators.histories import VERSION_ORDER
 from faultmart.operators.log_parser import parse_log_flagging_errs
 from faultmart.operators.ordered import running_max, scan
 from faultmart.operators.scd2 import OPEN_END
-from faultmart.operators.versions import VERSION_ORDER
 from faultmart.schemas import MEASURES, RECORD
 
 KNOWN_LEVELS = ("ERROR", "WARNING")

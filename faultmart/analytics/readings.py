@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from faultmart.functions.clock import HOUR, day_of, moment, seconds_between, slot_of
-from faultmart.functions.records import fully_measured, has_sensor, has_time, usable
+from faultmart.functions.records import fully_measured, has_time, usable
 from faultmart.operators.joins import Lookup
 from faultmart.operators.ordered import collapse_runs
 from faultmart.operators.ranking import exact_percentiles, histogram

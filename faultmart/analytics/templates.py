@@ -1,67 +1,107 @@
-"""Recurring shapes among rejected log lines, to show which parser rule would recover most."""
+"""Recurring templates among rejected log lines, to show which parser rule would recover most.
+
+Values of a known kind are masked by pattern. Other variable parts are found by being rare, as in
+Vaarandi's log clustering (2003): a word that few lines share is no part of a template.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from faultmart.operators.joins import Lookup
 from faultmart.operators.log_parser import record_pieces
+from faultmart.sources.scratch import materialize
 
 # Variable parts of a line and their placeholders, most specific first. The order of a date's parts
 # and the precision of a time stay visible, since they may be why the line was rejected.
 _MASKS = (
     (r"\b(?:0x)?(?=\d*+[a-fA-F])[0-9a-fA-F]{16,}+\b", "<HEX>"),
-    (r"(?<!\d)\d{4}[-/.]\d\d?[-/.]\d\d?(?!\d)", "<DATE>"),
+    (r"(?<!\d)\d{4}[-/]\d\d?[-/]\d\d?(?: \d\d?:\d\d?:\d\d?)?(?!\d)", "<DATE>"),
     (r"(?<!\d)\d\d?[-/.]\d\d?[-/.]\d{4}(?!\d)", "<DATE_YEAR_LAST>"),
     (r"(?<!\d)\d\d?:\d\d?:\d\d?(?!\d)", "<TIME>"),
     (r"(?<![\d.])-?\d{17,}+(?:\.\d++)?", "<HUGE>"),
-    (r"(?:(?<![\w>])-)?\d++(?:\.\d*+)?|(?<=\t)err(?=[,)])", "<NUM>"),
+    (r"(?:(?<![\w>])-)?\d++(?:\.\d*+)?|(?<=\s)err(?=[,)])", "<NUM>"),
+    (r"\p{Nd}++", "<NON_ASCII_NUM>"),
+    (r"(?<=\]\s)(?:ERROR|WARNING)\b", "<LEVEL>"),
 )
 
-# Sound lines, masked. A rejected line that is a proper prefix of one was cut short.
-_SOUND_RECORDS = tuple(
-    f"[{time}]\t{level}\tsensor[<NUM>]:\t(temperature\t<NUM>, vibration\t<NUM>)"
-    for time in ("<DATE> <TIME>", "<DATE>")
-    for level in ("ERROR", "WARNING")
-)
-# A cut that falls inside a date, a time or a reading leaves pieces of it at the end.
-_CUT_IN_TIME = r"\A\[(?:<DATE> )?(?:<NUM>[-/:]?){1,2}\z"
-_CUT_IN_READING = r"(?<=\t)(?:-|err?|e)\z"
+# A sound line, masked. A rejected line that is a proper prefix of it was cut short.
+_SOUND_RECORD = "[<DATE>]\t<LEVEL>\tsensor[<NUM>]:\t(temperature\t<NUM>, vibration\t<NUM>)"
+# A cut that falls inside a time, a level or a reading leaves pieces of it at the end.
+_CUT_IN_TIME = r"\A\[(?:<DATE> )?(?:<NUM>[-/:]?){0,2}\z"
+_CUT_IN_VALUE = r"(?<=\t)(?:[A-Z]++|-|err?|e)\z"
+
+# A placeholder, a word or what lies between words; an empty template is one empty token.
+_TOKEN = r"<[A-Z_]++>|\p{L}++|<?[^<\p{L}]*+"
+_WORD = r"\A\p{L}"
+_RARE_SERIES = r"<\*>(?:[^<\p{L}]*+<\*>)++"
+
+
+def line_templates(rejected: DataFrame, min_lines: int = 3) -> DataFrame:
+    """Rejected lines grouped by `reason` and `template`, most frequent first, with an example.
+
+    Words that occur in fewer than `min_lines` lines become `<*>`. The records glued into a line are
+    masked one by one and each different shape is listed once, so that lines of two and of two
+    hundred records share a template. The example is the template's shortest line, in full.
+    """
+    lines = rejected.select(
+        "reason",
+        F.transform(F.transform(record_pieces("value"), _masked), _named).alias("shapes"),
+        F.lit(1).alias("lines"),
+        F.col("run_date").alias("first_run_date"),
+        F.col("run_date").alias("last_run_date"),
+        F.col("value").alias("example"),
+    )
+    different = F.array_distinct("shapes")
+    repeats = F.when(F.size(different) < F.size("shapes"), " ...").otherwise("")
+    masked = _totals(lines.withColumn("template", F.concat(F.array_join(different, ""), repeats)))
+    masked = materialize(masked.withColumn("id", F.sha2(F.concat("reason", "template"), 256)))
+    general = masked.drop("template").join(_without_rare_words(masked, min_lines), "id")
+    return _totals(general).orderBy(F.desc("lines"), "reason", "template")
+
+
+def _totals(lines: DataFrame) -> DataFrame:
+    return lines.groupBy("reason", "template").agg(
+        F.sum("lines").alias("lines"),
+        F.min("first_run_date").alias("first_run_date"),
+        F.max("last_run_date").alias("last_run_date"),
+        F.min(F.struct(F.length("example"), "example"))["example"].alias("example"),
+    )
 
 
-def _shape(piece: Column) -> Column:
+def _masked(piece: Column) -> Column:
     for pattern, placeholder in _MASKS:
         piece = F.regexp_replace(piece, pattern, placeholder)
     return piece
 
 
-def _name_known_shape(shape: Column) -> Column:
-    sound = F.array(*map(F.lit, _SOUND_RECORDS))
-    stem = F.regexp_replace(shape, _CUT_IN_READING, "")
-    cut_short = shape.rlike(_CUT_IN_TIME) | F.exists(sound, lambda whole: whole.startswith(stem))
+def _named(shape: Column) -> Column:
+    stem = F.regexp_replace(shape, _CUT_IN_VALUE, "")
+    cut_short = shape.rlike(_CUT_IN_TIME) | F.lit(_SOUND_RECORD).startswith(stem)
     return (
-        F.when(F.array_contains(sound, shape), "<RECORD>")
+        F.when(shape == _SOUND_RECORD, "<RECORD>")
         .when((shape != "") & cut_short, "<CUT_RECORD>")
         .otherwise(shape)
     )
 
 
-def line_templates(rejected: DataFrame) -> DataFrame:
-    """Rejected lines grouped by `reason` and `template`, most frequent first, with an example.
-
-    Dates, times, numbers and hex dumps become placeholders. The records glued into a line are
-    masked one by one, and each different shape is listed once, so that lines of two and of two
-    hundred records share a template. The example is the template's shortest line, in full.
-    """
-    shapes = F.transform(F.transform(record_pieces("value"), _shape), _name_known_shape)
-    different = F.array_distinct("shapes")
-    repeats = F.when(F.size(different) < F.size("shapes"), " ...").otherwise("")
+def _without_rare_words(templates: DataFrame, min_lines: int) -> DataFrame:
+    """Each template's `id`, and its text with one `<*>` for each series of rare words."""
+    tokens = templates.select(
+        "id", "lines", F.posexplode(F.regexp_extract_all("template", F.lit(_TOKEN), 0))
+    ).toDF("id", "lines", "place", "token")
+    rare = (
+        tokens.where(F.col("token").rlike(_WORD))
+        .dropDuplicates(["id", "lines", "token"])
+        .groupBy("token")
+        .agg(F.sum("lines").alias("support"))
+        .where(F.col("support") < min_lines)
+        .select("token", F.lit("<*>").alias("placeholder"))
+    )
+    placed = F.struct("place", F.coalesce("placeholder", "token").alias("token"))
+    text = F.array_join(F.sort_array(F.collect_list(placed))["token"], "")
     return (
-        rejected.withColumn("shapes", shapes)
-        .groupBy("reason", F.concat(F.array_join(different, ""), repeats).alias("template"))
-        .agg(
-            F.count("*").alias("lines"),
-            F.min("run_date").alias("first_run_date"),
-            F.max("run_date").alias("last_run_date"),
-            F.min(F.struct(F.length("value"), "value"))["value"].alias("example"),
-        )
-        .orderBy(F.desc("lines"), "reason", "template")
+        Lookup(rare, "token")
+        .join_to(tokens, "left")
+        .groupBy("id")
+        .agg(F.regexp_replace(text, _RARE_SERIES, "<*>").alias("template"))
     )

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from faultmart import etl
 from faultmart.analytics import reports
-from faultmart.jobs import all_jobs
+from faultmart.jobs import all_jobs, manual
 from faultmart.session import build_session
 from faultmart.sources.inputs import Inputs
 from faultmart.sources.lakehouse import LAYERS, Lakehouse
@@ -52,6 +52,11 @@ def _backfill(spark: SparkSession, args: Namespace) -> None:
     print(f"loaded {len(runs)} deliveries", *runs, sep="\n")
 
 
+def _reprocess(spark: SparkSession, args: Namespace) -> None:
+    lake = Lakehouse(spark, args.root, args.database)
+    etl.reprocess(lake, args.partitions, args.layers, args.years)
+
+
 def _report(spark: SparkSession, args: Namespace) -> None:
     mart = Lakehouse(spark, args.root).mart
     stored = list(mart.partitions())
@@ -127,6 +132,11 @@ def _parser() -> ArgumentParser:
     backfill.add_argument("--first", type=date.fromisoformat, help="earliest run date to load")
     backfill.add_argument("--last", type=date.fromisoformat, help="latest run date to load")
 
+    again = command("reprocess", _reprocess, "build loaded runs again from stored rows", lakehouse)
+    again.add_argument("--partitions", nargs="+", required=True, help="runs to build again")
+    again.add_argument("--layers", nargs="+", choices=etl.DERIVED, default=etl.DERIVED)
+    again.add_argument("--years", type=int, nargs="+", help="event years to keep in the mart")
+
     report = command("report", _report, "run a report on the published mart", lakehouse, result)
     report.add_argument("name", choices=REPORTS)
     report.add_argument("--partitions", nargs="+", help="runs to report on; default: all")
@@ -150,7 +160,8 @@ def _parser() -> ArgumentParser:
     unused.add_argument("table", help="the table's folder")
     unused.add_argument("--keep", type=int, required=True, help="newest versions to keep readable")
 
-    command("jobs", None, "list the jobs")
+    jobs = command("jobs", None, "list the jobs")
+    jobs.add_argument("--markdown", action="store_true", help="describe each one in full")
     return parser
 
 
@@ -159,6 +170,8 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     args = _parser().parse_args(argv)
     if args.action:
         args.action(spark or build_session(args.master), args)
+    elif args.markdown:
+        print(manual())
     else:
         for name, job in all_jobs().items():
             print(f"{name:34}{inspect.getdoc(job).splitlines()[0]}")

@@ -23,6 +23,9 @@ from faultmart.sources.lakehouse import Lakehouse
 from faultmart.sources.partitioned import PartitionedTable, stamped
 from faultmart.sources.versioned import VersionedTable
 
+# The layers that can be built again from what is stored.
+DERIVED = ("silver", "gold")
+
 
 class Deliveries(NamedTuple):
     """The three parts of any number of deliveries; every row has its `run_date`."""
@@ -91,6 +94,21 @@ def load(
     publish_gold(lake, runs, years)
 
 
+def reprocess(
+    lake: Lakehouse,
+    runs: Sequence[str],
+    layers: Sequence[str] = DERIVED,
+    years: Sequence[int] | None = None,
+) -> None:
+    """Publish some layers of loaded runs again, such as after a change to the parser."""
+    if unknown := [day for day in runs if not lake.dimension.versions.has(day)]:
+        raise LookupError(f"{lake.root} has not loaded the runs {', '.join(unknown)}")
+    if "silver" in layers:
+        publish_silver(lake, runs)
+    if "gold" in layers:
+        publish_gold(lake, runs, years)
+
+
 def publish_deliveries(table: PartitionedTable, rows: DataFrame, runs: Sequence[str] = ()) -> None:
     """Replace the partition of each `run_date` in the rows, and of each of the `runs`."""
     table.replace(stamped(rows, F.col("run_date")), runs)

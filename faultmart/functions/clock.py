@@ -48,6 +48,12 @@ def slot_start(slot: Column, width: timedelta) -> Column:
     return moment("0001-01-01") + F.lit(width) * slot
 
 
+def micros_of(time: str) -> Column:
+    """The exact number of microseconds since 1970."""
+    seconds = (F.col(time) - moment("1970-01-01")).cast("decimal(18,6)")
+    return (seconds * 1_000_000).cast("long")
+
+
 def seconds_between(start: Column, end: Column) -> Column:
     """Distance in seconds, with its fraction."""
     return (end - start).cast("decimal(18,6)").cast("double")

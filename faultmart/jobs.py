@@ -2,6 +2,7 @@
 
 import inspect
 from collections.abc import Callable
+from itertools import groupby
 
 from pyspark.sql import DataFrame
 
@@ -42,3 +43,13 @@ def all_jobs() -> dict[str, Callable[..., DataFrame]]:
         for name, member in vars(module).items()
         if inspect.isfunction(member) and member.__module__ == module.__name__ and name[0] != "_"
     }
+
+
+def manual() -> str:
+    """The descriptions of all jobs as one Markdown page."""
+    parts = ["# Jobs", "Made from the docstrings by `python -m faultmart jobs --markdown`."]
+    for module, jobs in groupby(all_jobs().values(), key=inspect.getmodule):
+        parts += [f"## {module.__name__}", inspect.getdoc(module)]
+        for job in jobs:
+            parts += [f"### {job.__name__}", inspect.getdoc(job)]
+    return "\n\n".join(parts)

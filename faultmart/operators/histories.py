@@ -1,15 +1,14 @@
-"""Whole histories in the type 2 dimension: rebuilding, compacting and reading them over time."""
+"""Whole histories in the type 2 dimension: rebuilding, compacting and finding moves."""
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from faultmart.functions.clock import slot_of
 from faultmart.operators.ordered import collapse_runs, running_max, running_min, scan
 from faultmart.operators.scd2 import ATTRIBUTES, ending_at, surrogate_key
 from faultmart.schemas import DAY, DIMENSION
-from faultmart.sources.scratch import materialize
 
 # The order of an id's versions. Where versions overlap, the later one in this order is in force.
 VERSION_ORDER = ("valid_from", "equipment_sk")
@@ -80,50 +79,3 @@ def group_moves(dimension: DataFrame) -> DataFrame:
             F.col("group_name").alias("new_group"),
         )
     )
-
-
-def timeline(dimension: DataFrame) -> DataFrame:
-    """Each time, `since`, at which a version comes into force; at most one row per id and time.
-
-    A version stays in force until the id's next row or its own `valid_to`, whichever is first.
-    """
-    versions = (
-        dimension.where("valid_from < valid_to")
-        .groupBy("equipment_id", "valid_from", "valid_to")
-        .agg(F.max(F.struct("equipment_sk", *ATTRIBUTES)).alias("row"))
-        .select("equipment_id", "valid_from", "valid_to", "row.*")
-    )
-    next_from = {"next_from": running_min("valid_from")}
-    versions = materialize(scan(versions, ["equipment_id"], VERSION_ORDER, next_from, reverse=True))
-    started = versions.where("next_from IS NULL OR valid_from < next_from")
-    columns = ["equipment_id", "since", "valid_to", "equipment_sk", *ATTRIBUTES]
-    return (
-        started.withColumn("since", F.col("valid_from"))
-        .select(columns)
-        .unionByName(_resumed(versions).select(columns))
-    )
-
-
-def _resumed(versions: DataFrame) -> DataFrame:
-    """Versions that come back into force because a later one, nested inside them, has ended.
-
-    Only damaged histories have gaps or interrupted versions, so both sides of the join are sparse.
-    """
-    gaps = versions.where("next_from IS NULL OR valid_to < next_from").select(
-        "equipment_id",
-        F.col("equipment_sk").alias("gap_after"),
-        F.col("valid_to").alias("gap_from"),
-        F.col("next_from").alias("gap_to"),
-    )
-    interrupted = versions.where("next_from < valid_to")
-    outranking = (
-        Window.partitionBy("gap_after")
-        .orderBy(*map(F.desc, VERSION_ORDER))
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-    return (
-        gaps.join(interrupted, "equipment_id")
-        .where("valid_from <= gap_from AND gap_from < valid_to")
-        .withColumn("since", F.coalesce(F.max("valid_to").over(outranking), "gap_from"))
-        .where(F.col("since") < F.least("valid_to", "gap_to"))
-    )

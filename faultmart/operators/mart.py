@@ -13,10 +13,7 @@ from faultmart import schemas
 from faultmart.functions.clock import day_of
 from faultmart.functions.records import in_years, mean_reading
 from faultmart.operators.attribution import OWNER, attribute, sensor_owners
-from faultmart.operators.joins import Lookup
-from faultmart.operators.ordered import as_of_join
-from faultmart.operators.versions import timeline
-from faultmart.schemas import COUNT, MART, MEASURES, MOMENT, READING_SUM
+from faultmart.schemas import COUNT, MART, MEASURES, READING_SUM
 
 MART_KEY = (*OWNER, "sensor_id", "log_level", "created_at_dt")
 READING_TOTALS = schemas.table(
@@ -27,7 +24,8 @@ READING_TOTALS = schemas.table(
 )
 
 
-def _sensor_totals(records: DataFrame, period: Column) -> DataFrame:
+def sensor_totals(records: DataFrame, period: Column) -> DataFrame:
+    """Totals per sensor, level and period, which takes the place of `created_at_dt`."""
     return records.groupBy("sensor_id", "log_level", period.alias("created_at_dt")).agg(
         F.count("sensor_id").alias("count"),
         *(F.sum(name).alias(f"{name}_sum") for name in MEASURES),
@@ -37,7 +35,7 @@ def _sensor_totals(records: DataFrame, period: Column) -> DataFrame:
 
 def mart_totals(records: DataFrame, owners: DataFrame) -> DataFrame:
     """Totals per mart key. Records are shuffled once, after map-side aggregation."""
-    attributed = attribute(_sensor_totals(records, day_of("created_at_dt")), owners)
+    attributed = attribute(sensor_totals(records, day_of("created_at_dt")), owners)
     weighted = (
         (F.col(total.name) * F.col("matches")).cast(total.dataType).alias(total.name)
         for total in READING_TOTALS
@@ -73,7 +71,7 @@ def failure_mart(
     """
     if years is not None:
         records = records.where(in_years(years))
-    daily = with_means(_sensor_totals(records, day_of("created_at_dt")))
+    daily = with_means(sensor_totals(records, day_of("created_at_dt")))
     return schemas.conform(attribute(daily, sensor_owners(pairs, dimension)), MART)
 
 
@@ -100,32 +98,3 @@ def restate(mart: DataFrame, old_owners: DataFrame, new_owners: DataFrame) -> Da
         .drop(*OWNER)
     )
     return schemas.conform(attribute(daily, new_owners), MART)
-
-
-def failure_mart_as_of(records: DataFrame, pairs: DataFrame, dimension: DataFrame) -> DataFrame:
-    """The mart under the version, `equipment_sk`, that was in force at each record's time."""
-    # Exact times matter only on days on which some version starts or ends; other days are totalled
-    # at midnight. There is at most one row per calendar day, so the days can be broadcast.
-    change_days = dimension.select(
-        F.explode(F.array(day_of("valid_from"), day_of("valid_to"))).alias("change_day")
-    ).distinct()
-    day = day_of("created_at_dt")
-    marked = records.join(F.broadcast(change_days), day == F.col("change_day"), "left")
-    instant = F.when(F.isnull("change_day"), day.cast(MOMENT)).otherwise(F.col("created_at_dt"))
-    per_sensor = _sensor_totals(marked, instant)
-    paired = Lookup(pairs, "sensor_id").join_to(per_sensor, "left", skewed_like=records)
-
-    changes = timeline(dimension).withColumnRenamed("since", "created_at_dt")
-    matched = as_of_join(paired, changes, "equipment_id", "created_at_dt", "version")
-    in_force = F.col("created_at_dt") < F.col("version.valid_to")
-    attributed = matched.withColumns(
-        {
-            "equipment_sk": F.when(in_force, F.col("version.equipment_sk")),
-            "equipment_id": F.when(in_force, F.col("equipment_id")),
-            "equipment_name": F.when(in_force, F.col("version.name")),
-            "group_name": F.when(in_force, F.col("version.group_name")),
-            "created_at_dt": day,
-        }
-    )
-    totals = add_totals(attributed, ["equipment_sk", *MART_KEY])
-    return with_means(totals).select("equipment_sk", *MART.names)

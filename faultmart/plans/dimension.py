@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from faultmart import schemas
 from faultmart.analytics import fleet
 from faultmart.etl import merge_snapshots
-from faultmart.operators import scd2, versions
+from faultmart.operators import histories, scd2
 from faultmart.sources.inputs import Inputs
 from faultmart.sources.lakehouse import Lakehouse
 from faultmart.sources.versioned import VersionedTable
@@ -34,7 +34,11 @@ def dimension_changes_only(
     root: str | None = None,
     tracked: Sequence[str] = scd2.ATTRIBUTES,
 ) -> DataFrame:
-    """Merge all snapshots, making a version only where a `tracked` column changes."""
+    """Merge all snapshots, making a version only where a `tracked` column changes.
+
+    Full snapshots mostly repeat what is known, so this keeps the dimension from growing by the
+    whole fleet with every run.
+    """
     inputs = Inputs(spark, data_dir)
     table = _stored_dimension(inputs, root)
     merge_snapshots(table, inputs.snapshots, tracked)
@@ -42,7 +46,11 @@ def dimension_changes_only(
 
 
 def dimension_change_set(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows that each delivery adds to or closes in the dimension, as a change feed."""
+    """The rows that each delivery adds to or closes in the dimension, as a change feed.
+
+    A table that holds a copy of the dimension stays in step by upserting these rows on
+    `equipment_sk`, in `run_date` order. The stored dimension isn't changed.
+    """
     inputs = Inputs(spark, data_dir)
     return scd2.change_feed(inputs.dimension, inputs.snapshots)
 
@@ -50,7 +58,11 @@ def dimension_change_set(spark: SparkSession, data_dir: str) -> DataFrame:
 def dimension_retire_missing(
     spark: SparkSession, data_dir: str, root: str | None = None
 ) -> DataFrame:
-    """Merge all snapshots, then close the versions of equipment that the latest no longer lists."""
+    """Merge all snapshots, then close the versions of equipment that the latest no longer lists.
+
+    Snapshots never announce a removal, so without this, scrapped equipment stays current for ever.
+    Its version ends with the first delivery that lacked it.
+    """
     inputs = Inputs(spark, data_dir)
     table = _stored_dimension(inputs, root)
     merge_snapshots(table, inputs.snapshots)
@@ -61,40 +73,63 @@ def dimension_retire_missing(
 def dimension_rebuild_with_late_rows(
     spark: SparkSession, data_dir: str, root: str | None = None
 ) -> DataFrame:
-    """Replace the dimension by one in which late rows have their place and no history is broken."""
+    """Replace the dimension by one in which late rows have their place and no history is broken.
+
+    Every stored version and delivered row is taken as an observation at its time, and each id's
+    observations are chained anew. Run it when `dimension_integrity_audit` reports faults.
+    """
     inputs = Inputs(spark, data_dir)
     table = _stored_dimension(inputs, root)
-    table.replace(versions.rebuild(table.read(), inputs.snapshots))
+    table.replace(histories.rebuild(table.read(), inputs.snapshots))
     return table.read()
 
 
 def dimension_compact_versions(
     spark: SparkSession, data_dir: str, root: str | None = None
 ) -> DataFrame:
-    """Replace the dimension by one without unchanged versions; its files keep `versions_merged`."""
+    """Replace the dimension by one without unchanged versions; its files keep `versions_merged`.
+
+    Versions merge only where one ends exactly as the next begins, so gaps and overlaps stay
+    visible. A merged version keeps the key of its first part.
+    """
     table = _stored_dimension(Inputs(spark, data_dir), root)
     counted = replace(table, schema=schemas.table(table.schema, versions_merged=schemas.COUNT))
-    counted.replace(versions.compact(table.read()))
+    counted.replace(histories.compact(table.read()))
     return counted.read()
 
 
 def equipment_snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What was added, removed, renamed or regrouped from each snapshot to the next."""
+    """What was added, removed, renamed or regrouped from each snapshot to the next.
+
+    It lets someone look over a delivery before it is merged: a flood of removals, say, points to an
+    incomplete export. Rows show the old and the new name and group.
+    """
     return fleet.snapshot_differences(Inputs(spark, data_dir).snapshots)
 
 
 def sensor_assignment_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """When each sensor belonged to which equipment, from the repeated full sensor lists."""
+    """When each sensor belonged to which equipment, from the repeated full sensor lists.
+
+    A row covers an unbroken series of deliveries that list the pair. It explains why failures moved
+    from one equipment to another between two runs.
+    """
     return fleet.assignment_history(Inputs(spark, data_dir).sensor_lists)
 
 
 def group_monthly_failure_rate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Failures per equipment by group and month, with the fleet as it stood at the month's end."""
+    """Failures per equipment by group and month, with the fleet as it stood at the month's end.
+
+    Totals favour small groups and jump when equipment moves. Dividing by the fleet, equipment
+    without failures included, makes groups and months comparable.
+    """
     inputs = Inputs(spark, data_dir)
     return fleet.monthly_failure_rate(inputs.history, inputs.pairs, inputs.dimension)
 
 
 def group_move_impact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each equipment's failures in the 30 days before and after it moved to another group."""
+    """Each equipment's failures in the 30 days before and after it moved to another group.
+
+    One row per move shows whether a change of crew or site did the equipment any good.
+    """
     inputs = Inputs(spark, data_dir)
     return fleet.move_impact(inputs.history, inputs.pairs, inputs.dimension)

@@ -13,7 +13,11 @@ from faultmart.sources.versioned import VersionedTable
 def approx_rolling_failing_sensors(
     spark: SparkSession, data_dir: str, root: str | None = None
 ) -> DataFrame:
-    """Store a daily sketch of the failing sensors, and count them per day and per four weeks."""
+    """Store a daily sketch of the failing sensors, and count them per day and per four weeks.
+
+    It tells a spreading problem from a few loud sensors. Sketches merge, so any range of days is
+    answered without reading the log again, typically to within 1%.
+    """
     path = f"{storage_root(spark, root)}/gold/daily_sensor_summaries"
     summaries = VersionedTable(spark, path, estimates.DAILY_SUMMARY)
     summaries.replace(estimates.daily_summaries(Inputs(spark, data_dir).history))
@@ -32,10 +36,18 @@ def approx_failures_per_sensor(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_reading_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated fleet-wide temperature and vibration percentiles for every month."""
+    """Estimated fleet-wide temperature and vibration percentiles for every month.
+
+    They show shifts of the whole fleet at the cost of one scan. The rank of each estimate is off by
+    at most 0.05%.
+    """
     return estimates.monthly_percentiles(Inputs(spark, data_dir).history)
 
 
 def approx_flooding_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sensors that wrote a thousandth or more of each delivery, with estimated line counts."""
+    """The sensors that wrote a thousandth or more of each delivery, with estimated line counts.
+
+    Run it before loading to spot a sensor that swamps the log. A sketch of fixed size finds them
+    all in one scan.
+    """
     return estimates.flooding_sensors(parse_log(Inputs(spark, data_dir).lines))

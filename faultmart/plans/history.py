@@ -18,7 +18,11 @@ class RowCountError(RuntimeError):
 
 
 def history_deduplicate(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Write the silver log with only the first copy of each record; its files keep `copies`."""
+    """Write the silver log with only the first copy of each record; its files keep `copies`.
+
+    Doubled and resent lines inflate every count. Records are copies if their time, level, sensor
+    and readings are equal, and the one loaded first stays in its partition.
+    """
     silver = Lakehouse(spark, root).records
     counted = replace(silver, schema=schemas.table(silver.schema, copies=schemas.COUNT))
     counted.replace(first_copies(Inputs(spark, data_dir).history).hint("rebalance", "partition"))
@@ -30,7 +34,9 @@ def history_rewrite_by_event_month(
 ) -> DataFrame:
     """Copy the silver log into one partition per event month; return each month's control totals.
 
-    Rebalancing gives small months one file and splits large ones over many tasks.
+    Late records scatter each month over many runs, so a job for one month would have to read them
+    all. The copy is checked against the source's row count. Small months get one file each, and
+    large ones are written by many tasks.
     """
     history = Inputs(spark, data_dir).history
     table = PartitionedTable(

@@ -30,7 +30,12 @@ def etl_backfill_runs(
     first: date | None = None,
     last: date | None = None,
 ) -> DataFrame:
-    """Catch up on the deliveries from `first` to `last`; return every run's mart."""
+    """Catch up on the deliveries from `first` to `last`; return every run's mart.
+
+    Use it after an outage. Every delivery gets a partition of its own in each layer, and its mart
+    is built from its own lines and sensor list, under the dimension as it stood after its snapshot.
+    A late line therefore counts in the run that brought it.
+    """
     inputs, lake = Inputs(spark, data_dir), Lakehouse(spark, root)
     lake.dimension.start_from(inputs.dimension)
     waiting = etl.Deliveries(inputs.snapshots, inputs.sensor_lists, inputs.lines)
@@ -62,14 +67,22 @@ def setup_layer_tables(
 
 
 def silver_log_load(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Parse each delivered line into the silver log, a partition per delivery, and return it."""
+    """Parse each delivered line into the silver log, a partition per delivery, and return it.
+
+    Every line gives one record, so totals can be traced back to the raw log. Repeats stay, and
+    whatever can't be read is null.
+    """
     table = Lakehouse(spark, root).records
     etl.publish_deliveries(table, parse_log(Inputs(spark, data_dir).lines))
     return table.read().drop("etl_inserted")
 
 
 def log_quarantine(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Publish only sound lines to the silver log; return the quarantine that holds the others."""
+    """Publish only sound lines to the silver log; return the quarantine that holds the others.
+
+    Use it instead of `silver_log_load` where readers of silver mustn't meet nulls. A rejected line
+    is kept in full with the first reason that applies, so that it can be repaired and loaded later.
+    """
     lake = Lakehouse(spark, root)
     etl.publish_validated(lake, Inputs(spark, data_dir).lines)
     run_date = F.to_date("partition").alias("run_date")
@@ -77,12 +90,20 @@ def log_quarantine(spark: SparkSession, data_dir: str, root: str | None = None)
 
 
 def log_split_glued_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every record of every delivered line, also where several were glued into one."""
+    """Every record of every delivered line, also where several were glued into one.
+
+    Collectors sometimes lose a line end, and the plain parser then reads only the first record.
+    Here a line is cut wherever a bracketed date starts, and each piece is numbered and parsed.
+    """
     return parse_log(split_glued_records(Inputs(spark, data_dir).lines)).drop("value")
 
 
 def log_recover_rejected(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Publish the sound records that rejected lines hold, which `log_quarantine` leaves out."""
+    """Publish the sound records that rejected lines hold, which `log_quarantine` leaves out.
+
+    These are records that were glued to each other or to a fragment. They go to a table of their
+    own, a partition per delivery, which can be read together with the silver log.
+    """
     lines = Inputs(spark, data_dir).lines
     rejected = validate_log(lines).where("reason IS NOT NULL").select(lines.columns)
     path = f"{storage_root(spark, root)}/silver/recovered_records"
@@ -92,7 +113,11 @@ def log_recover_rejected(spark: SparkSession, data_dir: str, root: str | None =
 
 
 def upsert_equipment(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Keep each equipment's last delivered state; rows without an id match nothing and pile up."""
+    """Keep each equipment's last delivered state; rows without an id match nothing and pile up.
+
+    Unlike the dimension, this table has no history and trusts the order of deliveries: a later one
+    wins even with an older export time. `partition` tells which delivery wrote a row last.
+    """
     snapshots = Inputs(spark, data_dir).snapshots
     source = one_row_per_id(snapshots).unionByName(snapshots.where("equipment_id IS NULL"))
     path = f"{storage_root(spark, root)}/silver/equipment_latest"
@@ -106,7 +131,11 @@ def upsert_sensor_pairs(
     root: str | None = None,
     keys: Sequence[str] = ("equipment_id", "sensor_id"),
 ) -> DataFrame:
-    """Keep a register of every pair ever delivered, with the last delivery that listed it."""
+    """Keep a register of every pair ever delivered, with the last delivery that listed it.
+
+    Nothing is removed, so a sensor that has moved can still be traced to its former equipment. A
+    pair with a null id matches nothing and is added once per delivery.
+    """
     sensor_lists = Inputs(spark, data_dir).sensor_lists
     path = f"{storage_root(spark, root)}/silver/sensor_register"
     table = VersionedTable(spark, path, schemas.table(schemas.SENSOR_PAIR, schemas.AUDIT))

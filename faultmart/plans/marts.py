@@ -11,6 +11,7 @@ from faultmart.operators import mart
 from faultmart.operators.attribution import sensor_owners
 from faultmart.operators.deliveries import delivered_on, run_dates
 from faultmart.operators.log_parser import parse_log
+from faultmart.operators.point_in_time import failure_mart_as_of
 from faultmart.running_mart import RunningMart
 from faultmart.schemas import MART, RECORD
 from faultmart.session import run_together
@@ -44,7 +45,10 @@ def gold_mart_for_years(
     partition: str | None = None,
     years: Sequence[int] = (2019,),
 ) -> DataFrame:
-    """Publish the mart of some event years, from stored records and from late delivered lines."""
+    """Publish the mart of some event years, from stored records and from late delivered lines.
+
+    Use it to close the books on a past year, for which lines keep arriving long afterwards.
+    """
     inputs = Inputs(spark, data_dir)
     late = parse_log(inputs.lines).select(RECORD.names)
     records = inputs.history.select(RECORD.names).unionByName(late)
@@ -53,15 +57,23 @@ def gold_mart_for_years(
 
 
 def mart_as_of_event_time(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The mart with the name and group that equipment had when each failure happened."""
+    """The mart with the name and group that equipment had when each failure happened.
+
+    The ordinary mart credits all past failures to the current group. This one stays as it was when
+    equipment is renamed or moved. Of overlapping versions, the one that began last counts.
+    """
     inputs = Inputs(spark, data_dir)
-    return mart.failure_mart_as_of(inputs.history, inputs.pairs, inputs.dimension)
+    return failure_mart_as_of(inputs.history, inputs.pairs, inputs.dimension)
 
 
 def mart_incremental_merge(
     spark: SparkSession, data_dir: str, root: str | None = None
 ) -> DataFrame:
-    """Fold each delivery not merged yet into a mart that starts from the stored records."""
+    """Fold each delivery not merged yet into a mart that starts from the stored records.
+
+    No earlier record is read again, yet the result equals a mart built from all records at once:
+    late lines go to their own days, and means stay exact.
+    """
     inputs = Inputs(spark, data_dir)
     owners = materialize(sensor_owners(inputs.pairs, inputs.dimension))
     running = RunningMart(spark, f"{storage_root(spark, root)}/gold/running_failure_mart")
@@ -75,7 +87,11 @@ def mart_incremental_merge(
 def mart_restatement(
     spark: SparkSession, data_dir: str, root: str | None = None, partition: str | None = None
 ) -> DataFrame:
-    """Publish the mart, merge the snapshots and restate it; return the totals that moved."""
+    """Publish the mart, merge the snapshots and restate it; return the totals that moved.
+
+    A new name or group changes figures that were already reported. The result lists each equipment,
+    name and group whose total differs, so that readers can be told.
+    """
     inputs, lake = Inputs(spark, data_dir), Lakehouse(spark, root)
     partition = partition or _newest_run(inputs)
 

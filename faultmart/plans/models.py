@@ -16,19 +16,31 @@ DEFAULT_CUTOFF = date(2020, 6, 1)
 
 
 def group_survival_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per group, the chance of staying free of errors for so many days after a failing day."""
+    """Per group, the chance of staying free of errors for so many days after a failing day.
+
+    This Kaplan-Meier curve shows how soon a repair should be checked again. It also uses the spells
+    that haven't ended yet.
+    """
     inputs = Inputs(spark, data_dir)
     return survival.survival_curve(inputs.history, inputs.pairs, inputs.dimension)
 
 
 def group_weibull_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each group's Weibull fit of the times between incidents: wear-out, chance or clusters."""
+    """Each group's Weibull fit of the times between incidents: wear-out, chance or clusters.
+
+    Preventive replacement pays only where the shape, `beta`, is above 1. A group needs ten spells,
+    not all of one length.
+    """
     inputs = Inputs(spark, data_dir)
     return survival.weibull_fit(inputs.history, inputs.pairs, inputs.dimension)
 
 
 def equipment_failure_regimes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each equipment's periods of steady failure rate, to show when it degraded or recovered."""
+    """Each equipment's periods of steady failure rate, to show when it degraded or recovered.
+
+    One row per period gives its first and last week and its failures. A new period starts only
+    where the change outweighs a fixed penalty.
+    """
     inputs = Inputs(spark, data_dir)
     return failure_regimes(inputs.history, inputs.pairs)
 
@@ -36,7 +48,11 @@ def equipment_failure_regimes(spark: SparkSession, data_dir: str) -> DataFrame:
 def predict_sensor_failure(
     spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF, model_path: str | None = None
 ) -> DataFrame:
-    """Each sensor's probability of logging an error in the week from the cutoff."""
+    """Each sensor's probability of logging an error in the week from the cutoff.
+
+    Use it to order the week's inspections. The model learns only from earlier records, and `failed`
+    shows what then happened.
+    """
     inputs = Inputs(spark, data_dir)
     model_path = model_path or f"{scratch_folder(spark, 'model').path}/sensor_risk"
     return outlook.sensor_risk(inputs.history, inputs.pairs, cutoff, model_path)
@@ -45,7 +61,11 @@ def predict_sensor_failure(
 def forecast_equipment_failures(
     spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF
 ) -> DataFrame:
-    """Each equipment's expected failures on each of the 14 days from the cutoff."""
+    """Each equipment's expected failures on each of the 14 days from the cutoff.
+
+    Use it to plan staff and spare parts. The `forecast` rests only on earlier records and stands
+    beside a naive `baseline` and the `actual` count.
+    """
     inputs = Inputs(spark, data_dir)
     return outlook.daily_forecast(inputs.history, inputs.pairs, cutoff)
 
@@ -53,7 +73,11 @@ def forecast_equipment_failures(
 def equipment_time_to_next_error(
     spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF
 ) -> DataFrame:
-    """The days that each equipment is expected to run from the cutoff, to schedule inspections."""
+    """The days that each equipment is expected to run from the cutoff, to schedule inspections.
+
+    Predictions rest only on earlier records and reach up to 28 days. `actual_days` shows what then
+    happened.
+    """
     inputs = Inputs(spark, data_dir)
     return outlook.time_to_next_error(inputs.history, inputs.pairs, cutoff)
 
@@ -61,10 +85,17 @@ def equipment_time_to_next_error(
 def impute_vibration(
     spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF
 ) -> DataFrame:
-    """Estimates for lost vibration readings, and for held-out ones that show how good they are."""
+    """Estimates for lost vibration readings, and for held-out ones that show how good they are.
+
+    A vibration is lost if it is null or zero. It is estimated from the record's temperature, by a
+    line fitted to its sensor's records before the cutoff.
+    """
     return estimate_vibration(Inputs(spark, data_dir).history, cutoff)
 
 
 def sensor_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sensors in five operating profiles, by the level and spread of their readings."""
+    """Sensors in five operating profiles, by the level and spread of their readings.
+
+    Sensors of one profile can share alarm limits. A sensor needs ten records with both readings.
+    """
     return cluster_sensors(Inputs(spark, data_dir).history)

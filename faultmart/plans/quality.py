@@ -10,7 +10,11 @@ from faultmart.sources.inputs import Inputs
 
 
 def source_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Null, conflicting and repeated keys in each delivered snapshot and sensor list."""
+    """Null, conflicting and repeated keys in each delivered snapshot and sensor list.
+
+    Run it before a merge to see what the source system should fix. A conflict is one key with
+    different rows in the same delivery.
+    """
     inputs = Inputs(spark, data_dir)
 
     def violations(name: str, delivered: DataFrame, *keys: str) -> DataFrame:
@@ -23,53 +27,92 @@ def source_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dimension_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each equipment has one current version and a history without gaps or overlaps."""
+    """Whether each equipment has one current version and a history without gaps or overlaps.
+
+    Two current versions double an equipment's failures in the mart, and none leaves them
+    unattributed. Each kind of fault is counted per equipment.
+    """
     return quality.dimension_integrity(Inputs(spark, data_dir).dimension)
 
 
 def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every delivered line accounted for in the mart: lost, unattributed or counted again."""
+    """Every delivered line accounted for in the mart: lost, unattributed or counted again.
+
+    One row per delivery explains why its mart doesn't add up to its number of lines: some name no
+    sensor, and shared sensors count more than once.
+    """
     inputs = Inputs(spark, data_dir)
     return quality.reconcile(parse_log(inputs.lines), inputs.sensor_lists, inputs.dimension)
 
 
 def silver_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each stored run's missing values, zero readings, odd levels, future times and repeats."""
+    """Each stored run's missing values, zero readings, odd levels, future times and repeats.
+
+    A run whose figures stand out from the others had a bad delivery.
+    """
     return quality.partition_profile(Inputs(spark, data_dir).history)
 
 
 def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How each event month fills up over the deliveries, to tell when its reports are final."""
+    """How each event month fills up over the deliveries, to tell when its reports are final.
+
+    One row per month and delivery gives the lines that it brought, the share of the month reached
+    with them, and how many days late they were.
+    """
     return quality.late_arrivals(parse_log(Inputs(spark, data_dir).lines))
 
 
 def delivery_resend_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many lines each delivery repeats, by the delivery that first brought them."""
+    """How many lines each delivery repeats, by the delivery that first brought them.
+
+    It tells a collector that doubles lines from one that sends old ones again, and shows how far
+    back deduplication has to look.
+    """
     return quality.resent_lines(Inputs(spark, data_dir).lines)
 
 
 def sensor_clock_faults(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sensors whose clocks run ahead or were reset, which files their failures under wrong days."""
+    """Sensors whose clocks run ahead or were reset, which files their failures under wrong days.
+
+    A record is `ahead` if it is timed after it was loaded, and `behind` if more than 730 days
+    before. `last_faulty_run` shows whether the fault persists.
+    """
     return quality.clock_faults(Inputs(spark, data_dir).history)
 
 
 def sensor_coverage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sensors that are unmapped, shared, attached to unknown equipment, silent or in order."""
+    """Sensors that are unmapped, shared, attached to unknown equipment, silent or in order.
+
+    It shows where the sensor list needs work: failures of the first three kinds are attributed to
+    no equipment or to several, and a silent sensor may be dead.
+    """
     inputs = Inputs(spark, data_dir)
     return quality.sensor_coverage(inputs.history, inputs.pairs, inputs.dimension)
 
 
 def err_readings_by_sensor(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often each sensor reports `err`, and its means if that counts as missing, not zero."""
+    """How often each sensor reports `err`, and its means if that counts as missing, not zero.
+
+    Stored records can't tell `err` from a real zero, so this reads the raw lines. It shows how far
+    the mart's means are pulled towards zero.
+    """
     return quality.err_readings(Inputs(spark, data_dir).lines)
 
 
 def delivery_reading_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far each delivery's readings have shifted from the stored ones."""
+    """How far each delivery's readings have shifted from the stored ones.
+
+    The measure is the population stability index over the deciles of the stored readings. By the
+    usual rule, below 0.1 is stable and above 0.25 calls for new alarm limits and models.
+    """
     inputs = Inputs(spark, data_dir)
     return readings.delivery_drift(parse_log(inputs.lines), inputs.history)
 
 
 def unreadable_line_templates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The recurring shapes of rejected lines, with counts and examples, to guide parser work."""
+    """The recurring shapes of rejected lines, with counts and examples, to guide parser work.
+
+    Dates, numbers and rare words are replaced by placeholders. The dates of the first and last
+    delivery with a template show whether it is new or has gone away.
+    """
     return line_templates(validate_log(Inputs(spark, data_dir).lines).where("reason IS NOT NULL"))

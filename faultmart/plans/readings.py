@@ -7,26 +7,45 @@ from faultmart.sources.inputs import Inputs
 
 
 def equipment_reading_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each equipment's exact reading percentiles at failure, as a basis for alarm limits."""
+    """Each equipment's exact reading percentiles at failure, as a basis for alarm limits.
+
+    One row per equipment and measure holds the 5th, 50th, 95th and 99th percentile.
+    """
     inputs = Inputs(spark, data_dir)
     return limits.equipment_percentiles(inputs.history, inputs.pairs)
 
 
 def sensor_reading_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Readings far from their sensor's usual level, by a rule that spikes can't distort."""
+    """Readings far from their sensor's usual level, by a rule that spikes can't distort.
+
+    A reading is listed if it lies more than six median absolute deviations from its sensor's
+    median. That takes at least 20 readings, and a deviation above zero.
+    """
     return limits.outliers(Inputs(spark, data_dir).history)
 
 
 def stuck_sensor_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Periods in which a sensor kept reporting exactly the same readings."""
+    """Periods in which a sensor kept reporting exactly the same readings.
+
+    Real readings vary, so five or more equal ones in a row mean a frozen sensor. Copies of one
+    record count once.
+    """
     return readings.stuck_runs(Inputs(spark, data_dir).history)
 
 
 def sensor_reading_trends(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How fast each sensor's readings drift, and how closely vibration follows temperature."""
+    """How fast each sensor's readings drift, and how closely vibration follows temperature.
+
+    A slope away from zero suggests wear or lost calibration. Sensors need ten records on at least
+    two days.
+    """
     return readings.trends(Inputs(spark, data_dir).history)
 
 
 def joint_reading_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Records that break their sensor's usual mix of readings, even if each alone looks normal."""
+    """Records that break their sensor's usual mix of readings, even if each alone looks normal.
+
+    Vibration normally moves with temperature. A record is listed if, for its sensor, a pair of
+    readings so far off should occur less than once in a thousand.
+    """
     return readings.joint_anomalies(Inputs(spark, data_dir).history)

@@ -7,69 +7,116 @@ from faultmart.sources.inputs import Inputs
 
 
 def sensor_failure_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each sensor's bursts of errors, with their start, end and peak readings."""
+    """Each sensor's bursts of errors, with their start, end and peak readings.
+
+    One fault writes many lines, so episodes count faults better than lines do. An episode ends with
+    a pause of more than ten minutes.
+    """
     return incidents.sensor_episodes(Inputs(spark, data_dir).history)
 
 
 def equipment_time_between_failures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each equipment's mean, median and longest time between incidents."""
+    """Each equipment's mean, median and longest time between incidents.
+
+    An incident is a series of errors, from any of its sensors, without a pause of more than 30
+    minutes. The times between them are a basis for inspection intervals.
+    """
     inputs = Inputs(spark, data_dir)
     return incidents.time_between_failures(inputs.history, inputs.pairs)
 
 
 def equipment_monthly_availability(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hours that each equipment spent in incidents per month, and the share left over."""
+    """The hours that each equipment spent in incidents per month, and the share left over.
+
+    It ranks equipment by time lost instead of lines logged. Months without an incident have no row.
+    """
     inputs = Inputs(spark, data_dir)
     return incidents.monthly_availability(inputs.history, inputs.pairs)
 
 
 def warning_escalation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often and how soon each sensor's warnings are followed by an error."""
+    """How often and how soon each sensor's warnings are followed by an error.
+
+    It tells whose warnings are worth a call-out, and how much time they leave. An error follows a
+    warning if it comes within the next 48 hours.
+    """
     return escalation.escalation_rates(Inputs(spark, data_dir).history)
 
 
 def equipment_daily_failure_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each equipment's failures per day without holes, with trailing totals and streaks."""
+    """Each equipment's failures per day without holes, with trailing totals and streaks.
+
+    Charts and moving totals need the quiet days as zeros. The series runs from the equipment's
+    first failure to its last.
+    """
     inputs = Inputs(spark, data_dir)
     return patterns.daily_series(inputs.history, inputs.pairs)
 
 
 def equipment_failure_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Days on which equipment failed far more often than in its previous four weeks."""
+    """Days on which equipment failed far more often than in its previous four weeks.
+
+    A spike has at least ten failures and lies more than three standard deviations above the mean of
+    those weeks. So equipment is judged by its own standard, once it has four weeks of history.
+    """
     inputs = Inputs(spark, data_dir)
     return patterns.spikes(inputs.history, inputs.pairs)
 
 
 def sensor_failure_pareto(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All sensors classed by their cumulative share of failures."""
+    """All sensors classed by their cumulative share of failures.
+
+    Class A causes the first 80% of all failures and B the next 15%, which shows how few sensors
+    need attention. Sensors with equal counts get the same class.
+    """
     return patterns.sensor_pareto(Inputs(spark, data_dir).history)
 
 
 def group_error_hour_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each group's errors by weekday and hour, for planning shifts and maintenance windows."""
+    """Each group's errors by weekday and hour, for planning shifts and maintenance windows.
+
+    Every group with an error has all 168 hours, each with its share of the group's errors.
+    """
     inputs = Inputs(spark, data_dir)
     return patterns.error_hour_profile(inputs.history, inputs.pairs, inputs.dimension)
 
 
 def sensor_cofailure_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pairs of sensors on one equipment that keep failing within the same five minutes."""
+    """Pairs of sensors on one equipment that keep failing within the same five minutes.
+
+    Sensors with errors in at least three common slots probably watch the same part. `similarity` is
+    the share of their failing slots that they have in common.
+    """
     inputs = Inputs(spark, data_dir)
     return cofailure.sensor_pairs(inputs.history, inputs.pairs)
 
 
 def cofailure_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sensors that fail together, directly or through others, as clusters to inspect as one."""
+    """Sensors that fail together, directly or through others, as clusters to inspect as one.
+
+    Clusters are chains of `sensor_cofailure_pairs`. Through a shared sensor, one can span several
+    equipment.
+    """
     inputs = Inputs(spark, data_dir)
     return cofailure.sensor_clusters(inputs.history, inputs.pairs)
 
 
 def linked_equipment_sets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Equipment tied together by shared or moved sensors, with each failure counted once."""
+    """Equipment tied together by shared or moved sensors, with each failure counted once.
+
+    The failures of such equipment can't be added up one by one, since a shared sensor counts for
+    each. The totals of the sets can.
+    """
     inputs = Inputs(spark, data_dir)
     return cofailure.equipment_sets(inputs.history, inputs.sensor_lists)
 
 
 def cascade_origin_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sensors scored by how often cascades of errors trace back to them."""
+    """Sensors scored by how often cascades of errors trace back to them.
+
+    A sensor leads another if, on the same equipment and in the same hour, it starts failing up to
+    two minutes earlier. Credit flows from followers to leaders, so a high score marks a likely root
+    cause.
+    """
     inputs = Inputs(spark, data_dir)
     return cascades.origin_rank(inputs.history, inputs.pairs)

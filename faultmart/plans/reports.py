@@ -25,35 +25,59 @@ def failures_by_level(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def failures_by_equipment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Equipment names by their failures, most first."""
+    """Equipment names by their failures, most first.
+
+    It tells where maintenance pays most. Equipment that shares a name shares a row, and failures
+    without a known or named equipment are under null.
+    """
     return reports.by_equipment(_counts(spark, data_dir))
 
 
 def failures_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each group's total failures and their mean per mart row, fewest first."""
+    """Each group's total failures and their mean per mart row, fewest first.
+
+    The total tells a group's burden. The mean tells how hard a sensor fails on a day on which it
+    fails at all.
+    """
     return reports.by_group(_counts(spark, data_dir, "log_level", day_of(_TIME).alias(_TIME)))
 
 
 def failures_per_sensor_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Groups of different size compared by failures per distinct failing sensor, fewest first."""
+    """Groups of different size compared by failures per distinct failing sensor, fewest first.
+
+    Sensors that never logged don't count.
+    """
     return reports.per_sensor_by_group(_counts(spark, data_dir))
 
 
 def top_failing_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten sensors with the most failures, with their equipment name and group."""
+    """The ten sensors with the most failures, with their equipment name and group.
+
+    These are the first to inspect. Sensors on unknown equipment compete too.
+    """
     return reports.top_sensors(_counts(spark, data_dir))
 
 
 def sensor_rank_by_equipment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The three worst sensors, and any tied with them, of each equipment name in each group."""
+    """The three worst sensors, and any tied with them, of each equipment name in each group.
+
+    It gives the crew of each equipment a short list of its own, which a fleet-wide top ten doesn't.
+    """
     return reports.sensor_ranks(_counts(spark, data_dir))
 
 
 def group_average_per_period(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each group's mean number of failures per year, per month and per day."""
+    """Each group's mean number of failures per year, per month and per day.
+
+    These are the figures to budget with. Only periods in which the group logged anything count.
+    """
     return reports.average_per_period(_counts(spark, data_dir, day_of(_TIME).alias(_TIME)))
 
 
 def failure_summary_cube(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Failures and failing sensors by group, month and level, with every subtotal."""
+    """Failures and failing sensors by group, month and level, with every subtotal.
+
+    Distinct sensors can't be added up, so a dashboard needs each subtotal ready. The `all_*` flags
+    tell a subtotal from a value that really is null.
+    """
     return reports.summary_cube(_counts(spark, data_dir, "log_level", month_of(_TIME).alias(_TIME)))

@@ -8,5 +8,6 @@ totals AS (
     WINDOW by_day AS (PARTITION BY equipment_id ORDER BY day)
 )
 SELECT equipment_id, day, failures, week::BIGINT AS failures_7d, four_weeks::BIGINT AS failures_28d,
-    count(*) FILTER (failures > 0) OVER (PARTITION BY equipment_id, quiet_days ORDER BY day) AS streak_days
+    count(*) FILTER (failures > 0) OVER (PARTITION BY equipment_id, quiet_days ORDER BY day)
+        AS streak_days
 FROM totals

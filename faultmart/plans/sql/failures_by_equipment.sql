@@ -1,4 +1,5 @@
 WITH {{stored_mart}}
-SELECT equipment_name, sum(count)::BIGINT AS failures, rank() OVER (ORDER BY failures DESC) AS position
+SELECT equipment_name, sum(count)::BIGINT AS failures,
+    rank() OVER (ORDER BY failures DESC) AS position
 FROM stored_mart
 GROUP BY equipment_name

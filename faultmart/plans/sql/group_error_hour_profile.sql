@@ -1,5 +1,6 @@
 WITH {{pairs}}, {{current_groups}},
-sensor_groups AS (SELECT DISTINCT sensor_id, group_name FROM pairs JOIN current_groups USING (equipment_id)),
+sensor_groups
+    AS (SELECT DISTINCT sensor_id, group_name FROM pairs JOIN current_groups USING (equipment_id)),
 tallies AS (
     SELECT group_name, isodow(created_at_dt) AS weekday, hour(created_at_dt) AS hour, 1 AS tally
     FROM failure_history JOIN sensor_groups USING (sensor_id)
@@ -7,7 +8,9 @@ tallies AS (
 ),
 all_hours AS (
     SELECT group_name, slot // 24 + 1, slot % 24, 0
-    FROM (SELECT group_name, unnest(range(168)) AS slot FROM (SELECT DISTINCT group_name FROM tallies))
+    FROM (
+        SELECT group_name, unnest(range(168)) AS slot FROM (SELECT DISTINCT group_name FROM tallies)
+    )
 )
 SELECT group_name, weekday::INTEGER AS weekday, hour::INTEGER AS hour, sum(tally)::BIGINT AS errors,
     errors / sum(errors) OVER (PARTITION BY group_name) AS share

@@ -3,8 +3,10 @@ months AS (SELECT DISTINCT date_trunc('month', created_at_dt)::DATE AS month FRO
 fleet AS (
     SELECT month, equipment_id, group_name
     FROM months
-    JOIN dim_equipment ON valid_from < month + INTERVAL 1 MONTH AND valid_to >= month + INTERVAL 1 MONTH
-    QUALIFY 1 = row_number() OVER (PARTITION BY month, equipment_id ORDER BY valid_from DESC, equipment_sk DESC)
+    JOIN dim_equipment
+        ON valid_from < month + INTERVAL 1 MONTH AND valid_to >= month + INTERVAL 1 MONTH
+    QUALIFY 1 = row_number()
+        OVER (PARTITION BY month, equipment_id ORDER BY valid_from DESC, equipment_sk DESC)
 ),
 counted AS (
     SELECT equipment_id, date_trunc('month', created_at_dt)::DATE AS month, count(*) AS records

@@ -7,7 +7,9 @@ moves AS (
     QUALIFY row_number() OVER history > 1 AND old_group IS DISTINCT FROM new_group
 )
 SELECT m.*,
-    count(*) FILTER (created_at_dt >= moved_at - INTERVAL 30 DAY AND created_at_dt < moved_at) AS failures_before,
-    count(*) FILTER (created_at_dt >= moved_at AND created_at_dt < moved_at + INTERVAL 30 DAY) AS failures_after
+    count(*) FILTER (created_at_dt >= moved_at - INTERVAL 30 DAY AND created_at_dt < moved_at)
+        AS failures_before,
+    count(*) FILTER (created_at_dt >= moved_at AND created_at_dt < moved_at + INTERVAL 30 DAY)
+        AS failures_after
 FROM moves m LEFT JOIN equipment_records USING (equipment_id)
 GROUP BY ALL

@@ -3,7 +3,8 @@ error_days AS (SELECT DISTINCT equipment_id, created_at_dt::DATE AS day FROM equ
 spells AS (
     SELECT equipment_id,
         lead(day) OVER (PARTITION BY equipment_id ORDER BY day) AS failed_on,
-        coalesce(failed_on, (SELECT max(created_at_dt)::DATE FROM failure_history WHERE log_level = 'ERROR')) - day
+        coalesce(failed_on,
+            (SELECT max(created_at_dt)::DATE FROM failure_history WHERE log_level = 'ERROR')) - day
             AS days
     FROM error_days
 ),

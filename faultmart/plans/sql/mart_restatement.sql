@@ -3,7 +3,8 @@ records AS (SELECT * FROM failure_history),
 dimension AS (SELECT * FROM loaded_dimension),
 {{mart}},
 both_marts AS (
-    SELECT equipment_id, equipment_name, group_name, count AS old_count, 0 AS new_count FROM stored_mart
+    SELECT equipment_id, equipment_name, group_name, count AS old_count, 0 AS new_count
+    FROM stored_mart
     UNION ALL
     SELECT equipment_id, equipment_name, group_name, 0, count FROM mart
 )

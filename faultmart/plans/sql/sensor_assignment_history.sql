@@ -1,7 +1,8 @@
 WITH deliveries AS (SELECT DISTINCT run_date FROM equipment_sensors),
 listings AS (
     SELECT DISTINCT sensor_id, equipment_id, run_date,
-        list(DISTINCT run_date ORDER BY run_date) OVER (PARTITION BY sensor_id, equipment_id) AS listed_on
+        list(DISTINCT run_date ORDER BY run_date) OVER (PARTITION BY sensor_id, equipment_id)
+            AS listed_on
     FROM equipment_sensors
     WHERE sensor_id IS NOT NULL AND equipment_id IS NOT NULL
 ),

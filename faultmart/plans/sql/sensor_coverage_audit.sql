@@ -3,7 +3,8 @@ sensors AS (SELECT sensor_id FROM failure_history UNION SELECT sensor_id FROM pa
 counted AS (
     SELECT sensor_id,
         (SELECT count(*) FROM failure_history h WHERE h.sensor_id = s.sensor_id) AS failures,
-        (SELECT count(equipment_id) FROM pairs p WHERE p.sensor_id = s.sensor_id) AS equipment_count,
+        (SELECT count(equipment_id) FROM pairs p WHERE p.sensor_id = s.sensor_id)
+            AS equipment_count,
         (SELECT count(DISTINCT equipment_id) FROM pairs p JOIN dim_equipment USING (equipment_id)
          WHERE p.sensor_id = s.sensor_id AND "current") AS known_equipment
     FROM sensors s

@@ -1,5 +1,6 @@
 WITH sensors AS (
-    SELECT sensor_id, count(*) AS failures FROM failure_history WHERE sensor_id <> '' GROUP BY sensor_id
+    SELECT sensor_id, count(*) AS failures
+    FROM failure_history WHERE sensor_id <> '' GROUP BY sensor_id
 ),
 sums AS (
     SELECT *,
@@ -9,5 +10,6 @@ sums AS (
     FROM sensors
 )
 SELECT sensor_id, failures, through / total AS cumulative_share,
-    CASE WHEN 100 * ahead < 80 * total THEN 'A' WHEN 100 * ahead < 95 * total THEN 'B' ELSE 'C' END AS priority
+    CASE WHEN 100 * ahead < 80 * total THEN 'A' WHEN 100 * ahead < 95 * total
+        THEN 'B' ELSE 'C' END AS priority
 FROM sums

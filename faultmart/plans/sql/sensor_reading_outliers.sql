@@ -15,6 +15,7 @@ spreads AS (
     FROM distances
     GROUP BY sensor_id, measure
 )
-SELECT sensor_id, created_at_dt, measure, reading, sensor_median, spread::DECIMAL(18, 2) AS median_deviation
+SELECT sensor_id, created_at_dt, measure, reading, sensor_median,
+    spread::DECIMAL(18, 2) AS median_deviation
 FROM distances JOIN spreads USING (sensor_id, measure)
 WHERE spread > 0 AND distance > 6 * spread

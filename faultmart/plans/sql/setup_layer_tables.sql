@@ -4,7 +4,8 @@ WITH layout(layer, table_name, table_rows, definitions) AS (
         'equipment_id string', 'name string', 'group_name string', 'updated_at_dt timestamp_ntz',
         'etl_inserted timestamp_ntz', 'partition string']),
     ('bronze', 'equipment_sensors', 0, [
-        'equipment_id string', 'sensor_id string', 'etl_inserted timestamp_ntz', 'partition string']),
+        'equipment_id string', 'sensor_id string', 'etl_inserted timestamp_ntz',
+            'partition string']),
     ('bronze', 'equipment_failure_sensors', 0, [
         'value string', 'etl_inserted timestamp_ntz', 'partition string']),
     ('silver', 'dim_equipment', (SELECT count(*) FROM dim_equipment), [

@@ -7,6 +7,7 @@ SELECT "partition",
     count(DISTINCT nullif(sensor_id, '')) AS sensors,
     count(*) FILTER (temperature IS NULL OR vibration IS NULL) AS null_readings,
     count(*) FILTER (temperature = 0 OR vibration = 0) AS zero_readings,
-    records - count(DISTINCT row(created_at_dt, log_level, sensor_id, temperature, vibration)) AS repeats
+    records - count(DISTINCT row(created_at_dt, log_level, sensor_id, temperature, vibration))
+        AS repeats
 FROM failure_history
 GROUP BY "partition"

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from faultmart import schemas
+from faultmart.operators.histories import rebuild
 from faultmart.operators.scd2 import VERSION_KEY
-from faultmart.operators.versions import rebuild
 from faultmart.sources.versioned import VersionedTable
 from faultmart.streaming.base import MergingTable
 

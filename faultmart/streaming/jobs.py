@@ -23,7 +23,11 @@ def _path(spark: SparkSession, root: str | None, name: str) -> str:
 def stream_log_to_silver(
     spark: SparkSession, data_dir: str, root: str | None = None, feed: Feed = replay
 ) -> DataFrame:
-    """Land, parse and validate arriving lines, each exactly once; return the sound records."""
+    """Land, parse and validate arriving lines, each exactly once; return the sound records.
+
+    This is `log_quarantine` for lines that come in all the time. Every line is appended to bronze,
+    and either to silver or to the quarantine.
+    """
     layers = LogLayers(spark, _path(spark, root, "log"))
     return feed(Inputs(spark, data_dir), "failure_log", layers).drop("etl_inserted")
 
@@ -31,7 +35,11 @@ def stream_log_to_silver(
 def stream_failure_mart(
     spark: SparkSession, data_dir: str, root: str | None = None, feed: Feed = replay
 ) -> DataFrame:
-    """Keep the daily failure mart up to date as lines arrive."""
+    """Keep the daily failure mart up to date as lines arrive.
+
+    Dashboards needn't wait for the next run. However late a line is, it updates its own day, so the
+    mart always equals one built from all lines so far.
+    """
     inputs = Inputs(spark, data_dir)
     owners = materialize(sensor_owners(inputs.pairs, inputs.dimension))
     return feed(inputs, "failure_log", LiveMart(spark, _path(spark, root, "mart"), owners))
@@ -40,7 +48,11 @@ def stream_failure_mart(
 def stream_dimension_history(
     spark: SparkSession, data_dir: str, root: str | None = None, feed: Feed = replay
 ) -> DataFrame:
-    """Build a type 2 dimension from snapshot rows that may arrive out of order."""
+    """Build a type 2 dimension from snapshot rows that may arrive out of order.
+
+    Unlike the batch merge it skips nothing: a late row splits the version that it falls in. After
+    every batch each id has one current version.
+    """
     dimension = LiveDimension(spark, _path(spark, root, "dimension"))
     return feed(Inputs(spark, data_dir), "equipment", dimension)
 
@@ -48,7 +60,11 @@ def stream_dimension_history(
 def stream_drop_resent_lines(
     spark: SparkSession, data_dir: str, root: str | None = None, feed: Feed = replay
 ) -> DataFrame:
-    """Pass each line on only once, although collectors double lines and send them again."""
+    """Pass each line on only once, although collectors double lines and send them again.
+
+    Lines are the same if their text is. They are remembered for good, since a copy can come at any
+    time.
+    """
     lines = UniqueLines(spark, _path(spark, root, "unique_lines"))
     return feed(Inputs(spark, data_dir), "failure_log", lines)
 
@@ -56,7 +72,11 @@ def stream_drop_resent_lines(
 def stream_sensor_status(
     spark: SparkSession, data_dir: str, root: str | None = None, feed: Feed = replay
 ) -> DataFrame:
-    """Keep a live table of each sensor's failure count and latest record."""
+    """Keep a live table of each sensor's failure count and latest record.
+
+    It is the table behind a status board. A late record is counted but doesn't displace a newer
+    one.
+    """
     status = SensorStatus(spark, _path(spark, root, "sensor_status"))
     return feed(Inputs(spark, data_dir), "failure_log", status)
 
@@ -64,7 +84,11 @@ def stream_sensor_status(
 def stream_error_burst_alerts(
     spark: SparkSession, data_dir: str, root: str | None = None, feed: Feed = replay
 ) -> DataFrame:
-    """Raise an alert whenever equipment logs twenty or more errors within a sliding hour."""
+    """Raise an alert whenever equipment logs twenty or more errors within a sliding hour.
+
+    An hour starts every 15 minutes, and its row gives the errors and the distinct sensors behind
+    them. Late lines can still raise or update an alert.
+    """
     inputs = Inputs(spark, data_dir)
     alerts = BurstAlerts(spark, _path(spark, root, "burst_alerts"), materialize(inputs.pairs))
     return feed(inputs, "failure_log", alerts)
@@ -73,7 +97,11 @@ def stream_error_burst_alerts(
 def stream_equipment_incidents(
     spark: SparkSession, data_dir: str, root: str | None = None, feed: Feed = replay
 ) -> DataFrame:
-    """Group the errors from all sensors of an equipment into incidents as records arrive."""
+    """Group the errors from all sensors of an equipment into incidents as records arrive.
+
+    An incident ends with a pause of more than 30 minutes. A late record can extend one or join two,
+    and the rows that it outdates disappear.
+    """
     inputs = Inputs(spark, data_dir)
     incidents = Incidents(spark, _path(spark, root, "incidents"), materialize(inputs.pairs))
     return feed(inputs, "failure_history", incidents)
@@ -82,6 +110,10 @@ def stream_equipment_incidents(
 def stream_errors_after_warning(
     spark: SparkSession, data_dir: str, root: str | None = None, feed: Feed = replay
 ) -> DataFrame:
-    """Match arriving errors with the warnings that their sensor gave in the two days before."""
+    """Match arriving errors with the warnings that their sensor gave in the two days before.
+
+    It shows which errors were announced, by how many warnings and how recently. It doesn't matter
+    whether the warning or the error arrives first.
+    """
     matches = WarnedErrors(spark, _path(spark, root, "warned_errors"))
     return feed(Inputs(spark, data_dir), "failure_history", matches)

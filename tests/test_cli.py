@@ -1,5 +1,7 @@
 """The command line."""
 
+from pathlib import Path
+
 import pytest
 
 from faultmart.cli import main
@@ -25,6 +27,7 @@ def test_load_then_report_and_query(spark, run, tmp_path, database):
     with pytest.raises(SystemExit, match="no mart"):
         run("report", "levels", *lake)
     run("load", "--source", write_source(tmp_path / "source"), "--partition", "2020-08-01", *lake)
+    run("reprocess", "--partitions", "2020-08-01", *lake)
 
     run("report", "levels", "--output", tmp_path / "levels", *lake)
     levels = spark.read.parquet(str(tmp_path / "levels"))
@@ -59,3 +62,7 @@ def test_follow_takes_up_only_the_files_that_are_new(spark, run, tmp_path):
 def test_jobs_are_listed_with_their_purpose(run):
     listed = dict(entry.split(maxsplit=1) for entry in run("jobs").splitlines())
     assert listed.keys() == all_jobs().keys()
+
+
+def test_page_of_jobs_is_up_to_date(run):
+    assert run("jobs", "--markdown") == (Path(__file__).parents[1] / "docs/jobs.md").read_text()

@@ -4,7 +4,7 @@ from hashlib import md5
 
 import pytest
 
-from faultmart.operators import scd2, versions
+from faultmart.operators import histories, scd2
 from faultmart.operators.upsert import upserted
 from faultmart.schemas import DIMENSION
 from tests.awkward import awkward_tables
@@ -108,7 +108,7 @@ def test_rebuild_gives_a_late_row_its_place_and_closes_gaps(spark):
     stored = [version("a", "1", "2020-01-01", "2020-01-15"), version("b", "1", "2020-03-01")]
     delivered = [snapshot("1", "2020-02-01", "2020-08-01", name="late")]
     assert_rows(
-        versions.rebuild(*tables(spark, stored, delivered)).select(*PERIOD),
+        histories.rebuild(*tables(spark, stored, delivered)).select(*PERIOD),
         [
             ("1", "pump", False, at("2020-01-01"), at("2020-02-01")),
             ("1", "late", False, at("2020-02-01"), at("2020-03-01")),
@@ -126,7 +126,7 @@ def test_compaction_stops_at_changes_and_gaps(spark):
         version("e", "1", "2020-05-01"),
     ]
     assert_rows(
-        versions.compact(frame(spark, DIMENSION, stored)),
+        histories.compact(frame(spark, DIMENSION, stored)),
         [
             (*version("a", "1", "2020-01-01", "2020-03-01", name=None), 2),
             (*stored[2], 1),

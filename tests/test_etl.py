@@ -61,6 +61,17 @@ def test_run_can_be_stopped_anywhere_and_repeated(spark, source, undisturbed, tm
         assert contents(etl.run(spark, source, lake.root, None, AUGUST)) == undisturbed
 
 
+def test_reprocessing_builds_only_the_chosen_layers_again(spark, source, undisturbed, tmp_path):
+    lake = etl.run(spark, source, str(tmp_path), None, AUGUST, years=[2019])
+    silver_files = lake.records.read().inputFiles()
+    assert lake.mart.read().count() == 1
+    etl.reprocess(lake, [AUGUST], layers=["gold"])
+    assert contents(lake) == undisturbed
+    assert lake.records.read().inputFiles() == silver_files
+    with pytest.raises(LookupError, match=SEPTEMBER):
+        etl.reprocess(lake, [AUGUST, SEPTEMBER])
+
+
 def test_sql_sees_each_run_and_earlier_runs_stay_as_they_were(spark, source, tmp_path, database):
     def failures() -> list[tuple]:
         mart = f"{database}.equipment_failure_mart"

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from faultmart.analytics import reports
 from faultmart.operators import mart
 from faultmart.operators.attribution import sensor_owners
+from faultmart.operators.point_in_time import failure_mart_as_of
 from faultmart.plans import reports as report_jobs
 from faultmart.running_mart import RunningMart
 from faultmart.schemas import DIMENSION, MART
@@ -98,12 +99,13 @@ def test_running_mart_equals_the_mart_built_at_once(spark, inputs, whole_mart, t
     assert_rows(running.read(), rows_of(whole_mart))
 
 
-def test_as_of_mart_takes_the_latest_version_that_covers_each_record(spark):
+@pytest.mark.parametrize("limit", [128, 15], ids=["short histories", "some long histories"])
+def test_as_of_mart_takes_the_latest_version_that_covers_each_record(spark, limit):
     random = Random(1)
-    times = [at(DAY) + timedelta(hours=7 * step) for step in range(40)]
+    times = [at("1969-12-25") + timedelta(hours=7, microseconds=1) * step for step in range(40)]
     periods = [
         (f"{random.getrandbits(32):08x}", str(number % 10), *random.sample(times, 2))
-        for number in range(150)
+        for number in range(158)
     ]
     ids = [str(number) for number in range(10)]
 
@@ -114,7 +116,8 @@ def test_as_of_mart_takes_the_latest_version_that_covers_each_record(spark):
     # Each record's level holds its time, so that no two records share a mart row.
     records = history(spark, [record(time, own, str(time)) for own in ids for time in times])
     dimension = frame(spark, DIMENSION, [version(*map(str, period)) for period in periods])
-    result = mart.failure_mart_as_of(records, pairs(spark, *zip(ids, ids, strict=True)), dimension)
+    listed = pairs(spark, *((own, own) for own in ids))
+    result = failure_mart_as_of(records, listed, dimension, history_limit=limit)
     assert_rows(
         result.select("sensor_id", "log_level", "equipment_sk", "count"),
         [(own, str(time), in_force(own, time), 1) for own in ids for time in times],

@@ -10,19 +10,23 @@ def test_lines_that_differ_only_in_their_values_share_a_template(spark, tmp_path
     texts = [
         line(),
         *(f"collector {n} restarted at 2020-9-{n} 1:2:{n}" for n in (10, 2, 30)),
-        *(f"dump {'0f3a' * n}" for n in (8, 5000)),
+        *(f"dump {'0f3a' * n}" for n in (8, 9, 5000)),
         *(line(sensor=str(n)) * n for n in (2, 3, 200)),
         *(line()[:length] for length in (7, 15, 24, 45)),
+        *(f"door opened by {who}" for who in ("Ann", "Bo Li", "Çelik", "D. van Dam")),
+        *(line(sensor=digits) for digits in ("１２", "３４", "٣")),
     ]
     folder = write_inputs(tmp_path, failure_log=[(text, day("2020-10-01")) for text in texts])
     notice = "collector 2 restarted at 2020-9-2 1:2:2"
     assert_rows(
         unreadable_line_templates(spark, folder).select("template", "lines", "example"),
         [
-            ("collector <NUM> restarted at <DATE> <TIME>", 3, notice),
-            ("dump <HEX>", 2, f"dump {'0f3a' * 8}"),
+            ("collector <NUM> restarted at <DATE>", 3, notice),
+            ("dump <HEX>", 3, f"dump {'0f3a' * 8}"),
             ("<RECORD> ...", 3, line(sensor="2") * 2),
             ("<CUT_RECORD>", 4, line()[:7]),
+            ("door opened by <*>", 4, "door opened by Ann"),
+            (line("<DATE>", "<NON_ASCII_NUM>", "<LEVEL>", "<NUM>", "<NUM>"), 3, line(sensor="٣")),
         ],
     )
 
