@@ -21,7 +21,11 @@ def _stored_dimension(inputs: Inputs, root: str | None) -> VersionedTable:
 
 
 def silver_dimension_load(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Merge all snapshots into the dimension, each newer row making a version; return all of it."""
+    """Merge all snapshots into the dimension, each newer row making a version; return all of it.
+
+    This is what lets reports show an equipment's past names and groups. Per delivery an id's latest
+    row counts. It closes the id's current versions and opens one, even if no value changed.
+    """
     inputs = Inputs(spark, data_dir)
     table = _stored_dimension(inputs, root)
     merge_snapshots(table, inputs.snapshots)

@@ -32,7 +32,11 @@ def _publish(lake: Lakehouse, rows: DataFrame, partition: str) -> DataFrame:
 def gold_failure_mart(
     spark: SparkSession, data_dir: str, root: str | None = None, partition: str | None = None
 ) -> DataFrame:
-    """Publish the mart of all stored records, by default under the newest sensor list's date."""
+    """Publish the mart of all stored records, by default under the newest sensor list's date.
+
+    Reports read this instead of the log. It has a row per equipment, sensor, level and day, under
+    the equipment's current name and group.
+    """
     inputs = Inputs(spark, data_dir)
     rows = mart.failure_mart(inputs.history, inputs.pairs, inputs.dimension)
     return _publish(Lakehouse(spark, root), rows, partition or _newest_run(inputs))

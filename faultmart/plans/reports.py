@@ -20,7 +20,10 @@ def _counts(spark: SparkSession, data_dir: str, *by: Column | str) -> DataFrame:
 
 
 def failures_by_level(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The total number of failures of each log level."""
+    """The total number of failures of each log level.
+
+    Levels are reported as they were written, so a collector that invents one shows up here.
+    """
     return reports.by_level(_counts(spark, data_dir, "log_level"))
 
 

@@ -3,7 +3,8 @@ listed AS (SELECT equipment_id, max(run_date) AS last_listed FROM equipment GROU
 dated AS (
     SELECT d.*,
         (
-            SELECT min(run_date) FROM equipment WHERE d."current" AND (last_listed IS NULL OR run_date > last_listed)
+            SELECT min(run_date) FROM equipment
+            WHERE d."current" AND (last_listed IS NULL OR run_date > last_listed)
         )
             AS missing_since
     FROM loaded_dimension d LEFT JOIN listed USING (equipment_id)

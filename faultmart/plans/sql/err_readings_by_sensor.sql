@@ -5,8 +5,9 @@ totals AS (
         count(*) FILTER (temperature_text = 'err') AS temperature_errs,
         count(*) FILTER (vibration_text = 'err') AS vibration_errs,
         (sum(temperature) * 100)::HUGEINT AS t,
-            nullif(count(temperature) - temperature_errs, 0) AS tn,
-        (sum(vibration) * 100)::HUGEINT AS v, nullif(count(vibration) - vibration_errs, 0) AS vn
+        nullif(count(temperature) - temperature_errs, 0) AS tn,
+        (sum(vibration) * 100)::HUGEINT AS v,
+        nullif(count(vibration) - vibration_errs, 0) AS vn
     FROM parsed_log
     WHERE sensor_id <> ''
     GROUP BY sensor_id

@@ -5,6 +5,5 @@ totals AS (
     FROM stored_mart
     GROUP BY group_name
 )
-SELECT *, CASE WHEN sensors > 0
-    THEN rank() OVER (ORDER BY failures_per_sensor NULLS LAST) END AS position
+SELECT *, if(sensors > 0, rank() OVER (ORDER BY failures_per_sensor NULLS LAST), NULL) AS position
 FROM totals

@@ -1,6 +1,7 @@
 WITH {{pairs}}, {{current_groups}},
-sensor_groups
-    AS (SELECT DISTINCT sensor_id, group_name FROM pairs JOIN current_groups USING (equipment_id)),
+sensor_groups AS (
+    SELECT DISTINCT sensor_id, group_name FROM pairs JOIN current_groups USING (equipment_id)
+),
 tallies AS (
     SELECT group_name, isodow(created_at_dt) AS weekday, hour(created_at_dt) AS hour, 1 AS tally
     FROM failure_history JOIN sensor_groups USING (sensor_id)

@@ -10,6 +10,9 @@ sums AS (
     FROM sensors
 )
 SELECT sensor_id, failures, through / total AS cumulative_share,
-    CASE WHEN 100 * ahead < 80 * total THEN 'A' WHEN 100 * ahead < 95 * total
-        THEN 'B' ELSE 'C' END AS priority
+    CASE
+        WHEN 100 * ahead < 80 * total THEN 'A'
+        WHEN 100 * ahead < 95 * total THEN 'B'
+        ELSE 'C'
+    END AS priority
 FROM sums

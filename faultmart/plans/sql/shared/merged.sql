@@ -2,7 +2,8 @@
 WITH versions AS (
     SELECT d.*,
         (
-            SELECT min(o.updated_at_dt) FROM opening o WHERE o.equipment_id = d.equipment_id AND d."current"
+            SELECT min(o.updated_at_dt) FROM opening o
+            WHERE o.equipment_id = d.equipment_id AND d."current"
         )
             AS closed_at
     FROM dim_equipment d

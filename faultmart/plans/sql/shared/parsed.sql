@@ -20,10 +20,12 @@ SELECT * EXCLUDE (time_text, number),
     regexp_replace(fields[3], '[^0-9]', '', 'g') AS sensor_id,
     CASE
         WHEN temperature_text = 'err' THEN 0
-        WHEN regexp_full_match(temperature_text, number) THEN try_cast(temperature_text AS DECIMAL(18, 2))
+        WHEN regexp_full_match(temperature_text, number)
+            THEN try_cast(temperature_text AS DECIMAL(18, 2))
     END AS temperature,
     CASE
         WHEN vibration_text = 'err' THEN 0
-        WHEN regexp_full_match(vibration_text, number) THEN try_cast(vibration_text AS DECIMAL(18, 2))
+        WHEN regexp_full_match(vibration_text, number)
+            THEN try_cast(vibration_text AS DECIMAL(18, 2))
     END AS vibration
 FROM texts

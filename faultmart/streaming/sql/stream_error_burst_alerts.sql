@@ -1,7 +1,8 @@
 WITH {{parsed_log}}, {{pairs}},
 windowed AS (
     SELECT equipment_id, sensor_id,
-        time_bucket(INTERVAL 15 MINUTE, created_at_dt) - to_minutes(unnest([0, 15, 30, 45])) AS window_start
+        time_bucket(INTERVAL 15 MINUTE, created_at_dt) - to_minutes(unnest([0, 15, 30, 45]))
+            AS window_start
     FROM parsed_log JOIN pairs USING (sensor_id)
     WHERE log_level = 'ERROR' AND created_at_dt IS NOT NULL AND equipment_id IS NOT NULL
 )

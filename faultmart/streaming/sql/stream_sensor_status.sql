@@ -10,5 +10,7 @@ FROM parsed_log
 WHERE created_at_dt IS NOT NULL AND sensor_id <> ''
 WINDOW sensor AS (PARTITION BY sensor_id)
 QUALIFY 1 = row_number() OVER (
-    sensor ORDER BY created_at_dt DESC, log_level DESC, temperature DESC NULLS LAST, vibration DESC NULLS LAST
+    sensor
+    ORDER BY created_at_dt DESC, log_level DESC,
+        temperature DESC NULLS LAST, vibration DESC NULLS LAST
 )
