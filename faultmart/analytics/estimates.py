@@ -20,6 +20,8 @@ _HLL_BITS = 15
 _PERCENTILE_ACCURACY = 2_000
 # A frequent-items sketch of m counters is off by at most this many times n / m.
 _FREQUENT_ITEMS_ERROR = 3.5
+# The sketches of this many scan tasks are merged first, so that no task has to merge them all.
+_MERGE_FAN_IN = 256
 
 
 def daily_summaries(records: DataFrame) -> DataFrame:
@@ -88,11 +90,16 @@ def flooding_sensors(records: DataFrame, one_in: int = 1000) -> DataFrame:
     None is missed. Counts are never too low, and too high by at most a quarter of that share.
     """
     counters = math.ceil(_FREQUENT_ITEMS_ERROR * 4 * one_in)
-    heaviest = F.expr(f"approx_top_k(sensor_id, {2 * one_in}, {counters})")
+    sketch = F.expr(f"approx_top_k_accumulate(sensor_id, {counters})")
+    merged = F.expr(f"approx_top_k_combine(sketch, {counters})")
     return (
         records.where(has_sensor())
+        .withColumn("tasks", F.floor(F.spark_partition_id() / _MERGE_FAN_IN))
+        .groupBy("run_date", "tasks")
+        .agg(sketch.alias("sketch"), F.count("*").alias("lines"))
         .groupBy("run_date")
-        .agg(heaviest.alias("heaviest"), F.count("*").alias("delivery_lines"))
+        .agg(merged.alias("sketch"), F.sum("lines").alias("delivery_lines"))
+        .withColumn("heaviest", F.expr(f"approx_top_k_estimate(sketch, {2 * one_in})"))
         .select(
             "run_date", F.inline("heaviest").alias("sensor_id", "estimated_lines"), "delivery_lines"
         )

@@ -1,6 +1,7 @@
 """The command line: `python -m faultmart <command> --help` describes each command."""
 
 import inspect
+import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
@@ -168,6 +169,8 @@ def _parser() -> ArgumentParser:
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     """Run one command, in the given session or a new one."""
     args = _parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("faultmart").setLevel(logging.INFO)
     if args.action:
         args.action(spark or build_session(args.master), args)
     elif args.markdown:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from faultmart.operators import scd2
 from faultmart.operators.attribution import distinct_pairs
 from faultmart.operators.deliveries import run_dates
-from faultmart.operators.log_parser import parse_log, validate_log
+from faultmart.operators.log_parser import parse_log, rejected_lines, sound_records
 from faultmart.operators.mart import failure_mart
 from faultmart.session import run_together
 from faultmart.sources import landing
@@ -166,9 +166,8 @@ def merge_snapshots(
 def publish_validated(lake: Lakehouse, lines: DataFrame) -> None:
     """Send sound lines to the silver log and the others to the quarantine, replacing both."""
     runs = run_dates(lines)
-    checked = validate_log(lines)
     run_together(
         lake.spark,
-        partial(publish_deliveries, lake.records, checked.where("reason IS NULL"), runs),
-        partial(publish_deliveries, lake.quarantine, checked.where("reason IS NOT NULL"), runs),
+        partial(publish_deliveries, lake.records, sound_records(lines), runs),
+        partial(publish_deliveries, lake.quarantine, rejected_lines(lines), runs),
     )

@@ -36,7 +36,7 @@ def rebuild(versions: DataFrame, snapshots: DataFrame) -> DataFrame:
         ["equipment_id"],
         ["valid_from"],
         {"next_from": running_min("valid_from")},
-        block=slot_of("valid_from", timedelta(minutes=1)),
+        block=slot_of("valid_from", timedelta(seconds=1)),
         reverse=True,
     )
     keyed = chained.withColumns({"equipment_sk": surrogate_key()} | ending_at(F.col("next_from")))

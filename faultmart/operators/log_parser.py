@@ -13,6 +13,12 @@ FIELDS_PER_RECORD = 6
 # The place just before `[2020-0` or `[2020/0`, unless that is the start of the line.
 _NEXT_RECORD = r"(?!\A)(?=\[\d{4}[-/]\d)"
 _ERR_VALUES = {"zero": 0, "null": None}
+# The usual shape of a line, on a day that every month has. Such a line is always sound.
+_PLAINLY_SOUND = (
+    r"\A\[[12]\d{3}[-/](?:0?[1-9]|1[0-2])[-/](?:0?[1-9]|1\d|2[0-8])"
+    r"(?: (?:[01]?\d|2[0-3]):[0-5]?\d:[0-5]?\d)?\]\t[A-Z]++\tsensor\[\d++\]:"
+    r"\t\(temperature\t-?\d{1,9}+\.\d\d, vibration\t-?\d{1,9}+\.\d\d\)\z"
+)
 
 
 def _evaluated_once(rows: DataFrame, columns: dict[str, Column]) -> DataFrame:
@@ -79,6 +85,17 @@ def validate_log(lines: DataFrame) -> DataFrame:
     return _evaluated_once(_dissect(lines, 0), verdict).select(*lines.columns, *verdict)
 
 
+def sound_records(lines: DataFrame) -> DataFrame:
+    """The lines that `validate_log` accepts, parsed."""
+    return validate_log(lines).where("reason IS NULL").drop("reason")
+
+
+def rejected_lines(lines: DataFrame) -> DataFrame:
+    """The lines that `validate_log` rejects, with the `reason`; most others aren't even parsed."""
+    doubtful = lines.where(~F.col("value").rlike(_PLAINLY_SOUND))
+    return validate_log(doubtful).where("reason IS NOT NULL").select(*lines.columns, "reason")
+
+
 def record_pieces(line: Column | str) -> Column:
     """The line cut before each record start; joined in order, the pieces give the line."""
     return F.split(line, _NEXT_RECORD)
@@ -95,6 +112,6 @@ def split_glued_records(lines: DataFrame) -> DataFrame:
     return numbered.select(*others, record_no, "records_in_line", "value")
 
 
-def recover_records(rejected: DataFrame) -> DataFrame:
+def recover_records(lines: DataFrame) -> DataFrame:
     """The sound records inside rejected lines, which were glued to each other or to noise."""
-    return validate_log(split_glued_records(rejected)).where("reason IS NULL").drop("reason")
+    return sound_records(split_glued_records(rejected_lines(lines).drop("reason")))

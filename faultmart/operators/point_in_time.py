@@ -27,7 +27,7 @@ def failure_mart_as_of(
     sizes = dimension.groupBy("equipment_id").count()
     short, long = split_by_size(dimension, sizes, "equipment_id", history_limit)
     histories = short.groupBy("equipment_id").agg(F.collect_list(_version()).alias("candidates"))
-    listed = Lookup(pairs.join(histories, "equipment_id", "left"), "sensor_id")
+    listed = Lookup(Lookup(histories, "equipment_id").join_to(pairs, "left"), "sensor_id")
     per_sensor = _totals_between_changes(records, dimension)
     paired = listed.join_to(per_sensor, "left", skewed_like=records)
     if long is not None:

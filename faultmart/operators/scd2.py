@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 
 from faultmart.functions.clock import moment
 from faultmart.operators.deliveries import delivery_calendar
+from faultmart.operators.joins import Lookup
 from faultmart.schemas import DIMENSION, MOMENT
+from faultmart.sources.scratch import materialize
 
 # The `valid_to` of a version that is still open.
 OPEN_END = "2099-01-01 12:00:00"
@@ -65,7 +67,7 @@ def _openings(dimension: DataFrame, snapshots: DataFrame, tracked: Sequence[str]
         stored_values = F.when(F.col("open_versions") == 1, F.col("open_values"))
         before = F.coalesce(F.lag(values).over(by_delivery), stored_values)
         rows = rows.withColumn("unchanged", values.eqNullSafe(before)).where("NOT unchanged")
-    return rows.select(
+    openings = rows.select(
         "run_date",
         "equipment_id",
         *ATTRIBUTES,
@@ -73,7 +75,8 @@ def _openings(dimension: DataFrame, snapshots: DataFrame, tracked: Sequence[str]
         (F.zeroifnull("open_versions") > 0).alias("was_open"),
         (F.row_number().over(by_delivery) == 1).alias("is_first"),
         F.lead(F.struct("run_date", "updated_at_dt")).over(by_delivery).alias("next"),
-    ).withColumn("equipment_sk", surrogate_key())
+    )
+    return materialize(openings.withColumn("equipment_sk", surrogate_key()))
 
 
 def _superseded(dimension: DataFrame, openings: DataFrame) -> DataFrame:
@@ -138,8 +141,8 @@ def retirement_rows(dimension: DataFrame, snapshots: DataFrame) -> DataFrame:
     first_delivery = snapshots.select(F.min("run_date")).scalar()
     missing_since = F.when(F.isnull("run_date"), first_delivery).otherwise(F.col("next_run_date"))
     return (
-        dimension.where("current")
-        .join(last_listed, "equipment_id", "left")
+        Lookup(last_listed, "equipment_id")
+        .join_to(dimension.where("current"), "left")
         .withColumn("missing_since", missing_since.cast(MOMENT))
         .where("missing_since IS NOT NULL")
         .withColumns(ending_at(F.greatest("missing_since", "valid_from")))

@@ -10,12 +10,7 @@ from pyspark.sql import functions as F
 
 from faultmart import etl, schemas
 from faultmart.operators.deliveries import delivered_on, run_dates
-from faultmart.operators.log_parser import (
-    parse_log,
-    recover_records,
-    split_glued_records,
-    validate_log,
-)
+from faultmart.operators.log_parser import parse_log, recover_records, split_glued_records
 from faultmart.operators.scd2 import one_row_per_id
 from faultmart.sources.inputs import Inputs
 from faultmart.sources.lakehouse import LAYERS, Lakehouse, storage_root
@@ -105,10 +100,9 @@ def log_recover_rejected(spark: SparkSession, data_dir: str, root: str | None =
     own, a partition per delivery, which can be read together with the silver log.
     """
     lines = Inputs(spark, data_dir).lines
-    rejected = validate_log(lines).where("reason IS NOT NULL").select(lines.columns)
     path = f"{storage_root(spark, root)}/silver/recovered_records"
     table = PartitionedTable(spark, path, schemas.table(schemas.RECORD, schemas.AUDIT))
-    etl.publish_deliveries(table, recover_records(rejected), run_dates(lines))
+    etl.publish_deliveries(table, recover_records(lines), run_dates(lines))
     return table.read().drop("etl_inserted")
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from faultmart.analytics import quality, readings
 from faultmart.analytics.templates import line_templates
-from faultmart.operators.log_parser import parse_log, validate_log
+from faultmart.operators.log_parser import parse_log, rejected_lines
 from faultmart.sources.inputs import Inputs
 
 
@@ -115,4 +115,4 @@ def unreadable_line_templates(spark: SparkSession, data_dir: str) -> DataFrame:
     Dates, numbers and rare words are replaced by placeholders. The dates of the first and last
     delivery with a template show whether it is new or has gone away.
     """
-    return line_templates(validate_log(Inputs(spark, data_dir).lines).where("reason IS NOT NULL"))
+    return line_templates(rejected_lines(Inputs(spark, data_dir).lines))

@@ -42,7 +42,8 @@ class Lakehouse:
             schemas.DIMENSION,
             self._entry("dim_equipment"),
         )
-        self.quarantine = self._by_run("quarantine", log, schemas.REJECTED_LINE, f"{log}_rejected")
+        rejected = schemas.table(schemas.REJECTED_LINE, schemas.AUDIT)
+        self.quarantine = PartitionedTable(spark, f"{self.root}/quarantine/{log}", rejected)
 
     def tables(self, layer: str) -> dict[str, PartitionedTable | VersionedTable]:
         """The tables of a layer, by name."""

@@ -1,5 +1,6 @@
 """Parquet tables that are published one whole partition at a time."""
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 from urllib.parse import unquote
@@ -12,6 +13,8 @@ from faultmart import schemas
 from faultmart.sources.catalog import CatalogEntry
 from faultmart.sources.folders import Folder
 
+logger = logging.getLogger(__name__)
+
 
 def stamped(rows: DataFrame, partition: str | Column) -> DataFrame:
     """Add the load time and the partition, which is a constant or a column such as a run date."""
@@ -70,6 +73,7 @@ class PartitionedTable:
                 nothing.write.parquet(folder.path, mode="overwrite")
         if self.entry and self.entry.exists():
             self.entry.add_partitions(self.partition_by, list(self.partitions()))
+        logger.info("published %s to %s", ", ".join(partitions) or "partitions", self.path)
 
     def register(self) -> None:
         """Create the catalog entry over whatever the folder holds."""

@@ -5,6 +5,7 @@ added last, so a table reads as wholly old or wholly new wherever a write stops.
 """
 
 import json
+import logging
 from typing import Any, NamedTuple
 from urllib.parse import quote
 from uuid import uuid4
@@ -13,6 +14,8 @@ from pyspark.sql import SparkSession
 
 from faultmart.sources.folders import Folder
 
+logger = logging.getLogger(__name__)
+
 _FOLDER_PREFIX = "rows-"
 
 
@@ -59,6 +62,7 @@ class Versions:
             raise ConcurrentWriteError(f"{self._table.path} changed after version {after.number}")
         name = f"{after.number + 1:010},{quote(label, safe='')}.json"
         self._files.add_text(name, json.dumps(folders))
+        logger.info("%s is now at version %d, %r", self._table.path, after.number + 1, label)
 
     def unused_folders(self, keep: int) -> list[str]:
         """Folders that none of the newest `keep` versions reads; ask while no job is writing."""

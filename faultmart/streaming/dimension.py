@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from faultmart import schemas
 from faultmart.operators.histories import rebuild
+from faultmart.operators.joins import Lookup
 from faultmart.operators.scd2 import VERSION_KEY
 from faultmart.sources.versioned import VersionedTable
 from faultmart.streaming.base import MergingTable
@@ -21,8 +22,8 @@ class LiveDimension(MergingTable):
         self._versions = VersionedTable(spark, f"{path}/versions", schema)
 
     def merge(self, batch: DataFrame, label: str) -> None:
-        ids = batch.select("equipment_id").distinct()
-        affected = self._versions.read().join(ids, "equipment_id", "left_semi")
+        ids = Lookup(batch.select("equipment_id").distinct(), "equipment_id")
+        affected = ids.join_to(self._versions.read())
         self._versions.upsert(rebuild(affected, batch), VERSION_KEY, label)
 
     def read(self) -> DataFrame:

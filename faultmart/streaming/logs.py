@@ -6,7 +6,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from faultmart import schemas
 from faultmart.functions.records import has_sensor, has_time
-from faultmart.operators.log_parser import parse_log, validate_log
+from faultmart.operators.log_parser import parse_log, rejected_lines, sound_records
 from faultmart.running_mart import RunningMart
 from faultmart.schemas import COUNT, MOMENT, READING, TEXT
 from faultmart.sources.folders import Folder
@@ -31,11 +31,10 @@ class LogLayers(StreamingTable):
 
     def writers(self, stream: DataFrame) -> list[DataStreamWriter]:
         lines = stamped(stream, F.col("run_date"))
-        checked = validate_log(lines)
         layers = {
             "bronze": lines,
-            "silver": checked.where("reason IS NULL"),
-            "quarantine": checked.where("reason IS NOT NULL"),
+            "silver": sound_records(lines),
+            "quarantine": rejected_lines(lines),
         }
         return [
             rows.select(*self._COLUMNS[layer].names, *schemas.AUDIT.names)

@@ -7,7 +7,13 @@ from random import Random
 
 import pytest
 
-from faultmart.operators.log_parser import parse_log, split_glued_records, validate_log
+from faultmart.operators.log_parser import (
+    parse_log,
+    rejected_lines,
+    sound_records,
+    split_glued_records,
+    validate_log,
+)
 from faultmart.schemas import LOG_LINE
 from tests.builders import at, frame, line, reading
 from tests.comparison import assert_rows, plan_of
@@ -154,15 +160,28 @@ def plain_record(text: str) -> tuple:
     return tuple(read(fields[n]) if n < len(fields) else None for n, read in readers.items())
 
 
-def test_randomly_damaged_lines_parse_as_in_plain_python(spark):
+@pytest.fixture(scope="module")
+def damaged_texts() -> list[str]:
     random = Random(1)
 
     def damaged() -> str:
-        text = list(line(temperature="148.205", vibration=random.choice(["err", "-39.06"])))
+        time = random.choice(["2020-09-4 7:5:31", "2021-02-28 23:59:59", "2020/11/20"])
+        temperature, vibration = random.choices(["err", "148.205", "148.20", "-39.06"], k=2)
+        text = list(line(time, temperature=temperature, vibration=vibration))
         for _ in range(random.randint(1, 3)):
             place = random.randrange(len(text))
             text[place : place + random.randint(0, 2)] = random.choices("0159-+/:.,eE )[]\t\né")
         return "".join(text)
 
-    texts = [damaged() for _ in range(20_000)]
-    assert_rows(parse_log(lines(spark, texts)), [(text, *plain_record(text)) for text in texts])
+    return [damaged() for _ in range(50_000)]
+
+
+def test_randomly_damaged_lines_parse_as_in_plain_python(spark, damaged_texts):
+    expected = [(text, *plain_record(text)) for text in damaged_texts]
+    assert_rows(parse_log(lines(spark, damaged_texts)), expected)
+
+
+def test_every_line_is_either_sound_or_rejected(spark, damaged_texts):
+    delivered = lines(spark, damaged_texts)
+    sound, rejected = (pick(delivered).select("value") for pick in (sound_records, rejected_lines))
+    assert_rows(sound.union(rejected), [(text,) for text in damaged_texts])
