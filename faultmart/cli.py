@@ -28,7 +28,7 @@ REPORTS: dict[str, Callable[[DataFrame], DataFrame]] = {
     "sensor-ranks": reports.sensor_ranks,
     "cube": reports.summary_cube,
 }
-_JOB_OPTIONS = ("root", "cutoff", "years", "model_path")
+_JOB_OPTIONS = ("root", "cutoff", "years", "model_path", "compact")
 
 
 def _create_tables(spark: SparkSession, args: Namespace) -> None:
@@ -151,6 +151,7 @@ def _parser() -> ArgumentParser:
     job.add_argument("--cutoff", type=date.fromisoformat, help="first day hidden from a model")
     job.add_argument("--model-path", help="new folder for the model of predict_sensor_failure")
     job.add_argument("--years", type=int, nargs="+", help="event years, for gold_mart_for_years")
+    job.add_argument("--compact", action="store_true", help="for mart_incremental_merge")
 
     live = command("follow", _follow, "run a streaming job on files as they arrive", inputs)
     live.add_argument("name", choices=[name for name in all_jobs() if name.startswith("stream_")])

@@ -71,12 +71,13 @@ def mart_as_of_event_time(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mart_incremental_merge(
-    spark: SparkSession, data_dir: str, root: str | None = None
+    spark: SparkSession, data_dir: str, root: str | None = None, compact: bool = False
 ) -> DataFrame:
     """Fold each delivery not merged yet into a mart that starts from the stored records.
 
     No earlier record is read again, yet the result equals a mart built from all records at once:
-    late lines go to their own days, and means stay exact.
+    late lines go to their own days, and means stay exact. `compact` finally rewrites all months
+    that have had late lines, which costs a pass over them but makes later reads plain scans.
     """
     inputs = Inputs(spark, data_dir)
     owners = materialize(sensor_owners(inputs.pairs, inputs.dimension))
@@ -85,6 +86,8 @@ def mart_incremental_merge(
     records = parse_log(inputs.lines)
     for run in run_dates(inputs.lines):
         running.merge(delivered_on(records, run), owners, label=run)
+    if compact:
+        running.table.compact()
     return running.read()
 
 

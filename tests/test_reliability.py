@@ -10,7 +10,7 @@ import pytest
 
 from faultmart.analytics import cascades, cofailure, escalation, incidents, patterns
 from faultmart.sources.inputs import Inputs
-from tests.builders import at, history, pairs, reading, record
+from tests.builders import at, day, history, pairs, reading, record
 from tests.comparison import assert_rows, rows_of, sql_rows
 
 START = at("2020-02-28 23:55")
@@ -49,6 +49,17 @@ def test_quiet_spells_run_over_all_sensors_of_an_equipment(spark):
     )
 
 
+def test_incident_at_the_turn_of_the_month_is_shared_by_both_months(spark):
+    rows = [record("2020-02-29 23:45"), record("2020-03-01 00:15"), record("2020-03-01 00:30")]
+    assert_rows(
+        incidents.monthly_availability(history(spark, rows), pairs(spark, ("a", "1"))),
+        [
+            ("a", day("2020-02-01"), 1, 0.25, 1 - 0.25 / (29 * 24)),
+            ("a", day("2020-03-01"), 1, 0.5, 1 - 0.5 / (31 * 24)),
+        ],
+    )
+
+
 def test_warning_reaches_errors_strictly_after_it_for_48_hours(spark):
     errors = {"same time": START, "in time": after(hours=48), "too late": after(hours=48) + TICK}
     rows = [record(time, sensor) for sensor, time in errors.items()]
@@ -124,13 +135,13 @@ def test_cascade_scores_solve_their_equations(spark, request, data):
 def test_cascades_too_large_for_a_task_get_the_same_scores(spark):
     seconds = {"1": 0, "2": 0, "3": 60, "4": 120, "5": 180, "6": 0, "7": 1}
     rows = [record(after(seconds=n), sensor) for sensor, n in seconds.items()]
-    random = Random(1)
+    # Two sensors that lead each other keep score circulating, and pass some on to the others.
     circular = [
-        record(after(hours=hour, seconds=random.randrange(100)), sensor)
-        for hour in range(1, 40)
-        for sensor in "12345"
+        record(after(hours=hour, seconds=place), sensor)
+        for hour, sensors in enumerate(["58", "85", "38", "48"], start=1)
+        for place, sensor in enumerate(sensors)
     ]
     records = history(spark, rows + circular)
-    listed = pairs(spark, *(("large" if sensor < "6" else "small", sensor) for sensor in seconds))
+    listed = pairs(spark, *(("small" if own in "67" else "large", own) for own in "12345678"))
     in_tasks = rows_of(cascades.origin_rank(records, listed))
     assert_rows(cascades.origin_rank(records, listed, task_limit=2), in_tasks)

@@ -188,3 +188,11 @@ def test_intermediate_results_go_to_the_shared_checkpoint_folder(spark, tmp_path
     session.conf.set("spark.checkpoint.dir", str(tmp_path))
     files = materialize(session.range(3)).inputFiles()
     assert files and all(Path(urlparse(file).path).is_relative_to(tmp_path) for file in files)
+
+
+def test_cluster_without_a_shared_folder_is_refused(spark, monkeypatch):
+    monkeypatch.setattr(spark.sparkContext, "master", "yarn")
+    monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
+    monkeypatch.setattr(spark.conf, "get", lambda name, default: default)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        materialize(spark.range(3))
