@@ -1,5 +1,6 @@
 """Operating profiles: sensors clustered by the level and spread of their readings."""
 
+import math
 from functools import partial
 
 from pyspark.ml.clustering import KMeans, KMeansModel
@@ -51,12 +52,15 @@ def cluster_sensors(
     scaled = (_standardised(name, *pair) for name, pair in zip(FEATURES, moments, strict=True))
     points = profiles.withColumn("features", array_to_vector(F.array(*scaled)))
 
-    def fit(seed: int, iterations: int) -> KMeansModel:
-        kmeans = KMeans(k=clusters, initSteps=3, tol=1e-3, predictionCol="cluster")
-        return kmeans.setSeed(seed).setMaxIter(iterations).fit(points)
+    def fit(seed: int, iterations: int, tolerance: float = 0.0) -> KMeansModel:
+        # The block solver fails where there are fewer different points than clusters.
+        kmeans = KMeans(k=clusters, initSteps=3, solver="row", predictionCol="cluster")
+        return kmeans.setSeed(seed).setMaxIter(iterations).setTol(tolerance).fit(points)
 
     trials = run_together(
         records.sparkSession, *(partial(fit, seed, _TRIAL_ITERATIONS) for seed in range(starts))
     )
-    best_seed = min(range(starts), key=lambda seed: trials[seed].summary.trainingCost)
-    return fit(best_seed, iterations=500).transform(points).drop("features")
+    cost, best_seed = min((trial.summary.trainingCost, seed) for seed, trial in enumerate(trials))
+    # One wild sensor can squeeze all others together, so the tolerance follows the clusters' size.
+    settled = fit(best_seed, iterations=500, tolerance=1e-3 * math.sqrt(cost / sensors))
+    return settled.transform(points).drop("features")

@@ -134,6 +134,13 @@ def test_sensors_with_one_constant_profile_share_a_cluster(spark):
     assert_rows(cluster_sensors(history(spark, rows)), expected)
 
 
+@pytest.mark.parametrize("sensors", [1, 3, 5])
+def test_up_to_five_different_profiles_get_a_cluster_each(spark, sensors):
+    rows = [record(CUTOFF, str(n), temperature=10**n) for n in range(sensors)] * 10
+    clusters = cluster_sensors(history(spark, rows)).select("cluster")
+    assert_rows(clusters, [(n,) for n in range(sensors)])
+
+
 def area_under_roc(scores: pd.Series, outcomes: pd.Series) -> float:
     positives, negatives = outcomes.sum(), (~outcomes).sum()
     return (scores.rank()[outcomes].sum() - positives * (positives + 1) / 2) / positives / negatives
