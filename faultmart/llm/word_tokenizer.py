@@ -1,59 +1,95 @@
-"""Token ids from a `tokenizers` vocabulary that drops white space, one distinct word at a time."""
+"""Token ids from a `tokenizers` vocabulary with word ends, one distinct word at a time."""
 
-import json
+import string
 from functools import cached_property
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from faultmart.llm.texts import cut_bytes, flat_bytes, number_values, offsets_of, split_words, to_numpy
+from faultmart.llm.texts import (
+    byte_table,
+    cut_bytes,
+    flat_bytes,
+    number_values,
+    offsets_of,
+    split_words,
+    to_numpy,
+)
 
 _REMEMBERED_WORDS = 500_000
-_WORDS_PER_CALL = 2_000
+_WORDS_PER_CALL = 1_000
+_LETTER, _MARK = 1, 2
+_BYTE_CLASS = byte_table(string.ascii_letters.encode(), string.punctuation.encode())
+_PROBE = "It's 42 Words,\n or  e-mail... (NOT?)"
+
+
+def _spaced(texts: pa.Array) -> pa.Array:
+    """The texts with A to Z lower-cased, and a space between a letter and a following mark."""
+    data, offsets = flat_bytes(pc.ascii_lower(texts))
+    classes = _BYTE_CLASS[data]
+    gaps = np.flatnonzero((classes[:-1] == _LETTER) & (classes[1:] == _MARK)) + 1
+    spaced = np.insert(data, gaps, ord(" "))
+    return cut_bytes(spaced, offsets + np.searchsorted(gaps, offsets)).view(pa.string())
 
 
 class WordTokenizer:
     """Gives the ids that the library gives for a whole text, at a fraction of the cost.
 
-    Where no token holds or spans white space, a text's ids are those of its words in turn. So each
-    distinct word goes to the library once, and a task remembers the words that it met first.
+    The vocabulary must lower-case, drop white space and part letters from punctuation. A text's ids
+    are then those of its words in turn, so each distinct word goes to the library once, and a task
+    remembers the words that it met first. The name of a special token is ordinary text.
     """
 
     def __init__(self, path: str):
         self._definition = Path(path).read_text(encoding="utf-8")
         library = Tokenizer.from_str(self._definition)
-        settings = json.loads(self._definition)
-        words = ["It's", "2", "words!"]
-        apart = [n for word in words for n in library.encode(word, add_special_tokens=False).ids]
-        together = library.encode(" \n ".join(words), add_special_tokens=False).ids
-        if together != apart or settings["truncation"] or settings["padding"]:
+        words = split_words(_spaced(pa.array([_PROBE]))).values.to_pylist()
+        whole, *apart = library.encode_batch([_PROBE, *words], add_special_tokens=False)
+        if whole.ids != [n for word in apart for n in word.ids] or library.truncation:
             raise ValueError(f"{path} doesn't encode words apart from each other")
 
     @cached_property
     def _library(self) -> Tokenizer:
-        return Tokenizer.from_str(self._definition)
+        library = Tokenizer.from_str(self._definition)
+        library.encode_special_tokens = True
+        return library
+
+    @cached_property
+    def _ends_word(self) -> np.ndarray:
+        suffix, vocabulary = self._library.model.end_of_word_suffix, self._library.get_vocab()
+        ends = np.zeros(max(vocabulary.values()) + 1, bool)
+        ends[[n for token, n in vocabulary.items() if suffix and token.endswith(suffix)]] = True
+        return ends
 
     @cached_property
     def _remembered(self) -> dict[str, bytes]:
         return {}
 
-    def _ask(self, words: list[str]) -> dict[str, bytes]:
+    def _ask(self, words: list[str]) -> pa.BinaryArray:
+        """Each word's packed ids. Words of letters alone are parted faster, at their end tokens."""
+        if all(map(str.isalpha, words)):
+            [encoding] = self._library.encode_batch_fast([" ".join(words)], add_special_tokens=False)
+            ids = np.array(encoding.ids, "<u4")
+            ends = np.flatnonzero(self._ends_word[ids]) + 1
+            if len(ends) == len(words):
+                return cut_bytes(ids, np.insert(ends, 0, 0))
         encoding = self._library.encode(words, is_pretokenized=True, add_special_tokens=False)
         offsets = np.searchsorted(encoding.word_ids, np.arange(len(words) + 1))
-        packed = cut_bytes(np.array(encoding.ids, "<u4"), offsets)
-        return dict(zip(words, to_numpy(packed), strict=True))
+        return cut_bytes(np.array(encoding.ids, "<u4"), offsets)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts end to end, without special tokens, and the offsets between texts."""
-        words = split_words(texts)
+        """The ids of all texts end to end, and the offsets between texts."""
+        words = split_words(_spaced(texts))
         distinct, numbers = number_values(words.values)
         distinct = to_numpy(distinct).tolist()
         found = dict(zip(distinct, map(self._remembered.get, distinct), strict=True))
-        new = [word for word, ids in found.items() if ids is None]
+        new = sorted((word for word, ids in found.items() if ids is None), key=str.isalpha)
         for start in range(0, len(new), _WORDS_PER_CALL):
-            answers = self._ask(new[start : start + _WORDS_PER_CALL])
+            asked = new[start : start + _WORDS_PER_CALL]
+            answers = dict(zip(asked, to_numpy(self._ask(asked)), strict=True))
             found.update(answers)
             if len(self._remembered) < _REMEMBERED_WORDS:
                 self._remembered.update(answers)
