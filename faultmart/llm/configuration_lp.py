@@ -5,54 +5,69 @@ asks for the fewest bins, in fractions, whose configurations cover every length'
 depends on the capacity and not on the number of items.
 """
 
+import math
 from bisect import bisect_left, insort
 from collections import Counter
 
 import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
 
 # Pairs of a length and its number of copies, longest first.
 Configuration = tuple[tuple[int, int], ...]
 
+_BLOCK = 64
+_STEP = 0.5
+_DECAY = 0.005
+_PRICING_SLACK = 0.02
+_LENGTH_POWER = 1.01
+
 
 def best_fillings(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Unbounded knapsack: for every room, the greatest value and one length in that filling.
 
     `values[n]` is what an item of length n is worth. The length is 0 where nothing of worth fits.
+    Rooms are solved a block at a time: some small filling that is already known, then one item that
+    leads out of the block, then the known best of what is left.
     """
     size = len(values)
-    backwards, chosen = np.zeros(size), np.zeros(size, np.int64)
-    for room in range(1, size):
-        offers = values[1 : room + 1] + backwards[size - room :]
-        chosen[room] = length = offers.argmax() + 1
-        backwards[size - 1 - room] = offers[length - 1]
-        if not values[length]:
-            chosen[room] = chosen[room - length]
-    return backwards[::-1], chosen
+    lengths = np.flatnonzero(values)
+    padded = np.full(2 * size, -np.inf)
+    best, chosen = padded[size:], np.zeros(size, np.int64)
+    start = lengths.min(initial=size)
+    best[:start] = 0
+    while start < size:
+        width = min(start, _BLOCK, size - start)
+        fitting, inside = lengths[lengths < start + width], np.arange(width)
+        leaving = sliding_window_view(padded, width)[size + start - fitting]
+        leaving += values[fitting, None]
+        small = inside[:, None] - inside
+        offers = leaving.max(axis=0) + np.where(small >= 0, best[small], -np.inf)
+        exits, taken = np.unique(offers.argmax(axis=1), return_inverse=True)
+        best[start : start + width] = offers.max(axis=1)
+        chosen[start : start + width] = fitting[leaving[:, exits].argmax(axis=0)][taken]
+        start += width
+    return best, chosen
 
 
 def _configuration(copies: dict[int, int]) -> Configuration:
     return tuple(sorted(copies.items(), reverse=True))
 
 
-def solve_fractional(
-    demand: np.ndarray, step: float = 0.5, decay: float = 0.02, tolerance: float = 0.01
-) -> Counter[Configuration]:
-    """How many bins of each configuration cover `demand[n]` items of each length n, in fractions.
+def _cover(demand: np.ndarray, prices: np.ndarray) -> Counter[Configuration]:
+    """One fractional covering of the demand, with weights that start from the prices.
 
-    This is the multiplicative-weights method for covering (Young, 2001). A length's weight starts
-    as the length, shrinks by `exp(-decay)` over the course of being covered, and is 0 once it is.
-    Each round prices with one knapsack table, which gives the best configuration around every
-    length. Those that are still within `tolerance` of the very best are then raised in turn, each
-    until it covers a `step` of the demand for one of its lengths.
+    Each round fills one knapsack table, which gives the best configuration around every length.
+    Those that are still close to the very best are raised in turn, each until it covers a step of
+    the demand for one of its lengths. A length's weight shrinks by a factor with every such step,
+    and is 0 once it is covered.
     """
     capacity = len(demand) - 1
-    wanted, left = demand.tolist(), demand.astype(np.float64).tolist()
-    weights = [float(length) if count else 0.0 for length, count in enumerate(wanted)]
+    wanted, left, weights = demand.tolist(), demand.astype(np.float64).tolist(), prices.tolist()
     bins: Counter[Configuration] = Counter()
     while any(weights):
         values = np.array(weights)
         best, chosen = best_fillings(values)
-        good_enough = best[capacity] * (1 - tolerance)
+        good_enough = best[capacity] * (1 - _PRICING_SLACK)
         anchors = np.flatnonzero((values > 0) & (values + best[::-1] >= good_enough))
         chosen = chosen.tolist()
         for length in anchors[::-1].tolist():
@@ -63,15 +78,43 @@ def solve_fractional(
                 length = chosen[room]
             if length or worth < good_enough:
                 continue
-            amount = min(min(left[n], max(step * wanted[n], 1)) / k for n, k in copies.items())
+            amount = min(min(left[n], max(_STEP * wanted[n], 1)) / k for n, k in copies.items())
             bins[_configuration(copies)] += amount
             for n, k in copies.items():
                 left[n] -= amount * k
-                shrunk = weights[n] * np.exp(-decay * amount * k / wanted[n])
-                weights[n] = float(shrunk) if left[n] > 1e-9 * wanted[n] else 0.0
+                weights[n] *= math.exp(-_DECAY * amount * k / wanted[n])
+                weights[n] *= left[n] > 1e-9 * wanted[n]
     return bins
 
 
+def solve_fractional(
+    demand: np.ndarray, gap: float = 1e-3, max_passes: int = 20
+) -> Counter[Configuration]:
+    """How many bins of each configuration cover `demand[n]` items of each length n, in fractions.
+
+    This is the multiplicative-weights method for covering (Young, 2001), in passes. After a pass,
+    each length's price is multiplied by how poorly its bins were filled, so that the lengths which
+    are hard to place choose first in the next. Any prices give a lower bound (Farley, 1990), and
+    the passes end once the best covering is within `gap`, or one bin, of such a bound.
+    """
+    lengths = np.arange(len(demand))
+    # Long items start a little dearer per token, so that short ones are saved for the gaps.
+    prices = np.where(demand > 0, (lengths / lengths[-1]) ** _LENGTH_POWER, 0)
+    bound, coverings = demand @ (lengths / lengths[-1]), []
+    while True:
+        coverings.append(_cover(demand, prices))
+        cheapest = min(coverings, key=Counter.total)
+        if cheapest.total() <= max(bound * (1 + gap), bound + 1) or len(coverings) == max_passes:
+            return cheapest
+        charged = np.zeros(len(demand))
+        for configuration, amount in coverings[-1].items():
+            worth = sum(prices[n] * k for n, k in configuration)
+            for n, k in configuration:
+                charged[n] += amount * k / demand[n] / worth
+        prices *= np.sqrt(charged)
+        bound = max(bound, demand @ prices / best_fillings(prices)[0][-1])
+
+
 def round_solution(fractional: Counter[Configuration], demand: np.ndarray) -> Counter[Configuration]:
     """Whole bins that hold exactly the demand.
 
