@@ -9,6 +9,8 @@ import numpy as np
 
 _BINS = 256
 _LEAF_PENALTY = 1.0
+# A leaf needs this much curvature, which keeps a few wrong labels from getting one of their own.
+_LEAST_LEAF_WEIGHT = 1.0
 
 
 @dataclass(frozen=True)
@@ -64,8 +66,11 @@ def fit_trees(
                 .cumsum(axis=2)
                 for amounts in derivatives
             )
+            other_slope, other_curve = slope[..., -1:] - slope, curve[..., -1:] - curve
             gain = slope**2 / (curve + _LEAF_PENALTY)
-            gain += (slope[..., -1:] - slope) ** 2 / (curve[..., -1:] - curve + _LEAF_PENALTY)
+            gain += other_slope**2 / (other_curve + _LEAF_PENALTY)
+            # The last edge sends every row left, and is what remains if no split is allowed.
+            gain[..., :-1][np.minimum(curve, other_curve)[..., :-1] < _LEAST_LEAF_WEIGHT] = -1
             feature, edge = np.divmod(gain.reshape(width, -1).argmax(axis=1), _BINS)
             model.features[tree, width : 2 * width] = feature
             model.thresholds[tree, width : 2 * width] = edges[feature, edge]

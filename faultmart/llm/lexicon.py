@@ -70,10 +70,11 @@ class Lexicon:
         return evidence.reshape(len(_STEM_LENGTHS) + 1, -1).max(axis=0)[spellings.numbers]
 
 
-def count_terms(examples: DataFrame) -> DataFrame:
+def count_terms(examples: DataFrame, known_markers: list[str]) -> DataFrame:
     """The `positive` and `negative` uses of each `term` in each `fold` of the labelled texts.
 
-    A word counts once per document. The empty term, which every word has, gives the totals.
+    A word counts once per document. The empty term, which every word has, gives the totals. A
+    positive text with several known markers is explained, and casts no suspicion on its other words.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -81,7 +82,10 @@ def count_terms(examples: DataFrame) -> DataFrame:
             spellings = Spellings.of(docs["text"])
             distinct, numbers = number_values(spellings.plain)
             numbers, owner = numbers[spellings.numbers], spellings.words.owner
-            first = ~is_repeat(owner * len(distinct) + numbers)
+            explained = to_numpy(docs["label"]) & (
+                spellings.words.count(spellings.among(known_markers)) > 1
+            )
+            first = ~is_repeat(owner * len(distinct) + numbers) & ~explained[owner]
             uses = pa.table(docs.select(["fold", "label"]).take(owner[first]))
             uses = uses.append_column("word", distinct.take(numbers[first]))
             yield from uses.group_by(uses.column_names).aggregate([([], "count_all")]).to_batches()

@@ -47,7 +47,7 @@ SECOND_PERSON = """
 """.split()
 
 # The learned lexicon is read at these levels of evidence, from a hint to a certainty.
-_EVIDENCE_LEVELS = (4, 7, 10, 16, 32)
+_EVIDENCE_LEVELS = (6, 9, 13, 20, 40)
 _ADDRESS_REACH = 4
 _PASSAGE_REACH = 50
 _BYTE_CLASS = byte_table(string.ascii_uppercase.encode(), string.punctuation.encode(), b"!?")
@@ -155,7 +155,7 @@ def fit_toxicity(
         .where("copy = 1")
         .select("doc_id", "label", "text", F.pmod(F.xxhash64("family"), F.lit(_FOLDS)).alias("fold"))
     )
-    counts = count_terms(examples)
+    counts = count_terms(examples, INSULTS)
 
     def without(fold: int) -> Lexicon:
         return learn_lexicon(counts.where(F.col("fold") != fold), _EVIDENCE_LEVELS[0], max_terms)
