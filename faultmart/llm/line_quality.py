@@ -9,7 +9,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from faultmart.llm.crf import BAD, GOOD, UNKNOWN, ChainModel, fit_chain
+from faultmart.llm.crf import BAD, GOOD, UNKNOWN, ChainModel, fit_chain, minimise
 from faultmart.llm.examples import labelled_sample
 from faultmart.llm.texts import (
     Parts,
@@ -40,6 +40,8 @@ _BYTE_CLASS = byte_table(
     b",;:'\"()-",
 )
 _N_FEATURES = 14
+# Small shares are stretched, or the penalty on weights would favour flags, which one character flips.
+_SHARE_SCALE = 8
 
 
 def line_features(lines: Parts) -> np.ndarray:
@@ -51,12 +53,15 @@ def line_features(lines: Parts) -> np.ndarray:
     classes = count_byte_classes(lines.values, _BYTE_CLASS)
     words = split_words(lines.values)
     keys, n_words = words.keys(), words.count()
+    shares = [
+        np.sqrt(classes[:, 1:] / classes.sum(axis=1, keepdims=True)),
+        words.count(is_repeat(keys)) / n_words,
+        words.count(np.diff(keys, prepend=-1) == 0) / n_words,
+    ]
     return np.column_stack(
         [
-            np.sqrt(classes[:, 1:] / classes.sum(axis=1, keepdims=True)),
+            _SHARE_SCALE * np.column_stack(shares),
             np.log10(np.diff(offsets)) - 2,
-            words.count(is_repeat(keys)) / n_words,
-            words.count(np.diff(keys, prepend=-1) == 0) / n_words,
             words.count(pc.binary_length(words.values).to_numpy() <= 3) / n_words,
             _BYTE_CLASS[data[offsets[:-1]]] == _CAPITAL,
             _BYTE_CLASS[data[offsets[1:] - 1]] == _STOP,
@@ -90,33 +95,58 @@ def weak_line_labels(
     return np.select([vouched, 2 * longer < totals[owner]], [GOOD, BAD], UNKNOWN)
 
 
+def _good_shares(good: np.ndarray, sizes: np.ndarray, owner: np.ndarray, count: int) -> np.ndarray:
+    """Per document, the mean of its lines' marginals, weighted by their lengths."""
+    return np.bincount(owner, good * sizes, count) / np.maximum(np.bincount(owner, sizes, count), 1)
+
+
+def _chances(shares: np.ndarray, calibration: np.ndarray) -> np.ndarray:
+    """A logistic curve of the shares. With a calibration of zeros it is close to the identity."""
+    steeper, higher = calibration
+    return (1 + np.tanh(((4 + steeper) * (shares - 0.5) + higher) / 2)) / 2
+
+
+def _fit_calibration(shares: np.ndarray, good: np.ndarray, penalty: float = 0.01) -> np.ndarray:
+    def loss(calibration: np.ndarray) -> tuple[float, np.ndarray]:
+        errors = _chances(shares, calibration) - good
+        value = penalty * (calibration @ calibration) / 2 - np.log(1 + 1e-12 - abs(errors)).sum()
+        return value, np.array([errors @ (shares - 0.5), errors.sum()]) + penalty * calibration
+
+    return minimise(loss, np.zeros(2))
+
+
 @dataclass(frozen=True)
 class QualityModel:
-    """A fitted field over the lines of a document."""
+    """A fitted field over a document's lines, and how its share of good text predicts its label."""
 
     chain: ChainModel
+    calibration: np.ndarray
 
     def _assess(self, texts: pa.Array) -> pa.StructArray:
         lines, numbers = split_lines(texts)
         features = with_neighbours(line_features(lines), lines.owner)
         good = self.chain.marginals(features, lines.count())
         sizes = pc.utf8_length(lines.values).to_numpy()
-        score = lines.total(good * sizes) / np.maximum(lines.total(sizes), 1)
-        marks = record(line=numbers, good=good)
-        return record(score=np.minimum(score, 1), lines=nest(marks, lines.count()))
+        shares = _good_shares(good, sizes, lines.owner, len(texts))
+        return record(
+            lines=nest(record(line=numbers, good=good), lines.count()),
+            good_share=shares,
+            score=_chances(shares, self.calibration) * (lines.count() > 0),
+        )
 
     def score(self, docs: DataFrame) -> DataFrame:
-        """Add `lines` and `score`, without a shuffle.
+        """Add `lines`, `good_share` and `score`, without a shuffle.
 
         `lines` has, for each line with a word, its number from 0 and the chance that it is `good`.
-        `score` is the mean of these chances, weighted by length: the expected share of good text.
+        `good_share` is the mean of these chances, weighted by length. `score` rises with that share
+        and is the chance that a document with such a share is labelled good.
 
         A null or blank text has no lines and scores 0. Each row is scored alone, from its text
         only. Columns with these names are replaced, and all others are kept.
         """
-        returns = "score double, lines array<struct<line: long, good: double>>"
+        returns = "lines array<struct<line: long, good: double>>, good_share double, score double"
         assessed = sliced_function(self._assess, returns)(whole_text())
-        return docs.withColumns({name: assessed[name] for name in ("lines", "score")})
+        return docs.withColumns({name: assessed[name] for name in ("lines", "good_share", "score")})
 
 
 def _describe(texts: pa.Array) -> pa.StructArray:
@@ -134,7 +164,7 @@ def fit_quality(
     """Learn from the `quality` labels of at most `max_examples` documents; see `labelled_sample`.
 
     Whole documents are taken, those with fewer lines first, while they hold at most `max_lines`
-    together. Only their lines' features leave the executors. Without any, every line scores 0.5.
+    together. Only their lines' features leave the executors. Without any, every text scores 0.5.
     """
     returns = "features array<float>, sizes array<long>, hashes array<long>"
     described = materialize(
@@ -155,6 +185,8 @@ def fit_quality(
     features, sizes, hashes = (
         to_numpy(pc.list_flatten(table[name])) for name in ("features", "sizes", "hashes")
     )
-    line_labels = weak_line_labels(to_numpy(table["label"]), owner, sizes, hashes)
+    good = to_numpy(table["label"])
     features = with_neighbours(features.reshape(-1, _N_FEATURES), owner).astype(np.float64)
-    return QualityModel(fit_chain(features, line_labels, lengths))
+    chain = fit_chain(features, weak_line_labels(good, owner, sizes, hashes), lengths)
+    shares = _good_shares(chain.marginals(features, lengths), sizes, owner, len(table))
+    return QualityModel(chain, _fit_calibration(shares, good))
