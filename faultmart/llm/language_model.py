@@ -81,7 +81,7 @@ def fit_weights(corpus: CountedCorpus) -> np.ndarray:
     """For each bucket, the weights of the uniform distribution and of each order.
 
     Orders whose context is unseen have weight 0. A bucket without held-out tokens takes the weights
-    of the next rarer one, or equal weights if there is none.
+    of the next rarer one, or equal weights if there is none. Without training, all is uniform.
     """
     order, size = corpus.order, corpus.size
 
@@ -108,6 +108,7 @@ def fit_weights(corpus: CountedCorpus) -> np.ndarray:
     )
     with releasing_shuffles(fitted.sparkSession):
         learned = dict(fitted.collect())
+    learned.setdefault(0, [1.0, 0.0])
 
     table = np.zeros((order * BUCKETS_PER_ORDER, order + 1))
     for length in range(order):
