@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from faultmart import etl
 from faultmart.analytics import reports
 from faultmart.jobs import all_jobs, manual
+from faultmart.live_tables import LIVE_TABLES, live_table
 from faultmart.session import build_session
 from faultmart.sources.inputs import Inputs
 from faultmart.sources.lakehouse import LAYERS, Lakehouse
@@ -28,7 +29,7 @@ REPORTS: dict[str, Callable[[DataFrame], DataFrame]] = {
     "sensor-ranks": reports.sensor_ranks,
     "cube": reports.summary_cube,
 }
-_JOB_OPTIONS = ("root", "cutoff", "years", "model_path", "compact")
+_JOB_OPTIONS = ("root", "cutoff", "years", "model_path")
 
 
 def _create_tables(spark: SparkSession, args: Namespace) -> None:
@@ -70,6 +71,8 @@ def _report(spark: SparkSession, args: Namespace) -> None:
 
 def _sql(spark: SparkSession, args: Namespace) -> None:
     Lakehouse(spark, args.root, args.database).create_tables()
+    for name in LIVE_TABLES:
+        live_table(spark, args.root, name, args.database).register()
     _deliver(spark.sql(args.statement), args)
 
 
@@ -85,6 +88,10 @@ def _follow(spark: SparkSession, args: Namespace) -> None:
     all_jobs()[args.name](spark, args.inputs, args.root, feed=partial(follow, every=args.every))
 
 
+def _compact(spark: SparkSession, args: Namespace) -> None:
+    live_table(spark, args.root, args.name, args.database).compact()
+
+
 def _unused(spark: SparkSession, args: Namespace) -> None:
     for folder in Versions(spark, args.table).unused_folders(args.keep):
         print(folder)
@@ -142,7 +149,7 @@ def _parser() -> ArgumentParser:
     report.add_argument("name", choices=REPORTS)
     report.add_argument("--partitions", nargs="+", help="runs to report on; default: all")
 
-    sql = command("sql", _sql, "run a SQL statement on the six tables", lakehouse, result)
+    sql = command("sql", _sql, "run a SQL statement on the stored tables", lakehouse, result)
     sql.add_argument("statement")
 
     job = command("job", _job, "run a job on a folder of input tables", inputs, result)
@@ -151,13 +158,15 @@ def _parser() -> ArgumentParser:
     job.add_argument("--cutoff", type=date.fromisoformat, help="first day hidden from a model")
     job.add_argument("--model-path", help="new folder for the model of predict_sensor_failure")
     job.add_argument("--years", type=int, nargs="+", help="event years, for gold_mart_for_years")
-    job.add_argument("--compact", action="store_true", help="for mart_incremental_merge")
 
     live = command("follow", _follow, "run a streaming job on files as they arrive", inputs)
     live.add_argument("name", choices=[name for name in all_jobs() if name.startswith("stream_")])
     live.add_argument("--root", required=True, help="storage root of the table and its checkpoint")
     live.add_argument("--every", help='such as "5 minutes"; default: catch up once and stop')
 
+    compact = command("compact", _compact, "rewrite a live table with one row per key", lakehouse)
+    compact.add_argument("name", choices=LIVE_TABLES)
+
     unused = command("unused", _unused, "list the folders that a versioned table no longer reads")
     unused.add_argument("table", help="the table's folder")
     unused.add_argument("--keep", type=int, required=True, help="newest versions to keep readable")

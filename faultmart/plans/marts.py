@@ -7,12 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from faultmart.analytics import fleet
 from faultmart.etl import merge_snapshots
+from faultmart.live_tables import live_table
 from faultmart.operators import mart
 from faultmart.operators.attribution import sensor_owners
 from faultmart.operators.deliveries import delivered_on, run_dates
 from faultmart.operators.log_parser import parse_log
 from faultmart.operators.point_in_time import failure_mart_as_of
-from faultmart.running_mart import RunningMart
 from faultmart.schemas import MART, RECORD
 from faultmart.session import run_together
 from faultmart.sources.inputs import Inputs
@@ -71,24 +71,22 @@ def mart_as_of_event_time(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mart_incremental_merge(
-    spark: SparkSession, data_dir: str, root: str | None = None, compact: bool = False
+    spark: SparkSession, data_dir: str, root: str | None = None
 ) -> DataFrame:
     """Fold each delivery not merged yet into a mart that starts from the stored records.
 
     No earlier record is read again, yet the result equals a mart built from all records at once:
-    late lines go to their own days, and means stay exact. `compact` finally rewrites all months
-    that have had late lines, which costs a pass over them but makes later reads plain scans.
+    late lines go to their own days, and means stay exact. Each delivery's totals are appended to
+    `running_failure_mart`, whose view adds them to the rows of the same key.
     """
     inputs = Inputs(spark, data_dir)
     owners = materialize(sensor_owners(inputs.pairs, inputs.dimension))
-    running = RunningMart(spark, f"{storage_root(spark, root)}/gold/running_failure_mart")
-    running.merge(inputs.history, owners, label="history")
-    records = parse_log(inputs.lines)
-    for run in run_dates(inputs.lines):
-        running.merge(delivered_on(records, run), owners, label=run)
-    if compact:
-        running.table.compact()
-    return running.read()
+    running = live_table(spark, storage_root(spark, root), "running_failure_mart")
+    parsed = parse_log(inputs.lines)
+    deliveries = {run: delivered_on(parsed, run) for run in run_dates(inputs.lines)}
+    for label, records in ({"history": inputs.history} | deliveries).items():
+        running.append(mart.with_means(mart.mart_totals(records, owners)), label)
+    return running.read().select(MART.names)
 
 
 def mart_restatement(

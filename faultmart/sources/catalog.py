@@ -24,7 +24,7 @@ def create_database(spark: SparkSession, database: str, location: str) -> None:
 
 @dataclass(frozen=True)
 class CatalogEntry:
-    """An external Parquet table in the session's catalog."""
+    """An external Parquet table, or a view over Parquet files, in the session's catalog."""
 
     spark: SparkSession
     database: str
@@ -48,6 +48,10 @@ class CatalogEntry:
             f"USING parquet {partitioning} LOCATION {_literal(location)}"
         )
 
+    def create_view(self, query: str) -> None:
+        """Make the entry a view of this query, in place of any earlier one."""
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.name} AS {query}")
+
     def drop(self) -> None:
         """Remove the entry, if there is one; the files stay."""
         self.spark.sql(f"DROP TABLE IF EXISTS {self.name}")

@@ -1,10 +1,16 @@
 """Folders on any file system that Spark can reach."""
 
+import re
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
 
+def escape_glob(name: str) -> str:
+    """A glob pattern that fits just this name."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", name)
+
+
 class Folder:
     """A thin handle on the Hadoop file system API, for listings and small marker files."""
 
@@ -15,10 +21,23 @@ class Folder:
         self._location = self._files.makeQualified(location)
         self.path: str = self._location.toString()
 
+    @property
+    def uri(self) -> str:
+        """The path as Spark's `_metadata.file_path` gives it."""
+        return self._new_path(self.path).toUri().toString()
+
     def exists(self) -> bool:
         """Whether the folder is there."""
         return self._files.exists(self._location)
 
+    def has(self, name: str) -> bool:
+        """Whether the folder has an entry of this name."""
+        return self._files.exists(self._entry(name))
+
+    def modified_at(self) -> int:
+        """When it was last changed, in milliseconds since 1970."""
+        return self._files.getFileStatus(self._location).getModificationTime()
+
     def create(self) -> None:
         """Make the folder and its parents, where missing."""
         self._files.mkdirs(self._location)
@@ -30,6 +49,15 @@ class Folder:
         names = (entry.getPath().getName() for entry in self._files.listStatus(self._location))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def first_files(self, count: int) -> list[str]:
+        """The paths of up to so many visible files at or below it, without listing the others."""
+        found, entries = [], self._files.listFiles(self._location, True)
+        while len(found) < count and entries.hasNext():
+            path = entries.next().getPath().toString()
+            if not re.search("/[_.]", path.removeprefix(self.path)):
+                found.append(path)
+        return found
+
     def last_name(self, pattern: str) -> str | None:
         """The greatest name that fits the glob pattern, found without fetching the others."""
         matches = self._files.globStatus(self._entry(pattern))
@@ -69,3 +97,8 @@ class TemporaryFolder(Folder):
         super().__init__(spark, f"{parent}/{prefix}-{uuid4().hex}")
         self.create()
         self._files.deleteOnExit(self._location)
+
+    def remove(self) -> None:
+        """Remove the folder now, with all that it holds."""
+        self._files.delete(self._location, True)
+        self._files.cancelDeleteOnExit(self._location)

@@ -2,12 +2,23 @@
 
 import tempfile
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from faultmart.sources.folders import TemporaryFolder
 
+_SCOPE: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders that this thread makes in the block as soon as the block ends."""
+    with ExitStack() as scope:
+        scope.callback(_SCOPE.reset, _SCOPE.set(scope))
+        yield
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> TemporaryFolder:
     """A new folder inside the shared folder that the cluster names in `spark.checkpoint.dir`."""
@@ -17,7 +28,10 @@ def scratch_folder(spark: SparkSession, purpose: str) -> TemporaryFolder:
         if not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
         shared = tempfile.gettempdir()
-    return TemporaryFolder(spark, shared, f"faultmart-{purpose}")
+    folder = TemporaryFolder(spark, shared, f"faultmart-{purpose}")
+    if scope := _SCOPE.get():
+        scope.callback(folder.remove)
+    return folder
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -1,7 +1,6 @@
 """Tables kept current by Structured Streaming.
 
-Log lines can be more than a year late and must still count, so no watermark could ever expire
-state. State that grows with the log therefore lives in the stored tables, by event month, and not
-in the executors. Each write is labelled with its batch, so a batch replayed after a stop counts
-once.
+Log lines can be more than a year late and must still count, so there are no watermarks. Keyed state
+lives in Spark's state store, and a batch touches only its own keys there. Results are appended under
+the batch's number, so a batch that is replayed after a stop counts once.
 """

@@ -3,19 +3,30 @@
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter
+
+from faultmart.live_tables import live_table
+from faultmart.sources.scratch import scratch_scope
 
 
 class StreamingTable(ABC):
-    """A table fed by a stream. Its folder holds its rows, its state and its checkpoint together."""
+    """A table fed by a stream. Its folder, `<root>/live/<name>`, also holds its checkpoint."""
+
+    name: str
+    output_mode = "append"
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.path = path
+        self.root = root
+        self.path = f"{root}/live/{self.name}"
+
+    @abstractmethod
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        """The stream that the table takes, made from that of its input."""
 
     @abstractmethod
-    def writers(self, stream: DataFrame) -> list[DataStreamWriter]:
-        """Writers that keep the table current; give them a trigger and start them."""
+    def sink(self, writer: DataStreamWriter) -> DataStreamWriter:
+        """Tell the writer of the prepared stream where its rows go."""
 
     @abstractmethod
     def read(self) -> DataFrame:
@@ -24,40 +35,40 @@ class StreamingTable(ABC):
     def consume(self, stream: DataFrame, every: str | None = None) -> None:
         """Resume from the checkpoint, process all that has arrived, and stop.
 
-        With `every`, such as "5 minutes", go on at that interval until the queries are stopped.
-        If one of them fails, the others are stopped and its error is raised.
+        With `every`, such as "5 minutes", go on at that interval until the query is stopped.
         """
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        queries: list[StreamingQuery] = []
+        writer = (
+            self.prepare(stream)
+            .writeStream.outputMode(self.output_mode)
+            .option("checkpointLocation", f"{self.path}/checkpoint")
+        )
+        query = self.sink(writer).trigger(**trigger).start()
         try:
-            for writer in self.writers(stream):
-                queries.append(writer.trigger(**trigger).start())
-            running = queries
-            while running:
-                running = [query for query in running if not query.awaitTermination(timeout=1)]
+            query.awaitTermination()
         finally:
-            for query in queries:
-                query.stop()
+            query.stop()
 
 
 class MergingTable(StreamingTable):
-    """A streaming table that merges one batch at a time into stored tables."""
+    """A stream whose batches are appended to the live table of the same name."""
 
-    output_mode = "append"
+    def changes(self, batch: DataFrame, number: int) -> DataFrame:
+        """What to append for a batch of the prepared stream."""
+        return batch
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        """The stream whose batches `merge` takes."""
-        return stream
+    def merge(self, batch: DataFrame, number: int) -> None:
+        """Append a batch's changes, and free the scratch space that finding them took."""
+        table = live_table(self.spark, self.root, self.name)
+        if table.has(str(number)):
+            # The batch was stored just before a stop, but the state store has yet to take it in.
+            batch.write.format("noop").save(mode="append")
+            return
+        with scratch_scope():
+            table.append(self.changes(batch, number), str(number))
 
-    @abstractmethod
-    def merge(self, batch: DataFrame, label: str) -> None:
-        """Merge one batch. After a stop, the same batch may come again under the same label."""
+    def sink(self, writer: DataStreamWriter) -> DataStreamWriter:
+        return writer.foreachBatch(self.merge)
 
-    def writers(self, stream: DataFrame) -> list[DataStreamWriter]:
-        writer = (
-            self.prepare(stream)
-            .writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", f"{self.path}/checkpoint")
-            .foreachBatch(lambda batch, number: self.merge(batch, f"batch-{number}"))
-        )
-        return [writer]
+    def read(self) -> DataFrame:
+        return live_table(self.spark, self.root, self.name).read()

@@ -1,30 +1,31 @@
 """The type 2 equipment dimension, fed by snapshot rows that come in any order."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from faultmart import schemas
 from faultmart.operators.histories import rebuild
 from faultmart.operators.joins import Lookup
-from faultmart.operators.scd2 import VERSION_KEY
-from faultmart.sources.versioned import VersionedTable
 from faultmart.streaming.base import MergingTable
 
 
 class LiveDimension(MergingTable):
     """Chains the history of each id in a batch anew; a late row splits the version it falls in.
 
-    Stored versions keep the `run_date` of their row, to settle ties with rows that arrive later.
+    Only the versions that this adds or changes are upserted. They keep the `run_date` of their row,
+    to settle ties with rows that arrive later.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path)
-        schema = schemas.table(schemas.DIMENSION, run_date=schemas.DAY)
-        self._versions = VersionedTable(spark, f"{path}/versions", schema)
+    name = "live_dim_equipment"
 
-    def merge(self, batch: DataFrame, label: str) -> None:
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return stream.where("equipment_id IS NOT NULL")
+
+    def changes(self, batch: DataFrame, number: int) -> DataFrame:
         ids = Lookup(batch.select("equipment_id").distinct(), "equipment_id")
-        affected = ids.join_to(self._versions.read())
-        self._versions.upsert(rebuild(affected, batch), VERSION_KEY, label)
+        stored = ids.join_to(super().read())
+        chained = rebuild(stored, batch)
+        return chained.exceptAll(stored.select(chained.columns)).withColumn("revision", F.lit(number))
 
     def read(self) -> DataFrame:
-        return self._versions.read().select(schemas.DIMENSION.names)
+        return super().read().select(schemas.DIMENSION.names)

@@ -1,191 +1,100 @@
 """Streaming tables that watch errors in event time: bursts, incidents and preceding warnings."""
 
-from collections.abc import Callable
 from datetime import timedelta
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from faultmart import schemas
 from faultmart.analytics import escalation
-from faultmart.analytics.incidents import INCIDENT_GAP, incident_parts, merge_incidents
-from faultmart.functions.clock import HOUR, days_from, slot_of, slot_start
-from faultmart.functions.records import is_error
-from faultmart.operators.attribution import on_equipment
+from faultmart.analytics.incidents import incident_parts, merge_incidents
+from faultmart.functions.clock import HOUR, slot_of, slot_start
+from faultmart.functions.records import has_sensor, is_error, is_warning
+from faultmart.operators.joins import Lookup
 from faultmart.operators.log_parser import parse_log
-from faultmart.schemas import COUNT, FLAG, MOMENT, TEXT
-from faultmart.session import run_together
-from faultmart.sources.monthly import MonthlyTable, months_of
-from faultmart.sources.scratch import cached
 from faultmart.streaming.base import MergingTable
 
 ALERT_STEP = timedelta(minutes=15)
 
-_WINDOW = ["equipment_id", "window_start"]
-
-
-def _months_near(rows: DataFrame, time: str, reach: timedelta) -> list[str]:
-    """The months that lie within `reach`, at most two weeks, of any of the rows."""
-    ends = F.explode(F.array(F.col(time) - reach, F.col(time) + reach))
-    return months_of(rows.select(ends.alias(time)), time)
-
-
-def _highest(keys: list[str]) -> Callable[[DataFrame], DataFrame]:
-    """Combine rows whose figures can only grow, so that the highest are the newest."""
-
-    def combine(rows: DataFrame) -> DataFrame:
-        figures = (F.max(name).alias(name) for name in rows.columns if name not in keys)
-        return rows.groupBy(keys).agg(*figures)
-
-    return combine
-
 
 class BurstAlerts(MergingTable):
     """Sliding hours, one every 15 minutes, in which equipment logs `min_errors` or more.
 
-    Takes raw lines. Errors are stored as counts per sensor and quarter of an hour, and the windows
-    that a batch falls in are counted again from these, so a late line can raise an old alert.
+    Takes raw lines. The state store keeps each window's counts and which sensors it has met, so a
+    late line can raise or update an old alert. `lines_so_far` tells which sensors flood the log, in
+    case the pairs are too many to broadcast.
     """
 
-    _COUNTS = schemas.table(equipment_id=TEXT, sensor_id=TEXT, quarter=MOMENT, count=COUNT)
-    _ALERTS = schemas.table(
-        equipment_id=TEXT, window_start=MOMENT, window_end=MOMENT, errors=COUNT, sensors=COUNT
-    )
-
-    def __init__(self, spark: SparkSession, path: str, pairs: DataFrame, min_errors: int = 20):
-        super().__init__(spark, path)
-        self._pairs = pairs
+    name = "burst_alerts"
+    output_mode = "update"
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        pairs: DataFrame,
+        lines_so_far: DataFrame,
+        min_errors: int = 20,
+    ):
+        super().__init__(spark, root)
+        self._carriers = Lookup(pairs.where("equipment_id IS NOT NULL"), "sensor_id")
+        self._skewed_like = parse_log(lines_so_far)
         self._min_errors = min_errors
-        self._counts = MonthlyTable(spark, f"{path}/counts", self._COUNTS, "quarter")
-        self._alerts = MonthlyTable(
-            spark, f"{path}/alerts", self._ALERTS, "window_start", _highest(_WINDOW)
-        )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        quarter = slot_start(slot_of("created_at_dt", ALERT_STEP), ALERT_STEP)
-        return parse_log(stream).where(is_error()).select("sensor_id", quarter.alias("quarter"))
-
-    def merge(self, batch: DataFrame, label: str) -> None:
-        counts = on_equipment(batch.groupBy("sensor_id", "quarter").count(), self._pairs)
-        hour = slot_of("quarter", HOUR)
-        with cached(counts) as arrived:
-            hours_around = F.explode(F.sequence(hour - 1, hour + 1)).alias("hour")
-            touched = arrived.select("equipment_id", hours_around).distinct()
-            nearby = (
-                self._counts.uncombined(_months_near(arrived, "quarter", HOUR))
-                .withColumn("hour", hour)
-                .join(touched, ["equipment_id", "hour"], "left_semi")
-            )
-            # Counts are stored last, so alerts are never made from counts that hold the batch.
-            self._alerts.merge(self._raised(arrived, nearby), label)
-            self._counts.merge(arrived, label)
-
-    def read(self) -> DataFrame:
-        return self._alerts.read()
-
-    def _raised(self, arrived: DataFrame, stored: DataFrame) -> DataFrame:
-        """The alerts among the windows in which counts have arrived."""
-        starts = (F.col("quarter") - ALERT_STEP * back for back in range(HOUR // ALERT_STEP))
+        quarter = slot_of("created_at_dt", ALERT_STEP).alias("quarter")
+        errors = parse_log(stream).where(is_error()).select("sensor_id", quarter)
+        starts = F.sequence(F.col("quarter") - HOUR // ALERT_STEP + 1, F.col("quarter"))
+        in_windows = self._carriers.join_to(errors, skewed_like=self._skewed_like).select(
+            "equipment_id", "sensor_id", F.explode(starts).alias("start")
+        )
+        first_of_sensor = in_windows.dropDuplicates().withColumn("is_sensor", F.lit(True))
+        window_start = slot_start(F.col("start"), ALERT_STEP)
         return (
-            arrived.withColumn("is_new", F.lit(True))
-            .unionByName(stored, allowMissingColumns=True)
-            .withColumn("window_start", F.explode(F.array(*starts)))
-            .groupBy(_WINDOW)
-            .agg(
-                F.sum("count").alias("errors"),
-                F.count_distinct("sensor_id").alias("sensors"),
-                F.bool_or("is_new").alias("changed"),
-            )
-            .where(F.col("changed") & (F.col("errors") >= self._min_errors))
-            .withColumn("window_end", F.col("window_start") + HOUR)
+            in_windows.withColumn("is_sensor", F.lit(False))
+            .union(first_of_sensor)
+            .groupBy("equipment_id", "start")
+            .agg(F.expr("count_if(NOT is_sensor) AS errors"), F.count_if("is_sensor").alias("sensors"))
+            .where(F.col("errors") >= self._min_errors)
+            .withColumns({"window_start": window_start, "window_end": window_start + HOUR})
         )
 
 
 class Incidents(MergingTable):
-    """Each equipment's incidents so far. Takes records; a late one can extend or join incidents.
-
-    A batch is merged with the incidents near it. Those that it changes are withdrawn by a copy of
-    opposite `sign`, in the same write that adds their successors.
-    """
+    """Each equipment's incidents so far. Takes records; a late one can extend or join incidents."""
 
-    _SCHEMA = schemas.table(
-        equipment_id=TEXT, started_at=MOMENT, ended_at=MOMENT, errors=COUNT, first_sensor=TEXT
-    )
+    name = "incidents"
 
-    def __init__(self, spark: SparkSession, path: str, pairs: DataFrame):
-        super().__init__(spark, path)
+    def __init__(self, spark: SparkSession, root: str, pairs: DataFrame):
+        super().__init__(spark, root)
         self._pairs = pairs
-        signed = schemas.table(self._SCHEMA, sign=COUNT)
-        self._incidents = MonthlyTable(spark, f"{path}/incidents", signed, "ended_at", self._net)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.where(is_error()).select("sensor_id", "log_level", "created_at_dt")
 
-    def merge(self, batch: DataFrame, label: str) -> None:
-        start, end = F.col("started_at"), F.col("ended_at")
-        with cached(incident_parts(batch, self._pairs)) as parts:
-            if not (arrived_in := _months_near(parts, "started_at", INCIDENT_GAP)):
-                return
-            months = [month for month in self._incidents.months() if month >= min(arrived_in)]
-            reach = days_from(start - INCIDENT_GAP, end + INCIDENT_GAP)
-            touched = parts.select("equipment_id", F.explode(reach).alias("day")).distinct()
-            nearby = (
-                self._incidents.uncombined(months)
-                .withColumn("day", F.explode(days_from(start, end)))
-                .join(touched, ["equipment_id", "day"], "left_semi")
-            )
-            with cached(self._net(nearby).select(self._SCHEMA.names).distinct()) as old:
-                new = merge_incidents(old.unionByName(parts)).withColumn("sign", F.lit(1))
-                changes = new.unionByName(old.withColumn("sign", F.lit(-1)))
-                self._incidents.merge(self._net(changes), label)
-
-    def read(self) -> DataFrame:
-        return self._incidents.read().select(self._SCHEMA.names)
-
-    @staticmethod
-    def _net(signed: DataFrame) -> DataFrame:
-        balance = signed.groupBy(signed.drop("sign").columns).agg(F.sum("sign").alias("sign"))
-        return balance.where("sign != 0")
+    def changes(self, batch: DataFrame, number: int) -> DataFrame:
+        return merge_incidents(incident_parts(batch, self._pairs))
 
 
 class WarnedErrors(MergingTable):
     """Errors with the warnings of their sensor in the 48 hours before, whichever arrived first.
 
-    Takes records. The distinct errors and warnings are stored. A batch has those days of a sensor
-    matched again on which it brings an error, or which one of its warnings reaches.
+    Takes records. The state store keeps, per sensor and day, the distinct times of its errors and
+    of the warnings that reach it. The days that a batch adds to are matched again.
     """
 
-    _SIGNALS = schemas.table(sensor_id=TEXT, created_at_dt=MOMENT, is_warning=FLAG)
-    _MATCHES = schemas.table(
-        sensor_id=TEXT, error_at=MOMENT, warnings=COUNT, last_warning_at=MOMENT
-    )
+    name = "warned_errors"
+    output_mode = "update"
 
-    def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path)
-        self._signals = MonthlyTable(spark, f"{path}/signals", self._SIGNALS, "created_at_dt")
-        self._matches = MonthlyTable(
-            spark, f"{path}/matches", self._MATCHES, "error_at", _highest(["sensor_id", "error_at"])
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        signals = stream.where(has_sensor() & (is_error() | is_warning())).withColumn(
+            "is_warning", is_warning()
+        )
+        return (
+            escalation.by_day(signals)
+            .groupBy(escalation.SENSOR_DAY)
+            .agg(F.collect_set(F.struct("created_at_dt", "is_warning")).alias("signals"))
+            .where("array_max(signals.is_warning) AND NOT array_min(signals.is_warning)")
         )
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.select("sensor_id", "log_level", "created_at_dt")
-
-    def merge(self, batch: DataFrame, label: str) -> None:
-        reach = escalation.WARNING_HORIZON + timedelta(days=1)
-        sensor_day = escalation.SENSOR_DAY
-        with cached(escalation.signals(batch)) as arrived:
-            stored = self._signals.uncombined(_months_near(arrived, "created_at_dt", reach))
-            old, new = escalation.by_day(stored), escalation.by_day(arrived)
-            touched = old.join(new.select(sensor_day).distinct(), sensor_day, "left_semi")
-            # One shuffle serves both to drop resent signals and to match the others.
-            days = touched.unionByName(new).repartition(*sensor_day).distinct()
-            matches = escalation.warned_errors(days)
-            run_together(
-                self.spark,
-                partial(self._matches.merge, matches, label),
-                partial(self._signals.merge, arrived, label),
-            )
-
-    def read(self) -> DataFrame:
-        return self._matches.read()
+    def changes(self, batch: DataFrame, number: int) -> DataFrame:
+        return escalation.warned_errors(batch.select(*escalation.SENSOR_DAY, F.inline("signals")))

@@ -1,4 +1,4 @@
-"""The two ways to feed a streaming table from an input table: live, or from stored deliveries."""
+"""Feeding a streaming table from the files of an input table."""
 
 import math
 from collections.abc import Callable
@@ -7,18 +7,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from faultmart.sources.folders import Folder
+from faultmart.sources.folders import Folder, escape_glob
 from faultmart.sources.inputs import INPUT_SCHEMAS, Inputs
-from faultmart.sources.partitioned import PartitionedTable
 from faultmart.streaming.base import StreamingTable
 
 # Streams the named input table into the target and returns the target's content.
 Feed = Callable[[Inputs, str, StreamingTable], DataFrame]
 
+BATCH_BYTES = 64 << 30
 
-def _reader(inputs: Inputs, name: str) -> DataStreamReader:
-    # By default Spark ignores a file that is a week older than the newest one it has read.
-    return inputs.spark.readStream.schema(INPUT_SCHEMAS[name]).option("maxFileAge", "36500d")
+_LONE_FILE_PARTS = 12
+_LONE_FILE_BATCHES = 3
+_SOURCE_NOTE = "_source"
 
 
 def follow(
@@ -26,39 +26,61 @@ def follow(
     name: str,
     target: StreamingTable,
     every: str | None = None,
-    files_per_batch: int = 1000,
+    batch_bytes: int = BATCH_BYTES,
+    trial_first: bool = False,
 ) -> DataFrame:
-    """Stream the files of the input table's folder in place, from where the last call stopped.
+    """Stream the table's files in place, from where the checkpoint says that the last call stopped.
+
+    A batch takes at most `batch_bytes`, and at most half of a table that is smaller. Spark never
+    parts a file between batches, so a table that starts as a lone file has that file's rows dealt
+    into the target's inbox. Files that join it later are read in place, and if it is replaced by a
+    longer one, the rows that are new are dealt too.
 
-    With `every`, such as "5 minutes", keep looking for new files until the stream is stopped.
+    With `every`, such as "5 minutes", keep looking for new files until the stream is stopped. With
+    `trial_first`, a new stream takes one file, stops and resumes, so that a wrong schema or a
+    checkpoint that can't be read back shows before a long backlog is begun.
     """
-    reader = _reader(inputs, name).option("maxFilesPerTrigger", files_per_batch)
-    target.consume(reader.parquet(inputs.path(name)), every)
+    table = Folder(inputs.spark, inputs.path(name))
+    inbox = Folder(inputs.spark, f"{target.path}/inbox")
+    is_new = not Folder(inputs.spark, f"{target.path}/checkpoint").exists()
+    if is_new and not inbox.has(_SOURCE_NOTE) and len(files := table.first_files(2)) == 1:
+        inbox.add_text(_SOURCE_NOTE, files[0])
+    lone_file = inbox.read_text(_SOURCE_NOTE) if inbox.has(_SOURCE_NOTE) else None
+    if lone_file:
+        _deal_new_rows(inputs, name, lone_file, inbox)
+
+    def stream(only: str) -> DataFrame:
+        limit = min(batch_bytes, table.size_of(".") // 2 or batch_bytes)
+        in_place = _reader(inputs, name, only).option("maxBytesPerTrigger", limit)
+        if not lone_file:
+            return in_place.parquet(table.path)
+        parts = math.ceil(min(len(inbox.names()) or 1, _LONE_FILE_PARTS) / _LONE_FILE_BATCHES)
+        dealt = _reader(inputs, name, only).option("maxFilesPerTrigger", parts).parquet(inbox.path)
+        if lone_file == table.path:
+            return dealt
+        is_other = F.col("_metadata.file_path") != Folder(inputs.spark, lone_file).uri
+        return dealt.unionByName(in_place.parquet(table.path).where(is_other))
+
+    if trial_first and is_new:
+        for first in (inbox if lone_file else table).first_files(1):
+            target.consume(stream(only=escape_glob(first.rpartition("/")[2])))
+    target.consume(stream(only="*"), every)
     return target.read()
 
 
-def replay(
-    inputs: Inputs, name: str, target: StreamingTable, waves: int = 2, batches_per_wave: int = 2
-) -> DataFrame:
-    """Stream stored deliveries in the order in which they came, however they are split into files.
+def _reader(inputs: Inputs, name: str, only: str) -> DataStreamReader:
+    # By default Spark ignores a file that is a week older than the newest one it has read.
+    reader = inputs.spark.readStream.schema(INPUT_SCHEMAS[name])
+    return reader.options(maxFileAge="36500d", pathGlobFilter=only)
 
-    They are copied to the target's inbox in waves, oldest first. After each wave the stream resumes
-    from its checkpoint, works off the new files in several batches and stops. Deliveries that are
-    in the inbox already are not copied again.
-    """
-    spark, rows = inputs.spark, inputs.read(name)
-    delivery = "run_date" if "run_date" in rows.columns else "partition"
-    inbox = PartitionedTable(spark, f"{target.path}/inbox", rows.schema, partition_by=delivery)
-    landed = inbox.partitions()
-    deliveries = (value for (value,) in rows.select(delivery).distinct().collect())
-    waiting = sorted(value for value in deliveries if str(value) not in landed)
-    for number in range(waves):
-        wave = waiting[len(waiting) * number // waves : len(waiting) * (number + 1) // waves]
-        inbox.replace(rows.where(F.col(delivery).isin(wave)))
-        earlier, landed = landed, inbox.partitions()
-        if landed:
-            files = sum(len(Folder(spark, landed[new]).names()) for new in landed.keys() - earlier)
-            per_batch = max(1, math.ceil(files / batches_per_wave))
-            reader = _reader(inputs, name).option("maxFilesPerTrigger", per_batch)
-            target.consume(reader.parquet(inbox.path))
-    return target.read()
+
+def _deal_new_rows(inputs: Inputs, name: str, file: str, inbox: Folder) -> None:
+    """Add those rows of the file to the inbox that it lacks, unless the file is as it last was."""
+    source = Folder(inputs.spark, file)
+    if not source.exists() or inbox.has(note := f"_dealt-{source.modified_at()}"):
+        return
+    rows = inputs.read(name).where(F.col("_metadata.file_path") == source.uri)
+    if inbox.names():
+        rows = rows.exceptAll(inputs.spark.read.schema(rows.schema).parquet(inbox.path))
+    rows.repartition(_LONE_FILE_PARTS).write.parquet(inbox.path, mode="append")
+    inbox.add_text(note, "")

@@ -1,9 +1,12 @@
-"""Streaming jobs. Each maintains a table under `<root>/streams` and returns its content.
+"""Streaming jobs. Each maintains a table under `<root>/live` and returns its content.
 
-By default a job replays the stored deliveries, stopping and resuming once on the way. Pass
-`feeds.follow` as its `feed` to take up files as they arrive. Keep to one feed per root.
+By default a job streams the input's files in place, in several batches, and ends when it has caught
+up. The next call with the same root takes up only what is new. To keep a job running, pass
+`feeds.follow` with an interval as its `feed`.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from faultmart.operators.attribution import sensor_owners
@@ -12,28 +15,27 @@ from faultmart.sources.lakehouse import storage_root
 from faultmart.sources.scratch import materialize
 from faultmart.streaming.dimension import LiveDimension
 from faultmart.streaming.errors import BurstAlerts, Incidents, WarnedErrors
-from faultmart.streaming.feeds import Feed, replay
+from faultmart.streaming.feeds import Feed, follow
 from faultmart.streaming.logs import LiveMart, LogLayers, SensorStatus, UniqueLines
 
 
-def _path(spark: SparkSession, root: str | None, name: str) -> str:
-    return f"{storage_root(spark, root)}/streams/{name}"
-
-
 def stream_log_to_silver(
-    spark: SparkSession, data_dir: str, root: str | None = None, feed: Feed = replay
+    spark: SparkSession,
+    data_dir: str,
+    root: str | None = None,
+    feed: Feed = partial(follow, trial_first=True),
 ) -> DataFrame:
     """Land, parse and validate arriving lines, each exactly once; return the sound records.
 
     This is `log_quarantine` for lines that come in all the time. Every line is appended to bronze,
-    and either to silver or to the quarantine.
+    and either to silver or to the quarantine. A new stream stops after its first file and resumes.
     """
-    layers = LogLayers(spark, _path(spark, root, "log"))
+    layers = LogLayers(spark, storage_root(spark, root))
     return feed(Inputs(spark, data_dir), "failure_log", layers).drop("etl_inserted")
 
 
 def stream_failure_mart(
-    spark: SparkSession, data_dir: str, root: str | None = None, feed: Feed = replay
+    spark: SparkSession, data_dir: str, root: str | None = None, feed: Feed = follow
 ) -> DataFrame:
     """Keep the daily failure mart up to date as lines arrive.
 
@@ -42,47 +44,47 @@ def stream_failure_mart(
     """
     inputs = Inputs(spark, data_dir)
     owners = materialize(sensor_owners(inputs.pairs, inputs.dimension))
-    return feed(inputs, "failure_log", LiveMart(spark, _path(spark, root, "mart"), owners))
+    return feed(inputs, "failure_log", LiveMart(spark, storage_root(spark, root), owners))
 
 
 def stream_dimension_history(
-    spark: SparkSession, data_dir: str, root: str | None = None, feed: Feed = replay
+    spark: SparkSession, data_dir: str, root: str | None = None, feed: Feed = follow
 ) -> DataFrame:
     """Build a type 2 dimension from snapshot rows that may arrive out of order.
 
     Unlike the batch merge it skips nothing: a late row splits the version that it falls in. After
     every batch each id has one current version.
     """
-    dimension = LiveDimension(spark, _path(spark, root, "dimension"))
+    dimension = LiveDimension(spark, storage_root(spark, root))
     return feed(Inputs(spark, data_dir), "equipment", dimension)
 
 
 def stream_drop_resent_lines(
-    spark: SparkSession, data_dir: str, root: str | None = None, feed: Feed = replay
+    spark: SparkSession, data_dir: str, root: str | None = None, feed: Feed = follow
 ) -> DataFrame:
     """Pass each line on only once, although collectors double lines and send them again.
 
     Lines are the same if their text is. They are remembered for good, since a copy can come at any
     time.
     """
-    lines = UniqueLines(spark, _path(spark, root, "unique_lines"))
+    lines = UniqueLines(spark, storage_root(spark, root))
     return feed(Inputs(spark, data_dir), "failure_log", lines)
 
 
 def stream_sensor_status(
-    spark: SparkSession, data_dir: str, root: str | None = None, feed: Feed = replay
+    spark: SparkSession, data_dir: str, root: str | None = None, feed: Feed = follow
 ) -> DataFrame:
     """Keep a live table of each sensor's failure count and latest record.
 
     It is the table behind a status board. A late record is counted but doesn't displace a newer
     one.
     """
-    status = SensorStatus(spark, _path(spark, root, "sensor_status"))
+    status = SensorStatus(spark, storage_root(spark, root))
     return feed(Inputs(spark, data_dir), "failure_log", status)
 
 
 def stream_error_burst_alerts(
-    spark: SparkSession, data_dir: str, root: str | None = None, feed: Feed = replay
+    spark: SparkSession, data_dir: str, root: str | None = None, feed: Feed = follow
 ) -> DataFrame:
     """Raise an alert whenever equipment logs twenty or more errors within a sliding hour.
 
@@ -90,12 +92,12 @@ def stream_error_burst_alerts(
     them. Late lines can still raise or update an alert.
     """
     inputs = Inputs(spark, data_dir)
-    alerts = BurstAlerts(spark, _path(spark, root, "burst_alerts"), materialize(inputs.pairs))
+    alerts = BurstAlerts(spark, storage_root(spark, root), inputs.pairs, inputs.lines)
     return feed(inputs, "failure_log", alerts)
 
 
 def stream_equipment_incidents(
-    spark: SparkSession, data_dir: str, root: str | None = None, feed: Feed = replay
+    spark: SparkSession, data_dir: str, root: str | None = None, feed: Feed = follow
 ) -> DataFrame:
     """Group the errors from all sensors of an equipment into incidents as records arrive.
 
@@ -103,17 +105,17 @@ def stream_equipment_incidents(
     and the rows that it outdates disappear.
     """
     inputs = Inputs(spark, data_dir)
-    incidents = Incidents(spark, _path(spark, root, "incidents"), materialize(inputs.pairs))
+    incidents = Incidents(spark, storage_root(spark, root), materialize(inputs.pairs))
     return feed(inputs, "failure_history", incidents)
 
 
 def stream_errors_after_warning(
-    spark: SparkSession, data_dir: str, root: str | None = None, feed: Feed = replay
+    spark: SparkSession, data_dir: str, root: str | None = None, feed: Feed = follow
 ) -> DataFrame:
     """Match arriving errors with the warnings that their sensor gave in the two days before.
 
     It shows which errors were announced, by how many warnings and how recently. It doesn't matter
     whether the warning or the error arrives first.
     """
-    matches = WarnedErrors(spark, _path(spark, root, "warned_errors"))
+    matches = WarnedErrors(spark, storage_root(spark, root))
     return feed(Inputs(spark, data_dir), "failure_history", matches)

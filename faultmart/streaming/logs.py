@@ -1,121 +1,99 @@
 """Streaming tables over raw log lines."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from faultmart import schemas
 from faultmart.functions.records import has_sensor, has_time
-from faultmart.operators.log_parser import parse_log, rejected_lines, sound_records
-from faultmart.running_mart import RunningMart
-from faultmart.schemas import COUNT, MOMENT, READING, TEXT
+from faultmart.operators.log_parser import parse_log, validate_log
+from faultmart.operators.mart import mart_totals, with_means
+from faultmart.schemas import AUDIT, TEXT
 from faultmart.sources.folders import Folder
-from faultmart.sources.monthly import MonthlyTable, months_of
 from faultmart.sources.partitioned import stamped
-from faultmart.sources.scratch import cached
-from faultmart.sources.versioned import VersionedTable
 from faultmart.streaming.base import MergingTable, StreamingTable
 
 
 class LogLayers(StreamingTable):
     """Appends each line to `bronze`, and either to `silver` or to `quarantine`.
 
-    Spark's file sink records which files a batch has committed, so each line is stored just once.
+    The layers are partitions of one file sink, which records the files that each batch commits. So
+    a line is read, parsed and stored once, and a batch appears in all three at the same moment.
     """
 
+    name = "log_layers"
+    _SCHEMA = schemas.table(schemas.REJECTED_LINE, schemas.RECORD, AUDIT, layer=TEXT)
     _COLUMNS = {
         "bronze": schemas.LOG_LINE,
         "silver": schemas.RECORD,
         "quarantine": schemas.REJECTED_LINE,
     }
 
-    def writers(self, stream: DataFrame) -> list[DataStreamWriter]:
-        lines = stamped(stream, F.col("run_date"))
-        layers = {
-            "bronze": lines,
-            "silver": sound_records(lines),
-            "quarantine": rejected_lines(lines),
-        }
-        return [
-            rows.select(*self._COLUMNS[layer].names, *schemas.AUDIT.names)
-            .writeStream.format("parquet")
-            .partitionBy("partition")
-            .option("path", f"{self.path}/{layer}")
-            .option("checkpointLocation", f"{self.path}/checkpoint/{layer}")
-            for layer, rows in layers.items()
-        ]
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        verdict = F.when(F.isnull("reason"), "silver").otherwise("quarantine")
+        lines = validate_log(stamped(stream, F.col("run_date")))
+        copies = lines.withColumn("layer", F.explode(F.array(F.lit("bronze"), verdict)))
+
+        def where_it_belongs(name: str) -> Column:
+            layers = [layer for layer, columns in self._COLUMNS.items() if name in columns.names]
+            return F.when(F.col("layer").isin(layers), F.col(name)).alias(name)
+
+        content = map(where_it_belongs, [*schemas.REJECTED_LINE.names, *schemas.RECORD.names])
+        return copies.select(*content, *AUDIT.names, "layer")
+
+    def sink(self, writer: DataStreamWriter) -> DataStreamWriter:
+        files = writer.format("parquet").option("path", f"{self.path}/rows")
+        return files.partitionBy("layer", "partition")
 
     def read(self, layer: str = "silver") -> DataFrame:
-        schema = schemas.table(self._COLUMNS[layer], schemas.AUDIT)
-        folder = Folder(self.spark, f"{self.path}/{layer}")
+        folder, columns = Folder(self.spark, f"{self.path}/rows"), self._COLUMNS[layer]
         if not folder.names():
-            return schemas.empty(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(folder.path)
+            return schemas.empty(self.spark, schemas.table(columns, AUDIT))
+        rows = self.spark.read.schema(self._SCHEMA).parquet(folder.path)
+        return rows.where(F.col("layer") == layer).select(*columns.names, *AUDIT.names)
 
 
-class LiveMart(MergingTable):
-    """The daily failure mart over all lines so far, for a fixed set of `sensor_owners`."""
-
-    def __init__(self, spark: SparkSession, path: str, owners: DataFrame):
-        super().__init__(spark, path)
-        self._owners = owners
-        self._mart = RunningMart(spark, f"{path}/mart")
+class UniqueLines(MergingTable):
+    """Each distinct line once, however long after the first copy another arrives.
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return parse_log(stream).select(schemas.RECORD.names)
+    The state store holds the times of the first and the last batch that brought a line, and the
+    line is new where they are equal. Unlike `dropDuplicates`, this merges copies before the shuffle,
+    so a flood of one line doesn't end up in one task.
+    """
 
-    def merge(self, batch: DataFrame, label: str) -> None:
-        self._mart.merge(batch, self._owners, label)
+    name = "unique_lines"
+    output_mode = "update"
 
-    def read(self) -> DataFrame:
-        return self._mart.read()
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        lines = stream.select("value", F.current_timestamp().alias("batch_time"))
+        seen = lines.groupBy("value").agg(F.expr("min(batch_time) = max(batch_time) AS is_new"))
+        return parse_log(seen.where("is_new"))
 
 
-class UniqueLines(MergingTable):
-    """Each distinct line once, however long after the first copy another arrives.
+class LiveMart(MergingTable):
+    """The daily failure mart over all lines so far, for a fixed set of `sensor_owners`."""
 
-    Copies of a line name the same time, so a batch is compared only with its own event months.
-    """
+    name = "live_failure_mart"
 
-    _SCHEMA = schemas.table(value=TEXT, created_at_dt=MOMENT, sensor_id=TEXT)
+    def __init__(self, spark: SparkSession, root: str, owners: DataFrame):
+        super().__init__(spark, root)
+        self._owners = owners
 
-    def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path)
-        self._lines = MonthlyTable(spark, f"{path}/lines", self._SCHEMA, "created_at_dt")
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return parse_log(stream).select(schemas.RECORD.names)
 
-    def merge(self, batch: DataFrame, label: str) -> None:
-        distinct = parse_log(batch.select("value").distinct()).select(self._SCHEMA.names)
-        with cached(distinct) as lines:
-            seen = self._lines.uncombined(months_of(lines, "created_at_dt"))
-            # An anti join alone would shuffle the stored lines, however small the batch.
-            resent = seen.join(lines, "value", "left_semi")
-            self._lines.merge(lines.join(resent, "value", "left_anti"), label)
+    def changes(self, batch: DataFrame, number: int) -> DataFrame:
+        return with_means(mart_totals(batch, self._owners))
 
     def read(self) -> DataFrame:
-        return self._lines.read()
+        return super().read().select(schemas.MART.names)
 
 
 class SensorStatus(MergingTable):
-    """Each sensor's number of failures and its latest record.
-
-    The state is one row per sensor, so it is left to Spark's state store. The table takes the rows
-    that each batch has changed.
-    """
+    """Each sensor's number of failures and its latest record; a batch upserts the rows it changes."""
 
+    name = "sensor_status"
     output_mode = "update"
-    _SCHEMA = schemas.table(
-        sensor_id=TEXT,
-        failures=COUNT,
-        first_seen=MOMENT,
-        last_seen=MOMENT,
-        last_level=TEXT,
-        last_temperature=READING,
-        last_vibration=READING,
-    )
-
-    def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path)
-        self._status = VersionedTable(spark, f"{path}/status", self._SCHEMA)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         record = F.struct(
@@ -135,9 +113,3 @@ class SensorStatus(MergingTable):
             )
             .select("sensor_id", "failures", "first_seen", "latest.*")
         )
-
-    def merge(self, batch: DataFrame, label: str) -> None:
-        self._status.upsert(batch, ["sensor_id"], label)
-
-    def read(self) -> DataFrame:
-        return self._status.read()

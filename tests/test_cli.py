@@ -50,14 +50,18 @@ def test_job_takes_only_its_own_options(spark, run, small_dir, tmp_path):
         run("job", "failures_by_level", "--inputs", small_dir, "--years", 2020)
 
 
-def test_follow_takes_up_only_the_files_that_are_new(spark, run, tmp_path):
-    status = SensorStatus(spark, str(tmp_path / "lake/streams/sensor_status"))
+def test_follow_takes_up_only_the_files_that_are_new(spark, run, tmp_path, database):
+    status = SensorStatus(spark, str(tmp_path / "lake"))
     for delivered in (1, 2):
         arriving = frame(spark, "failure_log", [(line(), day("2020-10-01"))])
         arriving.write.parquet(str(tmp_path / "failure_log.parquet"), mode="append")
         run("follow", "stream_sensor_status", "--inputs", tmp_path, "--root", tmp_path / "lake")
         assert_rows(status.read().select("sensor_id", "failures"), [("1", delivered)])
 
+    lake = ["--root", tmp_path / "lake", "--database", database]
+    run("compact", "sensor_status", *lake)
+    assert "|2000 " in run("sql", f"SELECT 1000 * failures FROM {database}.sensor_status", *lake)
+
 
 def test_jobs_are_listed_with_their_purpose(run):
     listed = dict(entry.split(maxsplit=1) for entry in run("jobs").splitlines())

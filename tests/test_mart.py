@@ -7,11 +7,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from faultmart.analytics import reports
+from faultmart.live_tables import live_table
 from faultmart.operators import mart
 from faultmart.operators.attribution import sensor_owners
 from faultmart.operators.point_in_time import failure_mart_as_of
 from faultmart.plans import reports as report_jobs
-from faultmart.running_mart import RunningMart
 from faultmart.schemas import DIMENSION, MART
 from faultmart.sources.inputs import Inputs
 from faultmart.sources.scratch import materialize
@@ -89,14 +89,14 @@ def test_years_restrict_the_mart_and_reach_the_scan(inputs, whole_mart):
 
 
 def test_running_mart_equals_the_mart_built_at_once(spark, inputs, whole_mart, tmp_path):
-    running = RunningMart(spark, str(tmp_path))
+    running = live_table(spark, str(tmp_path), "running_failure_mart")
     owners = sensor_owners(inputs.pairs, inputs.dimension)
     early = F.col("partition") < "2020-04-01"
     for label, part in (("late", ~early), ("early", early), ("late", ~early)):
-        running.merge(inputs.history.where(part), owners, label)
-    assert_rows(running.read(), rows_of(whole_mart))
-    running.table.compact()
-    assert_rows(running.read(), rows_of(whole_mart))
+        running.append(mart.with_means(mart.mart_totals(inputs.history.where(part), owners)), label)
+    assert_rows(running.read().select(MART.names), rows_of(whole_mart))
+    running.compact()
+    assert_rows(running.read().select(MART.names), rows_of(whole_mart))
 
 
 @pytest.mark.parametrize("limit", [128, 15], ids=["short histories", "some long histories"])

@@ -1,18 +1,17 @@
 """Streaming tables: a stop at the worst moment and any order of arrival give the batch result."""
 
-import threading
 from concurrent.futures import ThreadPoolExecutor
-from functools import partial
+from pathlib import Path
 from random import Random
 from time import monotonic, sleep
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from faultmart.definitions import sql_definitions
-from faultmart.sources import monthly
+from faultmart.sources.appended import AppendedTable
 from faultmart.sources.inputs import Inputs
-from faultmart.sources.versions import Versions
 from faultmart.streaming import jobs
 from faultmart.streaming.dimension import LiveDimension
 from faultmart.streaming.errors import BurstAlerts, Incidents
@@ -23,6 +22,10 @@ from tests.builders import at, day, frame, history, line, pairs, record, write_i
 from tests.comparison import assert_matches_sql, assert_rows, rows_of, sql_rows
 
 
+def batches_under(root: Path) -> int:
+    return len(list(root.glob("live/*/checkpoint/commits/[0-9]*")))
+
+
 @pytest.fixture(scope="module")
 def unordered_dir(tmp_path_factory) -> str:
     """Input tables of three files each, over which the rows are spread at random."""
@@ -48,29 +51,53 @@ def unordered_dir(tmp_path_factory) -> str:
     ],
 )
 def test_batch_stored_before_a_stop_counts_once(spark, unordered_dir, tmp_path, monkeypatch, job):
-    add, stopped = Versions.add, threading.Event()
+    append = AppendedTable.append
 
-    def add_then_stop(versions, folders, label, after):
-        add(versions, folders, label, after)
-        if label == "batch-1" and not stopped.is_set():
-            stopped.set()
+    def append_then_stop(table, rows, label):
+        append(table, rows, label)
+        if label == "1":
             raise TimeoutError("stopped before the checkpoint")
 
-    monkeypatch.setattr(Versions, "add", add_then_stop)
-    monkeypatch.setattr(monthly, "MAX_FOLDERS", 2)
-    run = partial(job, spark, unordered_dir, str(tmp_path), partial(follow, files_per_batch=1))
+    monkeypatch.setattr(AppendedTable, "append", append_then_stop)
     with pytest.raises(StreamingQueryException, match="stopped before the checkpoint"):
-        run()
-    result = run()
-    assert not result.isEmpty()
+        job(spark, unordered_dir, str(tmp_path))
+    result = job(spark, unordered_dir, str(tmp_path))
+    assert not result.isEmpty() and batches_under(tmp_path) == 3
+    assert not list(tmp_path.glob("live/*/inbox"))
     assert_matches_sql(result, sql_definitions()[job.__name__], unordered_dir)
 
 
+def test_lone_file_takes_several_batches_with_a_stop_and_may_grow(spark, tmp_path, monkeypatch):
+    def deliver(name: str, count: int) -> None:
+        rows = [(line(), day("2020-10-01"))] * count
+        pq.write_table(frame(spark, "failure_log", rows).toArrow(), table / name)
+
+    def load() -> int:
+        return jobs.stream_log_to_silver(spark, str(table.parent), str(tmp_path)).count()
+
+    consume, batches_at_start = LogLayers.consume, []
+
+    def noting_starts(layers, *arguments):
+        batches_at_start.append(batches_under(tmp_path))
+        consume(layers, *arguments)
+
+    monkeypatch.setattr(LogLayers, "consume", noting_starts)
+    table = tmp_path / "new inputs/failure_log.parquet"
+    table.mkdir(parents=True)
+    deliver("first.parquet", 6)
+    assert load() == 6
+    assert 0 == batches_at_start[0] < batches_at_start[1] < batches_under(tmp_path) - 1
+    deliver("first.parquet", 10)
+    assert load() == 10
+    deliver("second.parquet", 3)
+    assert load() == load() == 13
+
+
 def test_each_line_lands_once_in_bronze_and_in_silver_or_quarantine(spark, awkward_dir, tmp_path):
     for _ in range(2):
         silver = jobs.stream_log_to_silver(spark, awkward_dir, str(tmp_path))
     assert_matches_sql(silver, sql_definitions()["stream_log_to_silver"], awkward_dir)
-    layers = LogLayers(spark, str(tmp_path / "streams/log"))
+    layers = LogLayers(spark, str(tmp_path))
     bronze = layers.read("bronze").selectExpr("value", "date(partition)")
     assert_rows(bronze, rows_of(Inputs(spark, awkward_dir).lines))
     quarantine = layers.read("quarantine").selectExpr("date(partition)", "value", "reason")
@@ -102,35 +129,43 @@ def test_following_goes_on_until_it_is_stopped(spark, tmp_path):
     assert following.result().count() == 2
 
 
-def test_late_record_joins_two_incidents_across_months(spark, tmp_path):
+def test_late_record_joins_two_incidents(spark, tmp_path):
     before, between, behind = map(at, ["2020-07-31 23:30", "2020-08-01 00:00", "2020-08-01 00:30"])
     table = Incidents(spark, str(tmp_path), pairs(spark, ("a", "1"), ("a", "2")))
-    table.merge(history(spark, [record(before, "2"), record(behind, "1")]), "first")
+    table.merge(history(spark, [record(before, "2"), record(behind, "1")]), 0)
     assert_rows(table.read(), [("a", before, before, 1, "2"), ("a", behind, behind, 1, "1")])
-    table.merge(history(spark, [record(between, "1")]), "late")
+    table.merge(history(spark, [record(between, "1")]), 1)
     assert_rows(table.read(), [("a", before, behind, 3, "2")])
 
 
-def test_late_line_raises_and_then_updates_an_alert(spark, tmp_path):
-    def arrive(time: str, sensor: str) -> None:
-        batch = frame(spark, "failure_log", [(line(time, sensor), day("2020-10-01"))])
-        table.merge(table.prepare(batch), label=time)
+def test_late_line_raises_and_then_updates_an_alert_without_rewriting_others(spark, tmp_path):
+    def arrive(*lines: str) -> None:
+        batch = frame(spark, "failure_log", [(text, day("2020-10-01")) for text in lines])
+        batch.coalesce(1).write.parquet(inputs.path("failure_log"), mode="append")
+        follow(inputs, "failure_log", table)
 
-    table = BurstAlerts(spark, str(tmp_path), pairs(spark, ("a", "1"), ("a", "2")), min_errors=2)
+    inputs = Inputs(spark, write_inputs(tmp_path / "inputs", files=0))
+    listed = pairs(spark, ("a", "1"), ("a", "2"), ("b", "3"))
+    table = BurstAlerts(spark, str(tmp_path), listed, inputs.lines, min_errors=2)
     window = ("a", at("2020-07-31 23:15"), at("2020-08-01 00:15"))
-    arrive("2020-8-1 0:14:59", "1")
-    assert_rows(table.read(), [])
-    arrive("2020-7-31 23:15:0", "1")
-    assert_rows(table.read(), [(*window, 2, 1)])
-    arrive("2020-7-31 23:29:59", "2")
+    arrive(line("2020-8-1 0:14:59", "1"), line(sensor="3"), line(sensor="3"))
+    assert_rows(table.read().select("equipment_id"), [("b",)] * 4)
+    arrive(line("2020-7-31 23:15:0", "1"))
+    [second_batch] = tmp_path.glob("live/burst_alerts/*/batch=1")
+    assert_rows(spark.read.parquet(str(second_batch)), [(*window, 2, 1)])
+    arrive(line("2020-7-31 23:29:59", "2"))
     assert_rows(table.read().where("errors > 2"), [(*window, 3, 2)])
-    assert table.read().count() == 4
+    assert table.read().count() == 8
 
 
-def test_dimension_has_one_current_row_per_id_after_every_batch(spark, tmp_path):
-    table = LiveDimension(spark, str(tmp_path))
+def test_dimension_has_one_current_row_per_id_after_every_batch_and_keeps_no_scratch(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
+    session.conf.set("spark.checkpoint.dir", str(tmp_path / "scratch"))
+    table = LiveDimension(session, str(tmp_path))
     for number, (month, current) in enumerate([("02", "02"), ("04", "04"), ("03", "04")]):
         row = ("1", month, "A", at(f"2020-{month}-01"), day("2020-08-01"))
-        table.merge(frame(spark, "equipment", [row]), label=month)
+        table.merge(frame(session, "equipment", [row]), number)
         assert table.read().count() == number + 1
         assert_rows(table.read().where("current").select("name"), [(current,)])
+        assert not list((tmp_path / "scratch").iterdir())

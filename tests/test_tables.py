@@ -11,14 +11,14 @@ from pyspark.sql import functions as F
 from faultmart import schemas
 from faultmart.operators.upsert import upserted
 from faultmart.schemas import COUNT, DAY, TEXT
-from faultmart.sources import monthly
-from faultmart.sources.monthly import MonthlyTable
+from faultmart.sources.appended import AppendedTable
+from faultmart.sources.catalog import CatalogEntry, create_database
 from faultmart.sources.partitioned import PartitionedTable
-from faultmart.sources.scratch import materialize
+from faultmart.sources.scratch import materialize, scratch_scope
 from faultmart.sources.versioned import VersionedTable
 from faultmart.sources.versions import ConcurrentWriteError
 from tests.builders import day, frame
-from tests.comparison import assert_balanced, assert_rows, plan_of, rows_of
+from tests.comparison import assert_balanced, assert_rows, rows_of
 
 KEYED = schemas.table(a=TEXT, b=TEXT, amount=COUNT)
 DAILY = schemas.table(day=DAY, amount=COUNT)
@@ -138,48 +138,55 @@ def test_upsert_spreads_rows_without_a_key(spark_at_scale):
     assert_balanced(merged)
 
 
-class TestMonthlyTable:
+class TestAppendedTable:
     AUGUST, SEPTEMBER = day("2020-08-31"), day("2020-09-01")
+    MERGED = [(AUGUST, 11), (SEPTEMBER, 2), (None, 33)]
 
     @pytest.fixture
-    def table(self, spark, tmp_path) -> MonthlyTable:
-        def add_up(rows: DataFrame) -> DataFrame:
-            return rows.groupBy("day").agg(F.sum("amount").alias("amount"))
-
-        table = MonthlyTable(spark, str(tmp_path), DAILY, "day", add_up)
-        table.merge(frame(spark, DAILY, [(self.AUGUST, 1), (self.SEPTEMBER, 2), (None, 3)]), "one")
+    def table(self, spark, tmp_path, database) -> AppendedTable:
+        create_database(spark, database, str(tmp_path / "database"))
+        view = "SELECT day, sum(amount) AS amount FROM {rows} GROUP BY day"
+        entry = CatalogEntry(spark, database, "daily")
+        table = AppendedTable(spark, str(tmp_path / "daily"), DAILY, view, entry)
+        assert table.read().isEmpty()
+        table.append(frame(spark, DAILY, [(self.AUGUST, 1), (self.SEPTEMBER, 2), (None, 3)]), "1")
+        table.register()
         return table
 
-    @pytest.mark.parametrize(
-        ("limits", "files"), [({}, 2), ({"REWRITE_BYTES": 1}, 1), ({"MAX_FOLDERS": 1}, 1)]
-    )
-    def test_merge_touches_only_its_own_months(self, spark, table, monkeypatch, limits, files):
-        for name, value in limits.items():
-            monkeypatch.setattr(monthly, name, value)
-        untouched = table.uncombined(["2020-09"]).inputFiles()
+    def append_late_rows(self, table: AppendedTable) -> None:
+        table.append(frame(table.spark, DAILY, [(self.AUGUST, 10), (None, 30)]), "2020-10-01")
+
+    def test_batch_counts_once_and_sql_sees_it_at_once(self, spark, table):
+        untouched = set(table.read().inputFiles())
         for _ in range(2):
-            table.merge(frame(spark, DAILY, [(self.AUGUST, 10), (None, 30)]), "two")
-        assert_rows(table.read(), [(self.AUGUST, 11), (self.SEPTEMBER, 2), (None, 33)])
-        assert table.months() == ["2020-08", "2020-09", "unknown"]
-        assert table.uncombined(["2020-09"]).inputFiles() == untouched
-        assert len(table.uncombined(["2020-08"]).inputFiles()) == files
-
-    def test_many_small_additions_are_gathered_without_the_bulk(self, spark, tmp_path, monkeypatch):
-        monkeypatch.setattr(monthly, "MAX_FOLDERS", 3)
-        table = MonthlyTable(spark, str(tmp_path), DAILY, "day")
-        table.merge(frame(spark, DAILY, [(self.AUGUST, n) for n in range(5000)]), "bulk")
-        bulk = set(table.read().inputFiles())
-        for label in "abc":
-            table.merge(frame(spark, DAILY, [(self.AUGUST, 0)]), label)
-        assert len(set(table.read().inputFiles()) ^ bulk) == 1
-        assert table.read().count() == 5003
-
-    def test_compacted_table_is_read_without_a_shuffle(self, spark, table):
-        table.merge(frame(spark, DAILY, [(self.AUGUST, 10)]), "two")
-        before = rows_of(table.read())
+            self.append_late_rows(table)
+        assert_rows(table.read(), self.MERGED)
+        assert_rows(spark.table(table.entry.name), self.MERGED)
+        assert untouched < set(table.read().inputFiles())
+
+    def test_compacted_files_hold_each_key_once_and_old_batches_stay_known(self, spark, table):
+        self.append_late_rows(table)
         table.compact()
-        assert "Exchange" not in plan_of(table.read())
+        self.append_late_rows(table)
+        assert_rows(spark.read.parquet(*spark.table(table.entry.name).inputFiles()), self.MERGED)
+
+    def test_failed_batch_leaves_no_trace(self, spark, table):
+        before = rows_of(table.read())
+        with pytest.raises(Exception, match="disk full"):
+            table.append(failing_late(spark).withColumn("day", F.lit(self.AUGUST)), "2")
         assert_rows(table.read(), before)
+        assert not table.has("2")
+
+
+def test_scratch_of_a_scope_is_freed_when_it_ends(spark):
+    def exists(rows: DataFrame) -> bool:
+        return Path(urlparse(rows.inputFiles()[0]).path).exists()
+
+    outside = materialize(spark.range(3))
+    with scratch_scope():
+        inside = materialize(outside)
+        assert exists(inside)
+    assert exists(outside) and not exists(inside)
 
 
 def test_intermediate_results_go_to_the_shared_checkpoint_folder(spark, tmp_path):
