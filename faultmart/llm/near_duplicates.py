@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from faultmart.llm.blocking import PAGE_SIZE, block_masks, candidate_tiles
+from faultmart.llm.selection import by_ids
 from faultmart.llm.texts import flat_bytes, offsets_of, sliced_function, split_words, whole_text
 from faultmart.operators.components import connected_components
 from faultmart.operators.joins import Lookup
@@ -137,10 +138,10 @@ def keep_first_of_groups(docs: DataFrame, groups: DataFrame) -> DataFrame:
         .where("NOT stays OR rows > 1")
     )
     packed = docs.select("doc_id", "text", F.struct("*").alias("document"))
-    kept = packed.join(unusual, "doc_id", "left_anti")
+    kept = by_ids(packed, unusual, "left_anti")
     repeated = unusual.where("stays")
     if not repeated.isEmpty():
         copy = F.row_number().over(Window.partitionBy("doc_id", "text").orderBy(F.to_json("document")))
-        once = packed.join(repeated, "doc_id", "left_semi").withColumn("copy", copy)
+        once = by_ids(packed, repeated, "left_semi").withColumn("copy", copy)
         kept = kept.union(once.where("copy = 1").drop("copy"))
     return kept.select("document.*")
