@@ -1,8 +1,9 @@
 """Predictions of coming failures from the records before a cutoff, which is a day's first instant.
 
-Training examples come from stepping back whole weeks from the cutoff: features look at the time
-before such an origin, and labels at the time from it to the cutoff. Each result also shows what
-really happened, as far as the records tell; nothing else uses records from the cutoff on.
+Training examples come from every week before the cutoff in which the fleet logged anything: features
+look at the time before the week's start, its origin, and labels at the time from there to the cutoff.
+Each result also shows what really happened, as far as the records tell; nothing else uses records
+from the cutoff on.
 """
 
 import math
@@ -12,7 +13,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import AFTSurvivalRegression, GeneralizedLinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from faultmart.analytics.patterns import failing_days
@@ -23,7 +24,6 @@ from faultmart.schemas import MOMENT
 from faultmart.sources.scratch import materialize
 
 WEEK = 7
-TRAINING_WEEKS = 8
 
 _SECONDS_PER_DAY = 86_400
 _ONE_MINUTE = 60 / _SECONDS_PER_DAY
@@ -33,17 +33,39 @@ def _midnight(day: date) -> Column:
     return F.lit(day.isoformat()).cast(MOMENT)
 
 
-def _seen_from_origins(days: DataFrame, key: str, cutoff: date) -> DataFrame:
-    """Each daily row once per origin, `weeks_back` from the cutoff; `age` is 1 on the day before.
+def _in_weeks(days: DataFrame, cutoff: date) -> DataFrame:
+    """Add each day's `age` and `week`, which are both 1 on the day before the cutoff."""
+    aged = days.withColumn("age", F.datediff(F.lit(cutoff), "day"))
+    return aged.withColumn("week", F.ceil(F.col("age") / WEEK))
 
-    Rows are shuffled by key before they are multiplied, so aggregating them shuffles no more.
+
+def _oldest_first(key: str) -> WindowSpec:
+    """A key's weeks in order; the calendar bounds their number."""
+    return Window.partitionBy(key).orderBy(F.desc("week"))
+
+
+def _at_origins(
+    weeks: DataFrame, key: str, half_lives: dict[str, float], **windowed: Column
+) -> DataFrame:
+    """For each origin, `weeks_back` from the cutoff, the key's last `week` with records before it.
+
+    The named `_faded_sum` columns then cover the key's whole past, faded to the origin. They are
+    running sums, so the work grows with the number of origins and not with its square.
     """
-    weeks_back = F.explode(F.sequence(F.lit(0), F.lit(TRAINING_WEEKS)))
+    weeks = materialize(weeks)
+    origins = weeks.select(F.array_append(F.collect_set("week"), F.lit(0).cast("long"))).scalar()
+    running = {name: F.sum(name).over(_oldest_first(key)) for name in half_lives}
+    next_week = F.lead("week", 1, 0).over(_oldest_first(key))
+    own = F.filter("origins", lambda origin: origin.between(F.col("next_week"), F.col("week") - 1))
+    faded = {
+        name: F.zeroifnull(F.try_divide(name, F.pow(0.5, F.col("weeks_back") * WEEK / half_life)))
+        for name, half_life in half_lives.items()
+    }
     return (
-        days.repartition(key)
-        .withColumn("weeks_back", weeks_back)
-        .withColumn("origin", F.date_sub(F.lit(cutoff), F.col("weeks_back") * WEEK))
-        .withColumn("age", F.datediff("origin", "day"))
+        weeks.withColumns(running | windowed | {"next_week": next_week})
+        .withColumn("origins", origins)
+        .withColumn("weeks_back", F.explode(own))
+        .withColumns(faded)
     )
 
 
@@ -65,7 +87,8 @@ def _with_prior(examples: DataFrame, features: list[str], outcomes: list[dict])
 _SENSOR_FEATURES = ["slow_rate", "fast_rate", "just_failed", "open_warning", "equipment_rate"]
 
 
-def _sensor_examples(records: DataFrame, pairs: DataFrame, cutoff: date) -> DataFrame:
+def sensor_examples(records: DataFrame, pairs: DataFrame, cutoff: date) -> DataFrame:
+    """Each known sensor's features at each origin, and as `label` whether it failed that week."""
     time = F.col("created_at_dt")
     days = (
         records.where(has_sensor() & (time < _midnight(cutoff)))
@@ -76,22 +99,38 @@ def _sensor_examples(records: DataFrame, pairs: DataFrame, cutoff: date) -> Data
             F.max(F.when(is_warning(), time)).alias("last_warning"),
         )
     )
-    age, had_error = F.col("age"), F.col("last_error").isNotNull()
-    last_error = F.max(F.when(age > 0, F.col("last_error")))
-    fresh_warning = F.max(F.when(age.between(1, 2), F.col("last_warning")))
-    unanswered = fresh_warning.isNotNull() & (last_error.isNull() | (last_error < fresh_warning))
-    sensors = materialize(
-        _seen_from_origins(days, "sensor_id", cutoff)
-        .groupBy("sensor_id", "weeks_back")
+    had_error = F.col("last_error").isNotNull()
+    fresh_warning = F.max(F.when((F.col("age") % WEEK).between(1, 2), F.col("last_warning")))
+    unanswered = F.coalesce(F.max("last_error") < fresh_warning, fresh_warning.isNotNull())
+    half_lives = {"slow_rate": 180, "fast_rate": 30, "just_failed": 2}
+    weeks = (
+        _in_weeks(days, cutoff)
+        .groupBy("sensor_id", "week")
         .agg(
-            F.sum(F.when(age > 0, F.col("failures"))).alias("past_failures"),
-            F.log1p(_faded_sum(had_error.cast("int"), 180)).alias("slow_rate"),
-            F.log1p(_faded_sum(had_error.cast("int"), 30)).alias("fast_rate"),
-            _faded_sum(had_error.cast("int"), 1).alias("just_failed"),
-            unanswered.cast("double").alias("open_warning"),
-            F.bool_or(had_error & age.between(1 - WEEK, 0)).cast("double").alias("label"),
+            F.sum("failures").alias("failures"),
+            F.bool_or(had_error).alias("failed"),
+            unanswered.alias("unanswered"),
+            *(_faded_sum(had_error.cast("int"), h).alias(name) for name, h in half_lives.items()),
+        )
+    )
+    origins = _at_origins(
+        weeks,
+        "sensor_id",
+        half_lives,
+        past_failures=F.sum("failures").over(_oldest_first("sensor_id")),
+        fails_next=F.lead("failed", 1, False).over(_oldest_first("sensor_id")),
+    )
+    sensors = materialize(
+        origins.selectExpr(
+            "sensor_id",
+            "weeks_back",
+            "past_failures",
+            "log1p(slow_rate) AS slow_rate",
+            "log1p(fast_rate) AS fast_rate",
+            "just_failed",
+            "double(unanswered AND week = weeks_back + 1) AS open_warning",
+            "double(fails_next AND next_week = weeks_back) AS label",
         )
-        .where("past_failures IS NOT NULL")
     )
     equipment = (
         on_equipment(sensors, pairs)
@@ -115,7 +154,7 @@ def sensor_risk(records: DataFrame, pairs: DataFrame, cutoff: date, model_path:
     unanswered warning, and the state of its equipment. It is saved to `model_path`, which must be
     new, and the saved model does the scoring.
     """
-    examples = materialize(_sensor_examples(records, pairs, cutoff))
+    examples = materialize(sensor_examples(records, pairs, cutoff))
     training = _with_prior(
         examples.where("weeks_back > 0"), _SENSOR_FEATURES, [{"label": 0.0}, {"label": 1.0}]
     )
@@ -186,19 +225,18 @@ def daily_forecast(
     )
 
 
-def time_to_next_error(
-    records: DataFrame, pairs: DataFrame, cutoff: date, horizon: int = 28
-) -> DataFrame:
-    """The days from the cutoff to each equipment's next error, up to the horizon.
+_EQUIPMENT_HALF_LIVES = {"slow_rate": 120, "fast_rate": 20}
 
-    `predicted_days` is the median of a Weibull survival regression on the equipment's rates of
-    hours with errors. `actual_days` is `censored` at the horizon if no error came before it.
+
+def waiting_examples(records: DataFrame, pairs: DataFrame, cutoff: date, horizon: int) -> DataFrame:
+    """Each known equipment's features at each origin, and as `label` the days to its next error.
+
+    Where none `happened` within the horizon and before the cutoff, it is the days watched.
     """
-    time, age = F.col("created_at_dt"), F.col("age")
-    errors = records.where(is_error())
+    time = F.col("created_at_dt")
     hour_bit = F.expr("shiftleft(1, hour(created_at_dt))")
     sensor_days = (
-        errors.where(time < _midnight(cutoff))
+        records.where(is_error() & (time < _midnight(cutoff)))
         .groupBy("sensor_id", day_of("created_at_dt").alias("day"))
         .agg(F.min(time).alias("first_at"), F.bit_or(hour_bit).alias("hours"))
     )
@@ -207,29 +245,43 @@ def time_to_next_error(
         .groupBy("equipment_id", "day")
         .agg(F.min("first_at").alias("first_at"), F.bit_count(F.bit_or("hours")).alias("hours"))
     )
-    half_lives = {"slow_rate": 120, "fast_rate": 20}
-    wait = seconds_between(F.col("origin").cast(MOMENT), F.col("first_at")) / _SECONDS_PER_DAY
-    next_error = F.min(F.when(age.between(1 - horizon, 0), wait))
-    watched = F.least(F.col("weeks_back") * WEEK, F.lit(horizon))
-    examples = materialize(
-        _seen_from_origins(days, "equipment_id", cutoff)
-        .groupBy("equipment_id", "weeks_back")
-        .agg(
-            F.max(age).alias("known_days"),
-            *(F.log1p(_faded_sum(F.col("hours"), h)).alias(name) for name, h in half_lives.items()),
-            F.greatest(F.coalesce(next_error, watched), F.lit(_ONE_MINUTE)).alias("label"),
-            next_error.isNotNull().cast("double").alias("happened"),
-        )
-        .where("known_days > 0")
+    rates = (_faded_sum(F.col("hours"), h).alias(n) for n, h in _EQUIPMENT_HALF_LIVES.items())
+    weeks = (
+        _in_weeks(days, cutoff)
+        .groupBy("equipment_id", "week")
+        .agg(F.min("first_at").alias("first_at"), *rates)
     )
+    next_at = F.lead("first_at").over(_oldest_first("equipment_id"))
+    to_cutoff = F.col("weeks_back") * WEEK
+    wait = to_cutoff - seconds_between(F.col("next_at"), _midnight(cutoff)) / _SECONDS_PER_DAY
+    return _at_origins(weeks, "equipment_id", _EQUIPMENT_HALF_LIVES, next_at=next_at).select(
+        "equipment_id",
+        "weeks_back",
+        *(F.log1p(name).alias(name) for name in _EQUIPMENT_HALF_LIVES),
+        F.greatest(F.least(wait, to_cutoff, F.lit(horizon)), F.lit(_ONE_MINUTE)).alias("label"),
+        (wait < horizon).eqNullSafe(True).cast("double").alias("happened"),
+    )
+
+
+def time_to_next_error(
+    records: DataFrame, pairs: DataFrame, cutoff: date, horizon: int = 28
+) -> DataFrame:
+    """The days from the cutoff to each equipment's next error, up to the horizon.
+
+    `predicted_days` is the median of a Weibull survival regression on the equipment's rates of
+    hours with errors. `actual_days` is `censored` at the horizon if no error came before it.
+    """
+    time, errors = F.col("created_at_dt"), records.where(is_error())
+    features = list(_EQUIPMENT_HALF_LIVES)
+    examples = materialize(waiting_examples(records, pairs, cutoff, horizon))
     prior = [{"label": horizon * math.e**power, "happened": 1.0} for power in (-1, 1)]
     stages = [
-        VectorAssembler(inputCols=list(half_lives), outputCol="features"),
+        VectorAssembler(inputCols=features, outputCol="features"),
         AFTSurvivalRegression(
             censorCol="happened", quantileProbabilities=[0.5], quantilesCol="median"
         ),
     ]
-    training = _with_prior(examples.where("weeks_back > 0"), list(half_lives), prior)
+    training = _with_prior(examples.where("weeks_back > 0"), features, prior)
     predicted = Pipeline(stages=stages).fit(training).transform(examples.where("weeks_back = 0"))
 
     in_horizon = (time >= _midnight(cutoff)) & (time < _midnight(cutoff + timedelta(days=horizon)))

@@ -1,6 +1,7 @@
 """Operating profiles: sensors clustered by the level and spread of their readings."""
 
 import math
+import warnings
 from functools import partial
 
 from pyspark.ml.clustering import KMeans, KMeansModel
@@ -16,6 +17,7 @@ from faultmart.sources.scratch import materialize
 FEATURES = ("mean_temperature", "std_temperature", "mean_vibration", "std_vibration")
 
 _TRIAL_ITERATIONS = 3
+_MAX_ITERATIONS = 500
 # A feature whose spread is below this share of its level differs only by floating-point noise.
 _NOISE = 1e-12
 
@@ -62,5 +64,7 @@ def cluster_sensors(
     )
     cost, best_seed = min((trial.summary.trainingCost, seed) for seed, trial in enumerate(trials))
     # One wild sensor can squeeze all others together, so the tolerance follows the clusters' size.
-    settled = fit(best_seed, iterations=500, tolerance=1e-3 * math.sqrt(cost / sensors))
+    settled = fit(best_seed, _MAX_ITERATIONS, tolerance=1e-3 * math.sqrt(cost / sensors))
+    if settled.summary.numIter >= _MAX_ITERATIONS:
+        warnings.warn(f"the clusters had not settled after {_MAX_ITERATIONS} rounds", stacklevel=2)
     return settled.transform(points).drop("features")

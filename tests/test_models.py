@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from faultmart.analytics.incidents import quiet_spells
+from faultmart.models import outlook
 from faultmart.models.profiles import FEATURES, cluster_sensors
 from faultmart.models.survival import weibull_fit
 from faultmart.operators.attribution import current_groups
@@ -246,3 +247,24 @@ def test_later_records_change_no_prediction(spark, awkward_dir, tmp_path, job, c
     other_dir = write_inputs(tmp_path, **tables | {"failure_history": other_future})
     expected = rows_of(job(spark, awkward_dir).select(columns))
     assert_rows(job(spark, other_dir).select(columns), expected)
+
+
+def test_labels_from_the_whole_history_reach_the_training_sets(spark):
+    days_back = {"1": [7 * 41, 7 * 40 - 2], "2": [7 * 20, 3]}
+    rows = [record(CUTOFF - timedelta(n), sensor) for sensor in days_back for n in days_back[sensor]]
+    records, listed = history(spark, rows), pairs(spark, ("a", "1"), ("b", "2"))
+
+    sensors = outlook.sensor_examples(records, listed, CUTOFF.date()).where("sensor_id = '1'")
+    ages = {origin: [n - 7 * origin for n in days_back["1"]] for origin in (40, 20, 1, 0)}
+    assert_rows(
+        sensors.select("weeks_back", "label", "fast_rate"),
+        [
+            (origin, float(origin == 40), math.log1p(sum(0.5 ** ((n - 1) / 30) for n in own if n > 0)))
+            for origin, own in ages.items()
+        ],
+    )
+    waits = outlook.waiting_examples(records, listed, CUTOFF.date(), 28).where("weeks_back > 0")
+    assert_rows(
+        waits.select("equipment_id", "weeks_back", "label", "happened"),
+        [("a", 40, 2.0, 1.0), ("a", 20, 28.0, 0.0), ("a", 1, 7.0, 0.0), ("b", 1, 4.0, 1.0)],
+    )
