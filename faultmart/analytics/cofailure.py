@@ -9,42 +9,31 @@ from faultmart.functions.clock import slot_of
 from faultmart.functions.records import is_error
 from faultmart.operators.attribution import distinct_pairs, on_equipment
 from faultmart.operators.components import both_ways, connected_components, sensor_anchors
-from faultmart.operators.joins import Lookup
+from faultmart.operators.joins import Lookup, meetings
 from faultmart.sources.scratch import materialize
 
 SLOT = timedelta(minutes=5)
 
 
-def sensor_pairs(records: DataFrame, pairs: DataFrame, min_shared: int = 3) -> DataFrame:
+def sensor_pairs(
+    records: DataFrame, pairs: DataFrame, min_shared: int = 3, block_size: int = 128
+) -> DataFrame:
     """Sensors of one equipment with errors in `min_shared` common slots, with their Jaccard index.
 
-    This is a size-aware overlap join (Deng, Tao and Li, 2018). Normally two sensors meet on a slot
-    in which both failed. Where an equipment's slots are crowded, most such meetings are chance. A
-    sensor with fewer slots than the crowd then meets its like only on two slots at once, which is
-    far rarer and still finds every qualifying pair.
+    Two sensors meet on each slot in which both failed. A crowded slot is split by `meetings`.
     """
-    if min_shared < 2:
-        raise ValueError("min_shared must be at least 2")
     slot = slot_of("created_at_dt", SLOT).alias("slot")
     slots = records.where(is_error()).select("sensor_id", slot).distinct()
     # A sensor has at most one row per five minutes here.
     sized = slots.withColumn("slots", F.count("*").over(Window.partitionBy("sensor_id")))
-    cells = materialize(on_equipment(sized.where(F.col("slots") >= min_shared), pairs))
-
-    crowds = (
-        cells.groupBy("equipment_id", "slot")
-        .count()
-        .groupBy("equipment_id")
-        .agg((F.sum(F.pow("count", 2)) / F.sum("count")).alias("crowd"))
+    cells = on_equipment(sized.where(F.col("slots") >= min_shared), pairs).select(
+        "equipment_id", "slot", F.struct("sensor_id", "slots").alias("sensor")
     )
-    crowded = Lookup(crowds.where(F.col("crowd") > min_shared), "equipment_id")
-    members = crowded.join_to(cells, "left").select(
-        "equipment_id",
-        "slot",
-        F.struct("sensor_id", "slots").alias("sensor"),
-        (F.col("slots") < F.zeroifnull("crowd")).alias("sparse"),
+    overlaps = (
+        meetings(materialize(cells), ["equipment_id", "slot"], "sensor", block_size)
+        .groupBy("equipment_id", "a", "b")
+        .agg(F.count("*").alias("shared_slots"))
     )
-    overlaps = _meet_on_slots(members).unionByName(_meet_on_two_slots(members.where("sparse")))
     either = F.col("a.slots") + F.col("b.slots") - F.col("shared_slots")
     return (
         overlaps.where(F.col("shared_slots") >= min_shared)
@@ -60,36 +49,6 @@ def sensor_pairs(records: DataFrame, pairs: DataFrame, min_shared: int = 3) -> D
     )
 
 
-def _meet_on_slots(members: DataFrame) -> DataFrame:
-    """Shared slots of the sensors `a` and `b`, of which at least one is not sparse."""
-    dense = members.where("NOT sparse").selectExpr("equipment_id", "slot", "sensor AS dense")
-    return (
-        dense.join(members, ["equipment_id", "slot"])
-        .where("sparse OR dense < sensor")
-        .groupBy(
-            "equipment_id",
-            F.least("dense", "sensor").alias("a"),
-            F.greatest("dense", "sensor").alias("b"),
-        )
-        .agg(F.count("*").alias("shared_slots"))
-    )
-
-
-def _meet_on_two_slots(sparse: DataFrame) -> DataFrame:
-    """Shared slots of the sparse sensors `a` and `b`; sharing k slots, they meet k(k-1)/2 times."""
-    signatures = (
-        sparse.groupBy("equipment_id", "sensor")
-        .agg(F.collect_list("slot").alias("own"))
-        .withColumn("first", F.explode("own"))
-        .withColumn("second", F.explode(F.filter("own", lambda slot: slot > F.col("first"))))
-    )
-    keys = ["equipment_id", "first", "second"]
-    a, b = (signatures.select(*keys, F.col("sensor").alias(side)) for side in "ab")
-    shared = F.round((1 + F.sqrt(1 + 8 * F.count("*"))) / 2).cast("long")
-    met = a.join(b, keys).where("a < b")
-    return met.groupBy("equipment_id", "a", "b").agg(shared.alias("shared_slots"))
-
-
 def sensor_clusters(records: DataFrame, pairs: DataFrame) -> DataFrame:
     """Sensors connected by chains of `sensor_pairs`; a cluster is named after its smallest id."""
     links = materialize(sensor_pairs(records, pairs).select("sensor_a", "sensor_b"))

@@ -51,6 +51,28 @@ def split_by_size(
     return large.join_to(rows, "left_anti"), large.join_to(rows, "left_semi")
 
 
+def meetings(rows: DataFrame, keys: Sequence[str], member: str, block_size: int) -> DataFrame:
+    """The keys with every two members `a < b` that share them.
+
+    The members of a crowded key are hashed into blocks of about `block_size`, and each pair of
+    blocks is joined under a key of its own. So no task has to produce a whole crowd's meetings.
+    """
+    needed = rows.groupBy(*keys).agg(F.ceil(F.count("*") / block_size).alias("_blocks"))
+    blocked = (
+        Lookup(needed.where("_blocks > 1"), *keys)
+        .join_to(rows, "left")
+        .fillna({"_blocks": 1})
+        .withColumn("_own", F.pmod(F.xxhash64(member), "_blocks"))
+        .withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1)))
+    )
+    first = blocked.selectExpr(*keys, "_own AS _a", "_other AS _b", f"{member} AS a")
+    second = blocked.selectExpr(*keys, "_other AS _a", "_own AS _b", f"{member} AS b")
+    # The join's output dwarfs its input, so its tasks mustn't be merged by their input's size.
+    tile = [*keys, "_a", "_b"]
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return first.repartition(tasks, *tile).join(second, tile).where("a < b").drop("_a", "_b")
+
+
 def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Each hot `_key` with a number of `_salts` in proportion to its size."""
     sizes = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))

@@ -12,7 +12,7 @@ from faultmart.analytics import limits
 from faultmart.definitions import sql_definitions
 from faultmart.operators import ordered
 from faultmart.operators.components import connected_components
-from faultmart.operators.joins import Lookup, broadcast_limit
+from faultmart.operators.joins import Lookup, broadcast_limit, meetings
 from faultmart.operators.ranking import exact_percentiles, histogram
 from faultmart.sources.inputs import Inputs
 from tests.builders import at, frame, reading
@@ -39,6 +39,12 @@ def test_large_lookup_is_salted(spark_at_scale, skewed, how):
     assert_balanced(joined)
 
 
+def test_meetings_of_a_crowded_key_are_spread(spark):
+    met = meetings(spark.range(400).withColumn("key", F.lit("a")), ["key"], "id", block_size=20)
+    assert met.count() == met.distinct().count() == math.comb(400, 2)
+    assert_balanced(met)
+
+
 def test_lookup_is_broadcast_only_within_the_limit(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "64k")
