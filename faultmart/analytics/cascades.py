@@ -11,7 +11,7 @@ from datetime import timedelta
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from faultmart.functions.clock import HOUR, slot_of, slot_start
@@ -19,7 +19,7 @@ from faultmart.functions.records import is_error
 from faultmart.operators.attribution import on_equipment
 from faultmart.operators.components import connected_components, sensor_anchors
 from faultmart.operators.joins import Lookup
-from faultmart.sources.scratch import materialize
+from faultmart.sources.scratch import cached, materialize
 
 DAMPING = 0.85
 REACH = timedelta(seconds=120)
@@ -46,10 +46,13 @@ def origin_rank(
     placed = parts.join_to(onsets)
     total, largest = parts.rows.agg(F.sum("onsets"), F.max("part_onsets")).fillna(0).first()
 
-    batches = math.ceil(total / _ONSETS_PER_BATCH) or 1
+    # Small parts share a batch. A part that would be a good share of one has a batch to itself.
+    own, batches = F.xxhash64("part"), math.ceil(total / _ONSETS_PER_BATCH) or 1
+    is_small = F.col("part_onsets") < _ONSETS_PER_BATCH / 10
+    batch = F.when(is_small, F.pmod(own, F.lit(batches))).otherwise(own)
     ranks = (
         placed.where(F.col("part_onsets") <= task_limit)
-        .select(*onsets.columns, F.pmod(F.xxhash64("part"), F.lit(batches)).alias("batch"))
+        .select(*onsets.columns, batch.alias("batch"))
         .groupBy("batch")
         .applyInArrow(_solver(tolerance), _RANKS)
     )
@@ -139,33 +142,54 @@ def _solver(tolerance: float) -> Callable[[pa.Table], pa.Table]:
 
 
 def _iterate_on_cluster(onsets: DataFrame, tolerance: float) -> DataFrame:
-    """The iteration of `_solver` as Spark jobs; `change` is what the score has yet to take up."""
-    score, change = F.col("score"), F.col("change")
-    sensors = materialize(
+    """The iteration of `_solver` as Spark jobs; `change` is what the score has yet to take up.
+
+    The onsets are partitioned for their two joins once. A step is one action, which writes a row
+    per sensor and measures on the way what the next step needs to know.
+    """
+    score, change, decline = F.col("score"), F.col("change"), F.col("decline")
+    measures = [
+        F.count_if(F.abs(change - decline) > (score + change) * tolerance).alias("unsettled"),
+        F.sum(F.abs(change)).alias("remaining"),
+        F.sum(change * change).alias("change_squared"),
+        F.sum(change * decline).alias("product"),
+        F.sum(decline * decline).alias("decline_squared"),
+    ]
+    sensors = (
         onsets.groupBy("sensor_id")
         .agg(F.sum("leads").alias("leads"), F.sum("follows").alias("follows"))
         .withColumns({"score": F.lit(0.0), "change": F.lit(1 - DAMPING)})
     )
-    while not sensors.where(F.abs(change) > score * tolerance).isEmpty():
-        stepped = materialize(
-            sensors.join(_passed_back(onsets, sensors), "sensor_id", "left").select(
-                *sensors.columns, (change - DAMPING * F.zeroifnull("passed")).alias("decline")
+    columns, at_last_stride = ["sensor_id", *_INSTANT], math.inf
+    with (
+        cached(onsets.where("follows > 0").select(columns).repartition("sensor_id")) as followers,
+        cached(onsets.where("leads > 0").select(columns).repartition(*_INSTANT)) as leaders,
+    ):
+        while True:
+            observation = Observation()
+            stepped = materialize(
+                sensors.join(_passed_back(followers, leaders, sensors), "sensor_id", "left")
+                .withColumn("decline", change - DAMPING * F.zeroifnull("passed"))
+                .drop("passed")
+                .observe(observation, *measures)
             )
-        )
-        stride = _stride(stepped)
-        sensors = stepped.withColumns(
-            {"score": score + change * stride, "change": change - F.col("decline") * stride}
-        ).drop("decline")
-    return sensors.withColumn("score", score + change).drop("change")
+            measured, stride = observation.get, 1.0
+            # Plain steps always converge, and they must halve what remains between two strides.
+            if measured["unsettled"] and measured["remaining"] < at_last_stride / 2:
+                stride = _stride(measured)
+                at_last_stride = at_last_stride if stride == 1 else measured["remaining"]
+            sensors = stepped.withColumns(
+                {"score": score + change * stride, "change": change - decline * stride}
+            )
+            if not measured["unsettled"]:
+                return sensors.withColumn("score", score + change).drop("change", "decline")
 
 
-def _passed_back(onsets: DataFrame, sensors: DataFrame) -> DataFrame:
+def _passed_back(followers: DataFrame, leaders: DataFrame, sensors: DataFrame) -> DataFrame:
     """Per leading sensor, the shares of its followers' `change` that are `passed` back to it."""
     shares = sensors.where("follows > 0").selectExpr("sensor_id", "change / follows AS share")
-    leaders = onsets.where("leads > 0").select("sensor_id", *_INSTANT)
     instants = (
-        onsets.where("follows > 0")
-        .join(shares, "sensor_id")
+        followers.join(shares, "sensor_id")
         .unionByName(leaders, allowMissingColumns=True)
         .groupBy(_INSTANT)
         .agg(F.sum("share").alias("share"))
@@ -175,13 +199,16 @@ def _passed_back(onsets: DataFrame, sensors: DataFrame) -> DataFrame:
     return led.groupBy("sensor_id").agg(F.sum("passed").alias("passed"))
 
 
-def _stride(stepped: DataFrame) -> float:
+def _stride(measured: dict[str, float]) -> float:
     """How many times over to take a step that makes each `change` fall by its `decline`.
 
     Once all changes shrink at about the same rate, one long stride sums that geometric series. It
-    is taken only if it leaves clearly less change than a plain step, so it can't slow the descent.
+    is taken only if it leaves clearly less change than a plain step.
     """
-    stride = stepped.selectExpr("sum(change * decline) / sum(decline * decline)").first()[0]
-    left = (F.sum(F.abs(F.col("change") - F.col("decline") * length)) for length in (stride, 1))
-    after_stride, after_step = stepped.agg(*left).first()
-    return stride if after_stride < 0.7 * after_step else 1.0
+
+    def squares_left(stride: float) -> float:
+        taken = stride * (2 * measured["product"] - stride * measured["decline_squared"])
+        return measured["change_squared"] - taken
+
+    best = measured["product"] / measured["decline_squared"]
+    return best if squares_left(best) < 0.5 * squares_left(1) else 1.0
