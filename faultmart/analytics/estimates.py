@@ -2,6 +2,7 @@
 
 import math
 from datetime import date
+from decimal import Decimal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,8 +17,8 @@ DAILY_SUMMARY = schemas.table(day=schemas.DAY, failures=schemas.COUNT, sensors=B
 
 # 2^15 registers give a standard error below 0.6% in at most 32 KiB.
 _HLL_BITS = 15
-# The rank error of a percentile is at most one part in this many.
-_PERCENTILE_ACCURACY = 2_000
+# A KLL sketch of this size misses a percentile's rank by less than 0.1% nearly always.
+_KLL_SIZE = 4_000
 # A frequent-items sketch of m counters is off by at most this many times n / m.
 _FREQUENT_ITEMS_ERROR = 3.5
 # The sketches of this many scan tasks are merged first, so that no task has to merge them all.
@@ -63,23 +64,15 @@ def monthly_percentiles(records: DataFrame) -> DataFrame:
     """Estimated fleet-wide 50th, 90th and 99th percentiles per month and measure."""
     shares = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
     dated = records.where(has_time()).withColumn("month", month_of("created_at_dt"))
-    sketch = F.percentile_approx(
-        F.col("reading").cast("double"), list(shares.values()), _PERCENTILE_ACCURACY
-    )
+    # The sketch holds whole cents, so every estimate is a real reading, however many digits it has.
+    sketch = F.kll_sketch_agg_bigint((F.col("reading") * 100).cast("long"), _KLL_SIZE)
     months = by_measure(dated, "month").groupBy("month", "measure").agg(
-        F.count("*").alias("readings"),
-        F.min("reading").alias("lowest"),
-        F.max("reading").alias("highest"),
-        sketch.alias("estimates"),
+        F.count("*").alias("readings"), sketch.alias("sketch")
     )
-    # The sketch holds doubles, which can step just outside the range of the widest decimals.
-    estimates = ((name, F.col("estimates")[index]) for index, name in enumerate(shares))
+    cents = F.kll_sketch_get_quantile_bigint("sketch", F.lit(list(shares.values())))
     percentiles = (
-        F.when(estimate <= F.col("lowest"), F.col("lowest"))
-        .when(estimate >= F.col("highest"), F.col("highest"))
-        .otherwise(estimate.try_cast(schemas.READING))
-        .alias(name)
-        for name, estimate in estimates
+        (cents[index] * Decimal("0.01")).cast(schemas.READING).alias(name)
+        for index, name in enumerate(shares)
     )
     return months.select("month", "measure", "readings", *percentiles)
 

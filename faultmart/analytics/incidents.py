@@ -53,25 +53,41 @@ def merge_incidents(parts: DataFrame, gap: timedelta = INCIDENT_GAP) -> DataFram
 
 
 def monthly_availability(records: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Per equipment and month with an incident, the share of the month spent outside incidents.
+    """Per equipment and month, from its first incident to its last, the share outside incidents.
 
     An incident lasts from its first error to its last and counts in every month that it reaches.
     """
-    first, last = (F.year(end) * 12 + F.month(end) for end in ("started_at", "ended_at"))
+
+    def month_number(time: str) -> Column:
+        return F.year(time) * 12 + F.month(time)
+
+    def months_from(first: str, last_number: Column) -> Column:
+        steps = F.sequence(F.lit(0), F.zeroifnull(last_number - month_number(first)))
+        return F.explode(F.transform(steps, lambda step: F.add_months(month_of(first), step)))
+
     opens, closes = (F.add_months("month", ahead).cast(MOMENT) for ahead in (0, 1))
-    seconds = F.sum(seconds_between(F.greatest("started_at", opens), F.least("ended_at", closes)))
-    return (
+    spent = F.sum(seconds_between(F.greatest("started_at", opens), F.least("ended_at", closes)))
+    troubled = (
         merge_incidents(incident_parts(records, pairs))
-        .withColumn("months_on", F.explode(F.sequence(F.lit(0), last - first)))
-        .withColumn("month", F.add_months(month_of("started_at"), "months_on"))
+        .withColumn("month", months_from("started_at", month_number("ended_at")))
         .groupBy("equipment_id", "month")
-        .agg(F.count("*").alias("incidents"), seconds.alias("seconds"))
+        .agg(F.count("*").alias("incidents"), spent.alias("seconds"))
+        .withColumnRenamed("month", "own")
+    )
+    following = F.lead("own").over(Window.partitionBy("equipment_id").orderBy("own"))
+    incidents, seconds = (
+        F.when(F.col("month") == F.col("own"), F.col(name)).otherwise(0)
+        for name in ("incidents", "seconds")
+    )
+    return (
+        troubled.withColumn("following", following)
+        .withColumn("month", months_from("own", month_number("following") - 1))
         .select(
             "equipment_id",
             "month",
-            "incidents",
-            (F.col("seconds") / HOUR.total_seconds()).alias("incident_hours"),
-            (1 - F.col("seconds") / seconds_between(opens, closes)).alias("availability"),
+            incidents.alias("incidents"),
+            (seconds / HOUR.total_seconds()).alias("incident_hours"),
+            (1 - seconds / seconds_between(opens, closes)).alias("availability"),
         )
     )
 

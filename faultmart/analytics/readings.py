@@ -115,24 +115,25 @@ def joint_anomalies(
 
 def delivery_drift(delivered: DataFrame, history: DataFrame) -> DataFrame:
     """The population stability index of each `run_date` and measure, over history's deciles."""
-    stored = by_measure(history)
+    stored = materialize(histogram(by_measure(history), ["measure"]))
     percents = {f"edge_{k}": 100 * k // _DRIFT_BINS for k in range(1, _DRIFT_BINS)}
-    deciles = exact_percentiles(histogram(stored, ["measure"]), ["measure"], percents)
+    deciles = exact_percentiles(stored, ["measure"], percents)
     # One row per measure, as is `expected` below.
     edges = F.broadcast(materialize(deciles.drop("readings")))
 
     def bin_shares(readings: DataFrame, keys: list[str], name: str) -> DataFrame:
         number = reduce(add, ((F.col(edge) < F.col("reading")).cast("int") for edge in percents))
-        total = F.count("reading")
-        shares = (
-            (F.count_if(F.col("bin") == k) + 1) / (total + _DRIFT_BINS) for k in range(_DRIFT_BINS)
+        total, *counts = (
+            F.sum(F.when(counted, F.col("weight")).otherwise(0))
+            for counted in (F.isnotnull("reading"), *(F.col("bin") == k for k in range(_DRIFT_BINS)))
         )
+        shares = ((count + 1) / (total + _DRIFT_BINS) for count in counts)
         binned = readings.join(edges, "measure", "left").withColumn("bin", number)
         return binned.groupBy(*keys).agg(total.alias("readings"), F.array(*shares).alias(name))
 
     # Unusable readings stay as nulls, so that a delivery without any still gets its rows.
-    arrived = delivered.unpivot("run_date", list(MEASURES), "measure", "reading").withColumn(
-        "reading", F.when(usable("reading"), F.col("reading"))
+    arrived = delivered.unpivot("run_date", list(MEASURES), "measure", "reading").withColumns(
+        {"reading": F.when(usable("reading"), F.col("reading")), "weight": F.lit(1)}
     )
     observed = bin_shares(arrived, ["run_date", "measure"], "q")
     expected = bin_shares(stored, ["measure"], "p").drop("readings")

@@ -9,6 +9,7 @@ from faultmart.functions import log_fields
 from faultmart.schemas import MEASURES, RECORD
 
 FIELDS_PER_RECORD = 6
+ErrPolicy = Literal["zero", "null"]
 
 # The place just before `[2020-0` or `[2020/0`, unless that is the start of the line.
 _NEXT_RECORD = r"(?!\A)(?=\[\d{4}[-/]\d)"
@@ -53,7 +54,7 @@ def _dissect(lines: DataFrame, err_value: int | None) -> DataFrame:
     return _evaluated_once(lines, {"_fields": fields}).withColumns(texts).withColumns(record)
 
 
-def parse_log(lines: DataFrame, err_policy: Literal["zero", "null"] = "zero") -> DataFrame:
+def parse_log(lines: DataFrame, err_policy: ErrPolicy = "zero") -> DataFrame:
     """Add the five record columns to each line in `value`; what can't be read is null.
 
     `err_policy` says whether a reading of `err` becomes 0.00 or null. Fields after the sixth are
@@ -113,5 +114,10 @@ def split_glued_records(lines: DataFrame) -> DataFrame:
 
 
 def recover_records(lines: DataFrame) -> DataFrame:
-    """The sound records inside rejected lines, which were glued to each other or to noise."""
-    return sound_records(split_glued_records(rejected_lines(lines).drop("reason")))
+    """The sound records inside rejected lines, which were glued to each other or to noise.
+
+    A piece needs its closing bracket, since a record that is cut off inside its last number would
+    otherwise pass with a wrong reading.
+    """
+    pieces = split_glued_records(rejected_lines(lines).drop("reason"))
+    return sound_records(pieces.where(F.rtrim("value").endswith(")")))

@@ -9,9 +9,10 @@ from faultmart.analytics.estimates import (
     daily_summaries,
     failing_sensors_between,
     flooding_sensors,
+    monthly_percentiles,
 )
 from faultmart.plans import estimates
-from tests.builders import day
+from tests.builders import day, history, reading, record
 from tests.comparison import rows_of, sql_rows
 
 
@@ -66,6 +67,13 @@ def test_percentiles_are_within_half_a_percent_of_their_rank(spark, data_dir):
             assert readings[low - 1] <= estimate <= readings[math.ceil((share + 0.005) * n) - 1]
 
 
+def test_percentiles_keep_the_cents_of_the_widest_readings(spark):
+    wide = [reading(f"1234567890123456.{cents}") for cents in (71, 72, 73, 74, 75)]
+    rows = [record("2020-01-01", temperature=value, vibration=None) for value in wide]
+    found = monthly_percentiles(history(spark, rows)).select("p50", "p90", "p99")
+    assert rows_of(found) == [(wide[2], wide[4], wide[4])]
+
+
 def assert_floods_found(found: list[tuple], lines: dict[tuple, int]) -> None:
     totals = Counter()
     for (run, _), count in lines.items():

@@ -76,3 +76,10 @@ def test_only_whole_records_of_rejected_lines_are_recovered(spark):
     texts = [line(sensor="1"), line(sensor="2") * 2, line(sensor="3")[:40] + line(sensor="4")]
     recovered = recover_records(frame(spark, "failure_log", [(text, AUGUST) for text in texts]))
     assert_rows(recovered.select("sensor_id"), [("2",), ("2",), ("4",)])
+
+
+def test_record_that_is_cut_anywhere_is_never_recovered(spark):
+    cut, whole = line(sensor="1", vibration="-3975.06"), line(sensor="2", vibration="-7.25")
+    texts = [(cut[:length] + whole, AUGUST) for length in range(1, len(cut))]
+    recovered = recover_records(frame(spark, "failure_log", texts))
+    assert_rows(recovered.select("sensor_id", "vibration").distinct(), [("2", -7.25)])

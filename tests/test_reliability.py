@@ -60,6 +60,19 @@ def test_incident_at_the_turn_of_the_month_is_shared_by_both_months(spark):
     )
 
 
+def test_months_between_incidents_are_fully_available(spark):
+    rows = [record("2019-11-30 12:00"), record("2020-02-01 00:00"), record("2020-02-01 00:30")]
+    assert_rows(
+        incidents.monthly_availability(history(spark, rows), pairs(spark, ("a", "1"))),
+        [
+            ("a", day("2019-11-01"), 1, 0.0, 1.0),
+            ("a", day("2019-12-01"), 0, 0.0, 1.0),
+            ("a", day("2020-01-01"), 0, 0.0, 1.0),
+            ("a", day("2020-02-01"), 1, 0.5, 1 - 0.5 / (29 * 24)),
+        ],
+    )
+
+
 def test_warning_reaches_errors_strictly_after_it_for_48_hours(spark):
     errors = {"same time": START, "in time": after(hours=48), "too late": after(hours=48) + TICK}
     rows = [record(time, sensor) for sensor, time in errors.items()]
@@ -96,7 +109,18 @@ def test_cofailure_pairs_equal_a_comparison_of_all_pairs(spark, sensors):
         for a, b in combinations(sorted(slots), 2)
         if (shared := len(slots[a] & slots[b])) >= 3
     ]
-    assert_rows(cofailure.sensor_pairs(history(spark, rows * 2), listed), expected)
+    assert_rows(cofailure.sensor_pairs(history(spark, rows * 2), listed, block_size=16), expected)
+
+
+@pytest.mark.parametrize("slots", [199, 201])
+def test_sensors_that_always_fail_together_meet_once_per_slot(spark, slots):
+    records = spark.range(200 * slots).selectExpr(
+        "string(id % 200) AS sensor_id",
+        "'ERROR' AS log_level",
+        "timestampadd(MINUTE, 5 * (id DIV 200), TIMESTAMP_NTZ '2020-01-01') AS created_at_dt",
+    )
+    found = cofailure.sensor_pairs(records, pairs(spark, *(("a", str(n)) for n in range(200))))
+    assert_rows(found.groupBy("shared_slots", "similarity").count(), [(slots, 1.0, 200 * 199 // 2)])
 
 
 def ranks_by_linear_algebra(data_dir: str) -> dict[str, tuple]:
@@ -125,10 +149,12 @@ def ranks_by_linear_algebra(data_dir: str) -> dict[str, tuple]:
     }
 
 
-@pytest.mark.parametrize("data", ["medium_dir", "awkward_dir"])
-def test_cascade_scores_solve_their_equations(spark, request, data):
+@pytest.mark.parametrize(
+    ("data", "task_limit"), [("medium_dir", 10**6), ("awkward_dir", 10**6), ("medium_dir", 0)]
+)
+def test_cascade_scores_solve_their_equations(spark, request, data, task_limit):
     inputs = Inputs(spark, request.getfixturevalue(data))
-    ranks = rows_of(cascades.origin_rank(inputs.history, inputs.pairs))
+    ranks = rows_of(cascades.origin_rank(inputs.history, inputs.pairs, task_limit=task_limit))
     assert {row[0]: row[1:] for row in ranks} == ranks_by_linear_algebra(inputs.folder)
 
 
