@@ -54,8 +54,8 @@ def sensor_owners(pairs: DataFrame, dimension: DataFrame, by: Sequence[str] = ()
     )
 
 
-def attribute(sensor_totals: DataFrame, owners: DataFrame) -> DataFrame:
+def attribute(sensor_totals: DataFrame, owners: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Each row once per owner of its sensor, or once with a null owner, its `count` scaled."""
     matches = F.coalesce("matches", F.lit(1))
-    attributed = sensor_totals.join(owners, "sensor_id", "left")
+    attributed = sensor_totals.join(owners, [*by, "sensor_id"], "left")
     return attributed.withColumns({"matches": matches, "count": F.col("count") * matches})

@@ -24,13 +24,19 @@ READING_TOTALS = schemas.table(
 )
 
 
-def sensor_totals(records: DataFrame, period: Column) -> DataFrame:
-    """Totals per sensor, level and period, which takes the place of `created_at_dt`."""
-    return records.groupBy("sensor_id", "log_level", period.alias("created_at_dt")).agg(
+def record_totals() -> list[Column]:
+    """The aggregates that make totals of records."""
+    return [
         F.count("sensor_id").alias("count"),
         *(F.sum(name).alias(f"{name}_sum") for name in MEASURES),
         *(F.count(name).alias(f"{name}_readings") for name in MEASURES),
-    )
+    ]
+
+
+def sensor_totals(records: DataFrame, period: Column) -> DataFrame:
+    """Totals per sensor, level and period, which takes the place of `created_at_dt`."""
+    periods = records.groupBy("sensor_id", "log_level", period.alias("created_at_dt"))
+    return periods.agg(*record_totals())
 
 
 def mart_totals(records: DataFrame, owners: DataFrame) -> DataFrame:

@@ -1,42 +1,54 @@
-"""The mart under the name and group that equipment had when each failure happened.
+"""The mart under the names, groups and sensor lists that held when each failure happened.
 
-A short history travels with its sensors as an array, from which each record picks its version.
-Longer ones are flattened into a timeline and matched by an as-of join, so records are never
-compared with more than `history_limit` versions each.
+Records are totalled per sensor and day. The versions that touch a month travel to that month's totals
+as a short array. Only where a version of a sensor's own equipment starts or ends between the day's
+first and last record are these records read again, by their exact times.
+
+An equipment with more than `history_limit` versions in one month has them flattened into a timeline
+and matched by an as-of join instead, so no row is ever compared with more versions than that.
 """
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from faultmart.functions.clock import day_of, micros_of
+from faultmart import schemas
+from faultmart.functions.clock import day_of, micros_of, month_of
+from faultmart.operators.attribution import attribute, distinct_pairs, sensor_owners
 from faultmart.operators.histories import VERSION_ORDER
 from faultmart.operators.joins import Lookup, split_by_size
-from faultmart.operators.mart import MART_KEY, add_totals, sensor_totals, with_means
+from faultmart.operators.mart import MART_KEY, add_totals, record_totals, sensor_totals, with_means
 from faultmart.operators.ordered import as_of_join
 from faultmart.operators.scd2 import ATTRIBUTES
-from faultmart.schemas import MART, MOMENT
+from faultmart.schemas import MART
+from faultmart.sources.scratch import materialize
 
 # 2^59 microseconds are more than ten thousand years.
 _LEVELS = 59
 
 
+def failure_mart_by_assignment(
+    records: DataFrame, sensor_lists: DataFrame, dimension: DataFrame
+) -> DataFrame:
+    """The mart under current names, each day by the last sensor list from that day or earlier."""
+    dates = sensor_lists.select(F.collect_set("run_date")).scalar()
+    in_force = F.array_max(F.filter("dates", lambda date: date <= F.col("created_at_dt")))
+    daily = (
+        with_means(sensor_totals(records, day_of("created_at_dt")))
+        .withColumn("dates", dates)
+        .withColumn("run_date", in_force)
+    )
+    by_list = ["run_date"]
+    owners = sensor_owners(distinct_pairs(sensor_lists, by_list), dimension, by_list)
+    return schemas.conform(attribute(daily, owners, by_list), MART)
+
+
 def failure_mart_as_of(
     records: DataFrame, pairs: DataFrame, dimension: DataFrame, history_limit: int = 128
 ) -> DataFrame:
     """The mart by `equipment_sk`, the version in force at each record's time, if there was one."""
-    sizes = dimension.groupBy("equipment_id").count()
-    short, long = split_by_size(dimension, sizes, "equipment_id", history_limit)
-    histories = short.groupBy("equipment_id").agg(F.collect_list(_version()).alias("candidates"))
-    listed = Lookup(Lookup(histories, "equipment_id").join_to(pairs, "left"), "sensor_id")
-    per_sensor = _totals_between_changes(records, dimension)
-    paired = listed.join_to(per_sensor, "left", skewed_like=records)
-    if long is not None:
-        paired = as_of_join(paired, _timeline(long), "equipment_id", "created_at_dt", "latest")
-        paired = paired.withColumn("candidates", F.coalesce("candidates", "latest.candidates"))
-
-    time = F.col("created_at_dt")
-    covering = F.filter("candidates", lambda v: (v["valid_from"] <= time) & (time < v["valid_to"]))
-    attributed = paired.withColumn("version", F.array_max(covering)).withColumns(
+    attributed = totals_by_version(records, pairs, dimension, history_limit).withColumns(
         {
             "equipment_sk": F.col("version.equipment_sk"),
             "equipment_id": F.when(F.isnotnull("version"), F.col("equipment_id")),
@@ -49,21 +61,68 @@ def failure_mart_as_of(
     return with_means(totals).select("equipment_sk", *MART.names)
 
 
+def totals_by_version(
+    records: DataFrame, pairs: DataFrame, dimension: DataFrame, history_limit: int
+) -> DataFrame:
+    """Totals of whole days, and of single instants where a day is split, each with its `version`."""
+    time, day = F.col("created_at_dt"), day_of("created_at_dt").alias("day")
+    daily = materialize(
+        records.groupBy("sensor_id", "log_level", day).agg(
+            F.min(time).alias("created_at_dt"), F.max(time).alias("last_at"), *record_totals()
+        )
+    )
+    months = daily.select(F.collect_set(month_of("day"))).first()[0]
+    sizes = _by_month(dimension, months).groupBy("equipment_id", "month").count()
+    busiest = sizes.groupBy("equipment_id").agg(F.max("count").alias("count"))
+    short, long = split_by_size(dimension, busiest, "equipment_id", history_limit)
+    histories = Lookup(
+        _by_month(short, months)
+        .groupBy("equipment_id", "month")
+        .agg(F.collect_list(_version()).alias("candidates")),
+        "equipment_id",
+        "month",
+    )
+    timeline = None if long is None else materialize(_timeline(long))
+
+    def with_version(totals: DataFrame) -> DataFrame:
+        found = histories.join_to(totals.withColumn("month", month_of("created_at_dt")), "left")
+        edges = F.concat("candidates.valid_from", "candidates.valid_to")
+        is_split = F.exists(edges, lambda edge: (time < edge) & (edge <= F.col("last_at")))
+        if timeline is not None:
+            found = as_of_join(found, timeline, "equipment_id", "created_at_dt", "latest")
+            is_split = F.coalesce(is_split, time < F.col("last_at"))
+        candidates = "candidates" if timeline is None else F.coalesce("candidates", "latest.candidates")
+        covering = F.filter(candidates, lambda v: (v["valid_from"] <= time) & (time < v["valid_to"]))
+        return found.select(
+            *totals.columns,
+            F.array_max(covering).alias("version"),
+            is_split.eqNullSafe(True).alias("is_split"),
+        )
+
+    days = materialize(with_version(daily.join(pairs, "sensor_id", "left")))
+    split = days.where("is_split").selectExpr("sensor_id", "day", "log_level AS level", "equipment_id")
+    split = Lookup(split, "sensor_id", "day")
+    # There is at most one row per calendar day, so the days can be broadcast.
+    suspects = records.select("*", day).join(F.broadcast(split.rows.select("day").distinct()), "day")
+    instants = (
+        split.join_to(suspects)
+        .where("log_level <=> level")
+        .groupBy("sensor_id", "log_level", "equipment_id", "day", time, time.alias("last_at"))
+        .agg(*record_totals())
+    )
+    return days.where("NOT is_split").unionByName(with_version(instants))
+
+
 def _version() -> Column:
     """A version as a struct, of which the greatest is in force where several cover a time."""
     return F.struct(*VERSION_ORDER, "valid_to", *ATTRIBUTES)
 
 
-def _totals_between_changes(records: DataFrame, dimension: DataFrame) -> DataFrame:
-    """Totals per sensor and day, or per exact time on a day on which any version starts or ends."""
-    # There is at most one row per calendar day, so the days can be broadcast.
-    change_days = dimension.select(
-        F.explode(F.array(day_of("valid_from"), day_of("valid_to"))).alias("change_day")
-    ).distinct()
-    day = day_of("created_at_dt")
-    marked = records.join(F.broadcast(change_days), day == F.col("change_day"), "left")
-    instant = F.when(F.isnull("change_day"), day.cast(MOMENT)).otherwise(F.col("created_at_dt"))
-    return sensor_totals(marked, instant)
+def _by_month(dimension: DataFrame, months: list[date]) -> DataFrame:
+    """Each version once for every one of the months that it touches."""
+    first, last = month_of("valid_from"), month_of("valid_to")
+    touched = F.filter(F.lit(months).cast("array<date>"), lambda month: month.between(first, last))
+    return dimension.withColumn("month", F.explode(touched))
 
 
 def _timeline(dimension: DataFrame) -> DataFrame:

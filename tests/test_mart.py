@@ -1,6 +1,7 @@
 """The failure mart and its reports."""
 
 from datetime import timedelta
+from itertools import pairwise
 from random import Random
 
 import pytest
@@ -10,7 +11,7 @@ from faultmart.analytics import reports
 from faultmart.live_tables import live_table
 from faultmart.operators import mart
 from faultmart.operators.attribution import sensor_owners
-from faultmart.operators.point_in_time import failure_mart_as_of
+from faultmart.operators.point_in_time import failure_mart_as_of, totals_by_version
 from faultmart.plans import reports as report_jobs
 from faultmart.schemas import DIMENSION, MART
 from faultmart.sources.inputs import Inputs
@@ -99,7 +100,7 @@ def test_running_mart_equals_the_mart_built_at_once(spark, inputs, whole_mart, t
     assert_rows(running.read().select(MART.names), rows_of(whole_mart))
 
 
-@pytest.mark.parametrize("limit", [128, 15], ids=["short histories", "some long histories"])
+@pytest.mark.parametrize("limit", [128, 6], ids=["short histories", "some long histories"])
 def test_as_of_mart_takes_the_latest_version_that_covers_each_record(spark, limit):
     random = Random(1)
     times = [at("1969-12-25") + timedelta(hours=7, microseconds=1) * step for step in range(40)]
@@ -124,6 +125,26 @@ def test_as_of_mart_takes_the_latest_version_that_covers_each_record(spark, limi
     )
 
 
+def test_only_days_that_their_own_equipment_splits_are_taken_record_by_record(spark):
+    days = [at("2020-01-01") + timedelta(n) for n in range(201)]
+    hours = {"before all records": 3, "among them": 12}
+    versions = [
+        version(f"{own} {start}", own, *(str(end + timedelta(hours=hour)) for end in (start, stop)))
+        for own, hour in hours.items()
+        for start, stop in pairwise(days)
+    ]
+    rows = [
+        record(start + timedelta(hours=hour), own)
+        for own in hours
+        for start in days[:-1]
+        for hour in range(8, 18)
+    ]
+    listed = pairs(spark, *((own, own) for own in hours))
+    totals = totals_by_version(history(spark, rows), listed, frame(spark, DIMENSION, versions), 128)
+    assert "Window" not in plan_of(totals)
+    assert_rows(totals.groupBy("sensor_id").count(), list(zip(hours, (200, 2000), strict=True)))
+
+
 @pytest.mark.parametrize(
     ("report", "job"),
     [
