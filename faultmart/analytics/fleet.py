@@ -1,8 +1,10 @@
 """How the fleet changes over time, and what that does to its failures."""
 
+from collections.abc import Sequence
 from datetime import timedelta
+from itertools import pairwise
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from faultmart.functions.clock import HOUR, month_of, slot_of
@@ -68,12 +70,13 @@ def assignment_history(sensor_lists: DataFrame) -> DataFrame:
 def monthly_failure_rate(records: DataFrame, pairs: DataFrame, dimension: DataFrame) -> DataFrame:
     """Failures per equipment by group and month, for the fleet as it stood at the month's end."""
     dated = records.where(has_time()).select("sensor_id", month_of("created_at_dt").alias("month"))
+    sensor_months = materialize(dated.groupBy("sensor_id", "month").count())
     failures = (
-        on_equipment(dated.groupBy("sensor_id", "month").count(), pairs)
+        on_equipment(sensor_months, pairs)
         .groupBy("equipment_id", "month")
         .agg(F.sum("count").alias("failures"))
     )
-    months = dated.select("month").distinct().select(F.collect_list("month"))
+    months = sensor_months.select(F.collect_set("month"))
     ends_in_version = F.filter(
         "months", lambda month: (month_of("valid_from") <= month) & (month < month_of("valid_to"))
     )
@@ -95,39 +98,62 @@ def monthly_failure_rate(records: DataFrame, pairs: DataFrame, dimension: DataFr
     )
 
 
-def move_impact(
-    records: DataFrame, pairs: DataFrame, dimension: DataFrame, span: timedelta = timedelta(days=30)
+def failures_between(
+    events: DataFrame,
+    records: DataFrame,
+    pairs: DataFrame,
+    edges: Sequence[Column],
+    names: Sequence[str],
 ) -> DataFrame:
-    """Each move to another group, with the equipment's failures in the `span` before and after.
+    """Add to distinct events their equipment's failures from each edge, included, to the next.
 
-    The equipment's running count is read off at the move and a span to either side of it, so
-    records are never joined to moves, however often one equipment has moved.
+    The equipment's running count is read off at every edge, so records are never joined to events,
+    however many of them one equipment has.
     """
-    moves = materialize(group_moves(dimension))
-    moved_sensors = Lookup(pairs.join(moves, "equipment_id", "left_semi"), "sensor_id")
-    failures = (
-        moved_sensors.join_to(records.where(has_time()).select("sensor_id", "created_at_dt"))
+    events = materialize(events)
+    watched = Lookup(pairs.join(events, "equipment_id", "left_semi"), "sensor_id")
+    failures = materialize(
+        watched.join_to(records.where(has_time()).select("sensor_id", "created_at_dt"))
         .groupBy("equipment_id", F.col("created_at_dt").alias("at"))
         .agg(F.count("*").alias("failures"))
     )
-    marks = moves.withColumn("side", F.explode(F.lit([-1, 0, 1]))).withColumns(
-        {"at": F.col("moved_at") + F.lit(span) * F.col("side"), "failures": F.lit(0)}
-    )
+    marks = events.select("*", F.posexplode(F.array(*edges)).alias("edge", "at"))
     counted = scan(
-        marks.unionByName(failures, allowMissingColumns=True),
+        marks.withColumn("failures", F.lit(0)).unionByName(failures, allowMissingColumns=True),
         ["equipment_id"],
         ["at", "failures"],
         {"earlier": running_sum("failures")},
         block=slot_of("at", HOUR),
     )
-    start, move, end = (F.max(F.when(F.col("side") == s, F.col("earlier"))) for s in (-1, 0, 1))
+    reached = (F.max(F.when(F.col("edge") == n, F.col("earlier"))) for n in range(len(edges)))
+    spans = zip(names, pairwise(reached), strict=True)
     return (
-        counted.where("side IS NOT NULL")
-        .groupBy(moves.columns)
-        .agg((move - start).alias("failures_before"), (end - move).alias("failures_after"))
+        counted.where("edge IS NOT NULL")
+        .groupBy(events.columns)
+        .agg(*((end - start).alias(name) for name, (start, end) in spans))
     )
 
 
+def move_impact(
+    records: DataFrame, pairs: DataFrame, dimension: DataFrame, span: timedelta = timedelta(days=30)
+) -> DataFrame:
+    """Each move to another group, with the equipment's failures in the `span` before and after."""
+    move, names = F.col("moved_at"), ["failures_before", "failures_after"]
+    edges = [move - span, move, move + span]
+    return failures_between(group_moves(dimension), records, pairs, edges, names)
+
+
+def repair_impact(
+    repairs: DataFrame, records: DataFrame, pairs: DataFrame, span: timedelta = timedelta(days=30)
+) -> DataFrame:
+    """Each finished repair, with the failures during it and in the `span` before and after."""
+    start, end = F.col("started_at"), F.col("ended_at")
+    finished = repairs.where(F.isnotnull("equipment_id") & (start <= end))
+    names = ["failures_before", "failures_during", "failures_after"]
+    counted = failures_between(finished, records, pairs, [start - span, start, end, end + span], names)
+    return counted.withColumn("after_ratio", F.try_divide("failures_after", "failures_before"))
+
+
 def owner_totals(mart: DataFrame) -> DataFrame:
     """The mart's failures per equipment id, name and group."""
     return mart.groupBy(*OWNER).agg(F.sum("count").alias("failures"))

@@ -3,12 +3,15 @@
 Each takes the mart, or any roll-up of it that keeps `count` and the columns it groups by.
 """
 
+from functools import partial, reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from faultmart.functions.clock import month_of
 from faultmart.functions.records import has_time
 from faultmart.operators.ranking import with_position
+from faultmart.sources.scratch import materialize
 
 
 def _failures() -> Column:
@@ -32,8 +35,12 @@ def by_equipment(mart: DataFrame) -> DataFrame:
 
 def by_group(mart: DataFrame) -> DataFrame:
     """Failures per group, fewest first, with their mean per mart row; needs the daily mart."""
-    totals = mart.groupBy("group_name").agg(_failures(), F.avg("count").alias("avg_failures"))
-    return with_position(totals, "failures")
+    return _by_group(mart, mart_rows=F.count("*"))
+
+
+def _by_group(counts: DataFrame, mart_rows: Column) -> DataFrame:
+    mean = (F.sum("count") / mart_rows).alias("avg_failures")
+    return with_position(counts.groupBy("group_name").agg(_failures(), mean), "failures")
 
 
 def sensor_load_by_group(mart: DataFrame) -> DataFrame:
@@ -56,6 +63,25 @@ def top_sensors(mart: DataFrame, limit: int = 10) -> DataFrame:
     return totals.orderBy(*order).limit(limit).withColumn("position", position)
 
 
+def main_reports(mart: DataFrame) -> DataFrame:
+    """Five reports in one table, told apart by `report`, from a single scan of the daily mart."""
+    keys = ["log_level", "equipment_name", "group_name", "sensor_id"]
+    figures = ["failures", "avg_failures", "sensors", "failures_per_sensor", "position"]
+    counts = materialize(
+        mart.groupBy(keys).agg(F.sum("count").alias("count"), F.count("*").alias("mart_rows"))
+    )
+    reports = {
+        "failures_by_level": by_level(counts),
+        "failures_by_equipment": by_equipment(counts),
+        "failures_by_group": _by_group(counts, mart_rows=F.sum("mart_rows")),
+        "failures_per_sensor_by_group": per_sensor_by_group(counts),
+        "top_failing_sensors": top_sensors(counts),
+    }
+    named = (rows.withColumn("report", F.lit(name)) for name, rows in reports.items())
+    union = partial(DataFrame.unionByName, allowMissingColumns=True)
+    return reduce(union, named).select("report", *keys, *figures)
+
+
 def sensor_ranks(mart: DataFrame, worst: int = 3) -> DataFrame:
     """The worst sensors of each equipment name in each group; ties share a rank and all stay."""
     # Spark applies the rank filter before the shuffle too, so a huge equipment isn't a hot task.

@@ -9,8 +9,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from faultmart import etl
-from faultmart.analytics import reports
+from faultmart import etl, published, retention
 from faultmart.jobs import all_jobs, manual
 from faultmart.live_tables import LIVE_TABLES, live_table
 from faultmart.session import build_session
@@ -19,17 +18,7 @@ from faultmart.sources.lakehouse import LAYERS, Lakehouse
 from faultmart.sources.versions import Versions
 from faultmart.streaming.feeds import follow
 
-REPORTS: dict[str, Callable[[DataFrame], DataFrame]] = {
-    "levels": reports.by_level,
-    "equipment": reports.by_equipment,
-    "groups": reports.by_group,
-    "groups-per-sensor": reports.per_sensor_by_group,
-    "groups-per-period": reports.average_per_period,
-    "top-sensors": reports.top_sensors,
-    "sensor-ranks": reports.sensor_ranks,
-    "cube": reports.summary_cube,
-}
-_JOB_OPTIONS = ("root", "cutoff", "years", "model_path")
+_JOB_OPTIONS = ("root", "partition", "cutoff", "years", "model_path")
 
 
 def _create_tables(spark: SparkSession, args: Namespace) -> None:
@@ -56,17 +45,26 @@ def _backfill(spark: SparkSession, args: Namespace) -> None:
 
 def _reprocess(spark: SparkSession, args: Namespace) -> None:
     lake = Lakehouse(spark, args.root, args.database)
-    etl.reprocess(lake, args.partitions, args.layers, args.years)
+    etl.reprocess(lake, args.partitions, args.layers, args.years, args.err)
+
+
+def _withdraw(spark: SparkSession, args: Namespace) -> None:
+    etl.withdraw(Lakehouse(spark, args.root, args.database), args.partition, args.years)
+
+
+def _retain(spark: SparkSession, args: Namespace) -> None:
+    retention.apply_retention(Lakehouse(spark, args.root, args.database), args.cutoff)
 
 
 def _report(spark: SparkSession, args: Namespace) -> None:
-    mart = Lakehouse(spark, args.root).mart
-    stored = list(mart.partitions())
+    lake = Lakehouse(spark, args.root, args.database)
+    stored = list(lake.mart.partitions())
     if not stored:
         raise SystemExit(f"no mart is published under {args.root}")
     if missing := set(args.partitions or ()) - set(stored):
         raise SystemExit(f"the mart has no partition {min(missing)}; it has {', '.join(stored)}")
-    _deliver(REPORTS[args.name](mart.read(args.partitions)), args)
+    lake.create_layer("gold")
+    _deliver(published.report(spark, args.database, args.name, args.partitions), args)
 
 
 def _sql(spark: SparkSession, args: Namespace) -> None:
@@ -79,8 +77,11 @@ def _sql(spark: SparkSession, args: Namespace) -> None:
 def _job(spark: SparkSession, args: Namespace) -> None:
     job = all_jobs()[args.name]
     options = {name: value for name in _JOB_OPTIONS if (value := getattr(args, name))}
-    if unknown := options.keys() - inspect.signature(job).parameters.keys():
+    accepted = inspect.signature(job).parameters
+    if unknown := options.keys() - accepted.keys():
         raise SystemExit(f"{args.name} takes no --{min(unknown)}")
+    if args.root and "partition" in accepted and not args.partition:
+        raise SystemExit(f"{args.name} needs --partition to change the tables under --root")
     _deliver(job(spark, args.inputs, **options), args)
 
 
@@ -144,9 +145,17 @@ def _parser() -> ArgumentParser:
     again.add_argument("--partitions", nargs="+", required=True, help="runs to build again")
     again.add_argument("--layers", nargs="+", choices=etl.DERIVED, default=etl.DERIVED)
     again.add_argument("--years", type=int, nargs="+", help="event years to keep in the mart")
+    again.add_argument("--err", choices=("zero", "null"), default="zero", help="what `err` becomes")
+
+    withdraw = command("withdraw", _withdraw, "take a loaded run out of all tables", lakehouse)
+    withdraw.add_argument("--partition", required=True, help="run to take out")
+    withdraw.add_argument("--years", type=int, nargs="+", help="event years of restated marts")
+
+    retain = command("retain", _retain, "fold old silver records into daily totals", lakehouse)
+    retain.add_argument("--cutoff", type=date.fromisoformat, required=True, help="first day to keep")
 
     report = command("report", _report, "run a report on the published mart", lakehouse, result)
-    report.add_argument("name", choices=REPORTS)
+    report.add_argument("name", choices=published.REPORTS)
     report.add_argument("--partitions", nargs="+", help="runs to report on; default: all")
 
     sql = command("sql", _sql, "run a SQL statement on the stored tables", lakehouse, result)
@@ -155,7 +164,8 @@ def _parser() -> ArgumentParser:
     job = command("job", _job, "run a job on a folder of input tables", inputs, result)
     job.add_argument("name", choices=all_jobs(), metavar="name", help="one that `jobs` lists")
     job.add_argument("--root", help="storage root, for a job that publishes tables")
-    job.add_argument("--cutoff", type=date.fromisoformat, help="first day hidden from a model")
+    job.add_argument("--partition", help="mart partition to publish, or run to withdraw")
+    job.add_argument("--cutoff", type=date.fromisoformat, help="first day to hide or to retain")
     job.add_argument("--model-path", help="new folder for the model of predict_sensor_failure")
     job.add_argument("--years", type=int, nargs="+", help="event years, for gold_mart_for_years")
 

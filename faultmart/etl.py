@@ -12,15 +12,18 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from faultmart import schemas
 from faultmart.operators import scd2
-from faultmart.operators.attribution import distinct_pairs
+from faultmart.operators.attribution import distinct_pairs, sensor_owners
 from faultmart.operators.deliveries import run_dates
-from faultmart.operators.log_parser import parse_log, rejected_lines, sound_records
+from faultmart.operators.log_parser import ErrPolicy, parse_log, rejected_lines, sound_records
 from faultmart.operators.mart import failure_mart
+from faultmart.operators.upsert import upserted
 from faultmart.session import run_together
 from faultmart.sources import landing
 from faultmart.sources.lakehouse import Lakehouse
 from faultmart.sources.partitioned import PartitionedTable, stamped
+from faultmart.sources.scratch import materialize
 from faultmart.sources.versioned import VersionedTable
 
 # The layers that can be built again from what is stored.
@@ -99,16 +102,50 @@ def reprocess(
     runs: Sequence[str],
     layers: Sequence[str] = DERIVED,
     years: Sequence[int] | None = None,
+    err_policy: ErrPolicy = "zero",
 ) -> None:
-    """Publish some layers of loaded runs again, such as after a change to the parser."""
-    if unknown := [day for day in runs if not lake.dimension.versions.has(day)]:
-        raise LookupError(f"{lake.root} has not loaded the runs {', '.join(unknown)}")
+    """Publish the silver log or the mart of loaded runs again, such as under a new parsing rule.
+
+    Only stored tables are read. Bronze, the dimension and all other runs stay as they are.
+    """
+    _require_loaded(lake, runs)
     if "silver" in layers:
-        publish_silver(lake, runs)
+        publish_records(lake, runs, err_policy)
     if "gold" in layers:
         publish_gold(lake, runs, years)
 
 
+def withdraw(lake: Lakehouse, run: str, years: Sequence[int] | None = None) -> None:
+    """Leave all tables as if a run had never been loaded.
+
+    Its partitions are emptied. The snapshots of the later runs are merged again, from bronze, into
+    the dimension as it was before, and their marts are built again where an owner has changed. Other
+    changes to the dimension since that run, such as retirements, must then be repeated.
+    """
+    _require_loaded(lake, [run])
+    by_run = (lake.snapshots, lake.sensor_lists, lake.lines, lake.records, lake.mart, lake.quarantine)
+    stored = {name for table in by_run for name in table.partitions()}
+    runs = sorted(filter(lake.dimension.versions.has, stored | {run}))
+    run_together(lake.spark, *(partial(table.empty, run) for table in by_run))
+
+    place = runs.index(run)
+    dimension = lake.dimension_after(runs[place - 1]) if place else lake.dimension.read_before(run)
+    for later in runs[place:]:
+        dimension = materialize(_merged(dimension, _snapshot_of(lake, later)))
+        pairs = distinct_pairs(lake.sensor_lists.read([later]))
+        old, new = (sensor_owners(pairs, rows) for rows in (lake.dimension_after(later), dimension))
+        if not old.exceptAll(new).union(new.exceptAll(old)).isEmpty():
+            _publish_mart(lake, later, dimension, years)
+        # Stored after the mart, so that a repeated withdrawal still sees that the owners changed.
+        lake.restated_dimension.replace(dimension, label=later)
+    lake.dimension.replace(dimension)
+
+
+def _require_loaded(lake: Lakehouse, runs: Sequence[str]) -> None:
+    if unknown := [day for day in runs if not lake.dimension.versions.has(day)]:
+        raise LookupError(f"{lake.root} has not loaded the runs {', '.join(unknown)}")
+
+
 def publish_deliveries(table: PartitionedTable, rows: DataFrame, runs: Sequence[str] = ()) -> None:
     """Replace the partition of each `run_date` in the rows, and of each of the `runs`."""
     table.replace(stamped(rows, F.col("run_date")), runs)
@@ -124,31 +161,51 @@ def publish_bronze(lake: Lakehouse, deliveries: Deliveries, runs: Sequence[str])
     )
 
 
+def publish_records(lake: Lakehouse, runs: Sequence[str], err_policy: ErrPolicy = "zero") -> None:
+    """Parse the runs' bronze lines into the silver log."""
+    records = parse_log(lake.lines.read(runs), err_policy)
+    lake.records.replace(stamped(records, F.col("partition")), runs)
+
+
 def publish_silver(lake: Lakehouse, runs: Sequence[str]) -> None:
     """Parse the runs' bronze lines, and merge their snapshots into the dimension, oldest first."""
 
-    def parse_lines() -> None:
-        lake.records.replace(stamped(parse_log(lake.lines.read(runs)), F.col("partition")), runs)
-
     def merge_each_snapshot() -> None:
         for partition in sorted(runs):
-            snapshot = lake.snapshots.read([partition])
-            dated = snapshot.withColumn("run_date", F.to_date("partition"))
-            merge_snapshots(lake.dimension, dated, label=partition)
+            _merge_run(lake, partition)
+
+    run_together(lake.spark, partial(publish_records, lake, runs), merge_each_snapshot)
+
 
-    run_together(lake.spark, parse_lines, merge_each_snapshot)
+def _snapshot_of(lake: Lakehouse, run: str) -> DataFrame:
+    return lake.snapshots.read([run]).withColumn("run_date", F.to_date("partition"))
+
+
+def _merged(dimension: DataFrame, snapshot: DataFrame) -> DataFrame:
+    return upserted(dimension, scd2.merge_rows(dimension, snapshot), scd2.VERSION_KEY)
+
+
+def _merge_run(lake: Lakehouse, run: str) -> None:
+    """Merge a run's snapshot. If it corrects an earlier one, the run still sees no later names."""
+    snapshot = _snapshot_of(lake, run)
+    if not lake.dimension.versions.has(run):
+        merge_snapshots(lake.dimension, snapshot, label=run)
+    elif not scd2.merge_rows(own := lake.dimension_after(run), snapshot).isEmpty():
+        merge_snapshots(lake.dimension, snapshot)
+        lake.restated_dimension.replace(_merged(own, snapshot), label=run)
 
 
 def publish_gold(lake: Lakehouse, runs: Sequence[str], years: Sequence[int] | None = None) -> None:
     """Build each run's mart from its own records and pairs, and the dimension as it left it."""
+    marts = (partial(_publish_mart, lake, run, lake.dimension_after(run), years) for run in runs)
+    run_together(lake.spark, *marts)
 
-    def publish_mart(partition: str) -> None:
-        records = lake.records.read([partition])
-        pairs = distinct_pairs(lake.sensor_lists.read([partition]))
-        dimension = lake.dimension.read(label=partition)
-        lake.mart.publish(failure_mart(records, pairs, dimension, years), partition)
 
-    run_together(lake.spark, *(partial(publish_mart, partition) for partition in runs))
+def _publish_mart(
+    lake: Lakehouse, run: str, dimension: DataFrame, years: Sequence[int] | None
+) -> None:
+    pairs = distinct_pairs(lake.sensor_lists.read([run]))
+    lake.mart.publish(failure_mart(lake.records.read([run]), pairs, dimension, years), run)
 
 
 def merge_snapshots(
@@ -156,11 +213,16 @@ def merge_snapshots(
 ) -> None:
     """Open and close versions in the stored dimension; see `scd2.merge_rows` for the rules.
 
-    A rerun that brings nothing new leaves its `label` on the state that the first attempt stored.
+    With `tracked` columns, each id's greatest delivered time is stored beside the dimension, so
+    that a row older than a skipped one is still known to be late in a later call.
     """
-    changes = scd2.merge_rows(dimension.read(), snapshots, tracked)
-    if not (label and dimension.versions.has(label) and changes.isEmpty()):
-        dimension.upsert(changes, scd2.VERSION_KEY, label)
+    times = schemas.table(equipment_id=schemas.TEXT, updated_at_dt=schemas.MOMENT)
+    delivered = dimension.beside("delivered", times)
+    changes = scd2.merge_rows(dimension.read(), snapshots, tracked, delivered.read())
+    dimension.upsert(changes, scd2.VERSION_KEY, label)
+    if tracked:
+        seen = delivered.read().unionByName(snapshots.select(times.names)).dropna()
+        delivered.replace(seen.groupBy("equipment_id").agg(F.max("updated_at_dt")).toDF(*times.names))
 
 
 def publish_validated(lake: Lakehouse, lines: DataFrame) -> None:

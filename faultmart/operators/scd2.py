@@ -46,8 +46,15 @@ def one_row_per_id(snapshots: DataFrame) -> DataFrame:
     )
 
 
-def _openings(dimension: DataFrame, snapshots: DataFrame, tracked: Sequence[str]) -> DataFrame:
+def _openings(
+    dimension: DataFrame,
+    snapshots: DataFrame,
+    tracked: Sequence[str],
+    delivered: DataFrame | None = None,
+) -> DataFrame:
     """The snapshot rows that open a version, each with the `next` such row of its id."""
+    if delivered is not None:
+        dimension = dimension.unionByName(delivered, allowMissingColumns=True)
     values = F.struct(*(tracked or ATTRIBUTES))
     stored = dimension.groupBy("equipment_id").agg(
         F.max("updated_at_dt").alias("stored_until"),
@@ -89,15 +96,19 @@ def _superseded(dimension: DataFrame, openings: DataFrame) -> DataFrame:
 
 
 def merge_rows(
-    dimension: DataFrame, snapshots: DataFrame, tracked: Sequence[str] = ()
+    dimension: DataFrame,
+    snapshots: DataFrame,
+    tracked: Sequence[str] = (),
+    delivered: DataFrame | None = None,
 ) -> DataFrame:
     """The rows to upsert by `equipment_sk` so that the dimension reflects the snapshots.
 
     A row opens a version and closes its id's current ones if it is newer than everything stored or
     delivered earlier for that id. So late rows are skipped and a second merge changes nothing.
-    With `tracked` columns, a row that changes none of them is skipped as well.
+    With `tracked` columns, a row that changes none of them is skipped as well. Such a row leaves no
+    trace in the dimension, so a later call needs its id and `updated_at_dt` in `delivered`.
     """
-    openings = _openings(dimension, snapshots, tracked)
+    openings = _openings(dimension, snapshots, tracked, delivered)
     opened = openings.withColumns(ending_at(F.col("next.updated_at_dt")))
     closed = _superseded(dimension, openings)
     return opened.select(DIMENSION.names).unionByName(closed.select(DIMENSION.names))

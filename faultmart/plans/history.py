@@ -1,16 +1,18 @@
 """Jobs that rewrite the stored failure records."""
 
 from dataclasses import replace
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from faultmart import schemas
+from faultmart import retention, schemas
 from faultmart.analytics.quality import first_copies
 from faultmart.functions.clock import month_label
+from faultmart.operators.log_parser import parse_log
 from faultmart.sources.inputs import Inputs
 from faultmart.sources.lakehouse import Lakehouse, storage_root
-from faultmart.sources.partitioned import PartitionedTable
+from faultmart.sources.partitioned import PartitionedTable, stamped
 
 
 class RowCountError(RuntimeError):
@@ -25,7 +27,9 @@ def history_deduplicate(spark: SparkSession, data_dir: str, root: str | None = N
     """
     silver = Lakehouse(spark, root).records
     counted = replace(silver, schema=schemas.table(silver.schema, copies=schemas.COUNT))
-    counted.replace(first_copies(Inputs(spark, data_dir).history).hint("rebalance", "partition"))
+    history = Inputs(spark, data_dir).history
+    runs = [run for (run,) in history.select("partition").distinct().collect()]
+    counted.replace(first_copies(history).hint("rebalance", "partition"), runs)
     return counted.read().select(counted.schema.names)
 
 
@@ -58,3 +62,22 @@ def history_rewrite_by_event_month(
         F.max("created_at_dt").alias("last_at"),
         *(F.sum(name).alias(f"{name}_sum") for name in schemas.MEASURES),
     )
+
+
+def history_apply_retention(
+    spark: SparkSession, data_dir: str, root: str | None = None, cutoff: date = date(2020, 1, 1)
+) -> DataFrame:
+    """Fold the silver records before the cutoff into daily totals; return the totals of both stores.
+
+    It keeps the silver log from growing for ever, and loses no count or mean. A new root first
+    takes over the stored records, which expire at once, and then the delivered lines, of which the
+    late ones add to days that are archived already.
+    """
+    inputs, lake = Inputs(spark, data_dir), Lakehouse(spark, root)
+    if not lake.records.partitions():
+        lake.records.replace(inputs.history)
+        retention.apply_retention(lake, cutoff)
+        lake.records.append(stamped(parse_log(inputs.lines), F.col("run_date")))
+    retention.apply_retention(lake, cutoff)
+    archive = lake.archive.read().select(F.lit("archive").alias("store"), "*")
+    return archive.union(retention.daily_totals(lake.records.read()).select(F.lit("silver"), "*"))

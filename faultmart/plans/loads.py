@@ -10,7 +10,12 @@ from pyspark.sql import functions as F
 
 from faultmart import etl, schemas
 from faultmart.operators.deliveries import delivered_on, run_dates
-from faultmart.operators.log_parser import parse_log, recover_records, split_glued_records
+from faultmart.operators.log_parser import (
+    ErrPolicy,
+    parse_log,
+    recover_records,
+    split_glued_records,
+)
 from faultmart.operators.scd2 import one_row_per_id
 from faultmart.sources.inputs import Inputs
 from faultmart.sources.lakehouse import LAYERS, Lakehouse, storage_root
@@ -38,6 +43,48 @@ def etl_backfill_runs(
     return lake.mart.read().drop("etl_inserted")
 
 
+def _backfilled(spark: SparkSession, data_dir: str, root: str | None) -> tuple[Lakehouse, list[str]]:
+    """The tables under the root, loaded with all deliveries if they are new, and the runs' dates."""
+    lake = Lakehouse(spark, root)
+    if not lake.mart.partitions():
+        etl_backfill_runs(spark, data_dir, lake.root)
+    bronze = lake.tables("bronze").values()
+    return lake, sorted({run for table in bronze for run in table.partitions()})
+
+
+def reprocess_from_bronze(
+    spark: SparkSession,
+    data_dir: str,
+    root: str | None = None,
+    runs: Sequence[str] | None = None,
+    layers: Sequence[str] = etl.DERIVED,
+    err_policy: ErrPolicy = "null",
+) -> DataFrame:
+    """Build some runs again from bronze, reading `err` as missing; return every run's mart.
+
+    Use it when a parsing rule has changed. Each run keeps its own sensor list and the names that
+    equipment had then, and other runs aren't touched. By default the second and fourth oldest runs
+    are taken, which lets their means be compared with those of their neighbours.
+    """
+    lake, loaded = _backfilled(spark, data_dir, root)
+    etl.reprocess(lake, loaded[1:4:2] if runs is None else runs, layers, err_policy=err_policy)
+    return lake.mart.read().drop("etl_inserted")
+
+
+def etl_withdraw_run(
+    spark: SparkSession, data_dir: str, root: str | None = None, partition: str | None = None
+) -> DataFrame:
+    """Take a bad delivery, by default the second newest, out of all tables; return the dimension.
+
+    Its versions vanish, those that it closed run on, and later rows that it made look late take
+    effect. Later marts are restated where that changes an equipment, a name or a group.
+    """
+    lake, loaded = _backfilled(spark, data_dir, root)
+    for run in [partition] if partition else loaded[-2:-1]:
+        etl.withdraw(lake, run)
+    return lake.dimension.read()
+
+
 def setup_layer_tables(
     spark: SparkSession, data_dir: str, root: str | None = None, database: str | None = None
 ) -> DataFrame:

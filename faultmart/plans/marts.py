@@ -12,7 +12,7 @@ from faultmart.operators import mart
 from faultmart.operators.attribution import sensor_owners
 from faultmart.operators.deliveries import delivered_on, run_dates
 from faultmart.operators.log_parser import parse_log
-from faultmart.operators.point_in_time import failure_mart_as_of
+from faultmart.operators.point_in_time import failure_mart_as_of, failure_mart_by_assignment
 from faultmart.schemas import MART, RECORD
 from faultmart.session import run_together
 from faultmart.sources.inputs import Inputs
@@ -20,8 +20,10 @@ from faultmart.sources.lakehouse import Lakehouse, storage_root
 from faultmart.sources.scratch import materialize
 
 
-def _newest_run(inputs: Inputs) -> str:
-    return max(run_dates(inputs.sensor_lists), default="undated")
+def _own_partition(root: str | None, partition: str | None) -> str:
+    if root and not partition:
+        raise ValueError(f"name the partition to publish, or another run's under {root} may be lost")
+    return partition or "history"
 
 
 def _publish(lake: Lakehouse, rows: DataFrame, partition: str) -> DataFrame:
@@ -32,14 +34,14 @@ def _publish(lake: Lakehouse, rows: DataFrame, partition: str) -> DataFrame:
 def gold_failure_mart(
     spark: SparkSession, data_dir: str, root: str | None = None, partition: str | None = None
 ) -> DataFrame:
-    """Publish the mart of all stored records, by default under the newest sensor list's date.
+    """Publish the mart of all stored records, as a `partition` that a `root` requires.
 
     Reports read this instead of the log. It has a row per equipment, sensor, level and day, under
     the equipment's current name and group.
     """
     inputs = Inputs(spark, data_dir)
     rows = mart.failure_mart(inputs.history, inputs.pairs, inputs.dimension)
-    return _publish(Lakehouse(spark, root), rows, partition or _newest_run(inputs))
+    return _publish(Lakehouse(spark, root), rows, _own_partition(root, partition))
 
 
 def gold_mart_for_years(
@@ -57,7 +59,7 @@ def gold_mart_for_years(
     late = parse_log(inputs.lines).select(RECORD.names)
     records = inputs.history.select(RECORD.names).unionByName(late)
     rows = mart.failure_mart(records, inputs.pairs, inputs.dimension, years)
-    return _publish(Lakehouse(spark, root), rows, partition or _newest_run(inputs))
+    return _publish(Lakehouse(spark, root), rows, _own_partition(root, partition))
 
 
 def mart_as_of_event_time(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,6 +72,16 @@ def mart_as_of_event_time(spark: SparkSession, data_dir: str) -> DataFrame:
     return failure_mart_as_of(inputs.history, inputs.pairs, inputs.dimension)
 
 
+def mart_by_assignment_at_event_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mart with each failure under the equipment that carried its sensor on that day.
+
+    The ordinary mart lets a sensor take its whole past along when it moves. Here each day goes by
+    the last sensor list from that day or earlier, so a new list never changes the days before it.
+    """
+    inputs = Inputs(spark, data_dir)
+    return failure_mart_by_assignment(inputs.history, inputs.all_sensor_lists, inputs.dimension)
+
+
 def mart_incremental_merge(
     spark: SparkSession, data_dir: str, root: str | None = None
 ) -> DataFrame:
@@ -98,7 +110,7 @@ def mart_restatement(
     name and group whose total differs, so that readers can be told.
     """
     inputs, lake = Inputs(spark, data_dir), Lakehouse(spark, root)
-    partition = partition or _newest_run(inputs)
+    partition = _own_partition(root, partition)
 
     def update_dimension() -> DataFrame:
         lake.dimension.start_from(inputs.dimension)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from faultmart.analytics import cascades, cofailure, escalation, incidents, patterns
+from faultmart.analytics import cascades, cofailure, escalation, fleet, incidents, patterns
 from faultmart.sources.inputs import Inputs
 
 
@@ -28,7 +28,8 @@ def equipment_time_between_failures(spark: SparkSession, data_dir: str) -> DataF
 def equipment_monthly_availability(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hours that each equipment spent in incidents per month, and the share left over.
 
-    It ranks equipment by time lost instead of lines logged. Months without an incident have no row.
+    It ranks equipment by time lost instead of lines logged. Every month from its first incident to
+    its last has a row, so that quiet months count in an average.
     """
     inputs = Inputs(spark, data_dir)
     return incidents.monthly_availability(inputs.history, inputs.pairs)
@@ -120,3 +121,13 @@ def cascade_origin_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     inputs = Inputs(spark, data_dir)
     return cascades.origin_rank(inputs.history, inputs.pairs)
+
+
+def repair_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each equipment's failures in the 30 days before and after each of its repairs, and during it.
+
+    An `after_ratio` well below 1 marks a repair that helped. Entries that are still open, end before
+    they start or name no equipment are left out.
+    """
+    inputs = Inputs(spark, data_dir)
+    return fleet.repair_impact(inputs.repairs, inputs.history, inputs.pairs)

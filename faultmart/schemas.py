@@ -42,6 +42,17 @@ MART = table(
     avg_temperature=READING,
     avg_vibration=READING,
 )
+REPAIR = table(repair_id=COUNT, equipment_id=TEXT, started_at=MOMENT, ended_at=MOMENT, part=TEXT)
+DAILY_TOTALS = table(
+    sensor_id=TEXT,
+    log_level=TEXT,
+    day=DAY,
+    records=COUNT,
+    temperature_readings=COUNT,
+    vibration_readings=COUNT,
+    temperature_sum=READING_SUM,
+    vibration_sum=READING_SUM,
+)
 
 # Added to published rows: when they were loaded, and by which run.
 AUDIT = table(etl_inserted=MOMENT, partition=TEXT)

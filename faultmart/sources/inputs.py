@@ -14,15 +14,17 @@ INPUT_SCHEMAS: dict[str, StructType] = {
     "failure_log": schemas.table(schemas.LOG_LINE, run_date=schemas.DAY),
     "dim_equipment": schemas.DIMENSION,
     "failure_history": schemas.table(schemas.RECORD, schemas.AUDIT),
+    "sensor_list_history": schemas.table(schemas.SENSOR_PAIR, run_date=schemas.DAY),
+    "repairs": schemas.REPAIR,
 }
 
 
 @dataclass(frozen=True)
 class Inputs:
-    """Five Parquet tables, each a file or folder named `<table>.parquet`.
+    """Seven Parquet tables, each a file or folder named `<table>.parquet`.
 
-    Three hold deliveries that wait to be loaded, told apart by `run_date`. Two hold what earlier
-    runs have stored.
+    Three hold deliveries that wait to be loaded, told apart by `run_date`. Three hold what earlier
+    runs have stored, and one is the workshop's list of repairs. A job needs only those it reads.
     """
 
     spark: SparkSession
@@ -58,6 +60,16 @@ class Inputs:
         """The stored failure records."""
         return self.read("failure_history")
 
+    @property
+    def all_sensor_lists(self) -> DataFrame:
+        """The sensor lists of earlier runs, followed by the delivered ones."""
+        return self.read("sensor_list_history").unionByName(self.sensor_lists)
+
+    @property
+    def repairs(self) -> DataFrame:
+        """The workshop's entries, one per part worked on."""
+        return self.read("repairs")
+
     def path(self, name: str) -> str:
         """Where the table of this name lies."""
         return f"{self.folder}/{name}.parquet"

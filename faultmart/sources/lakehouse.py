@@ -1,6 +1,6 @@
 """The bronze, silver and gold tables under one storage root."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from faultmart import schemas
@@ -42,9 +42,16 @@ class Lakehouse:
             schemas.DIMENSION,
             self._entry("dim_equipment"),
         )
+        self.restated_dimension = self.dimension.beside("restated", schemas.DIMENSION)
+        self.archive = VersionedTable(spark, f"{self.root}/archive/{log}", schemas.DAILY_TOTALS)
         rejected = schemas.table(schemas.REJECTED_LINE, schemas.AUDIT)
         self.quarantine = PartitionedTable(spark, f"{self.root}/quarantine/{log}", rejected)
 
+    def dimension_after(self, run: str) -> DataFrame:
+        """The dimension as a run left it, or would have, had later corrections been known then."""
+        restated = self.restated_dimension.versions.has(run)
+        return (self.restated_dimension if restated else self.dimension).read(run)
+
     def tables(self, layer: str) -> dict[str, PartitionedTable | VersionedTable]:
         """The tables of a layer, by name."""
         members = {

@@ -71,12 +71,26 @@ class PartitionedTable:
             if folder.names() == files:
                 nothing = schemas.empty(self.spark, self.schema).drop(self.partition_by)
                 nothing.write.parquet(folder.path, mode="overwrite")
-        if self.entry and self.entry.exists():
-            self.entry.add_partitions(self.partition_by, list(self.partitions()))
+        self._announce()
         logger.info("published %s to %s", ", ".join(partitions) or "partitions", self.path)
 
+    def empty(self, partition: str) -> None:
+        """Leave the partition without rows, if it is there."""
+        if partition in self.partitions():
+            self.replace(schemas.empty(self.spark, self.schema), [partition])
+
+    def append(self, rows: DataFrame) -> None:
+        """Add rows to their partitions, beside those already there."""
+        writer = schemas.conform(rows, self.schema).write.partitionBy(self.partition_by)
+        writer.parquet(self.path, mode="append")
+        self._announce()
+
     def register(self) -> None:
         """Create the catalog entry over whatever the folder holds."""
         Folder(self.spark, self.path).create()
         self.entry.create(self.schema, self.path, self.partition_by)
         self.entry.add_partitions(self.partition_by, list(self.partitions()))
+
+    def _announce(self) -> None:
+        if self.entry and self.entry.exists():
+            self.entry.add_partitions(self.partition_by, list(self.partitions()))

@@ -37,6 +37,14 @@ class VersionedTable:
             raise LookupError(f"{self.path} has no version labelled {label!r}")
         return self._rows_of(version)
 
+    def read_before(self, label: str) -> DataFrame:
+        """The table as it was before its first version with the label."""
+        return self._rows_of(self.versions.before(label))
+
+    def beside(self, suffix: str, schema: StructType) -> "VersionedTable":
+        """A table that keeps more about this one, in the folder of the same name plus the suffix."""
+        return VersionedTable(self.spark, f"{self.path}_{suffix}", schema)
+
     def start_from(self, rows: DataFrame) -> None:
         """Make the rows the first version; a table that already has one stays as it is."""
         if not self.versions.latest().number:

@@ -6,6 +6,7 @@ added last, so a table reads as wholly old or wholly new wherever a write stops.
 
 import json
 import logging
+from itertools import takewhile
 from typing import Any, NamedTuple
 from urllib.parse import quote
 from uuid import uuid4
@@ -48,9 +49,13 @@ class Versions:
     def latest(self, label: str | None = None) -> Version:
         """The newest version, or the newest with the label."""
         name = self._files.last_name(f"*,{'*' if label is None else quote(label, safe='')}.json")
-        if not name:
-            return Version()
-        return Version(int(name.partition(",")[0]), json.loads(self._files.read_text(name)))
+        return self._named(name)
+
+    def before(self, label: str) -> Version:
+        """The version that the first one with the label replaced."""
+        ending = f",{quote(label, safe='')}.json"
+        earlier = takewhile(lambda name: not name.endswith(ending), self._files.names())
+        return self._named(max(earlier, default=None))
 
     def has(self, label: str) -> bool:
         """Whether a version with this label was completed."""
@@ -71,3 +76,8 @@ class Versions:
         in_use = "".join(map(self._files.read_text, self._files.names()[-keep:]))
         written = (name for name in self._table.names() if name.startswith(_FOLDER_PREFIX))
         return [f"{self._table.path}/{name}" for name in written if name not in in_use]
+
+    def _named(self, name: str | None) -> Version:
+        if not name:
+            return Version()
+        return Version(int(name.partition(",")[0]), json.loads(self._files.read_text(name)))

@@ -74,7 +74,7 @@ def _line(random: Random, time: datetime) -> str:
     sensor, level = random.choice(SENSORS) or "n/a", random.choice(LEVELS) or ""
     sound = line(text, sensor, level, temperature, vibration)
     cut = sound[: random.randrange(len(sound))]
-    damaged = [cut, sound * 3, cut + sound, "", " \t", "Zeitüberschreitung"]
+    damaged = [cut, sound * 3, cut + sound, "", " \t", "\ufeffZeitüberschreitung"]
     return random.choice([sound] * 30 + damaged)
 
 
@@ -96,7 +96,7 @@ def _dimension(random: Random, times: list[datetime]) -> list[tuple]:
 
 
 def awkward_tables(seed: int) -> dict[str, list[tuple]]:
-    """Rows for all five input tables; each delivered table lacks one of the runs."""
+    """Rows for all input tables; each delivered table lacks one of the runs."""
     random = Random(seed)
     times = _times(random, 600)
     exports = [at("2019-01-01"), at("2020-08-01 01:00:00.250"), at("2020-08-01 01:00:00.250001")]
@@ -121,4 +121,13 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
         "failure_log": _with_repeats(random, lines + [(text, RUNS[3]) for text, _ in lines[::7]]),
         "dim_equipment": _dimension(random, times),
         "failure_history": _history(random, times),
+        "sensor_list_history": [
+            (random.choice(EQUIPMENT), sensor, run)
+            for run in [time.date() for time in times[200::150]] + [RUNS[1]]
+            for sensor in random.choices(SENSORS, k=12)
+        ],
+        "repairs": [
+            (number, random.choice(EQUIPMENT), start, random.choice([start, None, *times[::99]]), None)
+            for number, start in enumerate([None, *times[::15], *times[::60]])
+        ],
     }
