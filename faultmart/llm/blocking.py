@@ -35,7 +35,8 @@ def candidate_tiles(members: DataFrame, masks: list[int], page_size: int = PAGE_
     (`row`, `column`) is a tile of its own, so no task holds the bucket and no candidate is lost.
     """
     keys = F.array(*(F.col("fingerprint").bitwiseAND(F.lit(mask).cast("long")) for mask in masks))
-    entries = members.select(F.struct("*").alias("member"), F.posexplode(keys).alias("table", "key"))
+    member = F.struct("*").alias("member")
+    entries = members.select(member, F.posexplode(keys).alias("table", "key"))
     needed = entries.groupBy("table", "key").agg(F.ceil(F.count("*") / page_size).alias("pages"))
     crowded = Lookup(needed.where("pages > 1"), "table", "key")
     page = F.pmod(F.xxhash64("member.fingerprint"), "pages")

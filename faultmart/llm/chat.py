@@ -137,7 +137,8 @@ def format_chats(
     trained = F.col("piece.spoken") & (F.col("role") == trained_role)
     span = F.when(trained, F.struct("start", length.alias("length")))
     attachment = F.col("piece.attachment")
-    reference = F.struct("start", *(attachment[name].alias(name) for name in ("type", "uri", "tokens")))
+    details = (attachment[name].alias(name) for name in ("type", "uri", "tokens"))
+    reference = F.struct("start", *details)
     return pieces.groupBy("conv_id", "segment").agg(
         F.max("number").cast("long").alias("n_turns"),
         F.array_join(_in_order("start", F.col("piece.text")), "").alias("text"),

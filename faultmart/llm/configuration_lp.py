@@ -115,7 +115,9 @@ def solve_fractional(
         bound = max(bound, demand @ prices / best_fillings(prices)[0][-1])
 
 
-def round_solution(fractional: Counter[Configuration], demand: np.ndarray) -> Counter[Configuration]:
+def round_solution(
+    fractional: Counter[Configuration], demand: np.ndarray
+) -> Counter[Configuration]:
     """Whole bins that hold exactly the demand.
 
     Every amount is rounded down. The items that this leaves over go, longest first, into the

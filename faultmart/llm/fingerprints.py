@@ -35,9 +35,7 @@ def simhash(docs: DataFrame, term_words: int = 2, max_weight: int = 32) -> DataF
         F.regexp_extract_all(F.lower(text), F.lit(r"\S+"), 0).alias("words"),
     )
     places = [f"word_{place}" for place in range(term_words)]
-    shifted = (
-        F.slice("words", place + 1, F.size("words")).alias(name) for place, name in enumerate(places)
-    )
+    shifted = (F.slice("words", n, F.size("words")).alias(name) for n, name in enumerate(places, 1))
     length = sum(F.zeroifnull(F.octet_length(name)) for name in places)
     terms = split.select("doc_id", "version", F.inline_outer(F.arrays_zip(*shifted))).select(
         "doc_id",

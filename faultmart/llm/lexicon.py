@@ -74,7 +74,7 @@ def count_terms(examples: DataFrame, known_markers: list[str]) -> DataFrame:
     """The `positive` and `negative` uses of each `term` in each `fold` of the labelled texts.
 
     A word counts once per document. The empty term, which every word has, gives the totals. A
-    positive text with several known markers is explained, and casts no suspicion on its other words.
+    positive text with several known markers is explained, and casts no suspicion on other words.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

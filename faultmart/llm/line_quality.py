@@ -40,7 +40,7 @@ _BYTE_CLASS = byte_table(
     b",;:'\"()-",
 )
 _N_FEATURES = 14
-# Small shares are stretched, or the penalty on weights would favour flags, which one character flips.
+# Small shares are stretched, or the penalty on weights would favour flags that a character flips.
 _SHARE_SCALE = 8
 
 

@@ -106,10 +106,10 @@ def near_duplicate_groups(
     """
     fingerprint = shingle_fingerprint(shingle_words).alias("fingerprint")
     prints = materialize(docs.select("doc_id", fingerprint))
-    classes = materialize(
-        prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first"), F.count("*").alias("rows"))
-    )
-    links = _links(classes.select("fingerprint"), max_distance, blocks or max_distance + 2, page_size)
+    first, rows = F.min("doc_id").alias("first"), F.count("*").alias("rows")
+    classes = materialize(prints.groupBy("fingerprint").agg(first, rows))
+    blocks = blocks or max_distance + 2
+    links = _links(classes.select("fingerprint"), max_distance, blocks, page_size)
     components = connected_components(links, "one", "other").toDF("fingerprint", "component")
     grouped = materialize(
         classes.join(components, "fingerprint", "left")
@@ -141,7 +141,8 @@ def keep_first_of_groups(docs: DataFrame, groups: DataFrame) -> DataFrame:
     kept = by_ids(packed, unusual, "left_anti")
     repeated = unusual.where("stays")
     if not repeated.isEmpty():
-        copy = F.row_number().over(Window.partitionBy("doc_id", "text").orderBy(F.to_json("document")))
+        copies = Window.partitionBy("doc_id", "text").orderBy(F.to_json("document"))
+        copy = F.row_number().over(copies)
         once = by_ids(packed, repeated, "left_semi").withColumn("copy", copy)
         kept = kept.union(once.where("copy = 1").drop("copy"))
     return kept.select("document.*")

@@ -70,14 +70,9 @@ def _runs(bins: Counter[Configuration]) -> pa.Table:
 def _ranked(pieces: DataFrame, histogram: dict[int, int]) -> DataFrame:
     """Number the pieces of each length from 0. A common length is split among many tasks."""
     total = sum(histogram.values())
-    groups = pieces.sparkSession.createDataFrame(
-        pa.table(
-            {
-                "length": pa.array(histogram, pa.int64()),
-                "groups": np.array([n * _RANKING_GROUPS // total + 1 for n in histogram.values()], int),
-            }
-        )
-    )
+    lengths = pa.array(histogram, pa.int64())
+    shares = pa.array([n * _RANKING_GROUPS // total + 1 for n in histogram.values()], pa.int64())
+    groups = pieces.sparkSession.createDataFrame(pa.table({"length": lengths, "groups": shares}))
     salted = (
         pieces.select("doc_id", "piece", "length", F.struct("*").alias("row"))
         .join(F.broadcast(groups), "length")
@@ -117,7 +112,7 @@ def place_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
 
 
 def assemble_sequences(placed: DataFrame) -> DataFrame:
-    """One row per `sequence_id`: its `ids`, and the `doc_id`, `piece` and `offset` of its `pieces`."""
+    """Per `sequence_id`, its `ids` and the `offset`, `doc_id` and `piece` of its `pieces`."""
     pieces = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "piece", "ids")))
     return placed.groupBy("sequence_id").agg(
         F.aggregate(pieces["ids"], F.lit(b""), lambda ids, more: F.concat(ids, more)).alias("ids"),

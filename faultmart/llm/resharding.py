@@ -1,6 +1,5 @@
 """Changing the number or the sizes of a corpus's shards while moving as few bytes as possible."""
 
-import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from typing import NamedTuple
@@ -13,6 +12,7 @@ from pyspark.sql.types import StructType
 
 from faultmart.llm.min_cost_flow import cheapest_flow
 from faultmart.operators.joins import Lookup
+from faultmart.sources.folders import escape_glob
 from faultmart.sources.scratch import materialize
 
 _ID_BYTES = 8
@@ -62,7 +62,7 @@ class Shards:
     def read(self) -> DataFrame:
         """All documents with their `shard` and their `slot` in it, gapless from 0."""
         spark = self.manifest.sparkSession
-        paths = [_plain_path(file.path) for file in self.manifest.select("path").collect()]
+        paths = [escape_glob(unquote(uri)) for (uri,) in self.manifest.select("path").collect()]
         table = spark.read.schema(self.schema).parquet(*paths)
         place = table.metadataColumn("_metadata")
         rows = table.select(
@@ -75,10 +75,6 @@ class Shards:
         return placed.select("document.*", "shard", slot.alias("slot"))
 
 
-def _plain_path(uri: str) -> str:
-    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(uri))
-
-
 def _count_rows(table: DataFrame, *keys: str) -> DataFrame:
     path = table.metadataColumn("_metadata")["file_path"]
     return table.groupBy(path.alias("path"), *keys).agg(F.count("*").alias("rows"))

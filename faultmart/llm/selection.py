@@ -19,7 +19,7 @@ def by_ids(
 ) -> DataFrame:
     """The documents whose `doc_id` is, or is not, among the ids. A null id is among none.
 
-    The ids are counted first. Up to `broadcast_ids` go to the texts, and more meet them in a shuffle.
+    The ids are counted first. Up to `broadcast_ids` go to the texts; more meet them in a shuffle.
     """
     ids = materialize(ids.select("doc_id").distinct())
     return docs.join(F.broadcast(ids) if ids.count() <= broadcast_ids else ids, "doc_id", how)

@@ -153,7 +153,7 @@ def fit_toxicity(
         .withColumn("family", family)
         .withColumn("copy", F.row_number().over(Window.partitionBy("family").orderBy("doc_id")))
         .where("copy = 1")
-        .select("doc_id", "label", "text", F.pmod(F.xxhash64("family"), F.lit(_FOLDS)).alias("fold"))
+        .selectExpr("doc_id", "label", "text", f"pmod(xxhash64(family), {_FOLDS}) AS fold")
     )
     counts = count_terms(examples, INSULTS)
 
@@ -175,6 +175,6 @@ def fit_toxicity(
 
     schema = examples.drop("text").schema.toDDL() + ", features array<double>"
     table = examples.mapInArrow(describe, schema).toArrow().sort_by("doc_id")
-    rows = to_numpy(pc.list_flatten(table["features"])).reshape(max(len(table), 1), -1)[: len(table)]
+    rows = np.array(to_numpy(table["features"]).tolist())
     trees = CalibratedTrees.fit(rows, to_numpy(table["label"]), to_numpy(table["fold"]))
     return ToxicityModel(complete, trees)

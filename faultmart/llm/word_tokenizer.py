@@ -71,7 +71,8 @@ class WordTokenizer:
     def _ask(self, words: list[str]) -> pa.BinaryArray:
         """Each word's packed ids. Words of letters alone are parted faster, at their end tokens."""
         if all(map(str.isalpha, words)):
-            [encoding] = self._library.encode_batch_fast([" ".join(words)], add_special_tokens=False)
+            text = " ".join(words)
+            [encoding] = self._library.encode_batch_fast([text], add_special_tokens=False)
             ids = np.array(encoding.ids, "<u4")
             ends = np.flatnonzero(self._ends_word[ids]) + 1
             if len(ends) == len(words):

@@ -37,7 +37,8 @@ def test_parts_become_placeholders_in_order_with_their_references(spark):
         "<|im_start|>user\n<|image|>\nWäs \U0001f600?\n<|audio|><|im_end|>\n"
         "<|im_start|>assistant\nSee\n<|document|>\nthis.<|im_end|>\n"
     )
-    assert [(a.uri, a.tokens) for a in row.attachments] == [("a.png", 3), ("b.wav", 38), ("c.pdf", 512)]
+    references = [(a.uri, a.tokens) for a in row.attachments]
+    assert references == [("a.png", 3), ("b.wav", 38), ("c.pdf", 512)]
     assert all(row.text.startswith(f"<|{a.type}|>", a.start) for a in row.attachments)
     assert [row.text[s.start : s.start + s.length] for s in row.loss_spans] == ["See", "this."]
     assert (row.n_turns, row.attachment_tokens) == (2, 553)

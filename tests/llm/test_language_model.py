@@ -11,7 +11,12 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from faultmart.llm import jobs
-from faultmart.llm.language_model import BUCKETS_PER_ORDER, fit_weights, score_corpus, score_documents
+from faultmart.llm.language_model import (
+    BUCKETS_PER_ORDER,
+    fit_weights,
+    score_corpus,
+    score_documents,
+)
 from faultmart.llm.ngram_counts import count_ngrams, pack_numbers, unpack_numbers
 from tests.comparison import assert_rows
 from tests.llm.documents import documents, lower_ascii, odd_rows, prose, words_of
@@ -69,7 +74,8 @@ def test_scores_equal_those_from_a_dictionary_of_counts(corpus, weights, counts)
         base = sum(math.log10((n + 0.1) / (total + 0.1 * (counts.vocabulary + 1))) for n in seen)
         parts = (counts.components(gram, nothing) for gram in trigrams(text))
         score = sum(math.log10(weights[bucket] @ estimates) for bucket, estimates in parts)
-        expected.append((key, is_training(key), len(seen), sum(map(bool, seen)), total, base, score))
+        known = sum(map(bool, seen))
+        expected.append((key, is_training(key), len(seen), known, total, base, score))
     assert_rows(score_corpus(corpus, weights).drop("perplexity"), expected)
 
 

@@ -24,7 +24,8 @@ def test_forward_backward_equals_a_sum_over_all_labellings():
     total, marginals, moves = 0.0, np.zeros((13, 2)), np.zeros((2, 2))
     for start, end in pairwise(np.cumsum([0, *lengths])):
         items, paths = np.arange(start, end), [list(p) for p in product((0, 1), repeat=end - start)]
-        weights = np.exp([emissions[items, p].sum() + transitions[p[:-1], p[1:]].sum() for p in paths])
+        scores = [emissions[items, p].sum() + transitions[p[:-1], p[1:]].sum() for p in paths]
+        weights = np.exp(scores)
         total += np.log(weights.sum())
         for path, chance in zip(paths, weights / weights.sum(), strict=True):
             marginals[items, path] += chance

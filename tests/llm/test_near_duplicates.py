@@ -34,7 +34,7 @@ def groups_by_brute_force(rows: list[tuple]) -> list[tuple]:
 
 
 def drifting_copies(count: int) -> list[str]:
-    """Each text differs from the one before in a word, so that far ends are linked only by chains."""
+    """Each text differs from the one before in a word, so only chains link the far ends."""
     random = Random(1)
     words, texts = prose(random, 3000).split(), []
     for number in range(count):

@@ -109,7 +109,8 @@ def test_fractional_solution_gives_long_items_their_partners():
 def test_sequences_hold_every_piece_once(spark, tokenizer, library, rows):
     exactly_full = [(50 + n, "a " * n) for n in (62, 63, 64, 127)] if rows else []
     pieces = cut_pieces(documents(spark, rows + exactly_full), tokenizer, capacity=64, end_id=1)
-    placed = place_pieces(pieces.withColumns(dict.fromkeys(["offset", "rank", "row"], F.lit(""))), 64)
+    clashing = dict.fromkeys(["offset", "rank", "row"], F.lit("extra"))
+    placed = place_pieces(pieces.withColumns(clashing), 64)
     described = placed.select("doc_id", "piece", "start", "length", F.crc32("ids"))
     assert_rows(described, pieces_of(library, rows + exactly_full, 64))
     sequences = dict(rows_of(assemble_sequences(placed).select("sequence_id", "ids")))

@@ -61,14 +61,14 @@ def test_log_ratio_is_the_mean_over_smoothed_multinomials(spark):
     assert_rows(judged.select("doc_id", "log_ratio"), list(enumerate(means)))
 
 
-@pytest.mark.parametrize("rows", [[], [(1, prose(Random(1), 90))]], ids=["empty", "nothing trusted"])
+@pytest.mark.parametrize("rows", [[], [(1, prose(Random(1), 90))]], ids=["empty", "none trusted"])
 def test_without_trusted_text_only_the_base_rules_decide(spark, rows):
     docs = documents(spark, rows)
     judged = judge(docs, fit_log_ratios(docs.limit(0), docs))
     assert_rows(judged.select("log_ratio", "kept"), [(0.0, True)] * len(rows))
 
 
-def test_documents_that_pass_the_base_rules_are_judged_like_their_held_out_labels(spark, medium_dir):
+def test_verdicts_beyond_the_base_rules_match_held_out_labels(spark, medium_dir):
     corpus = Corpus(spark, medium_dir)
     judged = jobs.judged_by_rules(corpus.documents, corpus.labels.where("doc_id % 2 = 0"))
     assert "Exchange" not in plan_of(judged)

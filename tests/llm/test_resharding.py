@@ -56,7 +56,8 @@ def test_files_without_a_moved_document_stay_in_place(spark_at_scale, tmp_path,
     assert 10 * moved == sum(transfer.size for transfer in transfers) == 1500
     assert new.manifest.intersect(old.manifest).count() == 8
 
-    merged, _ = reshard(Shards.load(spark_at_scale, str(tmp_path / "new")), 2, str(tmp_path / "two"))
+    loaded = Shards.load(spark_at_scale, str(tmp_path / "new"))
+    merged, _ = reshard(loaded, 2, str(tmp_path / "two"))
     assert slots_by_shard(merged) == {0: 300, 1: 300}
 
 
@@ -66,7 +67,8 @@ def test_files_without_a_moved_document_stay_in_place(spark_at_scale, tmp_path,
 def test_every_row_keeps_its_columns(spark, tmp_path, rows, count):
     docs = documents(spark, rows)
     docs.write.parquet(str(tmp_path / "old"))
-    new, _ = reshard(Shards.of_table(spark, str(tmp_path / "old"), count), count, str(tmp_path / "new"))
+    old = Shards.of_table(spark, str(tmp_path / "old"), count)
+    new, _ = reshard(old, count, str(tmp_path / "new"))
     assert slots_by_shard(new).keys() <= set(range(count))
     assert_rows(new.read().drop("shard", "slot"), rows_of(docs.drop("shard", "slot")))
 

@@ -97,5 +97,6 @@ def test_too_few_labels_give_a_constant_score(spark, rows, score):
 
 def test_held_out_labels_of_the_sample_corpus_are_predicted(spark, large_dir):
     scored = jobs.toxicity_scores(spark, large_dir).where("held_out")
-    pairs = np.array(rows_of(scored.join(Corpus(spark, large_dir).labels, "doc_id")["toxic", "predicted"]))
+    labelled = scored.join(Corpus(spark, large_dir).labels, "doc_id")
+    pairs = np.array(rows_of(labelled.select("toxic", "predicted")))
     assert 2 * pairs.all(axis=1).sum() / pairs.sum() > 0.93
