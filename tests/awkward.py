@@ -115,6 +115,7 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
     fleet = [(random.choice(EQUIPMENT), sensor) for sensor in listed]
     sensor_lists = [(*pair, run) for run in RUNS[1:] for pair in fleet if random.random() < 0.8]
     lines = [(_line(random, time), random.choice(RUNS[:-1])) for time in times * 3]
+    ends = [None, *times[::99]]
     return {
         "equipment": _with_repeats(random, snapshots),
         "equipment_sensors": _with_repeats(random, sensor_lists),
@@ -127,7 +128,7 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
             for sensor in random.choices(SENSORS, k=12)
         ],
         "repairs": [
-            (number, random.choice(EQUIPMENT), start, random.choice([start, None, *times[::99]]), None)
+            (number, random.choice(EQUIPMENT), start, random.choice([start, *ends]), None)
             for number, start in enumerate([None, *times[::15], *times[::60]])
         ],
     }

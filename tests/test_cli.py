@@ -50,6 +50,15 @@ def test_job_takes_only_its_own_options(spark, run, small_dir, tmp_path):
         run("job", "failures_by_level", "--inputs", small_dir, "--years", 2020)
 
 
+def test_job_publishes_the_partition_that_it_is_given(run, small_dir, tmp_path, database):
+    job = ["job", "gold_failure_mart", "--inputs", small_dir, "--root", tmp_path]
+    with pytest.raises(SystemExit, match="needs --partition"):
+        run(*job)
+    run(*job, "--partition", "closing", "--database", database)
+    lake = ["--root", tmp_path, "--database", database]
+    assert "failures_by_level" in run("report", "main", "--partitions", "closing", *lake)
+
+
 def test_follow_takes_up_only_the_files_that_are_new(spark, run, tmp_path, database):
     status = SensorStatus(spark, str(tmp_path / "lake"))
     for delivered in (1, 2):

@@ -250,8 +250,11 @@ def test_later_records_change_no_prediction(spark, awkward_dir, tmp_path, job, c
 
 
 def test_labels_from_the_whole_history_reach_the_training_sets(spark):
+    def faded(age: int) -> float:
+        return 0.5 ** ((age - 1) / 30) if age > 0 else 0
+
     days_back = {"1": [7 * 41, 7 * 40 - 2], "2": [7 * 20, 3]}
-    rows = [record(CUTOFF - timedelta(n), sensor) for sensor in days_back for n in days_back[sensor]]
+    rows = [record(CUTOFF - timedelta(n), own) for own in days_back for n in days_back[own]]
     records, listed = history(spark, rows), pairs(spark, ("a", "1"), ("b", "2"))
 
     sensors = outlook.sensor_examples(records, listed, CUTOFF.date()).where("sensor_id = '1'")
@@ -259,7 +262,7 @@ def test_labels_from_the_whole_history_reach_the_training_sets(spark):
     assert_rows(
         sensors.select("weeks_back", "label", "fast_rate"),
         [
-            (origin, float(origin == 40), math.log1p(sum(0.5 ** ((n - 1) / 30) for n in own if n > 0)))
+            (origin, float(origin == 40), math.log1p(sum(map(faded, own))))
             for origin, own in ages.items()
         ],
     )

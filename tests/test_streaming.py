@@ -151,14 +151,14 @@ def test_late_line_raises_and_then_updates_an_alert_without_rewriting_others(spa
     arrive(line("2020-8-1 0:14:59", "1"), line(sensor="3"), line(sensor="3"))
     assert_rows(table.read().select("equipment_id"), [("b",)] * 4)
     arrive(line("2020-7-31 23:15:0", "1"))
-    [second_batch] = tmp_path.glob("live/burst_alerts/*/batch=1")
-    assert_rows(spark.read.parquet(str(second_batch)), [(*window, 2, 1)])
+    [newest] = tmp_path.glob(f"live/burst_alerts/*/batch={batches_under(tmp_path) - 1}")
+    assert_rows(spark.read.parquet(str(newest)), [(*window, 2, 1)])
     arrive(line("2020-7-31 23:29:59", "2"))
     assert_rows(table.read().where("errors > 2"), [(*window, 3, 2)])
     assert table.read().count() == 8
 
 
-def test_dimension_has_one_current_row_per_id_after_every_batch_and_keeps_no_scratch(spark, tmp_path):
+def test_every_batch_leaves_one_current_row_per_id_and_no_scratch(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
     session.conf.set("spark.checkpoint.dir", str(tmp_path / "scratch"))
