@@ -150,7 +150,8 @@ def repair_impact(
     start, end = F.col("started_at"), F.col("ended_at")
     finished = repairs.where(F.isnotnull("equipment_id") & (start <= end))
     names = ["failures_before", "failures_during", "failures_after"]
-    counted = failures_between(finished, records, pairs, [start - span, start, end, end + span], names)
+    edges = [start - span, start, end, end + span]
+    counted = failures_between(finished, records, pairs, edges, names)
     return counted.withColumn("after_ratio", F.try_divide("failures_after", "failures_before"))
 
 

@@ -123,9 +123,10 @@ def delivery_drift(delivered: DataFrame, history: DataFrame) -> DataFrame:
 
     def bin_shares(readings: DataFrame, keys: list[str], name: str) -> DataFrame:
         number = reduce(add, ((F.col(edge) < F.col("reading")).cast("int") for edge in percents))
+        in_bins = (F.col("bin") == k for k in range(_DRIFT_BINS))
         total, *counts = (
             F.sum(F.when(counted, F.col("weight")).otherwise(0))
-            for counted in (F.isnotnull("reading"), *(F.col("bin") == k for k in range(_DRIFT_BINS)))
+            for counted in (F.isnotnull("reading"), *in_bins)
         )
         shares = ((count + 1) / (total + _DRIFT_BINS) for count in counts)
         binned = readings.join(edges, "measure", "left").withColumn("bin", number)

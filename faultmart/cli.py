@@ -18,7 +18,7 @@ from faultmart.sources.lakehouse import LAYERS, Lakehouse
 from faultmart.sources.versions import Versions
 from faultmart.streaming.feeds import follow
 
-_JOB_OPTIONS = ("root", "partition", "cutoff", "years", "model_path")
+_JOB_OPTIONS = ("root", "partition", "database", "cutoff", "years", "model_path")
 
 
 def _create_tables(spark: SparkSession, args: Namespace) -> None:
@@ -152,7 +152,7 @@ def _parser() -> ArgumentParser:
     withdraw.add_argument("--years", type=int, nargs="+", help="event years of restated marts")
 
     retain = command("retain", _retain, "fold old silver records into daily totals", lakehouse)
-    retain.add_argument("--cutoff", type=date.fromisoformat, required=True, help="first day to keep")
+    retain.add_argument("--cutoff", type=date.fromisoformat, required=True, help="first day kept")
 
     report = command("report", _report, "run a report on the published mart", lakehouse, result)
     report.add_argument("name", choices=published.REPORTS)
@@ -164,6 +164,7 @@ def _parser() -> ArgumentParser:
     job = command("job", _job, "run a job on a folder of input tables", inputs, result)
     job.add_argument("name", choices=all_jobs(), metavar="name", help="one that `jobs` lists")
     job.add_argument("--root", help="storage root, for a job that publishes tables")
+    job.add_argument("--database", help="catalog database in which to register a published mart")
     job.add_argument("--partition", help="mart partition to publish, or run to withdraw")
     job.add_argument("--cutoff", type=date.fromisoformat, help="first day to hide or to retain")
     job.add_argument("--model-path", help="new folder for the model of predict_sensor_failure")

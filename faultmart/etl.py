@@ -119,11 +119,11 @@ def withdraw(lake: Lakehouse, run: str, years: Sequence[int] | None = None) -> N
     """Leave all tables as if a run had never been loaded.
 
     Its partitions are emptied. The snapshots of the later runs are merged again, from bronze, into
-    the dimension as it was before, and their marts are built again where an owner has changed. Other
-    changes to the dimension since that run, such as retirements, must then be repeated.
+    the dimension as it was before, and their marts are built again where an owner has changed.
+    Other changes to the dimension since that run, such as retirements, must then be repeated.
     """
     _require_loaded(lake, [run])
-    by_run = (lake.snapshots, lake.sensor_lists, lake.lines, lake.records, lake.mart, lake.quarantine)
+    by_run = (*lake.tables("bronze").values(), lake.records, lake.mart, lake.quarantine)
     stored = {name for table in by_run for name in table.partitions()}
     runs = sorted(filter(lake.dimension.versions.has, stored | {run}))
     run_together(lake.spark, *(partial(table.empty, run) for table in by_run))
@@ -222,7 +222,8 @@ def merge_snapshots(
     dimension.upsert(changes, scd2.VERSION_KEY, label)
     if tracked:
         seen = delivered.read().unionByName(snapshots.select(times.names)).dropna()
-        delivered.replace(seen.groupBy("equipment_id").agg(F.max("updated_at_dt")).toDF(*times.names))
+        latest = F.max("updated_at_dt").alias("updated_at_dt")
+        delivered.replace(seen.groupBy("equipment_id").agg(latest))
 
 
 def publish_validated(lake: Lakehouse, lines: DataFrame) -> None:

@@ -1,9 +1,9 @@
 """Predictions of coming failures from the records before a cutoff, which is a day's first instant.
 
-Training examples come from every week before the cutoff in which the fleet logged anything: features
-look at the time before the week's start, its origin, and labels at the time from there to the cutoff.
-Each result also shows what really happened, as far as the records tell; nothing else uses records
-from the cutoff on.
+Training examples come from every week before the cutoff in which the fleet logged anything.
+Features look at the time before the week's start, its origin, and labels at the time from there to
+the cutoff. Each result also shows what really happened, as far as the records tell; nothing else
+uses records from the cutoff on.
 """
 
 import math

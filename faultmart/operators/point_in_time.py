@@ -1,8 +1,8 @@
 """The mart under the names, groups and sensor lists that held when each failure happened.
 
-Records are totalled per sensor and day. The versions that touch a month travel to that month's totals
-as a short array. Only where a version of a sensor's own equipment starts or ends between the day's
-first and last record are these records read again, by their exact times.
+Records are totalled per sensor and day. The versions that touch a month travel to that month's
+totals as a short array. Only where a version of a sensor's own equipment starts or ends between the
+day's first and last record are these records read again, by their exact times.
 
 An equipment with more than `history_limit` versions in one month has them flattened into a timeline
 and matched by an as-of join instead, so no row is ever compared with more versions than that.
@@ -64,7 +64,7 @@ def failure_mart_as_of(
 def totals_by_version(
     records: DataFrame, pairs: DataFrame, dimension: DataFrame, history_limit: int
 ) -> DataFrame:
-    """Totals of whole days, and of single instants where a day is split, each with its `version`."""
+    """Totals of whole days, or of single instants where a day is split, with their `version`."""
     time, day = F.col("created_at_dt"), day_of("created_at_dt").alias("day")
     daily = materialize(
         records.groupBy("sensor_id", "log_level", day).agg(
@@ -91,8 +91,8 @@ def totals_by_version(
         if timeline is not None:
             found = as_of_join(found, timeline, "equipment_id", "created_at_dt", "latest")
             is_split = F.coalesce(is_split, time < F.col("last_at"))
-        candidates = "candidates" if timeline is None else F.coalesce("candidates", "latest.candidates")
-        covering = F.filter(candidates, lambda v: (v["valid_from"] <= time) & (time < v["valid_to"]))
+        known = "candidates" if timeline is None else F.coalesce("candidates", "latest.candidates")
+        covering = F.filter(known, lambda v: (v["valid_from"] <= time) & (time < v["valid_to"]))
         return found.select(
             *totals.columns,
             F.array_max(covering).alias("version"),
@@ -100,10 +100,11 @@ def totals_by_version(
         )
 
     days = materialize(with_version(daily.join(pairs, "sensor_id", "left")))
-    split = days.where("is_split").selectExpr("sensor_id", "day", "log_level AS level", "equipment_id")
-    split = Lookup(split, "sensor_id", "day")
+    keys = ["sensor_id", "day", F.col("log_level").alias("level"), "equipment_id"]
+    split = Lookup(days.where("is_split").select(keys), "sensor_id", "day")
     # There is at most one row per calendar day, so the days can be broadcast.
-    suspects = records.select("*", day).join(F.broadcast(split.rows.select("day").distinct()), "day")
+    split_days = F.broadcast(split.rows.select("day").distinct())
+    suspects = records.select("*", day).join(split_days, "day")
     instants = (
         split.join_to(suspects)
         .where("log_level <=> level")

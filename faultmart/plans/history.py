@@ -67,7 +67,7 @@ def history_rewrite_by_event_month(
 def history_apply_retention(
     spark: SparkSession, data_dir: str, root: str | None = None, cutoff: date = date(2020, 1, 1)
 ) -> DataFrame:
-    """Fold the silver records before the cutoff into daily totals; return the totals of both stores.
+    """Fold the silver records before the cutoff into daily totals; return those of both stores.
 
     It keeps the silver log from growing for ever, and loses no count or mean. A new root first
     takes over the stored records, which expire at once, and then the delivered lines, of which the

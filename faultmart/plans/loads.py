@@ -43,8 +43,8 @@ def etl_backfill_runs(
     return lake.mart.read().drop("etl_inserted")
 
 
-def _backfilled(spark: SparkSession, data_dir: str, root: str | None) -> tuple[Lakehouse, list[str]]:
-    """The tables under the root, loaded with all deliveries if they are new, and the runs' dates."""
+def _backfilled(spark: SparkSession, data_dir: str, root: str | None) -> tuple[Lakehouse, list]:
+    """The tables under the root, loaded with all deliveries if they are new, and their runs."""
     lake = Lakehouse(spark, root)
     if not lake.mart.partitions():
         etl_backfill_runs(spark, data_dir, lake.root)

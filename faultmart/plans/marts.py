@@ -22,26 +22,32 @@ from faultmart.sources.scratch import materialize
 
 def _own_partition(root: str | None, partition: str | None) -> str:
     if root and not partition:
-        raise ValueError(f"name the partition to publish, or another run's under {root} may be lost")
+        raise ValueError(f"name the partition to publish, or one under {root} may be overwritten")
     return partition or "history"
 
 
 def _publish(lake: Lakehouse, rows: DataFrame, partition: str) -> DataFrame:
+    if lake.database:
+        lake.create_layer("gold")
     lake.mart.publish(rows, partition)
     return lake.mart.read([partition]).select(MART.names)
 
 
 def gold_failure_mart(
-    spark: SparkSession, data_dir: str, root: str | None = None, partition: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    root: str | None = None,
+    partition: str | None = None,
+    database: str | None = None,
 ) -> DataFrame:
     """Publish the mart of all stored records, as a `partition` that a `root` requires.
 
     Reports read this instead of the log. It has a row per equipment, sensor, level and day, under
-    the equipment's current name and group.
+    the equipment's current name and group. With a `database`, SQL sees the partition at once.
     """
     inputs = Inputs(spark, data_dir)
     rows = mart.failure_mart(inputs.history, inputs.pairs, inputs.dimension)
-    return _publish(Lakehouse(spark, root), rows, _own_partition(root, partition))
+    return _publish(Lakehouse(spark, root, database), rows, _own_partition(root, partition))
 
 
 def gold_mart_for_years(
@@ -49,6 +55,7 @@ def gold_mart_for_years(
     data_dir: str,
     root: str | None = None,
     partition: str | None = None,
+    database: str | None = None,
     years: Sequence[int] = (2019,),
 ) -> DataFrame:
     """Publish the mart of some event years, from stored records and from late delivered lines.
@@ -59,7 +66,7 @@ def gold_mart_for_years(
     late = parse_log(inputs.lines).select(RECORD.names)
     records = inputs.history.select(RECORD.names).unionByName(late)
     rows = mart.failure_mart(records, inputs.pairs, inputs.dimension, years)
-    return _publish(Lakehouse(spark, root), rows, _own_partition(root, partition))
+    return _publish(Lakehouse(spark, root, database), rows, _own_partition(root, partition))
 
 
 def mart_as_of_event_time(spark: SparkSession, data_dir: str) -> DataFrame:

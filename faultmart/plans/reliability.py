@@ -126,8 +126,8 @@ def cascade_origin_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 def repair_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each equipment's failures in the 30 days before and after each of its repairs, and during it.
 
-    An `after_ratio` well below 1 marks a repair that helped. Entries that are still open, end before
-    they start or name no equipment are left out.
+    An `after_ratio` well below 1 marks a repair that helped. Entries that are still open, end
+    before they start or name no equipment are left out.
     """
     inputs = Inputs(spark, data_dir)
     return fleet.repair_impact(inputs.repairs, inputs.history, inputs.pairs)

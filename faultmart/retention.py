@@ -1,8 +1,8 @@
 """Retention: old silver records are folded into an archive of daily totals and then deleted.
 
 Each version of the archive notes which silver files it has taken records from, and up to what time.
-Deleting replaces those files. So a noted file that is still there shows that a stop came between the
-two steps, and its old records are then deleted without being archived again.
+Deleting replaces those files. So a noted file that is still there shows that a stop came between
+the two steps, and its old records are then deleted without being archived again.
 """
 
 from datetime import date

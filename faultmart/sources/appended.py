@@ -2,6 +2,7 @@
 
 from dataclasses import dataclass
 from functools import cached_property
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -55,6 +56,8 @@ class AppendedTable:
         if not self.has(label):
             batches = self._batches(self.versions.latest().folders)
             batches.replace(rows.withColumn("batch", F.lit(label)), [label])
+            # A batch without rows has left no partition, but it is done too.
+            Folder(self.spark, f"{batches.path}/batch={quote(label, safe='')}").create()
 
     def compact(self) -> None:
         """Write the table anew with one row per key. Run it while nothing is being appended."""

@@ -42,7 +42,7 @@ class VersionedTable:
         return self._rows_of(self.versions.before(label))
 
     def beside(self, suffix: str, schema: StructType) -> "VersionedTable":
-        """A table that keeps more about this one, in the folder of the same name plus the suffix."""
+        """A table that keeps more about this one, in the folder of its name plus the suffix."""
         return VersionedTable(self.spark, f"{self.path}_{suffix}", schema)
 
     def start_from(self, rows: DataFrame) -> None:

@@ -25,7 +25,8 @@ class LiveDimension(MergingTable):
         ids = Lookup(batch.select("equipment_id").distinct(), "equipment_id")
         stored = ids.join_to(super().read())
         chained = rebuild(stored, batch)
-        return chained.exceptAll(stored.select(chained.columns)).withColumn("revision", F.lit(number))
+        changed = chained.exceptAll(stored.select(chained.columns))
+        return changed.withColumn("revision", F.lit(number))
 
     def read(self) -> DataFrame:
         return super().read().select(schemas.DIMENSION.names)

@@ -53,7 +53,10 @@ class BurstAlerts(MergingTable):
             in_windows.withColumn("is_sensor", F.lit(False))
             .union(first_of_sensor)
             .groupBy("equipment_id", "start")
-            .agg(F.expr("count_if(NOT is_sensor) AS errors"), F.count_if("is_sensor").alias("sensors"))
+            .agg(
+                F.count_if(~F.col("is_sensor")).alias("errors"),
+                F.count_if("is_sensor").alias("sensors"),
+            )
             .where(F.col("errors") >= self._min_errors)
             .withColumns({"window_start": window_start, "window_end": window_start + HOUR})
         )

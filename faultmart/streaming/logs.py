@@ -57,8 +57,8 @@ class UniqueLines(MergingTable):
     """Each distinct line once, however long after the first copy another arrives.
 
     The state store holds the times of the first and the last batch that brought a line, and the
-    line is new where they are equal. Unlike `dropDuplicates`, this merges copies before the shuffle,
-    so a flood of one line doesn't end up in one task.
+    line is new where they are equal. Unlike `dropDuplicates`, this merges copies before the
+    shuffle, so a flood of one line doesn't end up in one task.
     """
 
     name = "unique_lines"
@@ -90,7 +90,7 @@ class LiveMart(MergingTable):
 
 
 class SensorStatus(MergingTable):
-    """Each sensor's number of failures and its latest record; a batch upserts the rows it changes."""
+    """Each sensor's number of failures and its latest record; a batch upserts what it changes."""
 
     name = "sensor_status"
     output_mode = "update"
