@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 PART = "struct<type:string,text:string,uri:string,width:int,height:int,seconds:double,pages:int>"
 TURN_START = "<|im_start|>"
 TURN_END = "<|im_end|>"
+TURNS_PER_SEGMENT = 1024
 
 _ATTACHMENT = "struct<type:string,uri:string,tokens:bigint>"
 _TURN_PATTERN = rf"(?s)\Q{TURN_START}\E(.*?)\Q{TURN_END}\E"
@@ -92,11 +93,16 @@ def _in_order(key: str, value: Column) -> Column:
     return F.sort_array(F.collect_list(keyed))["value"]
 
 
+def segment_of_turn(turns_per_segment: int = TURNS_PER_SEGMENT) -> Column:
+    """The `segment` of its conversation that a turn is formatted in."""
+    return F.expr(f"turn DIV {turns_per_segment} AS segment")
+
+
 def format_chats(
     turns: DataFrame,
     visitor: PartVisitor = PartVisitor(),
     trained_role: str = "assistant",
-    turns_per_segment: int = 1024,
+    turns_per_segment: int = TURNS_PER_SEGMENT,
 ) -> DataFrame:
     """Format turns of `conv_id`, `turn`, `role` and `parts`, an array of `PART`.
 
@@ -113,10 +119,9 @@ def format_chats(
     `conv_id` form one conversation. Other columns are ignored.
     """
     role = F.coalesce("role", F.lit(""))
-    segment = F.expr(f"turn DIV {turns_per_segment}")
     within = Window.partitionBy("conv_id", "segment")
     numbered = turns.select(
-        "conv_id", segment.alias("segment"), "turn", role.alias("role"), "parts"
+        "conv_id", segment_of_turn(turns_per_segment), "turn", role.alias("role"), "parts"
     ).withColumn(
         "number", F.row_number().over(within.orderBy(F.asc_nulls_last("turn"), "role", "parts"))
     )
