@@ -75,6 +75,14 @@ class Folder:
         finally:
             stream.close()
 
+    def first_bytes(self, count: int) -> bytes:
+        """The start of the file at this path."""
+        stream = self._files.open(self._location)
+        try:
+            return bytes(stream.readNBytes(count))
+        finally:
+            stream.close()
+
     def add_text(self, name: str, text: str) -> None:
         """Add a new file, which appears under its name only once it is complete."""
         draft, target = self._entry(f".{uuid4().hex}"), self._entry(name)

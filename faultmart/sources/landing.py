@@ -1,12 +1,16 @@
-"""Readers for the raw files of one delivery. Schemas are declared, so nothing is read twice."""
+"""Readers for the raw files of one delivery. Schemas are declared, never inferred."""
 
 from datetime import datetime
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faultmart import schemas
 from faultmart.functions.clock import moment
+from faultmart.sources.folders import Folder
+
+_HEADER_BYTES = 64
 
 
 def read_equipment(spark: SparkSession, folder: str, exported_at: datetime) -> DataFrame:
@@ -24,11 +28,22 @@ def read_equipment(spark: SparkSession, folder: str, exported_at: datetime) -> D
 def read_sensor_pairs(spark: SparkSession, folder: str) -> DataFrame:
     """Equipment and sensor pairs from RFC 4180 CSV files; an empty id is null.
 
-    A file whose header names other columns, or the same ones in another order, fails the read.
+    A file whose header names other columns, or the same ones in another order, fails the read. Each
+    file must keep to the line end of its header.
     """
-    return spark.read.csv(
-        folder, schemas.SENSOR_PAIR, header=True, enforceSchema=False, multiLine=True, escape='"'
-    )
+    options = {"header": True, "enforceSchema": False, "multiLine": True, "escape": '"'}
+    detected = spark.read.csv(folder, schemas.SENSOR_PAIR, **options)
+    files = (Folder(spark, unquote(uri)) for uri in detected.inputFiles())
+    if not (crlf := [file.uri for file in files if _first_line_ends_with_crlf(file)]):
+        return detected
+    # Left to detect this line end itself, Spark also turns a CR LF inside quotes into LF.
+    declared = spark.read.csv(folder, schemas.SENSOR_PAIR, lineSep="\r\n", **options)
+    is_crlf = F.col("_metadata.file_path").isin(crlf)
+    return declared.where(is_crlf).union(detected.where(~is_crlf))
+
+
+def _first_line_ends_with_crlf(file: Folder) -> bool:
+    return file.first_bytes(_HEADER_BYTES).partition(b"\n")[0].endswith(b"\r")
 
 
 def read_log_lines(spark: SparkSession, folder: str) -> DataFrame:

@@ -47,6 +47,13 @@ def test_csv_ids_stay_text_and_headers_are_no_rows(spark, tmp_path):
     )
 
 
+def test_quoted_line_breaks_survive_whatever_ends_the_lines(spark, tmp_path):
+    header = "equipment_id,sensor_id"
+    files = (end.join([header, '"a\r\nb","c\nd"', "1,2", ""]) for end in ("\r\n", "\n"))
+    read = landing.read_sensor_pairs(spark, folder_with(tmp_path, *files))
+    assert_rows(read, [("a\r\nb", "c\nd"), ("1", "2")] * 2)
+
+
 def test_csv_with_swapped_columns_fails_the_read(spark, tmp_path):
     folder = folder_with(tmp_path, "sensor_id,equipment_id\n7,1\n")
     with pytest.raises(Exception, match="FAILED_READ_FILE"):
