@@ -1,7 +1,7 @@
 """Preparing text for language-model training: filtering, deduplication, scoring and packing.
 
-Operators take documents as a DataFrame with `doc_id` and `text`. A null text counts as empty
-throughout, and an empty table gives an empty result.
+Operators take documents as a DataFrame with an integer `doc_id` and a `text`. A null text counts as
+empty throughout, and an empty table gives an empty result.
 """
 
 import sys

@@ -105,18 +105,23 @@ def _in_repeated_window(words: Parts) -> np.ndarray:
     return covered
 
 
+def _mean_log_ratios(texts: pa.Array, log_ratios: np.ndarray) -> np.ndarray:
+    owner, buckets = hashed_ngrams(texts, len(log_ratios))
+    n_ngrams = np.bincount(owner, minlength=len(texts))
+    return np.bincount(owner, log_ratios[buckets], len(texts)) / np.maximum(n_ngrams, 1)
+
+
 def _measure(texts: pa.Array, log_ratios: np.ndarray) -> pa.StructArray:
+    log_ratio = _mean_log_ratios(texts, log_ratios)
     words, (lines, _) = split_words(texts), split_lines(texts)
     data, offsets = flat_bytes(texts)
-    owner, buckets = hashed_ngrams(texts, len(log_ratios))
-    n_ngrams = np.bincount(owner, minlength=len(texts))
     return record(
         n_words=words.count(),
         word_chars=words.total(pc.utf8_length(words.values).to_numpy()).astype(np.int64),
         n_symbols=np.diff(np.searchsorted(np.flatnonzero(_IS_SYMBOL[data]), offsets)),
         n_dup_lines=lines.count(is_repeat(lines.keys())),
         n_repeat_words=words.count(_in_repeated_window(words)),
-        log_ratio=np.bincount(owner, log_ratios[buckets], len(texts)) / np.maximum(n_ngrams, 1),
+        log_ratio=log_ratio,
     )
 
 
