@@ -72,7 +72,9 @@ _DEFINITIONS: dict[str, tuple[StructType, str]] = {
     "running_failure_mart": _MART,
     "live_failure_mart": _MART,
     "live_dim_equipment": _upserts(
-        schemas.table(schemas.DIMENSION, run_date=DAY, revision=COUNT), ["equipment_sk"], "revision"
+        schemas.table(schemas.DIMENSION, run_date=DAY, revision=COUNT),
+        ["equipment_id", "equipment_sk"],
+        "revision",
     ),
     "unique_lines": (
         schemas.table(value=TEXT, created_at_dt=MOMENT, sensor_id=TEXT),

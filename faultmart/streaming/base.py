@@ -19,6 +19,7 @@ class StreamingTable(ABC):
         self.spark = spark
         self.root = root
         self.path = f"{root}/live/{self.name}"
+        self.checkpoint = f"{self.path}/checkpoint"
 
     @abstractmethod
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -41,7 +42,7 @@ class StreamingTable(ABC):
         writer = (
             self.prepare(stream)
             .writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", f"{self.path}/checkpoint")
+            .option("checkpointLocation", self.checkpoint)
         )
         query = self.sink(writer).trigger(**trigger).start()
         try:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from faultmart import schemas
 from faultmart.operators.histories import rebuild
-from faultmart.operators.joins import Lookup
+from faultmart.sources.scratch import materialize
 from faultmart.streaming.base import MergingTable
 
 
@@ -22,8 +22,9 @@ class LiveDimension(MergingTable):
         return stream.where("equipment_id IS NOT NULL")
 
     def changes(self, batch: DataFrame, number: int) -> DataFrame:
-        ids = Lookup(batch.select("equipment_id").distinct(), "equipment_id")
-        stored = ids.join_to(super().read())
+        ids = materialize(batch.select("equipment_id").distinct())
+        # A semi join reaches below the view, so only the versions of these ids are shuffled.
+        stored = materialize(super().read().join(ids, "equipment_id", "left_semi"))
         chained = rebuild(stored, batch)
         changed = chained.exceptAll(stored.select(chained.columns))
         return changed.withColumn("revision", F.lit(number))

@@ -5,7 +5,6 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
 from faultmart.sources.folders import Folder, escape_glob
 from faultmart.sources.inputs import INPUT_SCHEMAS, Inputs
@@ -16,10 +15,6 @@ Feed = Callable[[Inputs, str, StreamingTable], DataFrame]
 
 BATCH_BYTES = 64 << 30
 
-_LONE_FILE_PARTS = 12
-_LONE_FILE_BATCHES = 3
-_SOURCE_NOTE = "_source"
-
 
 def follow(
     inputs: Inputs,
@@ -31,56 +26,74 @@ def follow(
 ) -> DataFrame:
     """Stream the table's files in place, from where the checkpoint says that the last call stopped.
 
-    A batch takes at most `batch_bytes`, and at most half of a table that is smaller. Spark never
-    parts a file between batches, so a table that starts as a lone file has that file's rows dealt
-    into the target's inbox. Files that join it later are read in place, and if it is replaced by a
-    longer one, the rows that are new are dealt too.
+    A batch takes at most `batch_bytes`, and when catching up at most half of the table. With
+    `every`, such as "5 minutes", keep looking for new files until the stream is stopped.
 
-    With `every`, such as "5 minutes", keep looking for new files until the stream is stopped. With
-    `trial_first`, a new stream takes one file, stops and resumes, so that a wrong schema or a
+    With `trial_first`, a new stream takes one file, stops and resumes, so that a wrong schema or a
     checkpoint that can't be read back shows before a long backlog is begun.
     """
     table = Folder(inputs.spark, inputs.path(name))
-    inbox = Folder(inputs.spark, f"{target.path}/inbox")
-    is_new = not Folder(inputs.spark, f"{target.path}/checkpoint").exists()
-    if is_new and not inbox.has(_SOURCE_NOTE) and len(files := table.first_files(2)) == 1:
-        inbox.add_text(_SOURCE_NOTE, files[0])
-    lone_file = inbox.read_text(_SOURCE_NOTE) if inbox.has(_SOURCE_NOTE) else None
-    if lone_file:
-        _deal_new_rows(inputs, name, lone_file, inbox)
-
-    def stream(only: str) -> DataFrame:
-        limit = min(batch_bytes, table.size_of(".") // 2 or batch_bytes)
-        in_place = _reader(inputs, name, only).option("maxBytesPerTrigger", limit)
-        if not lone_file:
-            return in_place.parquet(table.path)
-        parts = math.ceil(min(len(inbox.names()) or 1, _LONE_FILE_PARTS) / _LONE_FILE_BATCHES)
-        dealt = _reader(inputs, name, only).option("maxFilesPerTrigger", parts).parquet(inbox.path)
-        if lone_file == table.path:
+    inbox = _Inbox(inputs, name, f"{target.path}/inbox")
+    is_new = not Folder(inputs.spark, target.checkpoint).exists()
+    if is_new and len(files := table.first_files(2)) == 1:
+        inbox.adopt(files[0])
+    inbox.deal_new_rows()
+    if not every:
+        batch_bytes = min(batch_bytes, table.size_of(".") // 2 or batch_bytes)
+
+    def stream(file_names: str) -> DataFrame:
+        def read(folder: Folder, **limit: int) -> DataFrame:
+            # By default Spark ignores a file that is a week older than the newest one it has read.
+            options = {"maxFileAge": "36500d", "pathGlobFilter": file_names, **limit}
+            reader = inputs.spark.readStream.schema(INPUT_SCHEMAS[name])
+            return reader.options(**options).parquet(folder.path)
+
+        if not (lone_file := inbox.source()):
+            return read(table, maxBytesPerTrigger=batch_bytes)
+        dealt = read(inbox, maxFilesPerTrigger=inbox.files_per_batch())
+        if lone_file.path == table.path:
             return dealt
-        is_other = F.col("_metadata.file_path") != Folder(inputs.spark, lone_file).uri
-        return dealt.unionByName(in_place.parquet(table.path).where(is_other))
+        is_later = F.col("_metadata.file_path") != lone_file.uri
+        return dealt.unionByName(read(table, maxBytesPerTrigger=batch_bytes).where(is_later))
 
     if trial_first and is_new:
-        for first in (inbox if lone_file else table).first_files(1):
-            target.consume(stream(only=escape_glob(first.rpartition("/")[2])))
-    target.consume(stream(only="*"), every)
+        for first in (inbox if inbox.source() else table).first_files(1):
+            target.consume(stream(escape_glob(first.rpartition("/")[2])))
+    target.consume(stream("*"), every)
     return target.read()
 
 
-def _reader(inputs: Inputs, name: str, only: str) -> DataStreamReader:
-    # By default Spark ignores a file that is a week older than the newest one it has read.
-    reader = inputs.spark.readStream.schema(INPUT_SCHEMAS[name])
-    return reader.options(maxFileAge="36500d", pathGlobFilter=only)
+class _Inbox(Folder):
+    """The rows of a table that began as a lone file, which Spark would take as a single batch.
 
+    They are dealt into several files here. Files that join the table later are read in place.
+    """
 
-def _deal_new_rows(inputs: Inputs, name: str, file: str, inbox: Folder) -> None:
-    """Add those rows of the file to the inbox that it lacks, unless the file is as it last was."""
-    source = Folder(inputs.spark, file)
-    if not source.exists() or inbox.has(note := f"_dealt-{source.modified_at()}"):
-        return
-    rows = inputs.read(name).where(F.col("_metadata.file_path") == source.uri)
-    if inbox.names():
-        rows = rows.exceptAll(inputs.spark.read.schema(rows.schema).parquet(inbox.path))
-    rows.repartition(_LONE_FILE_PARTS).write.parquet(inbox.path, mode="append")
-    inbox.add_text(note, "")
+    _FILES, _BATCHES = 12, 3
+
+    def __init__(self, inputs: Inputs, name: str, path: str):
+        super().__init__(inputs.spark, path)
+        self._inputs, self._name = inputs, name
+
+    def adopt(self, file: str) -> None:
+        if not self.source():
+            self.add_text("_source", file)
+
+    def source(self) -> Folder | None:
+        if not self.has("_source"):
+            return None
+        return Folder(self._inputs.spark, self.read_text("_source"))
+
+    def files_per_batch(self) -> int:
+        return math.ceil(min(len(self.names()) or 1, self._FILES) / self._BATCHES)
+
+    def deal_new_rows(self) -> None:
+        """Add the source's rows that are missing, in case it has been replaced by a longer file."""
+        source = self.source()
+        if not (source and source.exists()) or self.has(done := f"_dealt-{source.modified_at()}"):
+            return
+        rows = self._inputs.read(self._name).where(F.col("_metadata.file_path") == source.uri)
+        if self.names():
+            rows = rows.exceptAll(rows.sparkSession.read.schema(rows.schema).parquet(self.path))
+        rows.repartition(self._FILES).write.parquet(self.path, mode="append")
+        self.add_text(done, "")
