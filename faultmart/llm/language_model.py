@@ -99,15 +99,14 @@ def fit_weights(corpus: CountedCorpus) -> np.ndarray:
         lambda counted: _held_out_cells(counted, size.tokens, size.documents),
         "cell long, tokens long",
     )
-    fitted = (
+    by_bucket = (
         cells.groupBy("cell")
         .agg(F.sum("tokens").alias("tokens"))
         .withColumn("bucket", F.shiftright("cell", 8 * order))
         .groupBy("bucket")
-        .applyInArrow(fit, "bucket long, weights array<double>")
     )
-    with releasing_shuffles(fitted.sparkSession):
-        learned = dict(fitted.collect())
+    with releasing_shuffles(cells.sparkSession):
+        learned = dict(by_bucket.applyInArrow(fit, "bucket long, weights array<double>").collect())
     learned.setdefault(0, [1.0, 0.0])
 
     table = np.zeros((order * BUCKETS_PER_ORDER, order + 1))

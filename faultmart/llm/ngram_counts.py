@@ -47,7 +47,10 @@ _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 @contextmanager
 def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Let Spark free each action's shuffle files as it ends, not at some later garbage collection."""
+    """Let Spark free shuffle files when their action ends, not at some later garbage collection.
+
+    This holds for the writes in the block, and for actions on frames that are made in it.
+    """
     before = spark.conf.get(_SHUFFLE_CLEANUP)
     spark.conf.set(_SHUFFLE_CLEANUP, "true")
     try:
