@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from faultmart.llm.ngram_counts import (
+    CHUNK_BYTES,
     CountedChunk,
     CountedCorpus,
     count_ngrams,
@@ -148,7 +149,9 @@ def score_corpus(corpus: CountedCorpus, weights: np.ndarray, added: float = 0.1)
     return scored.withColumn("perplexity", F.pow(10.0, -F.col("score") / F.col("n_tokens")))
 
 
-def score_documents(docs: DataFrame, training: Column, order: int = 3) -> DataFrame:
+def score_documents(
+    docs: DataFrame, training: Column, order: int = 3, chunk_bytes: int = CHUNK_BYTES
+) -> DataFrame:
     """Learn a model from all documents for which `training` is true, and score every document.
 
     Tokens are the words between ASCII white space, with A to Z lower-cased, and one end token. All
@@ -159,8 +162,11 @@ def score_documents(docs: DataFrame, training: Column, order: int = 3) -> DataFr
 
     A null text is the end token alone. Repeated rows count and are returned as often, null ids
     too. Without training documents every score is 0. Other columns are ignored.
+
+    The shard of a common n-gram gets a message from every chunk, so raise `chunk_bytes` once a
+    corpus has many millions of them. No score depends on it.
     """
     if not 1 <= order <= MAX_ORDER:
         raise ValueError(f"the order must be between 1 and {MAX_ORDER}")
-    corpus = count_ngrams(docs, training, order)
+    corpus = count_ngrams(docs, training, order, chunk_bytes)
     return score_corpus(corpus, fit_weights(corpus))
