@@ -70,7 +70,8 @@ def meetings(rows: DataFrame, keys: Sequence[str], member: str, block_size: int)
     # The join's output dwarfs its input, so its tasks mustn't be merged by their input's size.
     tile = [*keys, "_a", "_b"]
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return first.repartition(tasks, *tile).join(second, tile).where("a < b").drop("_a", "_b")
+    met = first.repartition(tasks, *tile).join(second.hint("merge"), tile)
+    return met.where("a < b").drop("_a", "_b")
 
 
 def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -5,7 +5,7 @@ import math
 import pytest
 
 from faultmart.plans import history, quality
-from tests.builders import at, day, line, reading, record, version, write_inputs
+from tests.builders import day, line, reading, record, version, write_inputs
 from tests.comparison import assert_rows
 
 JUNE, JULY = "2020-06-01", "2020-07-01"
