@@ -11,6 +11,7 @@ from faultmart.llm.line_quality import fit_quality
 from faultmart.llm.near_duplicates import near_duplicate_groups
 from faultmart.llm.packing import cut_pieces, place_pieces
 from faultmart.llm.resharding import Shards, document_size, reshard
+from faultmart.llm.selection import by_ids
 from faultmart.llm.toxicity import fit_toxicity
 from faultmart.llm.word_tokenizer import WordTokenizer
 from faultmart.sources.scratch import scratch_folder
@@ -24,8 +25,7 @@ SCORE_THRESHOLD = 0.3
 
 def judged_by_rules(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """`quality_rules.judge`, trusting those of the documents that are labelled as good."""
-    good = labels.where("quality = 1").select("doc_id")
-    trusted = docs.select("doc_id", "text").join(good, "doc_id", "left_semi")
+    trusted = by_ids(docs, labels.where("quality = 1"), "left_semi")
     return quality_rules.judge(docs, quality_rules.fit_log_ratios(trusted, docs))
 
 
@@ -99,7 +99,7 @@ def token_digests(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None =
 
 
 def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each document's expected share of good text; the labels of a fifth are held out of training."""
+    """Each document's chance of being good; the labels of a fifth are held out of training."""
     corpus, held_out = Corpus(spark, sf_dir), in_fold(0, 5)
     model = fit_quality(corpus.documents, corpus.labels.where(~held_out))
     return _verdicts(model.score(corpus.documents), held_out)
