@@ -37,8 +37,8 @@ def packing_plan(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame
 
 
 def _verdicts(scored: DataFrame, held_out: Column) -> DataFrame:
-    predicted = (F.col("score") >= SCORE_THRESHOLD).cast("int")
-    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+    predicted = (F.col("score") >= SCORE_THRESHOLD).cast("int").alias("predicted")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted)
 
 
 def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -76,7 +76,8 @@ def duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's log10 probability under a trigram model; a tenth is held out of training."""
     scored = score_documents(Corpus(spark, sf_dir).documents, training=~in_fold(0, 10))
-    return scored.withColumn("training", ~F.col("training")).withColumnRenamed("training", "held_out")
+    figures = scored.drop("doc_id", "training").columns
+    return scored.selectExpr("doc_id", "NOT training AS held_out", *figures)
 
 
 def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from faultmart.sources.scratch import materialize
 
-# So many ids are 40 MB, which is far cheaper to broadcast than whole texts are to shuffle.
-BROADCAST_IDS = 5_000_000
+# So many ids make a hash table of about 140 MB, while the texts that they spare are gigabytes.
+BROADCAST_IDS = 2_000_000
 
 
 def by_ids(
