@@ -59,6 +59,11 @@ def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(_SHUFFLE_CLEANUP, before)
 
 
+def _release_memory() -> None:
+    """Hand back what Arrow has kept from earlier work in this process, which NumPy can't reuse."""
+    pa.default_memory_pool().release_unused()
+
+
 def pack_numbers(numbers: np.ndarray, offsets: np.ndarray) -> pa.BinaryArray:
     """Runs of non-negative integers as byte strings: seven bits to a byte, lowest first."""
     widths = np.ones(len(numbers), np.int64)
@@ -151,6 +156,7 @@ def _totals(chunks: DataFrame, order: int, shards: int) -> DataFrame:
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in (batch.slice(at, 1) for batch in batches for at in range(len(batch))):
+            _release_memory()
             chunk = Chunk.from_row(row)
             hashes, numbers = chunk.ngrams(order)
             training = np.repeat(chunk.training, chunk.lengths)
@@ -167,6 +173,7 @@ def _totals(chunks: DataFrame, order: int, shards: int) -> DataFrame:
             )
 
     def answer(asked: pa.Table) -> pa.Table:
+        _release_memory()
         hashes, offsets = flat_bytes(asked["hashes"].combine_chunks())
         numbers = number_values(hashes.view("<u8"))[1]
         counts = unpack_numbers(asked["counts"].combine_chunks())
@@ -220,6 +227,7 @@ class CountedCorpus:
         orders = range(1, self.order + 1)
 
         def unite(stored: pa.Table, answers: pa.Table) -> pa.Table:
+            _release_memory()
             chunk = Chunk.from_row(stored.to_batches()[0])
             answers = answers.sort_by("shard")
             ngrams, counts = [], []
@@ -248,6 +256,7 @@ def count_ngrams(
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in slices(batch["text"], chunk_bytes):
+                _release_memory()
                 yield Chunk.of_documents(batch[rows]).to_row()
 
     marked = docs.select(
