@@ -8,8 +8,6 @@ An equipment with more than `history_limit` versions in one month has them flatt
 and matched by an as-of join instead, so no row is ever compared with more versions than that.
 """
 
-from datetime import date
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -66,12 +64,11 @@ def totals_by_version(
 ) -> DataFrame:
     """Totals of whole days, or of single instants where a day is split, with their `version`."""
     time, day = F.col("created_at_dt"), day_of("created_at_dt").alias("day")
-    daily = materialize(
-        records.groupBy("sensor_id", "log_level", day).agg(
-            F.min(time).alias("created_at_dt"), F.max(time).alias("last_at"), *record_totals()
-        )
+    daily = records.groupBy("sensor_id", "log_level", day).agg(
+        F.min(time).alias("created_at_dt"), F.max(time).alias("last_at"), *record_totals()
     )
-    months = daily.select(F.collect_set(month_of("day"))).first()[0]
+    months = records.select(month_of("created_at_dt")).distinct().dropna()
+    months = F.lit([month for (month,) in months.collect()]).cast("array<date>")
     sizes = _by_month(dimension, months).groupBy("equipment_id", "month").count()
     busiest = sizes.groupBy("equipment_id").agg(F.max("count").alias("count"))
     short, long = split_by_size(dimension, busiest, "equipment_id", history_limit)
@@ -84,8 +81,9 @@ def totals_by_version(
     )
     timeline = None if long is None else materialize(_timeline(long))
 
-    def with_version(totals: DataFrame) -> DataFrame:
-        found = histories.join_to(totals.withColumn("month", month_of("created_at_dt")), "left")
+    def with_version(totals: DataFrame, skewed_like: DataFrame | None = None) -> DataFrame:
+        monthly = totals.withColumn("month", month_of("created_at_dt"))
+        found = histories.join_to(monthly, "left", skewed_like)
         edges = F.concat("candidates.valid_from", "candidates.valid_to")
         is_split = F.exists(edges, lambda edge: (time < edge) & (edge <= F.col("last_at")))
         if timeline is not None:
@@ -99,7 +97,8 @@ def totals_by_version(
             is_split.eqNullSafe(True).alias("is_split"),
         )
 
-    days = materialize(with_version(daily.join(pairs, "sensor_id", "left")))
+    sensor_months = pairs.withColumn("month", F.explode(months))
+    days = materialize(with_version(daily.join(pairs, "sensor_id", "left"), sensor_months))
     keys = ["sensor_id", "day", F.col("log_level").alias("level"), "equipment_id"]
     split = Lookup(days.where("is_split").select(keys), "sensor_id", "day")
     # There is at most one row per calendar day, so the days can be broadcast.
@@ -119,10 +118,10 @@ def _version() -> Column:
     return F.struct(*VERSION_ORDER, "valid_to", *ATTRIBUTES)
 
 
-def _by_month(dimension: DataFrame, months: list[date]) -> DataFrame:
+def _by_month(dimension: DataFrame, months: Column) -> DataFrame:
     """Each version once for every one of the months that it touches."""
     first, last = month_of("valid_from"), month_of("valid_to")
-    touched = F.filter(F.lit(months).cast("array<date>"), lambda month: month.between(first, last))
+    touched = F.filter(months, lambda month: month.between(first, last))
     return dimension.withColumn("month", F.explode(touched))
 
 
