@@ -65,13 +65,17 @@ def meetings(rows: DataFrame, keys: Sequence[str], member: str, block_size: int)
         .withColumn("_own", F.pmod(F.xxhash64(member), "_blocks"))
         .withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1)))
     )
-    first = blocked.selectExpr(*keys, "_own AS _a", "_other AS _b", f"{member} AS a")
-    second = blocked.selectExpr(*keys, "_other AS _a", "_own AS _b", f"{member} AS b")
     # The join's output dwarfs its input, so its tasks mustn't be merged by their input's size.
-    tile = [*keys, "_a", "_b"]
+    # Joining on one plain value keeps Spark from adding a shuffle of its own, which it would merge.
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    met = first.repartition(tasks, *tile).join(second.hint("merge"), tile)
-    return met.where("a < b").drop("_a", "_b")
+
+    def side(name: str, row: str, column: str) -> DataFrame:
+        tile = F.struct(*keys, F.col(row).alias("_row"), F.col(column).alias("_column"))
+        tiled = blocked.select(*keys, F.to_json(tile).alias("_tile"), F.col(member).alias(name))
+        return tiled.repartition(tasks, "_tile").hint("merge")
+
+    met = side("a", "_own", "_other").join(side("b", "_other", "_own").drop(*keys), "_tile")
+    return met.where("a < b").drop("_tile")
 
 
 def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
