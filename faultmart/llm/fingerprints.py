@@ -9,16 +9,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from faultmart.llm.blocking import BITS, PAGE_SIZE, block_masks, candidate_tiles
+from faultmart.llm.selection import text_hash
 from faultmart.operators.joins import Lookup
 from faultmart.sources.scratch import materialize
 
 # The votes for bits n and n + 32 are summed in the two halves of one long.
 _HALF = BITS // 2
 _LOWEST_OF_EACH_HALF = 1 << _HALF | 1
+_DOCUMENT = ("doc_id", "text_hash")
 
 
 def simhash(docs: DataFrame, term_words: int = 2, max_weight: int = 32) -> DataFrame:
-    """The 64-bit `fingerprint` of each `doc_id` and its whole text.
+    """The 64-bit `fingerprint` of each whole text, beside its `doc_id` and `text_hash`.
 
     A term begins at every word and has up to `term_words` lower-cased words. Each occurrence votes
     for the bits that are set in the term's hash and against the others. Its weight is the bytes in
@@ -31,19 +33,18 @@ def simhash(docs: DataFrame, term_words: int = 2, max_weight: int = 32) -> DataF
     text = F.coalesce("text", F.lit(""))
     split = docs.select(
         "doc_id",
-        F.xxhash64(text).alias("version"),
+        text_hash(),
         F.regexp_extract_all(F.lower(text), F.lit(r"\S+"), 0).alias("words"),
     )
     places = [f"word_{place}" for place in range(term_words)]
     shifted = (F.slice("words", n, F.size("words")).alias(name) for n, name in enumerate(places, 1))
     length = sum(F.zeroifnull(F.octet_length(name)) for name in places)
-    terms = split.select("doc_id", "version", F.inline_outer(F.arrays_zip(*shifted))).select(
-        "doc_id",
-        "version",
+    terms = split.select(*_DOCUMENT, F.inline_outer(F.arrays_zip(*shifted))).select(
+        *_DOCUMENT,
         F.xxhash64(*places).alias("hash"),
         F.least(length, F.lit(max_weight)).cast("long").alias("weight"),
     )
-    votes = terms.groupBy("doc_id", "version").agg(
+    votes = terms.groupBy(*_DOCUMENT).agg(
         F.sum("weight").alias("total"),
         *(
             F.expr(f"sum(((hash >>> {bit}) & {_LOWEST_OF_EACH_HALF}) * weight) AS ayes_{bit}")
@@ -55,7 +56,7 @@ def simhash(docs: DataFrame, term_words: int = 2, max_weight: int = 32) -> DataF
         f" << {bit})"
         for bit in range(BITS)
     )
-    return votes.select("doc_id", F.expr(" | ".join(won)).alias("fingerprint"))
+    return votes.select(*_DOCUMENT, F.expr(" | ".join(won)).alias("fingerprint"))
 
 
 def distance(one: Column, other: Column) -> Column:
@@ -112,15 +113,16 @@ def close_pairs(
 def count_neighbours(
     prints: DataFrame, radius: int = 3, blocks: int = 5, page_size: int = PAGE_SIZE
 ) -> DataFrame:
-    """Each `doc_id` and `fingerprint` with `n_near`, the number of other rows within the radius.
+    """Add or replace `n_near`, the number of other rows whose `fingerprint` is within the radius.
 
     Copies and repeated rows count, but no pairs are formed. A null fingerprint has no neighbours.
+    All other columns are kept.
     """
-    prints = prints.select("doc_id", "fingerprint")
+    prints = prints.drop("n_near").select("fingerprint", F.struct("*").alias("row"))
     classes = _classes(prints)
     documents = F.aggregate("others.documents", F.lit(0).cast("long"), lambda sum_, n: sum_ + n)
     close = _matches(classes, radius, blocks, page_size).select("one.fingerprint", documents)
     copies = classes.where("documents > 1").selectExpr("fingerprint", "documents - 1 AS n_near")
     near = copies.union(close).groupBy("fingerprint").agg(F.sum("n_near").alias("n_near"))
     counted = Lookup(near.where("n_near > 0"), "fingerprint").join_to(prints, "left")
-    return counted.select("doc_id", "fingerprint", F.zeroifnull("n_near").alias("n_near"))
+    return counted.select("row.*", F.zeroifnull("n_near").alias("n_near"))

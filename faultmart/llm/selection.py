@@ -1,8 +1,8 @@
-"""Choosing documents by a table of ids."""
+"""Telling documents apart, and choosing them by a table of ids."""
 
 from typing import Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from faultmart.sources.scratch import materialize
@@ -11,6 +11,11 @@ from faultmart.sources.scratch import materialize
 BROADCAST_IDS = 2_000_000
 
 
+def text_hash(column: str = "text") -> Column:
+    """A hash of the whole text, which tells rows apart whose ids are equal or null."""
+    return F.xxhash64(F.coalesce(column, F.lit(""))).alias("text_hash")
+
+
 def by_ids(
     docs: DataFrame,
     ids: DataFrame,

@@ -43,7 +43,8 @@ def test_fingerprint_is_the_weighted_vote_of_all_terms(spark):
 def test_likeness_falls_as_more_of_a_text_is_replaced(spark):
     own, other = (prose(Random(seed), 2000) for seed in (1, 2))
     rows = [(cut, own[:cut] + other[cut:]) for cut in (len(own), 11_000, 6_000, 0)]
-    prints = dict(rows_of(fingerprints.simhash(documents(spark, [(-1, own), *rows[1:]]))))
+    docs = documents(spark, [(-1, own), *rows[1:]])
+    prints = dict(rows_of(fingerprints.simhash(docs).select("doc_id", "fingerprint")))
     distances = [apart(prints[-1], prints[cut]) for cut, _ in rows[1:]]
     assert distances == sorted(set(distances))
 
@@ -67,6 +68,13 @@ def test_block_tables_find_everything_within_the_radius(spark, radius, blocks, p
     assert_rows(near, [*counts, (None, None, 0)])
 
 
+def test_neighbour_counts_keep_the_columns_that_tell_rows_apart(spark):
+    rows = [(1, 10, 0, "old"), (1, 11, 1, "old"), (None, 12, -1, "old")]
+    prints = frame(spark, "doc_id long, text_hash long, fingerprint long, n_near string", rows)
+    expected = [(1, 10, 0, 1), (1, 11, 1, 1), (None, 12, -1, 0)]
+    assert_rows(fingerprints.count_neighbours(prints), expected)
+
+
 def test_crowded_bucket_is_spread_over_tasks(spark_at_scale):
     crowd = spark_at_scale.range(2000).toDF("fingerprint")
     tiles = candidate_tiles(crowd, block_masks(1, 2)[1:], page_size=50)
