@@ -70,7 +70,7 @@ def shard_placement(spark: SparkSession, sf_dir: str, root: str | None = None) -
 def duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's fingerprint of three-word shingles, and its group within two bits."""
     groups = near_duplicate_groups(Corpus(spark, sf_dir).documents)
-    return groups.withColumn("fingerprint", as_hex(F.col("fingerprint")))
+    return groups.withColumn("fingerprint", as_hex(F.col("fingerprint"))).drop("text_hash")
 
 
 def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:

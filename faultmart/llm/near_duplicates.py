@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from faultmart.llm.blocking import PAGE_SIZE, block_masks, candidate_tiles
-from faultmart.llm.selection import by_ids
+from faultmart.llm.selection import by_ids, text_hash
 from faultmart.llm.texts import flat_bytes, offsets_of, sliced_function, split_words, whole_text
 from faultmart.operators.components import connected_components
 from faultmart.operators.joins import Lookup
@@ -93,20 +93,24 @@ def near_duplicate_groups(
     blocks: int | None = None,
     page_size: int = PAGE_SIZE,
 ) -> DataFrame:
-    """Each row's `doc_id`, its `fingerprint` and its `component_id`.
+    """Each row's `doc_id`, `fingerprint`, `component_id`, `is_first` and `text_hash`.
 
     Fingerprints that differ in at most `max_distance` bits are linked, and `component_id` is the
     smallest id that links lead to. Fingerprints are split into `blocks`, by default so many that
     close ones share two. They are joined on the shared blocks and then compared, which finds every
     link. Copies enter that join once.
 
+    `is_first` marks the document that stands for its group: the one with that id and, if several
+    texts share it, the smallest `text_hash`.
+
     Null and blank texts have fingerprint 0 and are linked like any other. Repeated rows are
-    returned as often. A null id never names a group; a group without any id has a null
+    returned as often. A null id comes after all others; a group without any id has a null
     `component_id`. Other columns are ignored.
     """
     fingerprint = shingle_fingerprint(shingle_words).alias("fingerprint")
-    prints = materialize(docs.select("doc_id", fingerprint))
-    first, rows = F.min("doc_id").alias("first"), F.count("*").alias("rows")
+    prints = materialize(docs.select("doc_id", text_hash(), fingerprint))
+    precedence = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "text_hash")
+    first, rows = F.min(precedence).alias("first"), F.count("*").alias("rows")
     classes = materialize(prints.groupBy("fingerprint").agg(first, rows))
     blocks = blocks or max_distance + 2
     links = _links(classes.select("fingerprint"), max_distance, blocks, page_size)
@@ -116,33 +120,38 @@ def near_duplicate_groups(
         .where("rows > 1 OR component IS NOT NULL")
         .withColumn("component", F.coalesce("component", "fingerprint"))
     )
-    names = grouped.groupBy("component").agg(F.min("first").alias("component_id"))
-    named = Lookup(names, "component").join_to(grouped).select("fingerprint", "component_id")
-    return (
-        Lookup(named, "fingerprint")
-        .join_to(prints, "left")
-        .select("doc_id", "fingerprint", F.coalesce("component_id", "doc_id").alias("component_id"))
+    firsts = grouped.groupBy("component").agg(F.min("first").alias("first"))
+    led = Lookup(firsts, "component").join_to(grouped.select("fingerprint", "component"))
+    joined = Lookup(led.drop("component"), "fingerprint").join_to(prints, "left")
+    leader = F.coalesce("first", precedence)
+    return joined.select(
+        "doc_id",
+        "fingerprint",
+        leader["doc_id"].alias("component_id"),
+        (leader == precedence).alias("is_first"),
+        "text_hash",
     )
 
 
 def keep_first_of_groups(docs: DataFrame, groups: DataFrame) -> DataFrame:
-    """The documents whose id names one of the `near_duplicate_groups`, with all their columns.
+    """Exactly one row, with all its columns, for each of the documents' `near_duplicate_groups`.
 
-    Of rows that repeat both id and text, one stays. Rows without an id can't be told apart by the
-    groups and all stay.
+    Most rows are kept or dropped by their id alone. Where an id is null or shared, the text decides
+    too, and of rows that repeat both id and text, the smallest stays.
     """
     unusual = materialize(
-        groups.where("doc_id IS NOT NULL")
-        .groupBy("doc_id")
-        .agg(F.expr("bool_or(doc_id = component_id) AS stays"), F.count("*").alias("rows"))
-        .where("NOT stays OR rows > 1")
+        groups.groupBy("doc_id")
+        .agg(F.bool_or("is_first").alias("stays"), F.count("*").alias("rows"))
+        .where("NOT stays OR rows > 1 OR doc_id IS NULL")
     )
-    packed = docs.select("doc_id", "text", F.struct("*").alias("document"))
-    kept = by_ids(packed, unusual, "left_anti")
-    repeated = unusual.where("stays")
-    if not repeated.isEmpty():
-        copies = Window.partitionBy("doc_id", "text").orderBy(F.to_json("document"))
-        copy = F.row_number().over(copies)
-        once = by_ids(packed, repeated, "left_semi").withColumn("copy", copy)
-        kept = kept.union(once.where("copy = 1").drop("copy"))
-    return kept.select("document.*")
+    kept = by_ids(docs.where("doc_id IS NOT NULL"), unusual, "left_anti")
+    unclear = unusual.where("stays").selectExpr("doc_id AS unclear_id")
+    if unclear.isEmpty():
+        return kept
+
+    firsts = groups.where("is_first").join(unclear, F.expr("doc_id <=> unclear_id"), "left_semi")
+    chosen = Lookup(firsts.select(F.struct("doc_id", "text_hash").alias("key")).distinct(), "key")
+    keyed = docs.select(F.struct("doc_id", text_hash()).alias("key"), F.struct("*").alias("row"))
+    copy = F.row_number().over(Window.partitionBy("key").orderBy(F.to_json("row")))
+    once = chosen.join_to(keyed, "left_semi").withColumn("copy", copy).where("copy = 1")
+    return kept.union(once.select("row.*"))

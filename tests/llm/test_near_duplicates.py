@@ -3,6 +3,7 @@
 from random import Random
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -20,16 +21,21 @@ def fingerprint(text: str | None) -> int:
     return sum(1 << bit for bit in range(64) if 2 * (hashes >> bit & 1).sum() > len(hashes))
 
 
+def precedence(key: int | None, text: str | None) -> tuple:
+    signed_hash = (xxh64_intdigest((text or "").encode(), 42) ^ 2**63) - 2**63
+    return key is None, key, signed_hash
+
+
 def groups_by_brute_force(rows: list[tuple]) -> list[tuple]:
-    prints = [(key, fingerprint(text)) for key, text in rows]
+    prints = [(precedence(key, text), fingerprint(text)) for key, text in rows]
     groups: list[list[tuple]] = []
-    for key, own in prints:
+    for rank, own in prints:
         linked = [g for g in groups if any((own ^ other).bit_count() <= 2 for _, other in g)]
-        groups = [g for g in groups if g not in linked] + [sum(linked, [(key, own)])]
+        groups = [g for g in groups if g not in linked] + [sum(linked, [(rank, own)])]
     return [
-        (key, f"{own:016x}", min((k for k, _ in group if k is not None), default=None))
+        (rank[1], f"{own:016x}", min(group)[0][1], rank == min(group)[0])
         for group in groups
-        for key, own in group
+        for rank, own in group
     ]
 
 
@@ -46,9 +52,9 @@ def drifting_copies(count: int) -> list[str]:
 def test_groups_follow_chains_through_crowded_buckets(spark_at_scale):
     rows = odd_rows() + [(1000 - n, text) for n, text in enumerate(drifting_copies(120))]
     expected = groups_by_brute_force(rows)
-    first = {key: int(own, 16) for key, own, _ in expected}
-    assert any((int(own, 16) ^ first[group]).bit_count() > 2 for _, own, group in expected)
-    groups = near_duplicate_groups(documents(spark_at_scale, rows), page_size=2)
+    first = {key: int(own, 16) for key, own, *_ in expected}
+    assert any((int(own, 16) ^ first[group]).bit_count() > 2 for _, own, group, _ in expected)
+    groups = near_duplicate_groups(documents(spark_at_scale, rows), page_size=2).drop("text_hash")
     assert_rows(groups.withColumn("fingerprint", as_hex(F.col("fingerprint"))), expected)
 
 
@@ -66,6 +72,16 @@ def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     assert_rows(result.select("doc_id", "text"), kept)
 
 
+@pytest.mark.parametrize("session", ["spark", "spark_at_scale"])
+def test_copies_go_even_if_their_ids_are_null_or_shared(request, session):
+    one, two, three, four, five = (prose(Random(seed), 60) for seed in range(5))
+    kept = [(1, one), (2, two), (2, three), (None, four), (None, five)]
+    copies = [(2, one), (None, one), (None, four), (3, three), (3, two)]
+    docs = documents(request.getfixturevalue(session), kept + copies)
+    result = keep_first_of_groups(docs, near_duplicate_groups(docs))
+    assert_rows(result.select("doc_id", "text"), kept)
+
+
 def test_empty_corpus_has_no_groups(spark):
     docs = documents(spark, [])
     assert keep_first_of_groups(docs, near_duplicate_groups(docs)).isEmpty()
