@@ -163,8 +163,7 @@ def score_documents(
     A null text is the end token alone. Repeated rows count and are returned as often, null ids
     too. Without training documents every score is 0. Other columns are ignored.
 
-    The shard of a common n-gram gets a message from every chunk, so raise `chunk_bytes` once a
-    corpus has many millions of them. No score depends on it.
+    `chunk_bytes` is the text that a task works on at a time. No score depends on it.
     """
     if not 1 <= order <= MAX_ORDER:
         raise ValueError(f"the order must be between 1 and {MAX_ORDER}")

@@ -5,6 +5,10 @@ in chunks of a few megabytes. Each chunk counts its own n-grams and sends them t
 own their hashes. A shard adds them up and answers each chunk with the totals, in the order asked.
 However frequent an n-gram is, its shard hears of it once per chunk.
 
+A corpus with more chunks than one shard should hear from is dealt into sections, each with shards
+of its own. These add up their section and ask corpus-wide shards in the same way before they
+answer. Those hear of an n-gram once per section: about 1,500 times at 100 TB.
+
 N-grams are known by 64-bit hashes. What one chunk has for one shard travels as one row.
 """
 
@@ -36,12 +40,15 @@ from faultmart.sources.scratch import materialize
 
 CHUNK_BYTES = 4 << 20
 SHARD_TOKENS = 1 << 20
+SECTION_CHUNKS = 1 << 14
 
 _START_HASH, _END_HASH = np.uint64(1), np.uint64(2)
 _CHUNKS = (
     "doc_ids array<long>, training array<boolean>, lengths array<long>,"
     " words binary, tokens binary"
 )
+_QUESTIONS = "asker long, shard long, hashes binary, counts binary"
+_ANSWERS = "asker long, shard long, totals binary, known long"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -151,8 +158,66 @@ class Chunk:
         return np.unique(hashes, return_inverse=True)
 
 
-def _totals(chunks: DataFrame, order: int, shards: int) -> DataFrame:
-    """Per chunk and shard, the training counts of the n-grams that the chunk holds."""
+def _questions(
+    asker: pa.Scalar, hashes: np.ndarray, counts: np.ndarray, shards: int, first_shard: int = 0
+) -> pa.RecordBatch:
+    """Ascending hashes and their counts, as one row for each shard that owns any of them."""
+    owners = ((hashes >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)).astype(int)
+    offsets = np.flatnonzero(np.diff(owners, prepend=-1, append=shards))
+    return pa.record_batch(
+        {
+            "asker": pa.repeat(asker, len(offsets) - 1),
+            "shard": first_shard + owners[offsets[:-1]],
+            "hashes": cut_bytes(hashes.astype("<u8"), offsets),
+            "counts": pack_numbers(counts, offsets),
+        }
+    )
+
+
+def _hashes(asked: pa.Table) -> np.ndarray:
+    return flat_bytes(asked["hashes"].combine_chunks())[0].view("<u8")
+
+
+def _added_up(asked: pa.Table, numbers: np.ndarray) -> np.ndarray:
+    """The counts in the questions, summed by the numbers given to their hashes."""
+    return np.bincount(numbers, unpack_numbers(asked["counts"].combine_chunks())).astype(np.int64)
+
+
+def _answers(asked: pa.Table, totals: np.ndarray, known: int) -> pa.Table:
+    """A total for each hash asked about. Only the lowest asker is told the `known` n-grams."""
+    offsets = offsets_of(to_numpy(pc.binary_length(asked["hashes"]))) // 8
+    askers = to_numpy(asked["asker"])
+    return pa.table(
+        {
+            "asker": askers,
+            "shard": asked["shard"],
+            "totals": pack_numbers(totals, offsets),
+            "known": np.where(askers == askers.min(), known, 0),
+        }
+    )
+
+
+def _answer(asked: pa.Table) -> pa.Table:
+    """The work of a shard that hears of every occurrence of its n-grams."""
+    _release_memory()
+    numbers = number_values(_hashes(asked))[1]
+    totals = _added_up(asked, numbers)
+    return _answers(asked, totals[numbers], np.count_nonzero(totals))
+
+
+def _pass_back(asked: pa.Table, heard: pa.Table) -> pa.Table:
+    """A section's shard answers its chunks with what the corpus-wide shards have told it."""
+    _release_memory()
+    numbers = np.unique(_hashes(asked), return_inverse=True)[1]
+    totals = unpack_numbers(heard.sort_by("shard")["totals"].combine_chunks())
+    return _answers(asked, totals[numbers], pc.sum(heard["known"]).as_py())
+
+
+def _totals(chunks: DataFrame, order: int, sections: int, shards_per_section: int) -> DataFrame:
+    """Per `chunk` and `shard`, the training counts of the n-grams that the chunk holds.
+
+    The column `known` adds up to the number of different n-grams in training.
+    """
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in (batch.slice(at, 1) for batch in batches for at in range(len(batch))):
@@ -160,39 +225,25 @@ def _totals(chunks: DataFrame, order: int, shards: int) -> DataFrame:
             chunk = Chunk.from_row(row)
             hashes, numbers = chunk.ngrams(order)
             training = np.repeat(chunk.training, chunk.lengths)
-            owners = ((hashes >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)).astype(int)
-            offsets = np.flatnonzero(np.diff(owners, prepend=-1, append=shards))
             counts = np.bincount(numbers[training], minlength=len(hashes))
-            yield pa.record_batch(
-                {
-                    "chunk": pa.repeat(row["chunk"][0], len(offsets) - 1),
-                    "shard": owners[offsets[:-1]],
-                    "hashes": cut_bytes(hashes.astype("<u8"), offsets),
-                    "counts": pack_numbers(counts, offsets),
-                }
-            )
-
-    def answer(asked: pa.Table) -> pa.Table:
+            first_shard = row["section"][0].as_py() * shards_per_section
+            yield _questions(row["chunk"][0], hashes, counts, shards_per_section, first_shard)
+
+    def pass_on(asked: pa.Table) -> pa.Table:
         _release_memory()
-        hashes, offsets = flat_bytes(asked["hashes"].combine_chunks())
-        numbers = number_values(hashes.view("<u8"))[1]
-        counts = unpack_numbers(asked["counts"].combine_chunks())
-        totals = np.bincount(numbers, counts).astype(np.int64)
-        return pa.table(
-            {
-                "chunk": asked["chunk"],
-                "shard": asked["shard"],
-                "totals": pack_numbers(totals[numbers], offsets // 8),
-                "known_in_shard": np.full(len(asked), np.count_nonzero(totals)),
-            }
-        )
+        hashes, numbers = np.unique(_hashes(asked), return_inverse=True)
+        counts, shards = _added_up(asked, numbers), sections * shards_per_section
+        return pa.table(_questions(asked["shard"][0], hashes, counts, shards))
 
-    return (
-        chunks.mapInArrow(ask, "chunk long, shard long, hashes binary, counts binary")
-        .groupBy("shard")
-        .applyInArrow(answer, "chunk long, shard long, totals binary, known_in_shard long")
-        .withColumn("order", F.lit(order))
-    )
+    dealt = chunks.withColumn("section", F.pmod(F.xxhash64("chunk"), F.lit(sections)))
+    by_shard = dealt.mapInArrow(ask, _QUESTIONS).groupBy("shard")
+    if sections == 1:
+        answers = by_shard.applyInArrow(_answer, _ANSWERS)
+    else:
+        passed_on = by_shard.applyInArrow(pass_on, _QUESTIONS)
+        heard = materialize(passed_on.groupBy("shard").applyInArrow(_answer, _ANSWERS))
+        answers = by_shard.cogroup(heard.groupBy("asker")).applyInArrow(_pass_back, _ANSWERS)
+    return answers.withColumnRenamed("asker", "chunk").withColumn("order", F.lit(order))
 
 
 @dataclass(frozen=True)
@@ -247,10 +298,11 @@ def count_ngrams(
     order: int,
     chunk_bytes: int = CHUNK_BYTES,
     shard_tokens: int = SHARD_TOKENS,
+    section_chunks: int = SECTION_CHUNKS,
 ) -> CountedCorpus:
     """Count all n-grams up to `order` in the documents for which `training` is true.
 
-    The sizes of chunks and shards bound the memory of a task and don't change any count.
+    The sizes of chunks, shards and sections bound the memory of a task and don't change any count.
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -274,9 +326,9 @@ def count_ngrams(
         .fillna(0)
         .first()
     )
-    shards = all_tokens // shard_tokens + 1
+    sections = chunks.count() // section_chunks + 1
+    shards = all_tokens // (sections * shard_tokens) + 1
     with releasing_shuffles(docs.sparkSession):
-        totals = [materialize(_totals(chunks, n, shards)) for n in range(1, order + 1)]
-    known = totals[0].select("shard", "known_in_shard").distinct()
-    size = TrainingSize(documents, tokens, known.agg(F.sum("known_in_shard")).first()[0] or 0)
+        totals = [materialize(_totals(chunks, n, sections, shards)) for n in range(1, order + 1)]
+    size = TrainingSize(documents, tokens, totals[0].agg(F.sum("known")).first()[0] or 0)
     return CountedCorpus(chunks, reduce(DataFrame.union, totals), order, size)

@@ -17,7 +17,7 @@ from faultmart.llm.language_model import (
     score_corpus,
     score_documents,
 )
-from faultmart.llm.ngram_counts import count_ngrams, pack_numbers, unpack_numbers
+from faultmart.llm.ngram_counts import TrainingSize, count_ngrams, pack_numbers, unpack_numbers
 from tests.comparison import assert_rows
 from tests.llm.documents import documents, lower_ascii, odd_rows, prose, words_of
 
@@ -56,10 +56,10 @@ def counts() -> Counts:
     return Counts([text for key, text in ROWS if is_training(key)])
 
 
-@pytest.fixture(scope="module")
-def corpus(spark):
-    training = F.col("doc_id") % 5 != 0
-    return count_ngrams(documents(spark, ROWS), training, 3, chunk_bytes=3000, shard_tokens=5000)
+@pytest.fixture(scope="module", params=[1000, 3], ids=["one section", "several sections"])
+def corpus(spark, request):
+    sizes = {"chunk_bytes": 3000, "shard_tokens": 5000, "section_chunks": request.param}
+    return count_ngrams(documents(spark, ROWS), F.col("doc_id") % 5 != 0, 3, **sizes)
 
 
 @pytest.fixture(scope="module")
@@ -101,6 +101,13 @@ def test_weights_are_as_likely_as_those_of_exact_expectation_maximisation(weight
         assert np.log(rows @ weights[bucket]).mean() > np.log(rows @ exact).mean() - 0.02
 
 
+def test_a_word_in_every_chunk_reaches_no_shard_from_all_of_them(spark):
+    docs = documents(spark, [(n, f"common rare{n}") for n in range(400)])
+    corpus = count_ngrams(docs, F.lit(True), 1, chunk_bytes=1, section_chunks=20)
+    assert corpus.size == TrainingSize(documents=400, tokens=1200, vocabulary=402)
+    assert corpus.totals.groupBy("shard").count().where("count > 40").isEmpty()
+
+
 def test_model_beats_unigrams_on_held_out_documents(spark, medium_dir):
     held_out = jobs.language_model_scores(spark, medium_dir).where("held_out")
     count, score, base = held_out.selectExpr("count(*)", "sum(score)", "sum(base_score)").first()
