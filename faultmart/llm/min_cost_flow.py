@@ -20,9 +20,22 @@ def cheapest_flow(supply: np.ndarray, capacity: np.ndarray, cost: np.ndarray) ->
         flow[backward] -= amount
         left[sources[-1]] -= amount
         room[sinks[0]] -= amount
+
+        # Paths never get cheaper, so each single edge of the same price needs no search of its own.
+        price = cost[forward].sum() - cost[backward].sum()
+        for source in np.flatnonzero((left > 0) & ((cost == price) & (room > 0)).any(axis=1)):
+            sent = _poured(left[source], np.where(cost[source] == price, room, 0))
+            flow[source] += sent
+            left[source] -= sent.sum()
+            room -= sent
     return flow
 
 
+def _poured(amount: int, rooms: np.ndarray) -> np.ndarray:
+    """How much of the amount each room takes when they are filled in turn."""
+    return np.diff(np.minimum(np.cumsum(rooms), amount), prepend=0)
+
+
 def _shortest_path(
     flow: np.ndarray, cost: np.ndarray, has_supply: np.ndarray, has_room: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:

@@ -101,19 +101,20 @@ def plan_transfers(
     capacity is emptied. A shard keeps its head and gives away its tail.
     """
     sources, targets = sorted(sizes), range(len(capacities))
-    cost = np.zeros((len(sources), len(targets)), np.int64)
-    for row, source in enumerate(sources):
-        cost[row] = [0 if to == source else price(source, to) if price else 1 for to in targets]
+    cost = np.not_equal.outer(sources, targets).astype(np.int64)
+    if price:
+        for row, target in np.argwhere(cost).tolist():
+            cost[row, target] = price(sources[row], target)
     supply = np.array([sizes[source] for source in sources], np.int64)
     flow = cheapest_flow(supply, np.array(capacities, np.int64), cost)
 
     transfers = []
-    for source, sent in zip(sources, flow.tolist(), strict=True):
-        start = sent[source] if source in targets else 0
-        for target, size in enumerate(sent):
-            if size and target != source:
-                transfers.append(Transfer(source, target, start, size))
-                start += size
+    for source, sent in zip(sources, flow, strict=True):
+        amounts = {target: int(sent[target]) for target in np.flatnonzero(sent).tolist()}
+        start = amounts.pop(source, 0)
+        for target, size in amounts.items():
+            transfers.append(Transfer(source, target, start, size))
+            start += size
     return transfers
 
 

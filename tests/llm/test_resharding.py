@@ -35,6 +35,17 @@ def test_only_the_surplus_moves_and_takes_the_cheapest_way():
         plan_transfers(sizes, [25, 25])
 
 
+def test_thousands_of_shards_give_away_exactly_their_surplus():
+    sizes = dict(enumerate(np.random.default_rng(1).integers(10**11, size=2000).tolist()))
+    capacity = sum(sizes.values()) // 2500 + 1
+    transfers, after = plan_transfers(sizes, [capacity] * 2500), Counter(sizes)
+    for source, target, _, size in transfers:
+        after.update({source: -size, target: size})
+    assert max(after.values()) <= capacity
+    surplus = sum(max(size - capacity, 0) for size in sizes.values())
+    assert sum(transfer.size for transfer in transfers) == surplus
+
+
 def slots_by_shard(shards: Shards) -> dict[int, int]:
     slots = defaultdict(list)
     for shard, slot in rows_of(shards.read().select("shard", "slot")):
