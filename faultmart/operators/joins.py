@@ -3,14 +3,20 @@
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from faultmart.sources.scratch import materialize, materialize_sized
 
 # A key is hot if it holds more than one part in this many. Fewer keys than that can be hot, which
 # bounds the list of hot keys and the extra lookup rows whatever the size of the data.
 HOT_KEY_PARTS = 10_000
+# Files can compress without bound, so a broadcast table must also unpack to at most so many times
+# the session's limit.
+MAX_EXPANSION = 8
+
+_FIELD_BYTES = 8
 
 
 def broadcast_limit(spark: SparkSession) -> int:
@@ -20,13 +26,37 @@ def broadcast_limit(spark: SparkSession) -> int:
     return int(amount) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)
 
 
+def unpacked_bytes(rows: DataFrame) -> int:
+    """About what the rows take in memory: a word for each value, and the content of strings."""
+    return rows.select(F.sum(_bytes_of(F.struct("*"), rows.schema))).first()[0] or 0
+
+
+def _bytes_of(value: Column, kind: DataType) -> Column:
+    own = F.lit(_FIELD_BYTES).cast("long")
+    match kind:
+        case StringType() | BinaryType():
+            return own + F.zeroifnull(F.octet_length(value))
+        case StructType():
+            return sum((_bytes_of(value[field.name], field.dataType) for field in kind), own)
+        case ArrayType(elementType=inner):
+            total = F.aggregate(value, own, lambda sum_, item: sum_ + _bytes_of(item, inner))
+            return F.coalesce(total, own)
+        case MapType():
+            entry = StructType().add("key", kind.keyType).add("value", kind.valueType)
+            return _bytes_of(F.map_entries(value), ArrayType(entry))
+    return own
+
+
 class Lookup:
     """A table with few rows per key, computed once and measured, to be joined to a large one."""
 
     def __init__(self, rows: DataFrame, *keys: str):
         self.rows, size = materialize_sized(rows)
         self._keys = list(keys)
-        self._is_small = size <= broadcast_limit(rows.sparkSession)
+        limit = broadcast_limit(rows.sparkSession)
+        self._is_small = (
+            size <= limit and unpacked_bytes(self.rows.coalesce(1)) <= MAX_EXPANSION * limit
+        )
 
     def join_to(
         self, large: DataFrame, how: str = "inner", skewed_like: DataFrame | None = None
@@ -100,4 +130,5 @@ def _salted_join(
     repeated = with_salt_count(lookup).select(
         *lookup.columns, F.explode(F.sequence(F.lit(0), salts - 1)).alias("_salt")
     )
-    return spread.join(repeated, [*keys, "_salt"], how).drop("_salt")
+    # Spark would judge the lookup by its files, and might broadcast it after all.
+    return spread.join(repeated.hint("merge"), [*keys, "_salt"], how).drop("_salt")

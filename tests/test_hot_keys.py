@@ -12,7 +12,7 @@ from faultmart.analytics import limits
 from faultmart.definitions import sql_definitions
 from faultmart.operators import ordered
 from faultmart.operators.components import connected_components
-from faultmart.operators.joins import Lookup, broadcast_limit, meetings
+from faultmart.operators.joins import Lookup, broadcast_limit, meetings, unpacked_bytes
 from faultmart.operators.ranking import exact_percentiles, histogram
 from faultmart.sources.inputs import Inputs
 from tests.builders import at, frame, reading
@@ -54,6 +54,21 @@ def test_lookup_is_broadcast_only_within_the_limit(spark):
         assert ("_salt" in plan_of(joined)) == is_salted
 
 
+def test_lookup_that_is_small_only_when_compressed_is_not_broadcast(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "64k")
+    versions = F.array_repeat(F.struct(F.lit("n" * 1000).alias("name")), 100)
+    lookup = Lookup(session.range(100, numPartitions=1).withColumn("versions", versions), "id")
+    joined = lookup.join_to(session.range(100_000))
+    assert "SortMergeJoin" in plan_of(joined) and "_salt" in plan_of(joined)
+
+
+def test_unpacked_size_counts_nested_and_null_values(spark):
+    row = spark.sql("SELECT 1 AS a, array('xyz', NULL) AS b, map('é', 2) AS c, string(NULL) AS d")
+    assert unpacked_bytes(row) == 10 * 8 + len("xyzé".encode())
+    assert unpacked_bytes(row.limit(0)) == 0
+
+
 @pytest.mark.parametrize("reverse", [False, True])
 def test_scan_carries_its_aggregates_across_blocks(spark_at_scale, block, reverse):
     random = Random(1)
