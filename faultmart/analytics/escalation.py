@@ -1,17 +1,19 @@
 """Warnings and the errors that follow them: strictly later, and within the `WARNING_HORIZON`.
 
-Warnings are few, so each is copied to the days that it reaches, and every sensor's day is worked
-on by itself. Log times are whole seconds, so however a sensor floods the log, one of its days has
-at most 86,400 distinct errors. No error is ever paired with its warnings.
+No error is ever paired with its warnings. Stored records, whose times may be of any precision, are
+scanned in blocks of a fixed count. A stream keeps its state by sensor and day, with each warning
+copied to the days that it reaches. Log lines have whole seconds, so however a sensor floods the
+log, one of its days has at most 86,400 distinct errors.
 """
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from faultmart.functions.clock import days_from, seconds_between
 from faultmart.functions.records import has_sensor, is_error, is_warning
+from faultmart.operators.ordered import running_min, scan
 
 WARNING_HORIZON = timedelta(hours=48)
 SENSOR_DAY = ["sensor_id", "day"]
@@ -33,23 +35,17 @@ def by_day(sensor_signals: DataFrame) -> DataFrame:
     return sensor_signals.withColumn("day", F.explode(days_from(time, relevant_until)))
 
 
-def _so_far_that_day() -> WindowSpec:
-    return Window.partitionBy(SENSOR_DAY).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-
-
 def escalation_rates(records: DataFrame) -> DataFrame:
     """Per sensor, how many warnings an error follows, and how soon the first one does."""
     time = F.col("created_at_dt")
-    # Going backwards, a warning comes before an error of the same instant and so doesn't see it.
-    backwards = _so_far_that_day().orderBy(time.desc(), F.desc("is_warning"))
-    next_error = F.min(F.when(~F.col("is_warning"), time)).over(backwards)
-    wait = seconds_between(time, F.min("next_error_at"))
+    # A warning comes after an error of the same instant, and so doesn't see it.
+    order = ["created_at_dt", "is_warning"]
+    following = {"next_error_at": running_min(F.when(~F.col("is_warning"), time))}
+    wait = seconds_between(time, F.col("next_error_at"))
     return (
-        by_day(signals(records))
-        .withColumn("next_error_at", next_error)
+        scan(signals(records), ["sensor_id"], order, following, reverse=True)
         .where("is_warning")
-        .groupBy("sensor_id", "created_at_dt")
-        .agg(F.when(wait <= WARNING_HORIZON.total_seconds(), wait).alias("lead"))
+        .withColumn("lead", F.when(wait <= WARNING_HORIZON.total_seconds(), wait))
         .groupBy("sensor_id")
         .agg(
             F.count("*").alias("warnings"),
@@ -68,7 +64,8 @@ def warned_errors(signals_by_day: DataFrame) -> DataFrame:
     """
     time, step = F.col("created_at_dt"), F.col("step")
     steps = F.when(F.col("is_warning"), F.lit([1, -1])).otherwise(F.lit([0]))
-    forwards = _so_far_that_day().orderBy("at", "is_warning")
+    that_day = Window.partitionBy(SENSOR_DAY).orderBy("at", "is_warning")
+    forwards = that_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     counters = {
         "warnings": F.sum(step).over(forwards),
         "last_warning_at": F.max(F.when(step > 0, time)).over(forwards),

@@ -85,6 +85,12 @@ def test_warning_reaches_errors_strictly_after_it_for_48_hours(spark):
     assert_rows(warned, [("in time", after(hours=48), 1, START)])
 
 
+def test_flood_of_warnings_within_a_second_all_see_the_error_after_it(spark):
+    rows = [record(START + n * TICK, "flooding", "WARNING") for n in range(3000)]
+    records = history(spark, [*rows, record(START + 3000 * TICK, "flooding")])
+    assert_rows(escalation.escalation_rates(records), [("flooding", 3000, 3000, 1.0, 1500.5e-6)])
+
+
 def test_day_exactly_on_the_spike_limit_is_no_spike(spark):
     # Days of 4 and 8 failures in turn have a mean of 6 and a deviation of 2, so the limit is 12.
     rows = [
