@@ -7,13 +7,13 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from faultmart.functions.clock import HOUR, month_of, slot_of
+from faultmart.functions.clock import HOUR, month_of, seconds_between, slot_of
 from faultmart.functions.records import has_time
 from faultmart.operators.attribution import OWNER, distinct_pairs, on_equipment
 from faultmart.operators.deliveries import delivery_calendar
 from faultmart.operators.histories import VERSION_ORDER, group_moves
 from faultmart.operators.joins import Lookup
-from faultmart.operators.ordered import running_sum, scan
+from faultmart.operators.ordered import running_min, running_sum, scan
 from faultmart.operators.scd2 import one_row_per_id
 from faultmart.sources.scratch import materialize
 
@@ -155,6 +155,26 @@ def repair_impact(
     return counted.withColumn("after_ratio", F.try_divide("failures_after", "failures_before"))
 
 
+def repeat_repairs(repairs: DataFrame, soon: timedelta = timedelta(days=30)) -> DataFrame:
+    """Per part, how often and how soon work on it is followed by more on the same equipment."""
+    keys, start, following = ["equipment_id", "part"], F.col("started_at"), F.col("next_at")
+    part = F.nullif(F.lower(F.trim("part")), F.lit(""))
+    work = repairs.withColumn("part", part).select(*keys, start).dropna().distinct()
+    repeated = F.count_if(following <= start + soon)
+    days = seconds_between(start, following) / timedelta(days=1).total_seconds()
+    return (
+        scan(work, keys, ["started_at"], {"next_at": running_min(start)}, reverse=True)
+        .groupBy("part")
+        .agg(
+            F.count_if(following.isNull()).alias("equipment"),
+            F.count("*").alias("repairs"),
+            repeated.alias("repeated_soon"),
+            (repeated / F.count("*")).alias("repeat_share"),
+            F.avg(days).alias("avg_days_to_next"),
+        )
+    )
+
+
 def owner_totals(mart: DataFrame) -> DataFrame:
     """The mart's failures per equipment id, name and group."""
     return mart.groupBy(*OWNER).agg(F.sum("count").alias("failures"))

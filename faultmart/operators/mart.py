@@ -77,8 +77,12 @@ def failure_mart(
     """
     if years is not None:
         records = records.where(in_years(years))
-    daily = with_means(sensor_totals(records, day_of("created_at_dt")))
-    return schemas.conform(attribute(daily, sensor_owners(pairs, dimension)), MART)
+    return mart_of_totals(sensor_totals(records, day_of("created_at_dt")), pairs, dimension)
+
+
+def mart_of_totals(daily: DataFrame, pairs: DataFrame, dimension: DataFrame) -> DataFrame:
+    """The `failure_mart` of records of which only the `sensor_totals` per day are at hand."""
+    return schemas.conform(attribute(with_means(daily), sensor_owners(pairs, dimension)), MART)
 
 
 def failure_counts(

@@ -10,6 +10,7 @@ from faultmart import retention, schemas
 from faultmart.analytics.quality import first_copies
 from faultmart.functions.clock import month_label
 from faultmart.operators.log_parser import parse_log
+from faultmart.operators.mart import mart_of_totals
 from faultmart.sources.inputs import Inputs
 from faultmart.sources.lakehouse import Lakehouse, storage_root
 from faultmart.sources.partitioned import PartitionedTable, stamped
@@ -81,3 +82,21 @@ def history_apply_retention(
     retention.apply_retention(lake, cutoff)
     archive = lake.archive.read().select(F.lit("archive").alias("store"), "*")
     return archive.union(retention.daily_totals(lake.records.read()).select(F.lit("silver"), "*"))
+
+
+def mart_from_archive_and_silver(
+    spark: SparkSession, data_dir: str, root: str | None = None
+) -> DataFrame:
+    """The mart of all records ever loaded, also those that retention has folded into daily totals.
+
+    It equals the mart of the records themselves, so retention costs the reports nothing. A root
+    that holds records is only read. A new one is first filled by `history_apply_retention`.
+    """
+    root = storage_root(spark, root)
+    inputs, lake = Inputs(spark, data_dir), Lakehouse(spark, root)
+    if not lake.records.partitions():
+        history_apply_retention(spark, data_dir, root)
+    daily = retention.lifetime_totals(lake).withColumns(
+        {"created_at_dt": F.col("day"), "count": F.expr("if(sensor_id IS NULL, 0, records)")}
+    )
+    return mart_of_totals(daily, inputs.pairs, inputs.dimension)

@@ -131,3 +131,13 @@ def repair_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     inputs = Inputs(spark, data_dir)
     return fleet.repair_impact(inputs.repairs, inputs.history, inputs.pairs)
+
+
+def repeat_repairs_by_part(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each part, the share of its repairs that another follows within 30 days, and the wait.
+
+    A high `repeat_share` marks a part whose repairs don't last. Repairs follow each other on the
+    same equipment, from start to start. Part names are trimmed and lower-cased, work that was
+    entered twice counts once, and entries without an equipment, a part or a start are left out.
+    """
+    return fleet.repeat_repairs(Inputs(spark, data_dir).repairs)

@@ -5,6 +5,7 @@ Deleting replaces those files. So a noted file that is still there shows that a
 the two steps, and its old records are then deleted without being archived again.
 """
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -42,12 +43,24 @@ def apply_retention(lake: Lakehouse, cutoff: date) -> None:
     sources = expired.select("partition", "file", limit.alias("archived_before")).distinct()
     next_version = lake.archive.versions.latest().number + 1
     sources.write.parquet(_sources_path(lake, next_version), mode="overwrite")
-    both = lake.archive.read().unionByName(daily_totals(expired))
-    sums = (F.sum(name).alias(name) for name in both.columns if name not in _KEY)
-    lake.archive.replace(both.groupBy(_KEY).agg(*sums), label=cutoff.isoformat())
+    lake.archive.replace(_archive_plus(lake, expired), label=cutoff.isoformat())
     _delete_archived(lake)
 
 
+def lifetime_totals(lake: Lakehouse) -> DataFrame:
+    """The `daily_totals` of archive and silver log together; each record counts once.
+
+    That holds after a stopped retention too, when some records lie in both.
+    """
+    return _archive_plus(lake, _not_archived(lake))
+
+
+def _archive_plus(lake: Lakehouse, records: DataFrame) -> DataFrame:
+    both = lake.archive.read().unionByName(daily_totals(records))
+    sums = (F.sum(name).alias(name) for name in both.columns if name not in _KEY)
+    return schemas.conform(both.groupBy(_KEY).agg(*sums), schemas.DAILY_TOTALS)
+
+
 def _with_files(records: DataFrame) -> DataFrame:
     return records.withColumn("file", F.col("_metadata.file_name"))
 
@@ -56,14 +69,26 @@ def _sources_path(lake: Lakehouse, version: int) -> str:
     return f"{lake.archive.path}/sources-{version}"
 
 
+def _newest_sources(lake: Lakehouse) -> DataFrame | None:
+    version = lake.archive.versions.latest().number
+    return lake.spark.read.parquet(_sources_path(lake, version)) if version else None
+
+
+def _not_archived(lake: Lakehouse, partitions: Sequence[str] | None = None) -> DataFrame:
+    """The silver records, but for those that the newest archive version holds."""
+    records, sources = lake.records.read(partitions), _newest_sources(lake)
+    if sources is None:
+        return records
+    archived = (F.col("created_at_dt") < F.col("archived_before")).eqNullSafe(True)
+    noted = Lookup(sources, "partition", "file").join_to(_with_files(records), "left")
+    return noted.where(~archived).select(records.columns)
+
+
 def _delete_archived(lake: Lakehouse) -> None:
     """Rewrite the partitions that still have records which the newest archive version holds."""
-    if not (version := lake.archive.versions.latest().number):
+    if (sources := _newest_sources(lake)) is None:
         return
-    sources = Lookup(lake.spark.read.parquet(_sources_path(lake, version)), "partition", "file")
-    archived = (F.col("created_at_dt") < F.col("archived_before")).eqNullSafe(True)
     files = _with_files(lake.records.read()).select("partition", "file").distinct()
-    left = files.join(sources.rows, ["partition", "file"]).select("partition").distinct()
+    left = files.join(sources, ["partition", "file"]).select("partition").distinct()
     if partitions := [name for (name,) in left.collect()]:
-        records = sources.join_to(_with_files(lake.records.read(partitions)), "left")
-        lake.records.replace(records.where(~archived), partitions)
+        lake.records.replace(_not_archived(lake, partitions), partitions)

@@ -4,6 +4,7 @@ Everything here is made up for the tests, including the deliberately corrupted l
 """
 
 from datetime import datetime, timedelta
+from itertools import cycle
 from random import Random
 
 from tests.builders import OPEN, at, day, line, record
@@ -128,7 +129,9 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
             for sensor in random.choices(SENSORS, k=12)
         ],
         "repairs": [
-            (number, random.choice(EQUIPMENT), start, random.choice([start, *ends]), None)
-            for number, start in enumerate([None, *times[::15], *times[::60]])
+            (number, random.choice(EQUIPMENT), start, random.choice([start, *ends]), part)
+            for number, (start, part) in enumerate(
+                zip([None, *times[::15], *times[::60]], cycle(["seal", " SEAL", None, "", "Öl"]))
+            )
         ],
     }

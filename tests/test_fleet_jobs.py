@@ -91,6 +91,24 @@ def test_only_finished_repairs_are_compared(spark, moved_dir):
     )
 
 
+def test_repair_is_repeated_soon_up_to_exactly_30_days(spark, tmp_path):
+    entries = [
+        ("a", "2020-04-01", "seal"),
+        ("a", "2020-04-01", "seal"),
+        ("a", "2020-05-01", " SEAL "),
+        ("a", "2020-05-31 12:00", "seal"),
+        ("b", "2020-04-02", "seal"),
+        ("a", "2020-04-02", "filter"),
+        ("a", "2020-04-03", " "),
+        (None, "2020-04-03", "seal"),
+    ]
+    repairs = [(n, own, at(start), None, part) for n, (own, start, part) in enumerate(entries)]
+    assert_rows(
+        reliability.repeat_repairs_by_part(spark, write_inputs(tmp_path, repairs=repairs)),
+        [("seal", 2, 4, 1, 0.25, 30.25), ("filter", 1, 1, 0, 0.0, None)],
+    )
+
+
 def test_each_day_goes_by_the_last_sensor_list_before_it(spark, tmp_path):
     days = {"2020-06-30": None, "2020-07-01": "a", "2020-07-31": "a", "2020-08-01": "b"}
     days |= {"2020-09-01": None}

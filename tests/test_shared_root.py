@@ -126,8 +126,10 @@ def test_stopped_retention_loses_and_doubles_nothing(spark, stopping):
         patch.setattr(stopping, "replace", stop)
         retention.apply_retention(lake, cutoff)
     lake.records.append(frame(spark, "failure_history", [late]))
+    archived = ("1", "ERROR", day("2019-12-31"), 3, 3, 2, reading(3), reading(2))
+    recent = [("1", "ERROR", own, 1, 1, 1, reading(1), reading(1)) for own in (cutoff, None)]
     for _ in range(2):
+        assert_rows(retention.lifetime_totals(lake), [archived, *recent])
         retention.apply_retention(lake, cutoff)
-        archived = ("1", "ERROR", day("2019-12-31"), 3, 3, 2, reading(3), reading(2))
         assert_rows(lake.archive.read(), [archived])
         assert_rows(lake.records.read(), kept)
