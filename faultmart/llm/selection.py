@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from faultmart.sources.scratch import materialize
 
-# So many ids make a hash table of about 140 MB, while the texts that they spare are gigabytes.
-BROADCAST_IDS = 2_000_000
+# Ids travel as bitmaps, each for 64 consecutive values. So many bitmaps make a hash table of about
+# 140 MB, and hold any choice out of 128 million documents that are numbered without gaps.
+BROADCAST_BITMAPS = 2_000_000
 
 
 def text_hash(column: str = "text") -> Column:
@@ -16,15 +17,27 @@ def text_hash(column: str = "text") -> Column:
     return F.xxhash64(F.coalesce(column, F.lit(""))).alias("text_hash")
 
 
+def _place_in_bitmaps(doc_id: Column) -> tuple[Column, Column]:
+    """The number of an id's bitmap, and of its bit there."""
+    return F.shiftright(doc_id.cast("long"), 6), doc_id.bitwiseAND(63).cast("int")
+
+
 def by_ids(
     docs: DataFrame,
     ids: DataFrame,
     how: Literal["left_semi", "left_anti"],
-    broadcast_ids: int = BROADCAST_IDS,
+    broadcast_bitmaps: int = BROADCAST_BITMAPS,
 ) -> DataFrame:
     """The documents whose `doc_id` is, or is not, among the ids. A null id is among none.
 
-    The ids are counted first. Up to `broadcast_ids` go to the texts; more meet them in a shuffle.
+    The ids are packed into bitmaps, and these are counted. Up to `broadcast_bitmaps` go to the
+    texts; more meet them in a shuffle.
     """
-    ids = materialize(ids.select("doc_id").distinct())
-    return docs.join(F.broadcast(ids) if ids.count() <= broadcast_ids else ids, "doc_id", how)
+    places = ids.where("doc_id IS NOT NULL").select(*_place_in_bitmaps(F.col("doc_id")))
+    bitmaps = materialize(
+        places.toDF("number", "bit").groupBy("number").agg(F.expr("bit_or(1L << bit) AS bits"))
+    )
+    number, bit = _place_in_bitmaps(docs["doc_id"])
+    is_listed = (number == bitmaps["number"]) & (F.getbit(bitmaps["bits"], bit) == 1)
+    is_small = bitmaps.count() <= broadcast_bitmaps
+    return docs.join(bitmaps.hint("broadcast" if is_small else "merge"), is_listed, how)

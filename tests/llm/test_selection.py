@@ -11,8 +11,17 @@ from tests.llm.documents import documents
 @pytest.mark.parametrize(("limit", "is_broadcast"), [(3, True), (2, False)])
 def test_ids_are_broadcast_only_within_the_limit(spark_at_scale, limit, is_broadcast):
     docs = documents(spark_at_scale, [(1, "a"), (1, "a"), (2, "b"), (None, "c")])
-    ids = frame(spark_at_scale, "doc_id long", [(1,), (1,), (7,), (None,)])
+    ids = frame(spark_at_scale, "doc_id long", [(1,), (1,), (7,), (66,), (-62,), (None,)])
     for how, texts in (("left_semi", "aa"), ("left_anti", "bc")):
         chosen = by_ids(docs, ids, how, limit)
         assert ("BroadcastHashJoin" in plan_of(chosen)) == is_broadcast
         assert_rows(chosen.select("text"), list(zip(texts)))
+
+
+def test_neighbouring_ids_share_a_bitmap_and_are_still_told_apart(spark_at_scale):
+    keys = [-(2**63), -(2**63) + 1, *range(-128, 128), 2**63 - 2, 2**63 - 1]
+    listed = list(zip([*keys[::3], keys[-1]]))
+    docs = documents(spark_at_scale, [(key, "a") for key in keys])
+    chosen = by_ids(docs, frame(spark_at_scale, "doc_id long", listed), "left_semi", 6)
+    assert "BroadcastHashJoin" in plan_of(chosen)
+    assert_rows(chosen.select("doc_id"), listed)
