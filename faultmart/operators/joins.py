@@ -124,8 +124,9 @@ def _salted_join(
         return side.join(F.broadcast(hot), F.struct(*keys) == F.col("_key"), "left")
 
     salts = F.coalesce("_salts", F.lit(1))
+    hashable = [name for name, kind in rows.dtypes if "map<" not in kind]
     # The partition id parts exact copies. Unlike a random salt, it is the same in a retried task.
-    salt = F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), salts)
+    salt = F.pmod(F.xxhash64(F.spark_partition_id(), *hashable), salts)
     spread = with_salt_count(rows).select(*rows.columns, salt.alias("_salt"))
     repeated = with_salt_count(lookup).select(
         *lookup.columns, F.explode(F.sequence(F.lit(0), salts - 1)).alias("_salt")

@@ -39,6 +39,13 @@ def test_large_lookup_is_salted(spark_at_scale, skewed, how):
     assert_balanced(joined)
 
 
+def test_rows_that_hold_a_map_are_salted_too(spark_at_scale, skewed):
+    rows = skewed.withColumn("details", F.struct(F.create_map(F.lit("place"), "position")))
+    joined = Lookup(spark_at_scale.range(30_000).toDF("key"), "key").join_to(rows)
+    assert joined.where("details IS NOT NULL").count() == 30_000
+    assert_balanced(joined)
+
+
 def test_meetings_of_a_crowded_key_are_spread(spark):
     met = meetings(spark.range(400).withColumn("key", F.lit("a")), ["key"], "id", block_size=20)
     assert met.count() == met.distinct().count() == math.comb(400, 2)
