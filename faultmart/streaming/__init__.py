@@ -1,6 +1,6 @@
 """Tables kept current by Structured Streaming.
 
 Log lines can be more than a year late and must still count, so there are no watermarks. Keyed state
-lives in Spark's state store, and a batch touches only its own keys there. Results are appended
-under the batch's number, so a batch that is replayed after a stop counts once.
+lives in Spark's state store or in Parquet, and a batch writes only its own keys there. Results are
+appended under the batch's number, so a batch that is replayed after a stop counts once.
 """

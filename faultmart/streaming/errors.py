@@ -2,30 +2,42 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from faultmart import schemas
 from faultmart.analytics import escalation
 from faultmart.analytics.incidents import incident_parts, merge_incidents
 from faultmart.functions.clock import HOUR, slot_of, slot_start
 from faultmart.functions.records import has_sensor, is_error, is_warning
 from faultmart.operators.joins import Lookup
 from faultmart.operators.log_parser import parse_log
+from faultmart.schemas import COUNT, TEXT
+from faultmart.sources.partitioned import PartitionedTable
 from faultmart.streaming.base import MergingTable
 
 ALERT_STEP = timedelta(minutes=15)
 
+# An equipment's windows that start within the same shift are counted together.
+_SHIFT = timedelta(hours=6)
+_EQUIPMENT_SHIFT = ["equipment_id", "shift"]
+# The greatest distance between two quarter hours of one window.
+_REACH = HOUR // ALERT_STEP - 1
+_ERROR_COUNTS = schemas.table(
+    equipment_id=TEXT, sensor_id=TEXT, quarter=COUNT, errors=COUNT, partition=TEXT
+)
+
 
 class BurstAlerts(MergingTable):
     """Sliding hours, one every 15 minutes, in which equipment logs `min_errors` or more.
 
-    Takes raw lines. The state store keeps each window's counts and which sensors it has met, so a
-    late line can raise or update an old alert. `lines_so_far` tells which sensors flood the log, in
-    case the pairs are too many to broadcast.
+    Takes raw lines. Each batch stores its errors per equipment, sensor and quarter hour, and the
+    windows that it adds to are counted again from all batches, so a late line can raise or update
+    an old alert. `lines_so_far` tells which sensors flood the log, in case the pairs are too many
+    to broadcast.
     """
 
     name = "burst_alerts"
-    output_mode = "update"
 
     def __init__(
         self,
@@ -39,27 +51,57 @@ class BurstAlerts(MergingTable):
         self._carriers = Lookup(pairs.where("equipment_id IS NOT NULL"), "sensor_id")
         self._skewed_like = parse_log(lines_so_far)
         self._min_errors = min_errors
+        self._counts = PartitionedTable(spark, f"{self.path}/counts", _ERROR_COUNTS)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         quarter = slot_of("created_at_dt", ALERT_STEP).alias("quarter")
         errors = parse_log(stream).where(is_error()).select("sensor_id", quarter)
-        starts = F.sequence(F.col("quarter") - HOUR // ALERT_STEP + 1, F.col("quarter"))
-        in_windows = self._carriers.join_to(errors, skewed_like=self._skewed_like).select(
-            "equipment_id", "sensor_id", F.explode(starts).alias("start")
+        return self._carriers.join_to(errors, skewed_like=self._skewed_like)
+
+    def changes(self, batch: DataFrame, number: int) -> DataFrame:
+        label = str(number)
+        counted = batch.groupBy("equipment_id", "sensor_id", "quarter").agg(
+            F.count("*").alias("errors"), F.lit(label).alias("partition")
         )
-        first_of_sensor = in_windows.dropDuplicates().withColumn("is_sensor", F.lit(True))
-        window_start = slot_start(F.col("start"), ALERT_STEP)
-        return (
-            in_windows.withColumn("is_sensor", F.lit(False))
-            .union(first_of_sensor)
-            .groupBy("equipment_id", "start")
-            .agg(
-                F.count_if(~F.col("is_sensor")).alias("errors"),
-                F.count_if("is_sensor").alias("sensors"),
-            )
-            .where(F.col("errors") >= self._min_errors)
-            .withColumns({"window_start": window_start, "window_end": window_start + HOUR})
+        # A batch that is replayed after a stop replaces its own counts.
+        self._counts.replace(counted, [label])
+        added = self._counts.read([label])
+        first, last = added.select(F.min("quarter") - _REACH, F.max("quarter") + _REACH).first()
+        in_reach = self._counts.read().where(F.col("quarter").between(first, last))
+        near = _by_shift(in_reach).join(_by_shift(added), _EQUIPMENT_SHIFT, "left_semi")
+        return _changed_bursts(near, F.col("partition") == label, self._min_errors)
+
+
+def _shift_of(quarter: Column) -> Column:
+    return F.floor(quarter / (_SHIFT // ALERT_STEP))
+
+
+def _by_shift(counts: DataFrame) -> DataFrame:
+    """Each row once for every `shift` in which one of its windows starts."""
+    shifts = F.sequence(_shift_of(F.col("quarter") - _REACH), _shift_of(F.col("quarter")))
+    return counts.withColumn("shift", F.explode(shifts))
+
+
+def _changed_bursts(counts: DataFrame, is_new: Column, min_errors: int) -> DataFrame:
+    """The windows with `min_errors` or more that hold a new row, from counts `_by_shift`."""
+    in_shift = F.sum("errors").over(Window.partitionBy(_EQUIPMENT_SHIFT))
+    starts = F.sequence(F.col("quarter") - _REACH, F.col("quarter"))
+    window_start = slot_start(F.col("start"), ALERT_STEP)
+    return (
+        # No window has more errors than its shift, so quiet shifts need no windows.
+        counts.withColumn("in_shift", in_shift)
+        .where(F.col("in_shift") >= min_errors)
+        .withColumn("start", F.explode(starts))
+        .where(_shift_of(F.col("start")) == F.col("shift"))
+        .groupBy(*_EQUIPMENT_SHIFT, "start")
+        .agg(
+            F.sum("errors").alias("errors"),
+            F.count_distinct("sensor_id").alias("sensors"),
+            F.bool_or(is_new).alias("has_changed"),
         )
+        .where(F.col("has_changed") & (F.col("errors") >= min_errors))
+        .withColumns({"window_start": window_start, "window_end": window_start + HOUR})
+    )
 
 
 class Incidents(MergingTable):

@@ -1,6 +1,7 @@
 """Streaming tables: a stop at the worst moment and any order of arrival give the batch result."""
 
 from concurrent.futures import ThreadPoolExecutor
+from datetime import timedelta
 from pathlib import Path
 from random import Random
 from time import monotonic, sleep
@@ -158,6 +159,28 @@ def test_late_line_raises_and_then_updates_an_alert_without_rewriting_others(spa
     assert table.read().count() == 8
 
 
+def test_alerts_keep_one_count_per_sensor_and_quarter_hour_and_no_window_state(spark, tmp_path):
+    lines = [(line(f"2020-8-1 7:{minute}:0"), RUNS[-1]) for minute in range(30)]
+    inputs = Inputs(spark, write_inputs(tmp_path / "inputs", failure_log=lines))
+    table = BurstAlerts(spark, str(tmp_path), pairs(spark, ("a", "1")), inputs.lines)
+    table.consume(spark.readStream.schema(inputs.lines.schema).parquet(inputs.path("failure_log")))
+    assert_rows(table.read().select("errors", "sensors"), [(30, 1)] * 3)
+    assert not list(tmp_path.glob("live/burst_alerts/checkpoint/state/*"))
+    assert_rows(spark.read.parquet(f"{table.path}/counts").select("errors"), [(15,)] * 2)
+
+
+@pytest.mark.parametrize("session", ["spark", "spark_at_scale"])
+def test_alerts_are_exact_at_every_time_of_day(request, tmp_path, session):
+    random, start = Random(2), at("2020-07-31 12:00")
+    times = (start + timedelta(seconds=random.randrange(86_400)) for _ in range(480))
+    lines = [(line(str(time), str(random.randrange(12))), RUNS[-1]) for time in times]
+    listed = [(own, str(sensor), RUNS[-1]) for own in ("a", "b", None) for sensor in range(12)]
+    folder = write_inputs(tmp_path / "inputs", 3, failure_log=lines, equipment_sensors=listed[1:])
+    result = jobs.stream_error_burst_alerts(request.getfixturevalue(session), folder, str(tmp_path))
+    assert not result.isEmpty() and batches_under(tmp_path) == 3
+    assert_matches_sql(result, sql_definitions()["stream_error_burst_alerts"], folder)
+
+
 def test_every_batch_leaves_one_current_row_per_id_and_no_scratch(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
