@@ -11,6 +11,8 @@ from faultmart.functions.clock import moment
 from faultmart.sources.folders import Folder
 
 _HEADER_BYTES = 64
+# JSON allows this control character only in escaped form.
+_NEVER_IN_JSON = "\x01"
 
 
 def read_equipment(spark: SparkSession, folder: str, exported_at: datetime) -> DataFrame:
@@ -19,7 +21,9 @@ def read_equipment(spark: SparkSession, folder: str, exported_at: datetime) -> D
     Objects without an `updated_at_dt` get `exported_at`. It is an argument rather than the clock,
     so that a rerun derives the same surrogate keys. A damaged file fails the read.
     """
-    objects = spark.read.json(folder, schemas.EQUIPMENT, multiLine=True, mode="FAILFAST")
+    # Each file is one record. With `multiLine`, Spark would go back to the file for the text of
+    # every numeric id, and read several kilobytes each time.
+    objects = spark.read.json(folder, schemas.EQUIPMENT, lineSep=_NEVER_IN_JSON, mode="FAILFAST")
     return objects.withColumn(
         "updated_at_dt", F.coalesce("updated_at_dt", moment(exported_at.isoformat()))
     )

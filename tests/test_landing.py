@@ -1,5 +1,7 @@
 """Reading raw files. The files, the damaged ones too, are made up for the tests."""
 
+import json
+
 import pytest
 
 from faultmart.sources import landing
@@ -32,6 +34,37 @@ def test_json_ids_become_text_and_values_stay_unchanged(spark, tmp_path):
     )
 
 
+def numbered_objects(count: int) -> str:
+    return json.dumps([{"equipment_id": number} for number in range(count)], indent=2)
+
+
+def test_json_with_numeric_ids_is_read_only_once(spark, tmp_path):
+    def bytes_read() -> int:
+        files = spark._jvm.org.apache.hadoop.fs.FileSystem
+        return files.getGlobalStorageStatistics().get("file").getLong("bytesRead")
+
+    content = numbered_objects(2000)
+    read = landing.read_equipment(spark, folder_with(tmp_path, content), EXPORTED)
+    before = bytes_read()
+    assert_rows(read.select("equipment_id"), [(str(number),) for number in range(2000)])
+    assert len(content) <= bytes_read() - before < 2 * len(content)
+
+
+def test_json_file_larger_than_a_split_gives_each_object_once(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "10k")
+    read = landing.read_equipment(session, folder_with(tmp_path, numbered_objects(2000)), EXPORTED)
+    assert_rows(read.select("equipment_id"), [(str(number),) for number in range(2000)])
+
+
+def test_json_numbers_keep_their_spelling_after_a_byte_order_mark(spark, tmp_path):
+    ids = ["17", "1.50", "1e3", "9" * 40]
+    objects = ",\r\n".join(f'{{"equipment_id": {text}}}' for text in ids)
+    folder = folder_with(tmp_path, f"\ufeff[\r\n{objects}\r\n]\r\n", "", "\n")
+    read = landing.read_equipment(spark, folder, EXPORTED)
+    assert_rows(read.select("equipment_id"), [(text,) for text in ids])
+
+
 def test_cut_off_json_fails_the_read(spark, tmp_path):
     folder = folder_with(tmp_path, '[{"equipment_id": 1}, {"equipment')
     with pytest.raises(Exception, match="FAILED_READ_FILE"):
