@@ -1,6 +1,7 @@
 """The tables under `<root>/live` that streams and incremental loads keep current."""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
@@ -53,7 +54,13 @@ _INCIDENT_VIEW = f"""
 """
 
 
-def _upserts(schema: StructType, keys: Sequence[str], growing: str) -> tuple[StructType, str]:
+class _Definition(NamedTuple):
+    schema: StructType
+    view: str
+    grouped_by: Sequence[str] = ()
+
+
+def _upserts(schema: StructType, keys: Sequence[str], growing: str) -> _Definition:
     """A table in which a row replaces those of its key; `growing` is higher in every newer row."""
     view = f"""
         SELECT {", ".join(schema.names)}
@@ -64,11 +71,11 @@ def _upserts(schema: StructType, keys: Sequence[str], growing: str) -> tuple[Str
         )
         WHERE age = 1
     """
-    return schema, view
+    return _Definition(schema, view)
 
 
-_MART = (schemas.table(schemas.MART, READING_TOTALS), _MART_VIEW)
-_DEFINITIONS: dict[str, tuple[StructType, str]] = {
+_MART = _Definition(schemas.table(schemas.MART, READING_TOTALS), _MART_VIEW, MART_KEY)
+_DEFINITIONS: dict[str, _Definition] = {
     "running_failure_mart": _MART,
     "live_failure_mart": _MART,
     "live_dim_equipment": _upserts(
@@ -76,7 +83,7 @@ _DEFINITIONS: dict[str, tuple[StructType, str]] = {
         ["equipment_id", "equipment_sk"],
         "revision",
     ),
-    "unique_lines": (
+    "unique_lines": _Definition(
         schemas.table(value=TEXT, created_at_dt=MOMENT, sensor_id=TEXT),
         "SELECT value, created_at_dt, sensor_id FROM {rows}",
     ),
@@ -100,7 +107,7 @@ _DEFINITIONS: dict[str, tuple[StructType, str]] = {
         ["equipment_id", "window_start"],
         "errors",
     ),
-    "incidents": (
+    "incidents": _Definition(
         schemas.table(
             equipment_id=TEXT, started_at=MOMENT, ended_at=MOMENT, errors=COUNT, first_sensor=TEXT
         ),
@@ -121,4 +128,5 @@ def live_table(
     """One of the `LIVE_TABLES`. With a database, it can be registered there under its name."""
     entry = CatalogEntry(spark, database, name) if database else None
     path = f"{storage_root(spark, root)}/live/{name}"
-    return AppendedTable(spark, path, *_DEFINITIONS[name], entry)
+    schema, view, grouped_by = _DEFINITIONS[name]
+    return AppendedTable(spark, path, schema, view, entry, grouped_by)

@@ -1,5 +1,7 @@
 """Append-only Parquet tables that are read through a SQL view."""
 
+import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 from urllib.parse import quote
@@ -14,6 +16,8 @@ from faultmart.sources.folders import Folder
 from faultmart.sources.partitioned import PartitionedTable
 from faultmart.sources.versions import Version, Versions, new_folder_name
 
+ROWS_PER_TASK = 500_000
+
 _COMPACTED = "compacted"
 
 
@@ -24,6 +28,10 @@ class AppendedTable:
     Every batch is a partition of its own, and nothing stored is read or changed to add one. `view`
     is the query that makes one row per key of all appended rows, which it calls `{rows}`. It must
     give the table's own columns, and the same result if some rows have been through it before.
+
+    If the view aggregates, `grouped_by` names its keys. Few rows share a key, so aggregating during
+    the scan would only hold them all in memory. They are first dealt by key to as many tasks as
+    their number calls for.
     """
 
     spark: SparkSession
@@ -31,6 +39,7 @@ class AppendedTable:
     schema: StructType
     view: str
     entry: CatalogEntry | None = None
+    grouped_by: Sequence[str] = ()
 
     @cached_property
     def versions(self) -> Versions:
@@ -42,7 +51,7 @@ class AppendedTable:
         stored = self.versions.latest()
         if not stored.number:
             return schemas.empty(self.spark, self.schema)
-        return self.spark.sql(self._query(stored))
+        return self.spark.sql(self._query(stored, self.spark.sparkContext.defaultParallelism))
 
     def has(self, label: str) -> bool:
         """Whether a batch with this label was appended."""
@@ -75,12 +84,19 @@ class AppendedTable:
         """Create the catalog view, if the table has been written. It sees every later batch."""
         stored = self.versions.latest()
         if stored.number:
-            self.entry.create_view(self._query(stored))
+            # The view keeps its number of tasks until it is registered again.
+            min_tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+            self.entry.create_view(self._query(stored, min_tasks))
 
     def _batches(self, folder: str) -> PartitionedTable:
         schema = schemas.table(self.schema, batch=schemas.TEXT)
         return PartitionedTable(self.spark, f"{self.path}/{folder}", schema, partition_by="batch")
 
-    def _query(self, stored: Version) -> str:
+    def _query(self, stored: Version, min_tasks: int) -> str:
         folder = f"{self.path}/{stored.folders}".replace("`", "``")
-        return self.view.format(rows=f"parquet.`{folder}`")
+        rows = f"parquet.`{folder}`"
+        if keys := ", ".join(self.grouped_by):
+            [count] = self.spark.sql(f"SELECT count(*) FROM {rows}").first()
+            tasks = max(math.ceil(count / ROWS_PER_TASK), min_tasks)
+            rows = f"(SELECT /*+ REPARTITION({tasks}, {keys}) */ * FROM {rows})"
+        return self.view.format(rows=rows)

@@ -1,5 +1,6 @@
 """The failure mart and its reports."""
 
+from collections import Counter
 from datetime import timedelta
 from itertools import pairwise
 from random import Random
@@ -14,6 +15,8 @@ from faultmart.operators.attribution import sensor_owners
 from faultmart.operators.point_in_time import failure_mart_as_of, totals_by_version
 from faultmart.plans import reports as report_jobs
 from faultmart.schemas import DIMENSION, MART
+from faultmart.sources import appended
+from faultmart.sources.catalog import create_database
 from faultmart.sources.inputs import Inputs
 from faultmart.sources.scratch import materialize
 from tests.builders import at, day, frame, history, pairs, reading, record, version
@@ -100,6 +103,22 @@ def test_running_mart_equals_the_mart_built_at_once(spark, inputs, whole_mart, t
     assert_rows(running.read().select(MART.names), rows_of(whole_mart))
 
 
+@pytest.mark.parametrize("name", ["running_failure_mart", "live_failure_mart"])
+def test_stored_mart_is_added_up_in_bounded_tasks(spark, tmp_path, database, monkeypatch, name):
+    monkeypatch.setattr(appended, "ROWS_PER_TASK", 100)
+    records = history(spark, [record(DAY, str(sensor)) for sensor in range(1000)])
+    owners = sensor_owners(pairs(spark), frame(spark, DIMENSION, []))
+    create_database(spark, database, str(tmp_path / "database"))
+    stored = live_table(spark, str(tmp_path), name, database)
+    for label in ("first", "second"):
+        stored.append(mart.with_means(mart.mart_totals(records, owners)), label)
+    stored.register()
+    for table in (stored.read(), spark.table(stored.entry.name)):
+        rows = rows_of(table.select("count", F.spark_partition_id()))
+        assert [count for count, _ in rows] == [2] * 1000
+        assert max(Counter(task for _, task in rows).values()) < 100
+
+
 @pytest.mark.parametrize("limit", [128, 6], ids=["short histories", "some long histories"])
 def test_as_of_mart_takes_the_latest_version_that_covers_each_record(spark, limit):
     random = Random(1)
