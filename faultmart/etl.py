etl_restart_after_stop: resume a stopped load where it left off

Symptom: Every restart copied the raw files to bronze and parsed the whole log again, although the stopped attempt had finished both.
Evidence: With two stops, 2.1 million lines were copied and parsed three times, and the three parses were the costliest stages.
Fix: A finished bronze or silver partition gets a hidden receipt, and a restart skips that step. The receipt lapses when a source file, the export time or the partition changes, and once the run writes its mart.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1154 -> 882 s, shuffle 2.98 -> 3.00 GB, spill 0.00 -> 0.00 GB, read 9.51 -> 4.58 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 5110 -> 3635 s, shuffle 18.17 -> 18.17 GB, spill 7.91 -> 8.01 GB, read 57.74 -> 27.88 GB, longest task 28 -> 30 s, peak JVM execution memory of a task 973 -> 973 MB; with hot keys, at 1 GB of input CPU 1164 -> 879 s, shuffle 2.90 -> 2.90 GB, spill 0.00 -> 0.00 GB, read 9.48 -> 4.56 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -1,7 +1,8 @@
 """The batch load: deliveries to bronze, bronze to silver, silver to gold.
 
 Each layer reads what the one before has published, and every step can be repeated without effect.
-To recover from a stop at any point, run again with the same arguments.
+To recover from a stop at any point, run again with the same arguments. A run from files then keeps
+the bronze and silver partitions that it had finished, provided that its files are unchanged.
 """
 
 from collections.abc import Sequence
@@ -23,6 +24,7 @@ from faultmart.session import run_together
 from faultmart.sources import landing
 from faultmart.sources.lakehouse import Lakehouse
 from faultmart.sources.partitioned import PartitionedTable, stamped
+from faultmart.sources.progress import Progress, origin_of
 from faultmart.sources.scratch import materialize
 from faultmart.sources.versioned import VersionedTable
 
@@ -56,7 +58,8 @@ def run(
     """
     run_date = date.fromisoformat(partition)
     lake = Lakehouse(spark, root, database)
-    load(lake, read_delivery(spark, source, run_date, exported_at), [run_date.isoformat()], years)
+    delivery = read_delivery(spark, source, run_date, exported_at)
+    load(lake, delivery, [run_date.isoformat()], years, origin_of(delivery, exported_at))
     return lake
 
 
@@ -87,13 +90,21 @@ def backfill(
 
 
 def load(
-    lake: Lakehouse, deliveries: Deliveries, runs: Sequence[str], years: Sequence[int] | None = None
+    lake: Lakehouse,
+    deliveries: Deliveries,
+    runs: Sequence[str],
+    years: Sequence[int] | None = None,
+    origin: str | None = None,
 ) -> None:
-    """Take the deliveries of the given runs through the layers; each source is scanned once."""
+    """Take the deliveries of the given runs through the layers; each source is scanned once.
+
+    With an `origin`, a text that changes whenever the deliveries do, a stopped load is resumed.
+    """
     if lake.database:
         lake.create_tables()
-    publish_bronze(lake, deliveries, runs)
-    publish_silver(lake, runs)
+    progress = Progress(origin, runs, last=lake.mart)
+    progress.once(partial(publish_bronze, lake, deliveries, runs), *lake.tables("bronze").values())
+    publish_silver(lake, runs, progress)
     publish_gold(lake, runs, years)
 
 
@@ -167,14 +178,17 @@ def publish_records(lake: Lakehouse, runs: Sequence[str], err_policy: ErrPolicy
     lake.records.replace(stamped(records, F.col("partition")), runs)
 
 
-def publish_silver(lake: Lakehouse, runs: Sequence[str]) -> None:
+def publish_silver(lake: Lakehouse, runs: Sequence[str], progress: Progress | None = None) -> None:
     """Parse the runs' bronze lines, and merge their snapshots into the dimension, oldest first."""
 
     def merge_each_snapshot() -> None:
         for partition in sorted(runs):
             _merge_run(lake, partition)
 
-    run_together(lake.spark, partial(publish_records, lake, runs), merge_each_snapshot)
+    parse_lines = partial(publish_records, lake, runs)
+    if progress:
+        parse_lines = partial(progress.once, parse_lines, lake.records)
+    run_together(lake.spark, parse_lines, merge_each_snapshot)
 
 
 def _snapshot_of(lake: Lakehouse, run: str) -> DataFrame:

@@ -38,6 +38,11 @@ class Folder:
         """When it was last changed, in milliseconds since 1970."""
         return self._files.getFileStatus(self._location).getModificationTime()
 
+    def size_and_time(self) -> tuple[int, int]:
+        """The bytes in the file at this path, and when it was last changed."""
+        status = self._files.getFileStatus(self._location)
+        return status.getLen(), status.getModificationTime()
+
     def create(self) -> None:
         """Make the folder and its parents, where missing."""
         self._files.mkdirs(self._location)

@@ -1,15 +1,17 @@
 """The batch load from raw files to the mart, and the catalog tables over it."""
 
 import json
+import os
 from pathlib import Path
 
 import pytest
 
 from faultmart import etl
+from faultmart.sources.folders import Folder
 from faultmart.sources.inputs import Inputs
 from faultmart.sources.lakehouse import LAYERS, Lakehouse
 from faultmart.sources.versions import Versions
-from tests.builders import at, day, frame, line, reading, write_inputs, write_source
+from tests.builders import at, day, frame, line, reading, record, write_inputs, write_source
 from tests.comparison import assert_rows, rows_of
 
 AUGUST, SEPTEMBER = "2020-08-01", "2020-09-01"
@@ -23,6 +25,22 @@ def contents(lake: Lakehouse) -> dict:
     }
 
 
+def stopped_run(spark, source: str, owner: object = etl, step: str = "publish_gold") -> Lakehouse:
+    def stop(*_arguments, **_options):
+        raise TimeoutError
+
+    lake = Lakehouse(spark)
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(TimeoutError):
+        patch.setattr(owner, step, stop)
+        etl.run(spark, source, lake.root, None, AUGUST)
+    return lake
+
+
+def loaded_files(lake: Lakehouse) -> set[str]:
+    tables = (*lake.tables("bronze").values(), lake.records)
+    return {file for table in tables for file in table.read().inputFiles()}
+
+
 @pytest.fixture(scope="module")
 def source(tmp_path_factory) -> str:
     return write_source(tmp_path_factory.mktemp("source"))
@@ -61,6 +79,66 @@ def test_run_can_be_stopped_anywhere_and_repeated(spark, source, undisturbed, tm
         assert contents(etl.run(spark, source, lake.root, None, AUGUST)) == undisturbed
 
 
+@pytest.mark.parametrize("stop", [(Versions, "add"), (etl, "publish_gold")], ids=["merge", "gold"])
+def test_restart_keeps_finished_partitions_and_a_repeat_does_not(spark, source, undisturbed, stop):
+    lake = stopped_run(spark, source, *stop)
+    files = loaded_files(lake)
+    assert contents(etl.run(spark, source, lake.root, None, AUGUST)) == undisturbed
+    assert loaded_files(lake) == files
+    etl.run(spark, source, lake.root, None, AUGUST)
+    assert loaded_files(lake).isdisjoint(files)
+
+
+def test_restart_repeats_a_step_that_left_no_receipt(spark, source, undisturbed):
+    lake = stopped_run(spark, source, Folder, "add_text")
+    files = loaded_files(lake)
+    assert contents(etl.run(spark, source, lake.root, None, AUGUST)) == undisturbed
+    assert files and loaded_files(lake).isdisjoint(files)
+
+
+def test_restart_publishes_again_what_was_changed_since_the_stop(spark, source, undisturbed):
+    lake = stopped_run(spark, source)
+    lake.sensor_lists.empty(AUGUST)
+    lake.records.append(frame(spark, "failure_history", [record("2020-07-04", run=AUGUST)]))
+    assert contents(etl.run(spark, source, lake.root, None, AUGUST)) == undisturbed
+
+
+@pytest.mark.parametrize(
+    ("name", "sensor", "seconds_later"),
+    [("log.txt", "9", 1), ("log.txt", "99", 0), ("more lines.txt", "9", 0)],
+    ids=["same size", "same time", "added"],
+)
+def test_restart_loads_files_corrected_since_the_stop(spark, tmp_path, name, sensor, seconds_later):
+    source, log = write_source(tmp_path), tmp_path / "equipment_failure_sensors/log.txt"
+    lake = stopped_run(spark, source)
+    changed_at = log.stat().st_mtime_ns + seconds_later * 10**9
+    log.with_name(name).write_bytes(log.read_bytes().replace(b"[8]", f"[{sensor}]".encode()))
+    os.utime(log.with_name(name), ns=(changed_at, changed_at))
+    etl.run(spark, source, lake.root, None, AUGUST)
+    assert_rows(lake.mart.read().where(f"sensor_id = '{sensor}'").select("count"), [(1,)])
+
+
+def test_restart_takes_a_new_export_time(spark, source):
+    lake = stopped_run(spark, source, Versions, "add")
+    etl.run(spark, source, lake.root, None, AUGUST, exported_at=at(SEPTEMBER))
+    assert_rows(lake.dimension.read().select("valid_from"), [(at(SEPTEMBER),)] * 2)
+
+
+@pytest.mark.parametrize("lines", [[], ["", line(sensor=""), line()] * 2], ids=["no", "odd"])
+def test_restart_keeps_null_and_repeated_ids_and_any_lines(spark, tmp_path, lines):
+    # The damaged rows are made up for the test.
+    source = write_source(tmp_path)
+    equipment = [{"equipment_id": own, "name": None} for own in (None, 1, 1)]
+    Path(source, "equipment/equipment.json").write_text(json.dumps(equipment))
+    Path(source, "equipment_sensors/odd.csv").write_text("equipment_id,sensor_id\n,1\n1,1\n1,1\n1,")
+    Path(source, "equipment_failure_sensors/log.txt").write_text("\n".join(lines))
+    lake = stopped_run(spark, source, Versions, "add")
+    restarted = etl.run(spark, source, lake.root, None, AUGUST)
+    fresh = etl.run(spark, source, Lakehouse(spark).root, None, AUGUST)
+    assert contents(restarted) == contents(fresh)
+    assert restarted.records.read().count() == len(lines)
+
+
 def test_reprocessing_builds_only_the_chosen_layers_again(spark, source, undisturbed, tmp_path):
     lake = etl.run(spark, source, str(tmp_path), None, AUGUST, years=[2019])
     silver_files = lake.records.read().inputFiles()
