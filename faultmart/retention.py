@@ -18,6 +18,8 @@ from faultmart.operators.mart import record_totals
 from faultmart.sources.lakehouse import Lakehouse
 
 _KEY = ["sensor_id", "log_level", "day"]
+_FILE = ["partition", "file"]
+_SOURCES = schemas.table(partition=schemas.TEXT, file=schemas.TEXT, archived_before=schemas.MOMENT)
 
 
 def daily_totals(records: DataFrame) -> DataFrame:
@@ -30,21 +32,23 @@ def daily_totals(records: DataFrame) -> DataFrame:
 def apply_retention(lake: Lakehouse, cutoff: date) -> None:
     """Archive and delete the silver records timed before the cutoff, whatever their partition.
 
-    Records without a time stay. Only partitions with expired records are rewritten. After a stop,
-    call it again before anything else rewrites the silver log.
+    Records without a time stay. One scan of the times finds the partitions with expired records,
+    and only those are read again and rewritten. After a stop, call it again before anything else
+    rewrites the silver log.
     """
     if not lake.records.partitions():
         return
-    _delete_archived(lake)
+    _finish_stopped_deletion(lake)
     limit = moment(cutoff.isoformat())
     expired = _with_files(lake.records.read()).where(F.col("created_at_dt") < limit)
-    if expired.isEmpty():
+    sources = Lookup(expired.select(*_FILE, limit.alias("archived_before")).distinct(), *_FILE)
+    if not (partitions := _partitions_of(sources.rows)):
         return
-    sources = expired.select("partition", "file", limit.alias("archived_before")).distinct()
     next_version = lake.archive.versions.latest().number + 1
-    sources.write.parquet(_sources_path(lake, next_version), mode="overwrite")
+    sources.rows.write.parquet(_sources_path(lake, next_version), mode="overwrite")
+    expired = expired.where(F.col("partition").isin(partitions) | F.isnull("partition"))
     lake.archive.replace(_archive_plus(lake, expired), label=cutoff.isoformat())
-    _delete_archived(lake)
+    _delete_archived(lake, sources, partitions)
 
 
 def lifetime_totals(lake: Lakehouse) -> DataFrame:
@@ -52,7 +56,10 @@ def lifetime_totals(lake: Lakehouse) -> DataFrame:
 
     That holds after a stopped retention too, when some records lie in both.
     """
-    return _archive_plus(lake, _not_archived(lake))
+    records = lake.records.read()
+    if (sources := _newest_sources(lake)) is not None:
+        records = _not_archived(records, Lookup(sources, *_FILE))
+    return _archive_plus(lake, records)
 
 
 def _archive_plus(lake: Lakehouse, records: DataFrame) -> DataFrame:
@@ -70,25 +77,29 @@ def _sources_path(lake: Lakehouse, version: int) -> str:
 
 
 def _newest_sources(lake: Lakehouse) -> DataFrame | None:
-    version = lake.archive.versions.latest().number
-    return lake.spark.read.parquet(_sources_path(lake, version)) if version else None
+    if not (version := lake.archive.versions.latest().number):
+        return None
+    return lake.spark.read.schema(_SOURCES).parquet(_sources_path(lake, version))
 
 
-def _not_archived(lake: Lakehouse, partitions: Sequence[str] | None = None) -> DataFrame:
-    """The silver records, but for those that the newest archive version holds."""
-    records, sources = lake.records.read(partitions), _newest_sources(lake)
-    if sources is None:
-        return records
+def _partitions_of(files: DataFrame) -> list[str | None]:
+    return [name for (name,) in files.select("partition").distinct().collect()]
+
+
+def _not_archived(records: DataFrame, sources: Lookup) -> DataFrame:
+    """The silver records, but for those that the archive has taken from its sources."""
     archived = (F.col("created_at_dt") < F.col("archived_before")).eqNullSafe(True)
-    noted = Lookup(sources, "partition", "file").join_to(_with_files(records), "left")
-    return noted.where(~archived).select(records.columns)
+    return sources.join_to(_with_files(records), "left").where(~archived).select(records.columns)
+
+
+def _delete_archived(lake: Lakehouse, sources: Lookup, partitions: Sequence[str | None]) -> None:
+    if names := [name for name in partitions if name is not None]:
+        lake.records.replace(_not_archived(lake.records.read(names), sources), names)
 
 
-def _delete_archived(lake: Lakehouse) -> None:
+def _finish_stopped_deletion(lake: Lakehouse) -> None:
     """Rewrite the partitions that still have records which the newest archive version holds."""
     if (sources := _newest_sources(lake)) is None:
         return
-    files = _with_files(lake.records.read()).select("partition", "file").distinct()
-    left = files.join(sources, ["partition", "file"]).select("partition").distinct()
-    if partitions := [name for (name,) in left.collect()]:
-        lake.records.replace(_not_archived(lake, partitions), partitions)
+    if partitions := _partitions_of(lake.records.files().join(sources, _FILE, "left_semi")):
+        _delete_archived(lake, Lookup(sources, *_FILE), partitions)

@@ -15,6 +15,8 @@ from faultmart.sources.folders import Folder
 
 logger = logging.getLogger(__name__)
 
+_BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
+
 
 def stamped(rows: DataFrame, partition: str | Column) -> DataFrame:
     """Add the load time and the partition, which is a constant or a column such as a run date."""
@@ -51,6 +53,14 @@ class PartitionedTable:
             return schemas.empty(self.spark, self.schema)
         return self.spark.read.schema(self.schema).option("basePath", self.path).parquet(*folders)
 
+    def files(self) -> DataFrame:
+        """The partition and the name of each stored `file`, without opening any of them."""
+        if not (folders := list(self.partitions().values())):
+            return self.read().select(self.partition_by, F.lit("").alias("file"))
+        columns = f"{_BINARY_FILE}, `{self.partition_by}` string"
+        listed = self.spark.read.load(folders, "binaryFile", columns, basePath=self.path)
+        return listed.select(self.partition_by, F.col("_metadata.file_name").alias("file"))
+
     def publish(self, rows: DataFrame, partition: str) -> None:
         """Stamp the rows and make them the partition's only content; no rows leave it empty."""
         self.replace(stamped(rows, partition), [partition])
